@@ -6,6 +6,7 @@ import json
 import re
 from collections.abc import Iterable
 from decimal import Decimal
+from functools import lru_cache
 from typing import Any
 
 from pyspark.sql import Column
@@ -17,6 +18,7 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+@lru_cache(maxsize=1024)
 def column(name: str) -> Column:
     """The column with exactly this name."""
     return F.col(quoted(name))

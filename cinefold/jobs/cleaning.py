@@ -79,10 +79,11 @@ def store_clean_metadata(raw: DataFrame, warehouse: Warehouse, strict: bool = Fa
     if strict and (bad := checked.where("reason = 'bad_value'").first()):
         raise BadMetadataError(f"Cannot convert {bad.column_name} {bad.raw_value!r} in {bad.raw}.")
     routes = [
-        Route(QUARANTINED_METADATA, F.isnotnull("reason"), metadata.quarantine_columns(raw)),
-        Route(CLEAN_METADATA, F.isnull("reason"), metadata.clean_columns(raw)),
+        Route(QUARANTINED_METADATA, F.isnotnull("reason"), metadata.QUARANTINE_COLUMNS),
+        Route(CLEAN_METADATA, F.isnull("reason"), metadata.CLEAN_COLUMNS),
     ]
-    return warehouse.write(checked, routes, "replace")
+    raw_if_needed = F.when(F.isnotnull("reason"), F.col("raw"))
+    return warehouse.write(checked.withColumn("raw", raw_if_needed), routes, "replace")
 
 
 def store_validated_ratings(ratings: DataFrame, warehouse: Warehouse) -> dict[str, Load]:

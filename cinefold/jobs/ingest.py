@@ -59,6 +59,12 @@ def append_rating_lines(
     return _land(scanned, warehouse, RATINGS, REJECTED_RATINGS, label, source_files)
 
 
+def ensure_rating_tables(scanned: DataFrame, warehouse: Warehouse) -> None:
+    """Create the two rating tables empty if they are absent, so that readers always find them."""
+    if not warehouse.exists(RATINGS):
+        append_rating_lines(warehouse.spark.range(0).to(scanned.schema.toNullable()), warehouse)
+
+
 def load_ratings(path: str, warehouse: Warehouse, finite_only: bool = True) -> Load:
     """Append rating files to ``ratings`` without cleaning them. Returns the load's audit row."""
     scanned = scan_fact_csv(warehouse.spark, path, RATING_FIELDS, RATING_HEADER, finite_only)

@@ -8,8 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cinefold.jobs.etl import MOVIES
+from cinefold.jobs.ingest import RAW_METADATA, RAW_PAGES
 from cinefold.parallel import run_together
 from cinefold.plans import ratings, versions
+from cinefold.plans.metadata import clean_metadata
+from cinefold.plans.wiki import clean_wiki
 from cinefold.sources.inputs import RATING_FIELDS
 from cinefold.sources.merged_table import MergedTable
 from cinefold.sources.targets import Load
@@ -109,6 +112,13 @@ def current_movies(warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_movies(scrapes: DataFrame, exports: DataFrame, warehouse: Warehouse) -> Load:
-    """Merge new deliveries and replace ``movies``. If that fails, the old table stays readable."""
+    """Merge new deliveries and replace ``movies``. If that fails, the old table stays readable.
+
+    The first refresh after ``run_etl`` makes the starting tables from the raw ones.
+    """
+    if not warehouse.exists(page_table(warehouse).name):
+        start_pages(clean_wiki(warehouse.read(RAW_PAGES)), warehouse)
+    if not warehouse.exists(metadata_table(warehouse).name):
+        start_metadata(clean_metadata(warehouse.read(RAW_METADATA)), warehouse)
     upsert_sources(scrapes, exports, warehouse)
     return warehouse.replace(MOVIES, current_movies(warehouse))

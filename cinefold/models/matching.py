@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from cinefold.functions.text import named_entries, title_name
 from cinefold.models.evaluation import TRAIN_BEFORE, Evaluated, evaluate, released_before
 from cinefold.operators.fuzzy import near_names
-from cinefold.operators.joins import salted_join
 from cinefold.operators.rows import dedup_keep_first
+from cinefold.operators.skew import salted_join
 from cinefold.parallel import run_together
 from cinefold.scratch import materialize, snapshot
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from cinefold.functions.numbers import number_of
 from cinefold.functions.times import epoch_timestamp
 
 
+@lru_cache
 def converted(col: str, data_type: str) -> Column:
     """``col`` without outer spaces as ``bigint``, ``double`` or ``date``; null if it is not one."""
     text = F.trim(column(col))

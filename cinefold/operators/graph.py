@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.operators.joins import Salting, salted_join, shuffle_partitions
+from cinefold.operators.skew import Salting, salted_join, shuffle_partitions
 from cinefold.scratch import Snapshot, materialize, snapshot
 
 
@@ -44,7 +44,7 @@ class Adjacency:
 
 
 def iterate(
-    start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], times: int, store_every: int = 1
 ) -> DataFrame:
     """Apply ``step`` a fixed number of times and return the stored result."""
     state, stored = start, None
@@ -87,7 +87,7 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
             sent = graph.send(nodes.selectExpr("a", "score / strength AS share"))
             return sent.groupBy(receiver).agg(*totals, score)
 
-        ranked = iterate(start, step, iterations, store_every=5)
+        ranked = iterate(start, step, iterations, store_every=2)
     return ranked.selectExpr("a AS node", "degree", "score")
 
 

@@ -1,19 +1,15 @@
-"""Equi-joins, including one that spreads hot keys over many tasks."""
+"""Equi-joins with the key and naming rules that merging sources needs."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import column, quoted
 from cinefold.operators.columns import rename_columns
-
-MAX_HOT_KEYS = 200
-MIN_HOT_ROWS = 10_000
+from cinefold.operators.skew import Salting
 
 
 def join_with_suffixes(
@@ -22,18 +18,22 @@ def join_with_suffixes(
     on: str,
     suffixes: tuple[str, str],
     null_safe: bool = True,
-    how: str = "inner",
+    spread_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Join on one column; other names that both sides have get ``suffixes``.
+    """An inner join on one column; other names that both sides have get ``suffixes``.
 
-    By default a null key matches a null key.
+    By default a null key matches a null key. If ``left`` has few rows per key, ``spread_by`` may
+    name columns of ``right`` by which the rows of a hot key are spread over many tasks.
     """
+    salting = Salting.measure(right, on) if spread_by else Salting(on)
     shared = set(left.columns).intersection(right.columns) - {on}
+    keys = {key: f"_key{n}" for n, key in enumerate(salting.join_keys)}
+    left, right = salting.replicate(left), salting.scatter(right, *spread_by)
     left = rename_columns(left, {name: name + suffixes[0] for name in shared})
-    right = rename_columns(right, {name: name + suffixes[1] for name in shared} | {on: "_key"})
-    key, other = column(on), F.col("_key")
-    joined = left.join(right, key.eqNullSafe(other) if null_safe else key == other, how)
-    return (joined if how == "inner" else joined.withColumn(on, F.coalesce(key, other))).drop("_key")
+    right = rename_columns(right, {name: name + suffixes[1] for name in shared} | keys)
+    equals = "<=>" if null_safe else "="
+    same = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in keys.items())
+    return left.join(right, F.expr(same)).drop(*keys.values())
 
 
 def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
@@ -49,61 +49,3 @@ def keep_matching(
     others = wanted.selectExpr(*(f"{quoted(key)} AS _key{n}" for n, key in enumerate(keys)))
     same = F.expr(" AND ".join(f"{quoted(key)} <=> _key{n}" for n, key in enumerate(keys)))
     return df.join(others.distinct(), same, "left_anti" if invert else "left_semi")
-
-
-def shuffle_partitions(df: DataFrame) -> int:
-    """The number of partitions that the session gives a shuffle."""
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-@dataclass(frozen=True)
-class Salting:
-    """Splits each hot value of ``key`` into ``slices`` groups, told apart by a column ``_salt``.
-
-    Adaptive execution cannot split a skewed join whose other side is an aggregate on the same
-    key, which is the usual way to attach per-film figures to ratings.
-    """
-
-    key: str
-    hot: Sequence[Any]
-    slices: int
-
-    @classmethod
-    def measure(cls, rows: DataFrame, key: str) -> Salting:
-        """Count ``rows`` once. Every key left unsalted holds less than 1 / ``MAX_HOT_KEYS`` of
-        them, or fewer than ``MIN_HOT_ROWS``."""
-        counts = rows.groupBy(key).count().where(f"count >= {MIN_HOT_ROWS}")
-        hottest = counts.orderBy(F.desc("count"), key).take(MAX_HOT_KEYS)
-        return cls(key, [row[key] for row in hottest], 4 * shuffle_partitions(rows))
-
-    @property
-    def join_keys(self) -> list[str]:
-        return [self.key, "_salt"] if self.hot else [self.key]
-
-    def _width(self) -> Column:
-        key = F.col(self.key)
-        return F.when(key.isNull() | key.isin(*self.hot), self.slices).otherwise(1)
-
-    def scatter(self, rows: DataFrame, by: str) -> DataFrame:
-        """Give each row one salt, from a hash of ``by``, so that a retried task gives the same."""
-        return rows.withColumn("_salt", F.pmod(F.hash(by), self._width())) if self.hot else rows
-
-    def replicate(self, lookup: DataFrame) -> DataFrame:
-        """Give each row all the salts of its key."""
-        if not self.hot:
-            return lookup
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._width() - 1)))
-
-    def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
-        """``rows.join(lookup, key, how)``, for an inner or any left join."""
-        return self.scatter(rows, by).join(self.replicate(lookup), self.join_keys, how).drop("_salt")
-
-
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, by: str, how: str = "inner"
-) -> DataFrame:
-    """Join many ``rows`` per key to few ``lookup`` rows per key, spreading hot keys by ``by``.
-
-    ``rows`` is read twice, so it should be a stored table or cheap to compute.
-    """
-    return Salting.measure(rows, key).join(rows, lookup, by, how)

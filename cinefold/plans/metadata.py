@@ -1,4 +1,4 @@
-"""From the all-text metadata export to typed rows."""
+"""From the all-text metadata export to typed rows. ``row_no`` gives the order of the export."""
 
 from __future__ import annotations
 
@@ -13,19 +13,8 @@ from cinefold.operators.columns import rename_columns, select_columns
 from cinefold.operators.rows import dedup_keep_first, keep_where_equal
 from cinefold.plans import rules
 
-
-def _row_ids(raw: DataFrame) -> list[str]:
-    return [name for name in raw.columns if name == "row_no"]
-
-
-def clean_columns(raw: DataFrame) -> list[str]:
-    """The columns of a clean row. ``row_no`` is kept if the export has one."""
-    return [*_row_ids(raw), *rules.METADATA_COLUMNS]
-
-
-def quarantine_columns(raw: DataFrame) -> list[str]:
-    """The columns of a row that is set aside."""
-    return [*_row_ids(raw), "reason", "column_name", "raw_value", "raw"]
+CLEAN_COLUMNS = ("row_no", *rules.METADATA_COLUMNS)
+QUARANTINE_COLUMNS = ("row_no", "reason", "column_name", "raw_value", "raw")
 
 
 @cache
@@ -53,16 +42,15 @@ def check_metadata(raw: DataFrame) -> DataFrame:
     """Every row, typed as far as it converts, with the verdict on it.
 
     ``reason`` is null for a clean row, else ``adult``, ``corrupt`` or ``bad_value``. The others
-    also have the offending ``column_name`` and ``raw_value``, and the unchanged row in ``raw``.
+    also have the offending ``column_name`` and ``raw_value``. ``raw`` is the unchanged row.
     """
     failing = F.when(F.col("adult") == "False", _first_bad_field()).otherwise("adult")
     texts = " ".join(f"WHEN '{name}' THEN {name}" for name in ("adult", *rules.METADATA_TYPES))
     reason = "CASE adult WHEN 'True' THEN 'adult' WHEN 'False' THEN 'bad_value' ELSE 'corrupt' END"
-    failed = F.isnotnull("column_name")
     verdict = {
-        "reason": F.when(failed, F.expr(reason)),
+        "reason": F.when(F.isnotnull("column_name"), F.expr(reason)),
         "raw_value": F.expr(f"CASE column_name {texts} END"),
-        "raw": F.when(failed, F.struct(*raw.columns)),
+        "raw": F.struct(*raw.columns),
     }
     return _typed(raw.withColumn("column_name", failing).withColumns(verdict))
 
@@ -70,12 +58,12 @@ def check_metadata(raw: DataFrame) -> DataFrame:
 def clean_metadata(raw: DataFrame) -> DataFrame:
     """The typed rows that are marked as not adult and whose values all convert. Repeats stay."""
     passing = keep_where_equal(raw, "adult", "False").where(F.isnull(_first_bad_field()))
-    return select_columns(_typed(passing), clean_columns(raw))
+    return select_columns(_typed(passing), CLEAN_COLUMNS)
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """The rows that ``clean_metadata`` removes, unchanged, with the reason."""
-    return check_metadata(raw).where("column_name IS NOT NULL").select(*quarantine_columns(raw))
+    return check_metadata(raw).where("column_name IS NOT NULL").select(*QUARANTINE_COLUMNS)
 
 
 def first_per_id(metadata: DataFrame) -> DataFrame:

@@ -25,10 +25,9 @@ FILM_NAMES = {
 def match_sources(pages: DataFrame, metadata: DataFrame) -> DataFrame:
     """Pair pages and metadata rows by ``imdb_id``, null matching null.
 
-    ``pages`` has one row per id, so there are never more pairs than metadata rows. Both sides go
-    straight from a shuffle into the join, which lets adaptive execution split a hot id.
+    ``pages`` has one row per id, so there are never more pairs than metadata rows.
     """
-    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES)
+    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=["row_no"])
 
 
 def false_match() -> Column:

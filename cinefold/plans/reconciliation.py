@@ -11,10 +11,10 @@ from cinefold.functions.text import title_name
 from cinefold.operators import checks, profile, reconcile
 from cinefold.operators.fuzzy import near_names
 from cinefold.operators.graph import connected_components
-from cinefold.operators.joins import salted_join
 from cinefold.operators.ordering import number_rows
 from cinefold.operators.records import has_keys
 from cinefold.operators.rows import keep_where_equal
+from cinefold.operators.skew import salted_join
 from cinefold.plans import movies, rules, wiki
 from cinefold.plans.metadata import check_metadata, clean_metadata
 from cinefold.scratch import materialize

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.operators.joins import salted_join
 from cinefold.operators.rows import dedup_keep_first, top_per_group
+from cinefold.operators.skew import salted_join
 from cinefold.operators.statistics import quantile, rank_frequencies
 from cinefold.plans.metadata import film_genres, first_per_id
 from cinefold.plans.ratings import current_ratings, rated_on, rating_totals, valid_ratings

@@ -19,7 +19,7 @@ from cinefold.scratch import scratch_location
 from cinefold.sources import targets
 from cinefold.sources.csv_files import write_fact_csv
 from cinefold.sources.database import Database
-from cinefold.sources.deliveries import file_number, unpack_files
+from cinefold.sources.deliveries import by_file_number, unpack_files
 from cinefold.sources.inputs import RATING_FIELDS, RATING_HEADER, read_input
 from cinefold.sources.warehouse import Warehouse
 
@@ -38,11 +38,6 @@ def _delivery(spark: SparkSession, data_dir: str) -> etl.Delivery:
     return etl.Delivery(*run_together(spark, *steps))
 
 
-def by_file_number(rows: DataFrame) -> DataFrame:
-    """Replace the leading ``file_name`` column by ``file_no``."""
-    return rows.select(file_number(F.col("file_name")).alias("file_no"), *rows.columns[1:])
-
-
 def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The objects in the delivered JSON files, with their exact keys and which hold lists or null."""
     warehouse = Warehouse.temporary(spark)
@@ -62,7 +57,7 @@ def scan_text_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of the delivered metadata files, as text."""
     warehouse = Warehouse.temporary(spark)
     ingest.load_metadata(_unpacked(spark, data_dir, "metadata_files"), warehouse)
-    return by_file_number(warehouse.read(ingest.RAW_METADATA))
+    return by_file_number(warehouse.read(ingest.RAW_METADATA)).drop("row_no")
 
 
 def scan_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:

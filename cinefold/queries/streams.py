@@ -12,9 +12,8 @@ from cinefold.jobs.ingest import RATINGS
 from cinefold.plans import rules
 from cinefold.plans.ratings import rating_counts
 from cinefold.queries.catalog import Catalog
-from cinefold.queries.loads import by_file_number
 from cinefold.scratch import scratch_location
-from cinefold.sources.deliveries import split_by_range, unpack_files
+from cinefold.sources.deliveries import by_file_number, split_by_range, unpack_files
 from cinefold.sources.inputs import read_input
 from cinefold.sources.warehouse import Warehouse
 from cinefold.streaming import catalog as catalog_jobs

@@ -46,6 +46,19 @@ def file_number(file_name: Column) -> Column:
     return first_match(file_name, r"(?:\A-)?\d+").try_cast("bigint")
 
 
+def with_file_columns(text: DataFrame) -> DataFrame:
+    """Add to a text scan the name, number and path of each row's file, and where its split starts."""
+    number = file_number(F.col("_metadata.file_name")).alias("file_no")
+    described = (f"_metadata.{name}" for name in ("file_name", "file_path", "file_block_start"))
+    return text.select("value", number, *described)
+
+
+def by_file_number(rows: DataFrame) -> DataFrame:
+    """Replace the column ``file_name`` by ``file_no``."""
+    numbered = rows.withColumn("file_name", file_number(F.col("file_name")))
+    return numbered.withColumnRenamed("file_name", "file_no")
+
+
 def split_by_range(df: DataFrame, order: str, parts: int) -> list[DataFrame]:
     """Cut ``df`` into ``parts`` consecutive batches by a non-null delivery number.
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinefold.jobs import upserts
-from cinefold.operators.joins import keep_matching
 from cinefold.operators.records import RECORD_TYPE, parse_json, parse_records
 from cinefold.operators.rows import dedup_keep_first
+from cinefold.operators.skew import salted_join
 from cinefold.parallel import run_together
 from cinefold.plans import versions, wiki
 from cinefold.plans.rules import MOVIE_COLUMNS
@@ -81,7 +81,8 @@ def update_movies(
 
 def _rebuild_touched_films(warehouse: Warehouse, label: str) -> None:
     pages, metadata = upserts.page_table(warehouse), upserts.metadata_table(warehouse)
-    on_new_pages = keep_matching(warehouse.read(metadata.name), pages.batch(label), ["imdb_id"])
+    all_versions, new_pages = warehouse.read(metadata.name), pages.batch(label)
+    on_new_pages = salted_join(all_versions, new_pages, "imdb_id", by="kaggle_id", how="left_semi")
     film_ids = metadata.batch(label).select("kaggle_id").union(on_new_pages.select("kaggle_id"))
     touched = snapshot(metadata.lookup(film_ids))
 

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinefold.jobs.ingest import append_rating_lines
-from cinefold.operators.joins import salted_join
+from cinefold.jobs.ingest import append_rating_lines, ensure_rating_tables
 from cinefold.operators.ordering import merge_sessions
 from cinefold.operators.rows import dedup_keep_first, top_per_group
+from cinefold.operators.skew import salted_join
 from cinefold.plans.metadata import first_per_id
 from cinefold.plans.ratings import rated_on, rating_counts, rating_totals, valid_ratings
 from cinefold.scratch import snapshot
@@ -54,6 +54,7 @@ def _is_late() -> Column:
 def load_rating_files(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each file that arrives in ``folder`` to ``ratings`` once, with an audit row per batch."""
     lines = watch_fact_csv(warehouse.spark, folder, RATING_FIELDS, RATING_HEADER)
+    ensure_rating_tables(lines, warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
         append_rating_lines(batch, warehouse, label)
