@@ -7,40 +7,39 @@ costs only the steps since then.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.operators.skew import Salting, salted_join, shuffle_partitions
+from cinefold.operators.skew import Salting, is_small, salted_join, shuffle_partitions
 from cinefold.scratch import Snapshot, materialize, snapshot
 
+Send = Callable[[DataFrame], DataFrame]
 
-class Adjacency:
-    """Edges laid out once by ``source``, so that each iteration shuffles only node values.
 
-    Use it as a context manager. The edges of a hot source are spread over many partitions.
-    """
-
-    def __init__(self, edges: DataFrame, source: str, target: str) -> None:
-        self._salting = Salting.measure(edges, source)
-        keys = self._salting.join_keys
-        scattered = self._salting.scatter(edges, target)
-        self._edges = scattered.repartition(shuffle_partitions(edges), *keys).sortWithinPartitions(*keys)
-
-    def __enter__(self) -> Adjacency:
-        self._edges.persist().count()
-        return self
+@contextmanager
+def sender(edges: DataFrame, source: str, target: str) -> Iterator[Send]:
+    """A function that joins each edge to the row for its ``source`` in a table of node values.
 
-    def __exit__(self, *_: object) -> None:
-        self._edges.unpersist()
-
-    def send(self, values: DataFrame) -> DataFrame:
-        """Each edge together with the row of ``values`` for its source."""
-        copies = self._salting.replicate(values).hint("merge")
-        return self._edges.join(copies, self._salting.join_keys)
+    The edges are laid out once, with a hot source spread over many partitions, so each call
+    shuffles only the node values. A small graph needs no layout.
+    """
+    if is_small(edges):
+        yield lambda values: edges.join(values, source)
+        return
+    salting = Salting.measure(edges, source)
+    keys = salting.join_keys
+    laid_out = salting.scatter(edges, target).repartition(shuffle_partitions(edges), *keys)
+    laid_out = laid_out.sortWithinPartitions(*keys).persist()
+    try:
+        laid_out.count()
+        yield lambda values: laid_out.join(salting.replicate(values).hint("merge"), keys)
+    finally:
+        laid_out.unpersist()
 
 
 def iterate(
@@ -81,10 +80,10 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     score = ((1 - damping) / n_nodes + damping * received).alias("score")
     receiver = F.col("b").alias("a")
 
-    with Adjacency(links, "a", "b") as graph:
+    with sender(links, "a", "b") as send:
 
         def step(nodes: DataFrame) -> DataFrame:
-            sent = graph.send(nodes.selectExpr("a", "score / strength AS share"))
+            sent = send(nodes.selectExpr("a", "score / strength AS share"))
             return sent.groupBy(receiver).agg(*totals, score)
 
         ranked = iterate(start, step, iterations, store_every=2)
@@ -162,25 +161,26 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(b = lowest, a, b) AS a", "lowest AS b").distinct()
 
 
-def label_propagation(edges: DataFrame, max_iterations: int = 20) -> DataFrame:
+def label_propagation(edges: DataFrame, max_iterations: int = 20, tolerance: float = 0.002) -> DataFrame:
     """Communities, as ``node, community``, of the distinct undirected edges ``a, b, weight``.
 
     Each node repeatedly takes the label with the most weight among its neighbours, the smallest
     on a tie. It also votes for its own label, as strongly as its closest neighbour, which keeps
-    two nodes from swapping labels for ever. The result does not depend on partitioning.
+    two nodes from swapping labels for ever. The search ends when at most the share ``tolerance``
+    of the nodes still moves. The result does not depend on partitioning.
     """
     links = both_directions(materialize(edges))
     loops = links.groupBy("a").agg(F.col("a").alias("b"), F.max("weight").alias("weight"))
     labels, stored = loops.selectExpr("a", "a AS label"), None
-    with Adjacency(links.unionByName(loops), "a", "b") as graph:
+    with sender(links.unionByName(loops), "a", "b") as send:
         for _ in range(max_iterations):
-            votes = graph.send(labels).groupBy("b", "label").agg(
+            votes = send(labels).groupBy("b", "label").agg(
                 F.sum("weight").alias("votes"), F.expr("bool_or(a = b) AS own")
             )
             best = votes.groupBy("b").agg(F.expr("min(struct(-votes, label, own)) AS best"))
             chosen = best.selectExpr("b AS a", "best.label", "best.own")
             stored = _supersede(stored, snapshot(chosen, moved=F.expr("count_if(NOT own)")))
             labels = stored.data.drop("own")
-            if not stored.figures["moved"]:
+            if stored.figures["moved"] <= tolerance * stored.rows:
                 break
     return labels.toDF("node", "community")

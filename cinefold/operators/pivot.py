@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from cinefold.functions.names import constant, quoted, value_label
 from cinefold.operators.columns import present_value
 
+# One conditional sum per value needs a single shuffle. Spark's pivot needs two, but finds a row's
+# column by lookup and so wins once there are many.
+_MAX_CONDITIONAL_SUMS = 48
+
 
 def group_count(df: DataFrame, keys: Sequence[str], counted: str) -> DataFrame:
     """The non-null values of ``counted`` per group, as ``count``. A missing key is in no group."""
@@ -27,10 +31,15 @@ def pivot_counts(
     A cell is null where no row has that value. Without ``values``, one job first reads ``column``
     to find them, ascending; more than ``spark.sql.pivotMaxValues`` is an error.
     """
-    if values is None:
-        values = _distinct_values(df.dropna(subset=[quoted(index), quoted(column)]), column)
-    counts = group_count(df, [index, column], counted)
-    wide = counts.groupBy(quoted(index)).pivot(quoted(column), list(values)).agg(F.sum("count"))
+    facts = df.dropna(subset=[quoted(index), quoted(column)])
+    values = _distinct_values(facts, column) if values is None else values
+    one_if_counted = F.isnotnull(present_value(df.schema[counted])).cast("int")
+    groups = facts.groupBy(quoted(index))
+    if 0 < len(values) <= _MAX_CONDITIONAL_SUMS:
+        key = F.col(quoted(column))
+        wide = groups.agg(*(F.sum(F.when(key == value, one_if_counted)) for value in values))
+    else:
+        wide = groups.pivot(quoted(column), list(values)).agg(F.sum(one_if_counted))
     return wide.toDF(index, *map(value_label, values))
 
 

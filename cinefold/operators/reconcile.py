@@ -91,15 +91,13 @@ def agreement(df: DataFrame, pairs: Mapping[str, tuple[str, str]]) -> DataFrame:
     return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
 
 
-def diff_tables(old: DataFrame, new: DataFrame, key: str, tolerance: float = 1e-12) -> DataFrame:
-    """One row per ``key`` that was added, removed or changed between two versions of a table.
+def differing_columns(fields: Sequence[T.StructField], tolerance: float = 1e-12) -> Column:
+    """The sorted names of the ``fields`` in which the struct columns ``old`` and ``new`` differ.
 
-    Returns ``key, change_type, changed_columns`` and both rows as the structs ``old`` and
-    ``new``. Null equals null, and floating-point numbers are equal within ``tolerance`` of their
-    size. ``key`` must be unique and never null.
+    Null equals null, and floating-point numbers are equal within ``tolerance`` of their size.
     """
 
-    def differs(item: T.StructField) -> Column:
+    def name_if_different(item: T.StructField) -> Column:
         before, after = (f"{side}.{quoted(item.name)}" for side in ("old", "new"))
         same = f"{before} <=> {after}"
         if isinstance(item.dataType, (T.DoubleType, T.FloatType)):
@@ -107,16 +105,19 @@ def diff_tables(old: DataFrame, new: DataFrame, key: str, tolerance: float = 1e-
             same += f" OR (abs({before} - {after}) <= {allowed}) <=> true"
         return F.when(F.expr(f"NOT ({same})"), item.name)
 
-    compared = sorted((item for item in new.schema if item.name != key), key=lambda item: item.name)
+    return F.sort_array(F.array_compact(F.array(*map(name_if_different, fields))))
+
+
+def diff_tables(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
+    """One row per ``key`` that was added, removed or changed between two versions of a table.
+
+    Returns ``key, change_type, changed_columns`` and both rows as the structs ``old`` and
+    ``new``. ``key`` must be unique and never null.
+    """
     sides = old.select(key, F.struct("*").alias("old")).join(
         new.select(key, F.struct("*").alias("new")), key, "full"
     )
     kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
-    changed = F.when(kind == "changed", F.array_compact(F.array(*map(differs, compared))))
-    return sides.select(
-        key,
-        kind.alias("change_type"),
-        changed.otherwise(F.array()).alias("changed_columns"),
-        "old",
-        "new",
-    ).where("change_type != 'changed' OR size(changed_columns) > 0")
+    changed = F.when(kind == "changed", differing_columns(new.schema.fields)).otherwise(F.array())
+    differences = sides.select(key, kind.alias("change_type"), changed.alias("changed_columns"), "old", "new")
+    return differences.where("change_type != 'changed' OR size(changed_columns) > 0")

@@ -43,11 +43,6 @@ def parse_records(df: DataFrame) -> DataFrame:
     return parse_json(df, "rec", "rec", RECORD_TYPE)
 
 
-def json_objects(df: DataFrame) -> DataFrame:
-    """``parse_records``, keeping only the rows that hold an object."""
-    return parse_records(df).where("rec IS NOT NULL")
-
-
 def value_at(key: str) -> Column:
     """The record's value for ``key``; null if the key is absent."""
     return F.try_element_at("rec", F.lit(key))

@@ -1,4 +1,4 @@
-"""Joins that spread a hot key over many tasks.
+"""Spread work evenly over tasks, above all the rows of a hot join key.
 
 Adaptive execution cannot split a skewed join whose other side is an aggregate on the same key,
 and that is the usual way to attach per-film figures to ratings. So hot keys are salted here.
@@ -19,17 +19,34 @@ MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 10_000
 MAX_SLICES = 2_048
 
+_SPREAD_BYTES = range(1 << 20, 1 << 30)
+
 
 def shuffle_partitions(df: DataFrame) -> int:
     """The number of partitions that the session gives a shuffle."""
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _input_bytes(df: DataFrame) -> int:
+    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is below the session's own limit for a broadcast."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size())) <= limit
+    settings = df.sparkSession._jsparkSession.sessionState().conf()
+    return _input_bytes(df) <= settings.autoBroadcastJoinThreshold()
+
+
+def spread_few_files(table: DataFrame, key: str) -> DataFrame:
+    """Before costly work per row, hand a modest table that lies in few files to all cores.
+
+    One task reads a whole Parquet row group. A large table has enough of them and is left alone.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if _input_bytes(table) in _SPREAD_BYTES and 2 * len(table.inputFiles()) <= cores:
+        return table.repartition(cores, key)
+    return table
 
 
 @dataclass(frozen=True)

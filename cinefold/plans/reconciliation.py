@@ -16,7 +16,8 @@ from cinefold.operators.records import has_keys
 from cinefold.operators.rows import keep_where_equal
 from cinefold.operators.skew import salted_join
 from cinefold.plans import movies, rules, wiki
-from cinefold.plans.metadata import check_metadata, clean_metadata
+from cinefold.plans.metadata import check_metadata, clean_metadata, first_per_id
+from cinefold.plans.ratings import rated_on, rating_totals, valid_ratings
 from cinefold.scratch import materialize
 
 
@@ -154,6 +155,58 @@ def orphan_ratings(ratings: DataFrame, films: DataFrame, metadata: DataFrame) ->
     )
 
 
+def ratings_before_release(ratings: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The films with valid ratings from before their release. Many of them suggest a wrong id."""
+    days = rating_totals(valid_ratings(ratings), F.col("movie_id").alias("kaggle_id"), rated_on())
+    early = F.when(F.col("rated_on") < F.col("release_date"), F.col("n_ratings"))
+    return (
+        days.join(first_per_id(metadata), "kaggle_id")
+        .groupBy("kaggle_id", "release_date")
+        .agg(
+            F.min("rated_on").alias("first_day"),
+            F.sum(early).alias("n_early"),
+            F.sum("n_ratings").alias("n_ratings"),
+        )
+        .where("n_early > 0")
+    )
+
+
+def edited_copies(pages: DataFrame) -> DataFrame:
+    """The rows of ``clean_pages`` that duplicate removal drops although they differ from the first."""
+    linked = materialize(pages.where("imdb_id IS NOT NULL"))
+    row = F.struct(*rules.PAGE_COLUMNS)
+    firsts = linked.groupBy("imdb_id").agg(F.min("pos").alias("kept_pos"), F.count("*").alias("n"))
+    repeated = materialize(salted_join(linked, firsts.where("n > 1"), "imdb_id", by="pos"))
+    kept = repeated.where("pos = kept_pos").select("imdb_id", row.alias("old"))
+    dropped = repeated.where("pos != kept_pos").select("pos", "imdb_id", "kept_pos", row.alias("new"))
+    differing = reconcile.differing_columns([pages.schema[name] for name in rules.PAGE_COLUMNS])
+    return (
+        salted_join(dropped, kept, "imdb_id", by="pos")
+        .select("pos", "imdb_id", "kept_pos", differing.alias("differing_columns"))
+        .where("size(differing_columns) > 0")
+    )
+
+
+def correction_impact(records: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The film rows that the corrected reading of dates and hours would add, remove or change.
+
+    Of all film columns only ``runtime`` can change, since a page's date only decides false matches.
+    """
+    established, corrected = (
+        movies.build_movies(wiki.clean_wiki(records, corrected=reading), metadata, "row_no").select(
+            "row_no", "imdb_id", "runtime"
+        )
+        for reading in (False, True)
+    )
+    return reconcile.diff_tables(established, corrected, "row_no").selectExpr(
+        "row_no",
+        "coalesce(new, old).imdb_id AS imdb_id",
+        "change_type",
+        "old.runtime",
+        "new.runtime AS corrected_runtime",
+    )
+
+
 def link_by_title(
     pages: DataFrame, metadata: DataFrame, max_distance: int = 2, max_years: int = 1
 ) -> DataFrame:
@@ -188,20 +241,17 @@ def link_by_title(
 def duplicate_clusters(metadata: DataFrame) -> DataFrame:
     """Group the rows that shared ids tie together: ``row_no, cluster_id, cluster_size``.
 
-    The ids are the nodes of the graph and each row is one edge, so an id shared by very many rows
-    adds no more edges than rows.
+    The nodes of the graph are title ids, and a film id links its titles to the smallest of them.
+    The many films with a single title id add no edge, so the iterations see only the tangles.
     """
-    film_id = "concat('film ', kaggle_id)"
-    title_id = "if(startswith(imdb_id, 'tt'), imdb_id, NULL)"
-    rows = materialize(
-        metadata.selectExpr(
-            "row_no",
-            f"coalesce({film_id}, {title_id}, concat('row ', row_no)) AS node",
-            f"{title_id} AS title_id",
-        )
+    ids = materialize(
+        metadata.selectExpr("row_no", "kaggle_id", "if(startswith(imdb_id, 'tt'), imdb_id, NULL) AS a")
     )
-    edges = rows.where("title_id IS NOT NULL").selectExpr("node AS a", "title_id AS b")
-    placed = salted_join(rows, connected_components(edges), "node", by="row_no", how="left")
+    first_titles = ids.groupBy("kaggle_id").agg(F.min("a").alias("b"))
+    node = F.expr("coalesce(a, b, concat('film ', kaggle_id), concat('row ', row_no))")
+    linked = salted_join(ids, first_titles, "kaggle_id", by="row_no", how="left")
+    rows = materialize(linked.withColumn("node", node))
+    placed = salted_join(rows, connected_components(rows.where("a != b")), "node", by="row_no", how="left")
     members = materialize(placed.selectExpr("row_no", "coalesce(component, node) AS component"))
     clusters = members.groupBy("component").agg(
         F.min("row_no").alias("cluster_id"), F.count("*").alias("cluster_size")

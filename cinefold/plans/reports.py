@@ -99,17 +99,18 @@ def rater_profiles(metadata: DataFrame, ratings: DataFrame) -> DataFrame:
     genres = film_genres(metadata).selectExpr("kaggle_id AS movie_id", "genres")
     films = current.groupBy("movie_id").agg(F.avg("rating").alias("film_mean"))
     rated = salted_join(current, films.join(genres, "movie_id", "left"), "movie_id", by="user_id")
-    habits = rated.groupBy("user_id").agg(
+    habits = current.groupBy("user_id").agg(
         F.count("*").alias("n_films"),
         F.avg("rating").alias("mean_rating"),
         F.count_distinct(rated_on()).alias("active_days"),
-        F.avg("film_mean").alias("crowd_mean"),
     )
-    favourites = (
-        rated.select("user_id", F.explode("genres").alias("genre"))
+    tastes = (
+        rated.select("user_id", "film_mean", F.posexplode_outer("genres").alias("index", "genre"))
         .groupBy("user_id", "genre")
-        .count()
+        .agg(F.count("genre").alias("n"), F.expr("sum(if(index > 0, 0, film_mean)) AS crowd_sum"))
         .groupBy("user_id")
-        .agg(F.expr("min(struct(-count, genre)).genre AS top_genre"))
+        .agg(F.sum("crowd_sum").alias("crowd_sum"), F.expr("min(struct(-n, genre)).genre AS top_genre"))
+    )
+    return habits.join(tastes, "user_id").selectExpr(
+        *habits.columns, "crowd_sum / n_films AS crowd_mean", "top_genre"
     )
-    return habits.join(favourites, "user_id", "left")

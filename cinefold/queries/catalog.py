@@ -6,7 +6,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinefold.operators.records import json_objects, parse_records
+from cinefold.operators.records import parse_records
+from cinefold.operators.skew import spread_few_files
 from cinefold.plans.metadata import clean_metadata
 from cinefold.plans.movies import film_credits, match_sources, reconcile
 from cinefold.plans.wiki import clean_wiki
@@ -25,13 +26,14 @@ class Catalog:
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
-    def records(self) -> DataFrame:
-        """All scraped rows, with ``rec`` parsed or null."""
-        return parse_records(self.table("wiki_records"))
+    def records(self, name: str = "wiki_records") -> DataFrame:
+        """All rows of a scrape, with ``rec`` parsed or null."""
+        texts = self.table(name)
+        return parse_records(spread_few_files(texts, texts.columns[0]))
 
     def objects(self, name: str = "wiki_records") -> DataFrame:
-        """The scraped rows that hold a JSON object."""
-        return json_objects(self.table(name))
+        """The rows of a scrape that hold a JSON object."""
+        return self.records(name).where("rec IS NOT NULL")
 
     def pages(self) -> DataFrame:
         return clean_wiki(self.records())

@@ -138,6 +138,23 @@ def orphan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.orphan_ratings(catalog.ratings(), catalog.movies(), catalog.metadata())
 
 
+def ratings_before_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The films that were rated before they were released."""
+    catalog = Catalog(spark, data_dir)
+    return reconciliation.ratings_before_release(catalog.ratings(), catalog.metadata())
+
+
+def edited_page_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The later copies of a page that are dropped although they say something else."""
+    return reconciliation.edited_copies(wiki.clean_pages(Catalog(spark, data_dir).records()))
+
+
+def correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What switching to the corrected reading of dates and hours would do to the film table."""
+    catalog = Catalog(spark, data_dir)
+    return reconciliation.correction_impact(catalog.records(), catalog.metadata())
+
+
 def link_by_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """The film pages without a title id, matched to the metadata by a similar title and year."""
     catalog = Catalog(spark, data_dir)

@@ -9,7 +9,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 from dataclasses import dataclass
-from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -19,6 +18,8 @@ from cinefold.sources.filesystem import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_run_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the folder that every executor sees. Only a local session may leave it unset."""
@@ -31,18 +32,15 @@ def shared_folder(spark: SparkSession) -> str:
     return f"file:{tempfile.gettempdir()}"
 
 
-@cache
-def _run_folder(spark: SparkSession, parent: str) -> Location:
-    """Make a new folder for this run, to be removed when the application ends."""
-    folder = Location(spark, parent) / f"cinefold-{uuid.uuid4().hex}"
-    folder.make_folder()
-    folder.remove_on_exit()
-    return folder
-
-
 def scratch_location(spark: SparkSession, purpose: str) -> Location:
-    """Return an unused place inside this run's folder."""
-    return _run_folder(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
+    """Return an unused place inside this run's own folder, which goes when the application ends."""
+    run = spark.sparkContext.applicationId, shared_folder(spark)
+    if run not in _run_folders:
+        folder = Location(spark, run[1]) / f"cinefold-{uuid.uuid4().hex}"
+        folder.make_folder()
+        folder.remove_on_exit()
+        _run_folders[run] = folder.path
+    return Location(spark, _run_folders[run]) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 @dataclass(frozen=True)

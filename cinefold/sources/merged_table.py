@@ -9,19 +9,25 @@ from pyspark.sql import DataFrame
 
 from cinefold.operators.joins import keep_matching
 from cinefold.sources.targets import Load, create_table
-from cinefold.sources.warehouse import Warehouse
+from cinefold.sources.warehouse import StoredLoad, Warehouse
 
 # Updates to at most this many rows are joined in by key, so the other rows need no shuffle.
 FEW_UPDATES = 200_000
+MAX_PENDING_MERGES = 512
+
+
+def _rows(loads: Sequence[StoredLoad]) -> int:
+    return sum(load.audit.rows_loaded for load in loads)
 
 
 @dataclass(frozen=True)
 class MergedTable:
     """A warehouse table in which ``combine`` settles the rows that share ``keys``.
 
-    A merge stores only its own combined rows. Reading combines them with the earlier ones, and
-    after ``compact_after`` merges the result is stored as the whole table. ``combine`` must give
-    the same answer however its input is batched or ordered, as "newest wins" and sums do.
+    A merge stores only its own combined rows, and reading combines them with the earlier ones.
+    ``combine`` must give the same answer however its input is batched or ordered, as "newest wins"
+    and sums do. Every ``compact_after`` merges the table is rewritten if the updates have reached
+    half its size, so that rewriting costs a constant factor per updated row.
     """
 
     warehouse: Warehouse
@@ -37,10 +43,16 @@ class MergedTable:
     def merge(self, rows: DataFrame, label: str | None = None) -> Load:
         """Merge a batch into the table, unless a batch with this ``label`` is already in it."""
         load = self.warehouse.append(self.name, self.combine(rows), label)
-        if len(self.warehouse.current(self.name)) > self.compact_after:
+        if self._needs_compaction():
             self.compact()
         return load
 
+    def _needs_compaction(self) -> bool:
+        first, *later = self.warehouse.current(self.name)
+        if not later or len(later) % self.compact_after:
+            return False
+        return len(later) >= MAX_PENDING_MERGES or 2 * _rows(later) >= _rows([first])
+
     def compact(self) -> Load:
         """Store the table's present rows as one plain load."""
         return self.warehouse.replace(self.name, self.read())
@@ -49,11 +61,11 @@ class MergedTable:
         """The table after all merges so far."""
         first, *later = self.warehouse.current(self.name)
         base = self.warehouse.read_loads([first])
-        updated = sum(load.audit.rows_loaded for load in later)
+        updated = _rows(later)
         if not updated:
             return base
         updates = self.warehouse.read_loads(later)
-        if updated > min(FEW_UPDATES, first.audit.rows_loaded // 20):
+        if updated > min(FEW_UPDATES, _rows([first]) // 20):
             return self.combine(base.unionByName(updates))
         touched = keep_matching(base, updates, self.keys).unionByName(updates)
         untouched = keep_matching(base, updates, self.keys, invert=True)

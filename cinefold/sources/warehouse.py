@@ -96,6 +96,11 @@ class Warehouse:
         replaced = [place for place, load in enumerate(loads) if load.mode == "replace"]
         return loads[max(replaced, default=0) :]
 
+    def superseded(self, name: str) -> list[str]:
+        """The Parquet folders that a later load has replaced, for a retention job to remove."""
+        first = self.current(name)[0]
+        return [load.path for load in self.history(name) if load.number < first.number]
+
     def find(self, name: str, label: str) -> StoredLoad | None:
         """The table's load with this label, if it has been published."""
         return next((load for load in self.history(name) if load.label == label), None)

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +20,7 @@ from cinefold.sources.csv_files import watch_fact_csv
 from cinefold.sources.inputs import RATING_FIELDS, RATING_HEADER
 from cinefold.sources.merged_table import MergedTable
 from cinefold.sources.warehouse import Warehouse
-from cinefold.streaming.runner import start_job
+from cinefold.streaming.runner import start_job, state_settings
 
 UNIQUE_RATINGS = "unique_ratings"
 LATE_RATINGS = "late_ratings"
@@ -30,9 +29,6 @@ SESSION_GAP_SECONDS = 1800
 CHART_DAYS = 7
 CHART_PLACES = 10
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def _summed_table(warehouse: Warehouse, name: str, keys: Sequence[str]) -> MergedTable:
     """A table in which all columns but ``keys`` add up over batches."""
@@ -76,20 +72,12 @@ def count_ratings(feed: DataFrame, warehouse: Warehouse, every: str | None = Non
     return start_job("rating-counts", feed, store, warehouse, every)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a query with RocksDB state, unless the session has chosen a state store itself."""
-    chosen = spark.conf.get(_STATE_STORE, None)
-    spark.conf.set(_STATE_STORE, chosen or _ROCKSDB)
-    try:
-        yield
-    finally:
-        if not chosen:
-            spark.conf.unset(_STATE_STORE)
-
-
 def dedup_ratings(
-    feed: DataFrame, metadata: DataFrame, warehouse: Warehouse, every: str | None = None
+    feed: DataFrame,
+    metadata: DataFrame,
+    warehouse: Warehouse,
+    every: str | None = None,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct valid rating to ``unique_ratings`` once, with its film's title.
 
@@ -105,7 +93,7 @@ def dedup_ratings(
         fresh.release()
 
     distinct = valid_ratings(feed).select(*RATING_FIELDS).dropDuplicates()
-    with _state_on_disk(feed.sparkSession):
+    with state_settings(feed.sparkSession, state_partitions):
         return start_job("unique-ratings", distinct, store, warehouse, every)
 
 

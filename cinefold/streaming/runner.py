@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cinefold.scratch import scratch_location
 from cinefold.sources.deliveries import split_by_range
 from cinefold.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def start_job(
     name: str,
@@ -33,6 +38,26 @@ def start_job(
     )
 
 
+@contextmanager
+def state_settings(spark: SparkSession, partitions: int | None = None) -> Iterator[None]:
+    """Start a job whose state outgrows the heap; the session's settings are restored afterwards.
+
+    State goes to RocksDB unless the session has chosen a store. It is split into ``partitions``, by
+    default one per core, because each store commits in every batch. The first start fixes both.
+    """
+    before = {key: spark.conf.get(key, None) for key in (_PARTITIONS, _STATE_STORE)}
+    spark.conf.set(_PARTITIONS, partitions or spark.sparkContext.defaultParallelism)
+    spark.conf.set(_STATE_STORE, before[_STATE_STORE] or _ROCKSDB)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def replay(
     start: Callable[..., StreamingQuery], tables: Sequence[DataFrame], deliveries: int = 2
 ) -> None:

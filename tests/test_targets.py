@@ -126,6 +126,7 @@ def test_merges_add_up_before_and_after_compaction(spark, warehouse):
         keys = range(max(merged))
         assert_rows(table.read(), [(key or None, sum(key < n for n in merged)) for key in keys])
     assert [load.mode for load in warehouse.current("totals")] == ["replace", "append"]
+    assert warehouse.superseded("totals") == [load.path for load in warehouse.history("totals")[:4]]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):
