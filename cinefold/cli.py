@@ -44,7 +44,7 @@ def _refresh(args: argparse.Namespace) -> None:
     """Bring a warehouse's film table up to date with later scrapes and export rows."""
     catalog = Catalog(build_session(), args.data)
     updates = catalog.table("wiki_updates"), catalog.table("metadata_updates")
-    upserts.refresh_movies(*updates, Warehouse(catalog.spark, args.warehouse))
+    upserts.refresh_movies(*updates, Warehouse(catalog.spark, args.warehouse), args.corrected)
 
 
 def _watch(args: argparse.Namespace) -> None:
@@ -110,7 +110,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--properties", type=Path, help="JSON file with the user, password and other options")
     add("--connections", type=int, default=8, help="connections that write at once")
 
-    command("refresh", _refresh, data=data, warehouse=warehouse)
+    add = command("refresh", _refresh, data=data, warehouse=warehouse).add_argument
+    add("--corrected", action="store_true", help="give this if the first load had it")
 
     add = command("watch", _watch, folder="where files arrive", warehouse=warehouse).add_argument
     add("--every", help='keep running at this interval, such as "1 minute"')

@@ -61,9 +61,11 @@ def start_sources(pages: DataFrame, metadata: DataFrame, warehouse: Warehouse) -
     )
 
 
-def upsert_pages(updates: DataFrame, warehouse: Warehouse, label: str | None = None) -> Load:
+def upsert_pages(
+    updates: DataFrame, warehouse: Warehouse, label: str | None = None, corrected: bool = False
+) -> Load:
     """Merge later scrapes, as ``scrape_no, scraped_at, rec``, into the page table."""
-    return page_table(warehouse).merge(versions.page_versions(updates), label)
+    return page_table(warehouse).merge(versions.page_versions(updates, corrected), label)
 
 
 def upsert_metadata(updates: DataFrame, warehouse: Warehouse, label: str | None = None) -> Load:
@@ -77,12 +79,16 @@ def upsert_metadata(updates: DataFrame, warehouse: Warehouse, label: str | None
 
 
 def upsert_sources(
-    scrapes: DataFrame, exports: DataFrame, warehouse: Warehouse, label: str | None = None
+    scrapes: DataFrame,
+    exports: DataFrame,
+    warehouse: Warehouse,
+    label: str | None = None,
+    corrected: bool = False,
 ) -> list[Load]:
     """Merge one batch of each kind."""
     return run_together(
         warehouse.spark,
-        lambda: upsert_pages(scrapes, warehouse, label),
+        lambda: upsert_pages(scrapes, warehouse, label, corrected),
         lambda: upsert_metadata(exports, warehouse, label),
     )
 
@@ -111,14 +117,16 @@ def current_movies(warehouse: Warehouse) -> DataFrame:
     return versions.current_movies(page_table(warehouse).read(), metadata_table(warehouse).read())
 
 
-def refresh_movies(scrapes: DataFrame, exports: DataFrame, warehouse: Warehouse) -> Load:
+def refresh_movies(
+    scrapes: DataFrame, exports: DataFrame, warehouse: Warehouse, corrected: bool = False
+) -> Load:
     """Merge new deliveries and replace ``movies``. If that fails, the old table stays readable.
 
     The first refresh after ``run_etl`` makes the starting tables from the raw ones.
     """
     if not warehouse.exists(page_table(warehouse).name):
-        start_pages(clean_wiki(warehouse.read(RAW_PAGES)), warehouse)
+        start_pages(clean_wiki(warehouse.read(RAW_PAGES), corrected=corrected), warehouse)
     if not warehouse.exists(metadata_table(warehouse).name):
         start_metadata(clean_metadata(warehouse.read(RAW_METADATA)), warehouse)
-    upsert_sources(scrapes, exports, warehouse)
+    upsert_sources(scrapes, exports, warehouse, corrected=corrected)
     return warehouse.replace(MOVIES, current_movies(warehouse))

@@ -24,6 +24,7 @@ from cinefold.scratch import materialize, snapshot
 # A key on this share of all pages is established. That allows 20 for each key of an average page.
 ESTABLISHED_SHARE = 0.05
 _SHAPE_BITS = 10
+_FILLER_WORDS = r" (by|of|on)\b"
 _SCORE = (
     "0.35 * name_similarity + 0.1 * shape_similarity + 0.15 * shared_values"
     " + 0.4 * exclusiveness * shape_similarity"
@@ -54,7 +55,7 @@ def suggest_key_synonyms(
         "shape_similarity": _shape_similarity(),
         "shared_values": F.try_divide(common_values, F.theta_sketch_estimate("values_a")),
         # Two rare keys would hardly meet anyway; the constant keeps that from counting.
-        "exclusiveness": 1 - (F.zeroifnull("shared") + 5) / (expected + 5),
+        "exclusiveness": 1 - (F.zeroifnull("shared") + 20) / (expected + 20),
     }
     bounded = {
         name: F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) for name, value in measures.items()
@@ -96,7 +97,7 @@ def _key_profiles(cells: DataFrame) -> DataFrame:
             F.theta_union_agg("values").alias("values"),
             F.map_from_entries(F.sort_array(F.collect_list(F.struct("shape", "n_entries")))).alias("shapes"),
         )
-        .withColumn("name", title_name(F.col("field")))
+        .withColumn("name", title_name(F.regexp_replace("field", _FILLER_WORDS, "")))
     )
 
 

@@ -166,21 +166,22 @@ def label_propagation(edges: DataFrame, max_iterations: int = 20, tolerance: flo
 
     Each node repeatedly takes the label with the most weight among its neighbours, the smallest
     on a tie. It also votes for its own label, as strongly as its closest neighbour, which keeps
-    two nodes from swapping labels for ever. The search ends when at most the share ``tolerance``
-    of the nodes still moves. The result does not depend on partitioning.
+    two nodes from swapping labels for ever. A node that is alone with its label gives up that vote
+    about every other time. The search ends when at most the share ``tolerance`` of the nodes has
+    moved or is alone. The result does not depend on partitioning.
     """
-    links = both_directions(materialize(edges))
+    links = both_directions(edges)
     loops = links.groupBy("a").agg(F.col("a").alias("b"), F.max("weight").alias("weight"))
+    tally = ("sum(weight) AS votes", "bool_or(a = b) AS own", "bool_and(a = b) AS alone")
+    winner = F.expr("min(struct(-votes, label, alone OR NOT own AS unsettled)) AS best")
     labels, stored = loops.selectExpr("a", "a AS label"), None
-    with sender(links.unionByName(loops), "a", "b") as send:
-        for _ in range(max_iterations):
-            votes = send(labels).groupBy("b", "label").agg(
-                F.sum("weight").alias("votes"), F.expr("bool_or(a = b) AS own")
-            )
-            best = votes.groupBy("b").agg(F.expr("min(struct(-votes, label, own)) AS best"))
-            chosen = best.selectExpr("b AS a", "best.label", "best.own")
-            stored = _supersede(stored, snapshot(chosen, moved=F.expr("count_if(NOT own)")))
-            labels = stored.data.drop("own")
-            if stored.figures["moved"] <= tolerance * stored.rows:
+    with sender(materialize(links.unionByName(loops)), "a", "b") as send:
+        for iteration in range(max_iterations):
+            votes = send(labels).groupBy("b", "label").agg(*map(F.expr, tally))
+            best = votes.where(f"NOT alone OR hash(b, '{iteration}') < 0").groupBy("b").agg(winner)
+            chosen = best.selectExpr("b AS a", "best.label", "best.unsettled")
+            stored = _supersede(stored, snapshot(chosen, unsettled=F.count_if("unsettled")))
+            labels = stored.data.drop("unsettled")
+            if stored.figures["unsettled"] <= tolerance * stored.rows:
                 break
     return labels.toDF("node", "community")

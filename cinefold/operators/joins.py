@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import column, quoted
-from cinefold.operators.columns import rename_columns
+from cinefold.operators.columns import rename_columns, require_columns
 from cinefold.operators.skew import Salting
 
 
@@ -25,6 +25,7 @@ def join_with_suffixes(
     By default a null key matches a null key. If ``left`` has few rows per key, ``spread_by`` may
     name columns of ``right`` by which the rows of a hot key are spread over many tasks.
     """
+    require_columns(right, spread_by)
     salting = Salting.measure(right, on) if spread_by else Salting(on)
     shared = set(left.columns).intersection(right.columns) - {on}
     keys = {key: f"_key{n}" for n, key in enumerate(salting.join_keys)}
@@ -33,7 +34,7 @@ def join_with_suffixes(
     right = rename_columns(right, {name: name + suffixes[1] for name in shared} | keys)
     equals = "<=>" if null_safe else "="
     same = " AND ".join(f"{quoted(key)} {equals} {other}" for key, other in keys.items())
-    return left.join(right, F.expr(same)).drop(*keys.values())
+    return left.join(right, F.expr(same)).drop("_salt", *keys.values())
 
 
 def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:

@@ -55,11 +55,12 @@ def tail_rows(df: DataFrame, order: str, n: int = 5) -> DataFrame:
 def slice_rows(df: DataFrame, order: str, start: int, stop: int) -> DataFrame:
     """The rows numbered ``start`` up to but excluding ``stop``, counting from 0.
 
-    Each partition offers its first ``stop`` rows. For places deep in a table use ``number_rows``.
+    Each core offers its first ``stop`` rows. For places deep in a table use ``number_rows``.
     """
     if not 0 <= start <= stop:
         raise ValueError(f"Cannot slice from {start} to {stop}.")
-    return head_rows(df, order, stop).offset(start)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return head_rows(df.coalesce(cores), order, stop).offset(start)
 
 
 def spot_check(df: DataFrame, order: str, start: int, stop: int, n: int = 5) -> DataFrame:

@@ -13,6 +13,16 @@ from cinefold.plans.ratings import COUNT_COLUMNS, rating_counts
 
 SOURCE_SUFFIXES = ("_wiki", "_kaggle")
 
+# The matched columns that state the same fact: the page's, then the export's.
+COMPETING_COLUMNS = (
+    ("title_wiki", "title_kaggle"),
+    ("budget_wiki", "budget_kaggle"),
+    ("release_date_wiki", "release_date_kaggle"),
+    ("box_office", "revenue"),
+    ("running_time", "runtime"),
+    ("companies", "production_companies"),
+)
+
 # The film table's names for matched columns.
 FILM_NAMES = {
     "title_kaggle": "title",
@@ -27,7 +37,8 @@ def match_sources(pages: DataFrame, metadata: DataFrame) -> DataFrame:
 
     ``pages`` has one row per id, so there are never more pairs than metadata rows.
     """
-    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=["row_no"])
+    row_key = "row_no" if "row_no" in metadata.columns else "kaggle_id"
+    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=[row_key])
 
 
 def false_match() -> Column:

@@ -132,25 +132,23 @@ def bursts(ratings: DataFrame, min_ratings: int = 20, factor: int = 10, days: in
     """
     valid = valid_ratings(ratings).withColumn("rated_on", rated_on())
     keys = ["movie_id", "rated_on"]
-    before = Window.partitionBy("movie_id").orderBy(F.unix_date("rated_on")).rangeBetween(-days, -1)
-    peaks = (
-        rating_totals(valid, *keys)
-        .withColumn("n_before", F.zeroifnull(F.sum("n_ratings").over(before)))
-        .where(f"n_ratings >= {min_ratings} AND {days} * n_ratings >= {factor} * n_before")
-    )
     one_off = (
         valid.groupBy("user_id")
-        .agg(F.count("*").alias("n"), *(F.min(key).alias(key) for key in keys))
-        .where("n = 1")
-        .groupBy(*keys)
-        .count()
+        .agg(F.count("*").alias("n_one_off"), *(F.min(key).alias(key) for key in keys))
+        .where("n_one_off = 1")
     )
-    return peaks.join(one_off, keys, "left").selectExpr(
-        *keys,
-        "n_ratings",
-        "n_before",
-        "rating_sum / n_ratings AS mean_rating",
-        "zeroifnull(count) AS n_one_off",
+    before = Window.partitionBy("movie_id").orderBy(F.unix_date("rated_on")).rangeBetween(-days, -1)
+    return (
+        valid.unionByName(one_off, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(
+            F.count("rating").alias("n_ratings"),
+            F.avg("rating").alias("mean_rating"),
+            F.count("n_one_off").alias("n_one_off"),
+        )
+        .withColumn("n_before", F.zeroifnull(F.sum("n_ratings").over(before)))
+        .where(f"n_ratings >= {min_ratings} AND {days} * n_ratings >= {factor} * n_before")
+        .select(*keys, "n_ratings", "n_before", "mean_rating", "n_one_off")
     )
 
 

@@ -27,9 +27,9 @@ def starting_pages(pages: DataFrame) -> DataFrame:
     return _as_starting_rows(pages.drop("pos"), "scraped_at", "scrape_no")
 
 
-def page_versions(updates: DataFrame) -> DataFrame:
+def page_versions(updates: DataFrame, corrected: bool = False) -> DataFrame:
     """The later scrapes that describe a film with a title id, cleaned."""
-    pages = wiki.clean_pages(parse_records(updates), keep=("scraped_at", "scrape_no"))
+    pages = wiki.clean_pages(parse_records(updates), ("scraped_at", "scrape_no"), corrected)
     return pages.where("imdb_id IS NOT NULL")
 
 

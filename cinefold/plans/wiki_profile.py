@@ -76,10 +76,12 @@ def text_shapes(values: DataFrame) -> DataFrame:
 def sparse_columns(films: DataFrame, kept: DataFrame, n_kept: int) -> DataFrame:
     """For each key of the harmonised ``films``: its nulls among the ``kept`` ones, and if it stays."""
     named = films.select(F.explode(F.map_keys("rec")).alias("field"), F.lit(0).alias("n_filled"))
+    always = films.sparkSession.sql("SELECT 'imdb_id', 0")
     filled = F.sum("n_filled")
     return (
         key_fill(kept)
         .union(named)
+        .union(always)
         .groupBy(F.col("field").alias("column_name"))
         .agg(
             F.lit(n_kept).cast("bigint").alias("n_rows"),

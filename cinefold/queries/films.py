@@ -29,15 +29,8 @@ def join_with_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competing columns of the two sources side by side."""
-    return join_with_suffixes(spark, data_dir).selectExpr(
-        *("row_no", "pos", "imdb_id", "kaggle_id"),
-        *("title_wiki", "title_kaggle"),
-        *("budget_wiki", "budget_kaggle"),
-        *("release_date_wiki", "release_date_kaggle"),
-        *("box_office", "revenue"),
-        *("running_time", "runtime"),
-        *("companies", "production_companies"),
-    )
+    competing = [name for pair in movies.COMPETING_COLUMNS for name in pair]
+    return join_with_suffixes(spark, data_dir).selectExpr("row_no", "pos", "imdb_id", "kaggle_id", *competing)
 
 
 def drop_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

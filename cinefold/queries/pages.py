@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.variants import strings_of, text_kind_of, text_of
 from cinefold.jobs import cleaning as jobs
 from cinefold.operators import cleaning, records
-from cinefold.operators.columns import stack
+from cinefold.operators.columns import evaluate_once, stack
 from cinefold.operators.rows import drop_null_rows
 from cinefold.plans import rules, wiki
 from cinefold.queries.catalog import Catalog
@@ -20,7 +20,7 @@ _MONEY_COLUMNS = {rules.BOX_OFFICE: "box_office", rules.BUDGET: "budget"}
 def _texts(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     """``pos, text`` of the objects that hold a string or a list under this canonical key."""
     objects = wiki.canonical_keys(Catalog(spark, data_dir).objects())
-    return drop_null_rows(objects.select("pos", F.explode(F.array(wiki.text_at(key))).alias("text")), "text")
+    return drop_null_rows(evaluate_once(objects, "text", wiki.text_at(key)).drop("rec"), "text")
 
 
 def clean_wiki(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def sample_rows(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
 
 def sample_ratings(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Five random ratings. The table has no key, so a row is known by its place in its file."""
-    place = ["_metadata.file_name", "_metadata.row_index"]
+    place = ["_metadata.file_name", "_metadata.file_size", "_metadata.row_index"]
     return rows.sample_rows(Catalog(spark, data_dir).ratings(), 5, place, seed)
 
 

@@ -13,6 +13,8 @@ FROM (
         WHERE scrape = 'base' AND is_film AND field != 'imdb_id'
         UNION ALL
         SELECT pos, 'imdb_id', imdb_id IS NOT NULL FROM select_film_records
+        UNION ALL
+        SELECT NULL, 'imdb_id', false
     )
     LEFT JOIN select_film_records USING (pos)
     GROUP BY column_name

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Lets one pass fill several tables without sorting its rows by table first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column costs more than building the column.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,15 +36,16 @@ class Location:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
+    def names(self, prefix: str = "") -> list[str]:
+        """The sorted names in this folder that start with ``prefix``; none if it does not exist."""
         if not self.exists():
             return []
         jvm = self.spark._jvm
         paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
         # Joined inside the JVM: fetching thousands of names one by one takes seconds.
         listing = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
-        return sorted(path.rpartition("/")[2] for path in listing.splitlines())
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
+        return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
