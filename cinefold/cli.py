@@ -15,6 +15,7 @@ from cinefold.queries.registry import all_queries
 from cinefold.session import build_session
 from cinefold.sources.database import Database
 from cinefold.sources.inputs import METADATA_FIELDS, RATING_FIELDS
+from cinefold.sources.targets import TableExistsError
 from cinefold.sources.warehouse import Warehouse
 from cinefold.streaming.ratings import load_rating_files
 
@@ -131,4 +132,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("cinefold").setLevel(logging.INFO)
-    args.run(args)
+    try:
+        args.run(args)
+    except TableExistsError as error:
+        raise SystemExit(f"{error} Nothing was changed.") from None

@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import constant
-from cinefold.functions.patterns import any_of, first_match, matches, matches_whole
+from cinefold.functions.patterns import any_of, first_match, matches, matches_whole, replace_all
 
 MONTHS = (
     "January",
@@ -48,14 +48,13 @@ def date_token(text: Column, all_days: bool = False) -> Column:
 
 def token_date(token: Column) -> Column:
     """The date of a ``date_token``. A missing month or day is 1; an impossible date is null."""
-    month = F.array_position(constant(MONTHS, "array<string>"), first_match(token, MONTH))
-    day = first_match(token, r"(?<!\d)\d{1,2}(?!\d)").cast("bigint")
-    one = F.lit(1)
-    worded = F.format_string(
-        "%s-%02d-%02d", F.substring(token, -4, 4), F.coalesce(month, one), F.coalesce(day, one)
-    )
+    month = F.array_position(constant(MONTHS, "array<string>"), first_match(token, MONTH)).cast("string")
+    day, first = first_match(token, r"(?<!\d)\d{1,2}(?!\d)"), F.lit("1")
+    worded = F.concat_ws("-", F.substring(token, -4, 4), F.coalesce(month, first), F.coalesce(day, first))
     numeric = F.regexp_replace(token, "(?s)(....).(..).(..)", "$1-$2-$3")
-    return iso_date(F.when(matches(token, r"\A\d{4}."), numeric).otherwise(worded))
+    text = F.when(matches(token, r"\A\d{4}."), numeric).when(F.isnotnull(token), worded)
+    # Spark's calendar has a year 0.
+    return replace_all(text, r"\A0000.*", "").try_cast("date")
 
 
 def iso_date(text: Column) -> Column:

@@ -61,12 +61,10 @@ def _supersede(old: Snapshot | None, new: Snapshot) -> Snapshot:
     return new
 
 
-def both_directions(edges: DataFrame, first: str = "a", second: str = "b") -> DataFrame:
-    """Each edge and its reverse, from one pass over ``edges``."""
-    others = [name for name in edges.columns if name not in (first, second)]
-    return edges.selectExpr(
-        f"stack(2, {first}, {second}, {second}, {first}) AS ({first}, {second})", *others
-    )
+def both_directions(edges: DataFrame) -> DataFrame:
+    """Each edge ``a, b`` and its reverse, from one pass over ``edges``."""
+    others = [name for name in edges.columns if name not in ("a", "b")]
+    return edges.selectExpr("stack(2, a, b, b, a) AS (a, b)", *others)
 
 
 def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -109,18 +107,32 @@ def hop_distances(memberships: DataFrame, member: str, group: str, start: DataFr
         layers.append(layer.data)
 
 
-def dense_core(edges: DataFrame, left: str, right: str, min_degree: int) -> DataFrame:
-    """The largest subset of distinct bipartite ``edges`` where every node has ``min_degree``."""
-    core = snapshot(edges)
-    sides = [(Salting.measure(core.data, left), right), (Salting.measure(core.data, right), left)]
+def dense_core(edges: DataFrame, min_degree: int) -> DataFrame:
+    """The largest part of a bipartite graph in which every node has ``min_degree`` edges.
+
+    ``edges`` has distinct rows of two columns, one per kind of node. Returns ``kind``, that
+    column's name, ``node`` and ``degree``. Weak nodes are peeled off by lowering the degrees of
+    their neighbours, so the edges are stored once and never rewritten.
+    """
+    edges, (left, right) = materialize(edges), edges.columns
+    saltings = {kind: Salting.measure(edges, kind) for kind in (left, right)}
+    is_weak = F.col("degree") < min_degree
+    changes = edges.unpivot([], [left, right], "kind", "node").selectExpr("*", "1 AS degree")
+    stored = None
     while True:
-        rest = core.data
-        for side, other in sides:
-            weak = rest.groupBy(side.key).count().where(f"count < {min_degree}")
-            rest = side.join(rest, weak, other, "left_anti")
-        before, core = core.rows, _supersede(core, snapshot(rest))
-        if core.rows == before:
-            return core.data
+        # A node that was peeled off earlier gets only negative changes, and stays out.
+        nodes = changes.groupBy("kind", "node").agg(
+            F.sum("degree").alias("degree"), F.expr("max(degree) > 0 AS present")
+        )
+        remaining = nodes.where("present").drop("present")
+        stored = _supersede(stored, snapshot(remaining, weak=F.count_if(is_weak)))
+        if not stored.figures["weak"]:
+            return stored.data
+        changes = stored.data.where(~is_weak)
+        for kind, other in ((left, right), (right, left)):
+            peeled = stored.data.where(is_weak & (F.col("kind") == kind)).selectExpr(f"node AS {kind}")
+            lost = saltings[kind].join(edges, peeled, other, "left_semi")
+            changes = changes.union(lost.select(F.lit(other), other, F.lit(-1)))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

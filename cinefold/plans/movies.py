@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.functions.names import column
 from cinefold.operators.columns import fill_nulls, rename_columns, select_columns
 from cinefold.operators.joins import join_with_suffixes, left_enrich
 from cinefold.operators.reconcile import drop_conflicts, fill_from_fallback
@@ -41,12 +42,10 @@ def match_sources(pages: DataFrame, metadata: DataFrame) -> DataFrame:
     return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=[row_key])
 
 
-def false_match() -> Column:
+def false_match(page_date: str = "release_date_wiki") -> Column:
     """Whether a pair joins a recent film's page to an old film's metadata."""
-    return F.expr(
-        f"release_date_wiki > DATE '{rules.RECENT_PAGE_AFTER}'"
-        f" AND release_date_kaggle < DATE '{rules.OLD_FILM_BEFORE}'"
-    )
+    recent_page = column(page_date) > rules.RECENT_PAGE_AFTER
+    return recent_page & (column("release_date_kaggle") < rules.OLD_FILM_BEFORE)
 
 
 def true_matches(matches: DataFrame) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial, reduce
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.text import title_name
 from cinefold.operators import checks, profile, reconcile
+from cinefold.operators.columns import stack
 from cinefold.operators.fuzzy import near_names
 from cinefold.operators.graph import connected_components
 from cinefold.operators.ordering import number_rows
@@ -16,9 +17,20 @@ from cinefold.operators.records import has_keys
 from cinefold.operators.rows import keep_where_equal
 from cinefold.operators.skew import salted_join
 from cinefold.plans import movies, rules, wiki
-from cinefold.plans.metadata import check_metadata, clean_metadata, first_per_id
+from cinefold.plans.metadata import check_metadata, first_per_id
 from cinefold.plans.ratings import rated_on, rating_totals, valid_ratings
-from cinefold.scratch import materialize
+from cinefold.scratch import materialize, snapshot
+
+# The stages of the film job, each with the count that enters it and the count that leaves it.
+_STAGES = {
+    "wiki_parse": ("records", "objects"),
+    "wiki_filter": ("objects", "film_records"),
+    "wiki_dedup": ("film_records", "pages"),
+    "metadata_adult": ("export_rows", "not_adult"),
+    "metadata_types": ("not_adult", "typed"),
+    "match": ("typed", "pairs"),
+    "conflicts": ("pairs", "films"),
+}
 
 
 def title_mismatches(matches: DataFrame) -> DataFrame:
@@ -82,40 +94,32 @@ def flag_frequencies(raw_metadata: DataFrame, films: DataFrame) -> DataFrame:
 
 def stage_row_counts(records: DataFrame, raw_metadata: DataFrame) -> DataFrame:
     """The rows that enter and leave each filter, duplicate removal and join of the film job."""
-    scraped = (
-        wiki.with_title_id(records)
-        .groupBy(F.isnotnull("rec").alias("parsed"), has_keys(**rules.FILM_KEYS).alias("film"), "imdb_id")
-        .count()
-        .selectExpr(
-            "sum(count) AS records",
-            "sum(count) FILTER (WHERE parsed) AS objects",
-            "sum(count) FILTER (WHERE film) AS film_records",
-            "count_if(film) AS pages",
-        )
+    flagged = wiki.with_title_id(records).withColumns(
+        {"parsed": F.isnotnull("rec"), "film": has_keys(**rules.FILM_KEYS)}
     )
-    exported = check_metadata(raw_metadata).selectExpr(
-        "count(1) AS exported",
-        "count_if(adult = 'False') AS not_adult",
-        "count_if(column_name IS NULL) AS typed",
+    scraped = snapshot(
+        wiki.with_page_columns(wiki.canonical_keys(flagged))
+        .groupBy("parsed", "film", "imdb_id")
+        .agg(F.count("*").alias("n"), F.min_by("release_date", "pos").alias("release_date")),
+        records=F.sum("n"),
+        objects=F.expr("sum(if(parsed, n, 0))"),
+        film_records=F.expr("sum(if(film, n, 0))"),
+        pages=F.count_if("film"),
     )
-    matched = movies.match_sources(wiki.clean_wiki(records), clean_metadata(raw_metadata)).agg(
-        F.count("*").alias("pairs"), (F.count("*") - F.count_if(movies.false_match())).alias("films")
+    exported = snapshot(
+        check_metadata(raw_metadata).select("row_no", "imdb_id", "release_date", "reason"),
+        export_rows=F.count("*"),
+        not_adult=F.expr("count_if(reason IS NULL OR reason = 'bad_value')"),
+        typed=F.expr("count_if(reason IS NULL)"),
     )
-    stages = {
-        "wiki_parse": ("records", "objects"),
-        "wiki_filter": ("objects", "film_records"),
-        "wiki_dedup": ("film_records", "pages"),
-        "metadata_adult": ("exported", "not_adult"),
-        "metadata_types": ("not_adult", "typed"),
-        "match": ("typed", "pairs"),
-        "conflicts": ("pairs", "films"),
-    }
-    parts = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), [scraped, exported, matched])
-    totals = parts.selectExpr(*(f"zeroifnull(max({name})) AS {name}" for name in parts.columns))
-    rows = ", ".join(f"'{stage}', {before}, {after}" for stage, (before, after) in stages.items())
-    return totals.selectExpr(f"stack({len(stages)}, {rows}) AS (stage, rows_in, rows_out)").selectExpr(
-        "*", "rows_in - rows_out AS rows_dropped"
+    counted = {name: F.lit(n or 0).cast("bigint") for name, n in (scraped.figures | exported.figures).items()}
+    totals = (
+        movies.match_sources(scraped.data.where("film"), exported.data.where("reason IS NULL"))
+        .agg(F.count("*").alias("pairs"), (F.count("*") - F.count_if(movies.false_match())).alias("films"))
+        .withColumns(counted)
     )
+    stages = {name: {"rows_in": F.col(a), "rows_out": F.col(b)} for name, (a, b) in _STAGES.items()}
+    return stack(totals, [], "stage", stages).withColumn("rows_dropped", F.expr("rows_in - rows_out"))
 
 
 def key_coverage(pages: DataFrame, metadata: DataFrame) -> DataFrame:
@@ -192,18 +196,26 @@ def correction_impact(records: DataFrame, metadata: DataFrame) -> DataFrame:
 
     Of all film columns only ``runtime`` can change, since a page's date only decides false matches.
     """
-    established, corrected = (
-        movies.build_movies(wiki.clean_wiki(records, corrected=reading), metadata, "row_no").select(
-            "row_no", "imdb_id", "runtime"
-        )
-        for reading in (False, True)
+    corrected = wiki.with_page_columns(wiki.canonical_keys(wiki.film_records(records)), corrected=True)
+    both = wiki.with_page_columns(
+        corrected.selectExpr("pos", "imdb_id", "rec", "release_date AS full_date", "running_time AS minutes")
     )
-    return reconcile.diff_tables(established, corrected, "row_no").selectExpr(
-        "row_no",
-        "coalesce(new, old).imdb_id AS imdb_id",
-        "change_type",
-        "old.runtime",
-        "new.runtime AS corrected_runtime",
+    was_false = movies.false_match().eqNullSafe(True)
+    is_false = movies.false_match("full_date").eqNullSafe(True)
+    change = F.when(was_false, "added").when(is_false, "removed").otherwise("changed")
+    return (
+        movies.match_sources(wiki.first_per_film(both), metadata)
+        .withColumn("corrected_runtime", F.col("runtime"))
+        .transform(reconcile.fill_from_fallback, "runtime", "running_time")
+        .transform(reconcile.fill_from_fallback, "corrected_runtime", "minutes")
+        .where((was_false != is_false) | (~was_false & ~F.equal_null("runtime", "corrected_runtime")))
+        .select(
+            "row_no",
+            "imdb_id",
+            change.alias("change_type"),
+            F.when(~was_false, F.col("runtime")).alias("runtime"),
+            F.when(~is_false, F.col("corrected_runtime")).alias("corrected_runtime"),
+        )
     )
 
 

@@ -1,4 +1,4 @@
--- Each release date text in both readings. In the forms, M stands for a month and _ for white space.
+-- Each release date text in both readings. DuckDB's \s is widened to Unicode white space.
 -- uses: canonical_cells
 WITH tokens AS (
     SELECT
@@ -9,9 +9,9 @@ WITH tokens AS (
         'January|February|March|April|May|June|July|August|September|October|November|December' AS months,
         if(
             corrected,
-            'M_\d{1,2},_\d{4}|\d{4}.[01]\d.[0-3]\d|M_\d{4}|\d{4}|\d{1,2}_M_\d{4}',
-            'M_[123]\d,_\d{4}|\d{4}.[01]\d.[123]\d|M_\d{4}|\d{4}'
-        ).replace('M', '(?:' || months || ')').replace('_', '[\s\v\x85\pZ]') AS forms,
+            'MONTH\s\d{1,2},\s\d{4}|\d{4}.[01]\d.[0-3]\d|MONTH\s\d{4}|\d{4}|\d{1,2}\sMONTH\s\d{4}',
+            'MONTH\s[123]\d,\s\d{4}|\d{4}.[01]\d.[123]\d|MONTH\s\d{4}|\d{4}'
+        ).replace('MONTH', '(?:' || months || ')').replace('\s', '[\s\v\x85\pZ]') AS forms,
         nullif(regexp_extract(text, forms), '') AS token
     FROM (SELECT *, unnest([false, true]) AS corrected FROM canonical_cells)
     WHERE field = 'Release date' AND text IS NOT NULL

@@ -1,23 +1,23 @@
--- Each known format against each value of its field. M stands for a month and _ for white space.
+-- Each known format against each value of its field. DuckDB's \s is widened to Unicode white space.
 -- A control character marks the places where a grouped amount must not end.
 -- uses: free_text_cells, money_values
 WITH formats AS (
     SELECT
         unnest(fields) AS field,
         pattern_name,
-        pattern.replace('_', '[\s\v\x85\pZ]').replace(
-            'M', '(?:January|February|March|April|May|June|July|August|September|October|November|December)'
+        pattern.replace('\s', '[\s\v\x85\pZ]').replace(
+            'MONTH', '(?:January|February|March|April|May|June|July|August|September|October|November|December)'
         ) AS expanded
     FROM (
         VALUES
-            (['Box office', 'Budget'], 'money_word', '(?i)\$_*\d+\.?\d*_*[mb]illi?on'),
-            (['Box office', 'Budget'], 'money_grouped', '\$_*\d{1,3}(?:[,.]\d{3})+(?:[^\x01]|$)'),
-            (['Release date'], 'date_full', 'M_[123]\d,_\d{4}'),
+            (['Box office', 'Budget'], 'money_word', '(?i)\$\s*\d+\.?\d*\s*[mb]illi?on'),
+            (['Box office', 'Budget'], 'money_grouped', '\$\s*\d{1,3}(?:[,.]\d{3})+(?:[^\x01]|$)'),
+            (['Release date'], 'date_full', 'MONTH\s[123]\d,\s\d{4}'),
             (['Release date'], 'date_numeric', '\d{4}.[01]\d.[123]\d'),
-            (['Release date'], 'date_month', 'M_\d{4}'),
+            (['Release date'], 'date_month', 'MONTH\s\d{4}'),
             (['Release date'], 'date_year', '\d{4}'),
-            (['Running time'], 'minutes_exact', '(?i)^\d*_*minutes$'),
-            (['Running time'], 'minutes_prefix', '(?i)^\d*_*m')
+            (['Running time'], 'minutes_exact', '(?i)^\d*\s*minutes$'),
+            (['Running time'], 'minutes_prefix', '(?i)^\d*\s*m')
     ) AS known (fields, pattern_name, pattern)
 ),
 texts AS (

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
+from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def exact_path(uri: str) -> str:
+    """An entry of ``DataFrame.inputFiles`` as a path that a reader will not take for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
+
+
 class Location:
     """A file or folder on any file system that the session can reach."""
 

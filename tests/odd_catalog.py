@@ -29,12 +29,12 @@ _TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _NOT_TEXT = [None, 7, 1.5, True, {"note": "x"}, [], [1, None], ["a", 2, ["b"], "a"], "", '["x"]']
-_PEOPLE = [*(f"Person {n}" for n in range(40)), " Person 1 ", "PERSON 2", "Zoë", "Zoë", "", " "]
+_PEOPLE = [*(f"Person {n}" for n in range(40)), " Person 1 ", "PERSON 2", "Zoë", "Zoe\u0308", "", " "]
 _TITLES = ["Up", "U", "The Long Road", "The Long Roads", "the lung road (1999 film)", "((a)b)", "日本"]
 _MONEY = [
     "$12.5 million",
     "US$ 2 Billion",
-    "$4 millon",
+    "$4\u00a0millon",
     ["$7", "million", "[3]"],
     "$1,234,567",
     "$10–12 million",
@@ -51,7 +51,7 @@ _DATES = [
     "July 4, 1996",
     "1996-01-10",
     "11 July 2000",
-    ["May 20, 1999", "(", "1999-05-20", ")"],
+    ["May\u00a020,\u00a01999", "(", "1999-05-20", ")"],
     "1998/07/11",
     "February 31, 1999",
     "0000",

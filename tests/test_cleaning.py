@@ -24,7 +24,7 @@ def test_money(spark):
         ("$12.5 million", 12_500_000),
         ("US$ 2 Billion", 2_000_000_000),
         ("$3 millon", 3_000_000),
-        ("$4 million", 4_000_000),
+        ("$4\u00a0million", 4_000_000),
         (["$7 million", "(US)"], 7_000_000),
         ("$1,234,567", 1_234_567),
         ("$10–12 million", 12_000_000),
@@ -57,7 +57,7 @@ def test_dates(spark):
     cases = [
         ("July 11, 1990", july_11, july_11),
         ("1990/07/11", july_11, july_11),
-        (["July 11, 1990", "(", "1991-01-12", ")"], july_11, july_11),
+        (["July\u00a011,\u00a01990", "(", "1991-01-12", ")"], july_11, july_11),
         ("July 1990", date(1990, 7, 1), date(1990, 7, 1)),
         ("july 11, 1990", date(1990, 1, 1), date(1990, 1, 1)),
         ("July 4, 1996", date(1996, 1, 1), date(1996, 7, 4)),
