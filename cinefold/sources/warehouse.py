@@ -14,6 +14,7 @@ writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 from collections.abc import Sequence
@@ -29,6 +30,8 @@ from cinefold.scratch import scratch_location
 from cinefold.sources.filesystem import Location
 from cinefold.sources.targets import AUDIT_SCHEMA, Load
 
+_LOAD_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<mode>append|replace)\.(?P<label>[\w-]+)")
+
 
 class Route(NamedTuple):
     """Sends the rows that meet ``condition`` to ``table``, with these ``columns``."""
@@ -84,8 +87,8 @@ class Warehouse:
     def history(self, name: str) -> list[StoredLoad]:
         """All loads of a table, oldest first."""
         table = self.root / name
-        entries = [(table / entry, entry.split(".", 2)) for entry in table.names()]
-        loads = [StoredLoad(at, int(part[0]), *part[1:]) for at, part in entries if part[0].isdigit()]
+        found = filter(None, map(_LOAD_FOLDER.fullmatch, table.names()))
+        loads = [StoredLoad(table / at[0], int(at["number"]), at["mode"], at["label"]) for at in found]
         return sorted(loads, key=lambda load: load.number)
 
     def current(self, name: str) -> list[StoredLoad]:
@@ -142,7 +145,7 @@ class Warehouse:
         done last. ``source_files`` is kept with each load, as a record of finished input.
         """
         label = label or uuid.uuid4().hex
-        if mode not in ("append", "replace") or not label.replace("-", "").replace("_", "").isalnum():
+        if not _LOAD_FOLDER.fullmatch(f"0.{mode}.{label}"):
             raise ValueError(f"Bad mode {mode!r} or label {label!r}.")
         earlier = {route.table: self.find(route.table, label) for route in routes}
         loads = {name: load.audit for name, load in earlier.items() if load}
@@ -181,7 +184,7 @@ class Warehouse:
         self, load: Load, mode: str, rows: Location, notes: dict[str, Any], folder: Location
     ) -> None:
         (folder / "audit.json").write_text(json.dumps({**asdict(load), **notes}))
-        if load.rows_loaded:
+        if rows.exists():
             rows.move_to(folder / "rows")
         else:
             (folder / "rows").make_folder()
