@@ -4,17 +4,24 @@ A name is cut into ``distance + 2`` pieces. Each edit spoils at most one, so two
 unchanged in any name that is close enough, and only slightly shifted. Names are joined on such
 pairs of pieces, and only those candidates are compared. This extends the partition scheme of Li,
 Deng, Wang and Feng, "Pass-Join" (VLDB 2011), from one intact piece to two.
+
+Where very many names share a pair of pieces, as the titles of a long series do, they meet instead
+through the strings that deleting up to ``distance`` characters leaves. That is exact too, and its
+cost grows with the number of names and not with the number of pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import combinations, product
+from math import factorial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import constant
+from cinefold.operators.skew import is_small
+from cinefold.scratch import snapshot
 
 _ALIGNMENT = "array<struct<piece1:int, piece2:int, shift1:int, shift2:int, growth:int>>"
 
@@ -52,6 +59,27 @@ def _signatures(name: str, pieces: int, edits: int) -> Column:
     return F.explode(F.array_distinct(hashes))
 
 
+def _deletions(name: str, edits: int) -> Column:
+    """Hashes of all the strings left by deleting up to ``edits`` characters from ``name``."""
+
+    def with_one_deleted(text: Column) -> Column:
+        places = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(places, lambda place: F.overlay(text, F.lit(""), place, 1))
+
+    variants = F.array(name)
+    for _ in range(edits):
+        variants = F.array_distinct(F.flatten(F.transform(variants, with_one_deleted)))
+    return F.explode(F.transform(variants, lambda text: F.xxhash64(text)))
+
+
+def _crowded(left: DataFrame, right: DataFrame, keys: Sequence[str], edits: int) -> DataFrame:
+    """The signatures whose names have more pairs than deletions."""
+    variants = F.avg(F.pow(F.length("name") + 1, edits) / factorial(edits))
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("n_left"), variants.alias("variants"))
+    both = sizes.join(right.groupBy(*keys).agg(F.count("*").alias("n_right")), list(keys))
+    return both.where("double(n_left) * n_right > (n_left + n_right) * variants").select(*keys)
+
+
 def near_names(
     probes: DataFrame, index: DataFrame, max_distance: int, on: Sequence[str] = ()
 ) -> DataFrame:
@@ -61,11 +89,20 @@ def near_names(
     edit_distance``. Copies of a name are reduced to one before the join. ``probes`` gets about
     seven times as many signatures per name, so it should be the smaller side.
     """
-    pieces = max_distance + 2
-    left = probes.select(*on, "name").dropna().distinct()
-    right = index.select(*on, F.col("name").alias("other_name")).dropna().distinct()
-    candidates = left.withColumn("_signature", _signatures("name", pieces, max_distance)).join(
-        right.withColumn("_signature", _signatures("other_name", pieces, 0)), [*on, "_signature"]
-    )
+    pieces, keys = max_distance + 2, [*on, "_signature"]
+
+    def signed(names: DataFrame, edits: int) -> DataFrame:
+        distinct = names.select(*on, "name").dropna().distinct()
+        return distinct.withColumn("_signature", _signatures("name", pieces, edits))
+
+    def uncrowded(names: DataFrame, crowded: DataFrame) -> DataFrame:
+        in_crowds = names.join(crowded, keys, "left_semi").drop("_signature").distinct()
+        by_deletions = in_crowds.withColumn("_signature", _deletions("name", max_distance))
+        return names.join(crowded, keys, "left_anti").unionByName(by_deletions)
+
+    left, right = signed(probes, max_distance), signed(index, 0)
+    if not is_small(index) and (crowded := snapshot(_crowded(left, right, keys, max_distance))).rows:
+        left, right = uncrowded(left, crowded.data), uncrowded(right, crowded.data)
+    candidates = left.join(right.withColumnRenamed("name", "other_name"), keys)
     distance = F.levenshtein("name", "other_name", max_distance).alias("edit_distance")
     return candidates.select(*on, "name", "other_name", distance).where("edit_distance >= 0").distinct()

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -73,6 +74,7 @@ class Salting:
     def join_keys(self) -> list[str]:
         return [self.key, "_salt"] if self.hot else [self.key]
 
+    @cached_property
     def _width(self) -> Column:
         is_hot = column(self.key).isin([value for value in self.hot if value is not None])
         if None in self.hot:
@@ -81,13 +83,13 @@ class Salting:
 
     def scatter(self, rows: DataFrame, *by: str) -> DataFrame:
         """Give each row one salt, from a hash of ``by``, so that a retried task gives the same."""
-        return rows.withColumn("_salt", F.pmod(F.hash(*by), self._width())) if self.hot else rows
+        return rows.withColumn("_salt", F.pmod(F.hash(*by), self._width)) if self.hot else rows
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Give each row all the salts of its key."""
         if not self.hot:
             return lookup
-        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._width() - 1)))
+        return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._width - 1)))
 
     def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, key, how)``, for an inner or any left join."""

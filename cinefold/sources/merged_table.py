@@ -1,4 +1,4 @@
-"""Keyed tables that take updates at a cost set by the batch, not by the table."""
+"""Keyed tables that take an update without being rewritten."""
 
 from __future__ import annotations
 

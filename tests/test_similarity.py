@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from functools import cache
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
@@ -39,12 +39,19 @@ def test_sketches_find_large_and_small_similar_sets(spark):
     assert {row.a: row.overlap for row in found} == pytest.approx({7: 25 / 31, 70: 0.5}, abs=0.05)
 
 
-@cache
 def edit_distance(a: str, b: str) -> int:
-    if not a or not b:
-        return len(a + b)
-    replaced = edit_distance(a[1:], b[1:]) + (a[0] != b[0])
-    return min(replaced, edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1)
+    row = list(range(len(b) + 1))
+    for n, x in enumerate(a, start=1):
+        above, row = row, [n]
+        for at, y in enumerate(b):
+            row.append(min(above[at] + (x != y), above[at + 1] + 1, row[at] + 1))
+    return row[-1]
+
+
+def assert_near_names(spark, probes: set[str], index: set[str], most: int) -> None:
+    tables = (spark.createDataFrame(zip(names), "name string") for names in (probes, index))
+    expected = [(a, b, edit_distance(a, b)) for a in probes for b in index]
+    assert_rows(fuzzy.near_names(*tables, most), [pair for pair in expected if pair[2] <= most])
 
 
 @pytest.mark.parametrize("most", [1, 2])
@@ -59,6 +66,16 @@ def test_near_names_misses_no_pair(spark, most):
 
     index = {"".join(random.choices("abcdefgh", k=length)) for length in [*range(14)] * 2}
     probes = {edited(name) for name in sorted(index) for _ in range(25)}
-    tables = (spark.createDataFrame(zip(names), "name string") for names in (probes, index))
-    expected = [(a, b, edit_distance(a, b)) for a in probes for b in index]
-    assert_rows(fuzzy.near_names(*tables, most), [pair for pair in expected if pair[2] <= most])
+    assert_near_names(spark, probes, index, most)
+
+
+@pytest.mark.parametrize("most", [1, 2])
+def test_a_long_series_of_titles_is_still_matched_exactly(spark, as_if_large, most):
+    random = Random(most)
+    probes, index = (
+        {"saga" + "".join(random.choices("abcdef", k=random.choice([3, 4, 4, 4, 5]))) for _ in range(250)}
+        for _ in range(2)
+    )
+    with patch.object(fuzzy, "_deletions", wraps=fuzzy._deletions) as deletions:
+        assert_near_names(spark, probes | {"loner", "sgaabcd"}, index | {"lonely", "lone"}, most)
+    assert deletions.called
