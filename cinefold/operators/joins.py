@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.names import column, quoted
-from cinefold.operators.columns import rename_columns, require_columns
+from cinefold.functions.names import quoted
+from cinefold.operators.columns import rename_columns, select_columns
 from cinefold.operators.skew import Salting
 
 
@@ -18,18 +18,17 @@ def join_with_suffixes(
     on: str,
     suffixes: tuple[str, str],
     null_safe: bool = True,
-    spread_by: Sequence[str] = (),
+    spread_by: str | None = None,
 ) -> DataFrame:
     """An inner join on one column; other names that both sides have get ``suffixes``.
 
     By default a null key matches a null key. If ``left`` has few rows per key, ``spread_by`` may
-    name columns of ``right`` by which the rows of a hot key are spread over many tasks.
+    name a column of ``right`` by which the rows of a hot key are spread over many tasks.
     """
-    require_columns(right, spread_by)
     salting = Salting.measure(right, on) if spread_by else Salting(on)
     shared = set(left.columns).intersection(right.columns) - {on}
     keys = {key: f"_key{n}" for n, key in enumerate(salting.join_keys)}
-    left, right = salting.replicate(left), salting.scatter(right, *spread_by)
+    left, right = salting.replicate(left), salting.scatter(right, spread_by)
     left = rename_columns(left, {name: name + suffixes[0] for name in shared})
     right = rename_columns(right, {name: name + suffixes[1] for name in shared} | keys)
     equals = "<=>" if null_safe else "="
@@ -37,10 +36,16 @@ def join_with_suffixes(
     return left.join(right, F.expr(same)).drop("_salt", *keys.values())
 
 
-def left_enrich(left: DataFrame, right: DataFrame, left_on: str, right_on: str) -> DataFrame:
-    """Add the columns of ``right``; rows without a partner stay and get nulls."""
-    right = rename_columns(right, {right_on: "_key"})
-    return left.join(right, column(left_on) == F.col("_key"), "left").drop("_key")
+def left_enrich(
+    left: DataFrame, right: DataFrame, left_on: str, right_on: str, keys_from: DataFrame | None = None
+) -> DataFrame:
+    """Add the columns of ``right``, which has few rows per key. Rows without a partner get nulls.
+
+    Hot keys are counted in ``left``, or in ``keys_from`` if that has the same ones at less cost.
+    """
+    salting = Salting.measure(left if keys_from is None else keys_from, left_on)
+    joined = salting.join(left, rename_columns(right, {right_on: left_on}), by=None, how="left")
+    return select_columns(joined, [*left.columns, *(name for name in right.columns if name != right_on)])
 
 
 def keep_matching(

@@ -81,9 +81,14 @@ class Salting:
             is_hot |= F.isnull(column(self.key))
         return F.when(is_hot, self.slices).otherwise(1)
 
-    def scatter(self, rows: DataFrame, *by: str) -> DataFrame:
-        """Give each row one salt, from a hash of ``by``, so that a retried task gives the same."""
-        return rows.withColumn("_salt", F.pmod(F.hash(*by), self._width)) if self.hot else rows
+    def scatter(self, rows: DataFrame, by: str | None = None) -> DataFrame:
+        """Give each row one salt, from the column ``by`` or else from the partition that it is in.
+
+        Unlike a random salt, either comes out the same when a task is retried.
+        """
+        if not self.hot:
+            return rows
+        return rows.withColumn("_salt", F.pmod(F.hash(by or F.spark_partition_id()), self._width))
 
     def replicate(self, lookup: DataFrame) -> DataFrame:
         """Give each row all the salts of its key."""
@@ -91,7 +96,7 @@ class Salting:
             return lookup
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._width - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, by: str, how: str = "inner") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, by: str | None, how: str = "inner") -> DataFrame:
         """``rows.join(lookup, key, how)``, for an inner or any left join."""
         joined = self.scatter(rows, by).join(self.replicate(lookup), self.join_keys, how)
         return joined.drop("_salt")

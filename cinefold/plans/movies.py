@@ -39,7 +39,7 @@ def match_sources(pages: DataFrame, metadata: DataFrame) -> DataFrame:
     ``pages`` has one row per id, so there are never more pairs than metadata rows.
     """
     row_key = "row_no" if "row_no" in metadata.columns else "kaggle_id"
-    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=[row_key])
+    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=row_key)
 
 
 def false_match(page_date: str = "release_date_wiki") -> Column:
@@ -71,13 +71,16 @@ def build_movies(pages: DataFrame, metadata: DataFrame, *extra: str) -> DataFram
     return reconcile(match_sources(pages, metadata), *extra)
 
 
-def build_movies_with_ratings(movies: DataFrame, ratings: DataFrame) -> DataFrame:
+def build_movies_with_ratings(
+    movies: DataFrame, ratings: DataFrame, metadata: DataFrame | None = None
+) -> DataFrame:
     """Add each film's number of ratings per value, zero if it has none.
 
     This assumes that ``movie_id`` and ``kaggle_id`` are the same ids; ``orphan_ratings`` checks
-    it. Ratings are counted before the join, so a film with many of them is one row there.
+    it. Ratings are counted before the join, so a film with many of them is one row there. Unless
+    ``movies`` is a stored table, pass the ``metadata`` behind it, in which hot ids are then sought.
     """
-    rated = left_enrich(movies, rating_counts(ratings), "kaggle_id", "movie_id")
+    rated = left_enrich(movies, rating_counts(ratings), "kaggle_id", "movie_id", keys_from=metadata)
     return fill_nulls(rated, 0, COUNT_COLUMNS)
 
 

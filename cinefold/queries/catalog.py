@@ -24,6 +24,7 @@ class Catalog:
     data_dir: str
 
     def table(self, name: str) -> DataFrame:
+        """An input table as it is stored."""
         return read_input(self.spark, self.data_dir, name)
 
     def records(self, name: str = "wiki_records") -> DataFrame:
@@ -36,15 +37,19 @@ class Catalog:
         return self.records(name).where("rec IS NOT NULL")
 
     def pages(self) -> DataFrame:
+        """One cleaned page per film."""
         return clean_wiki(self.records())
 
     def export(self) -> DataFrame:
+        """The metadata export, all text."""
         return self.table("film_metadata")
 
     def metadata(self) -> DataFrame:
+        """The clean, typed rows of the export."""
         return clean_metadata(self.export())
 
     def matches(self) -> DataFrame:
+        """The pairs of a page and a metadata row, false matches included."""
         return match_sources(self.pages(), self.metadata())
 
     def movies(self, *extra: str) -> DataFrame:
@@ -52,9 +57,11 @@ class Catalog:
         return reconcile(self.matches(), *extra)
 
     def credits(self) -> DataFrame:
+        """One row per film, job and person."""
         return film_credits(self.movies())
 
     def ratings(self) -> DataFrame:
+        """The raw ratings."""
         return self.table("ratings")
 
 

@@ -27,6 +27,7 @@ class Load:
     elapsed_s: float
 
     def report(self) -> Load:
+        """Log this load and return it."""
         log.info("Loaded %d rows into %s in %.2f s", self.rows_loaded, self.target, self.elapsed_s)
         return self
 

@@ -57,7 +57,8 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, as_if_la
     lookup = spark.range(30_000).selectExpr("nullif(id, 0) AS key")
     for joined in (
         skew.salted_join(rows, lookup, "key", by="id", how="left"),
-        joins.join_with_suffixes(lookup, rows, "key", ("_a", "_b"), spread_by=["id"]),
+        joins.join_with_suffixes(lookup, rows, "key", ("_a", "_b"), spread_by="id"),
+        joins.left_enrich(rows.repartition(64), lookup, "key", "key"),
     ):
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(per_task) == 30_000
