@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.names import column
 
 MAX_HOT_KEYS = 1_000
-MIN_HOT_ROWS = 10_000
+MIN_HOT_ROWS = 1_000
 MAX_SLICES = 2_048
 
 _SPREAD_BYTES = range(1 << 20, 1 << 30)
@@ -62,13 +62,16 @@ class Salting:
     def measure(cls, rows: DataFrame, key: str) -> Salting:
         """Find the hot keys by counting ``rows`` once, unless the table is too small to matter.
 
-        A key that stays whole has less than 1 / ``MAX_HOT_KEYS`` of the rows, or few rows at all.
+        A key is hot if it alone would fill a quarter of a shuffle partition. Only the largest
+        ``MAX_HOT_KEYS`` are salted; any other then has less than a thousandth of the rows.
         """
         if is_small(rows):
             return cls(key)
-        counts = rows.groupBy(column(key).alias("key")).count().where(f"count >= {MIN_HOT_ROWS}")
-        hottest = counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS)
-        return cls(key, [row.key for row in hottest], min(4 * shuffle_partitions(rows), MAX_SLICES))
+        slices = min(4 * shuffle_partitions(rows), MAX_SLICES)
+        counts = rows.groupBy(column(key).alias("key")).agg(F.count("*").alias("n"))
+        fair_share = F.greatest(counts.agg(F.sum("n")).scalar() / slices, F.lit(MIN_HOT_ROWS))
+        hottest = counts.where(F.col("n") >= fair_share).orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS)
+        return cls(key, [row.key for row in hottest], slices)
 
     @property
     def join_keys(self) -> list[str]:

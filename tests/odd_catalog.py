@@ -176,7 +176,8 @@ def _rating_file(random: Random) -> str:
     ratings = (_rating(random).values() for _ in range(random.choice([0, 40, 40])))
     lines = [",".join("" if value is None else str(value) for value in row) for row in ratings]
     lines += ["", RATING_HEADER, "1;2;3;4", "1,2,3", "1,2,3,4,", '"1",2,3,4', " 1,2,3,4", "1,2\r,3,4"]
-    lines += [f"{2**63},2,3,4", "1,2,1e999,4", "+1,2,3,4", *lines[:3]]
+    lines += [f"{2**63},2,3,4", "1,2,1e999,4", "+1,2,3,4", "-,2,3,4", "1.0,2,3,4", *lines[:3]]
+    lines += [f"1,2,{rating},4" for rating in ("e", ".", "-", "1e", "1.2.3", "1-2", "4d", "+.5e+1", "4.")]
     return random.choice(["\n", "\r\n"]).join([RATING_HEADER, *lines])
 
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from cinefold import scratch
 from cinefold.jobs.etl import load_catalog
@@ -66,6 +67,12 @@ def test_values_survive_the_database(spark, embedded):
     assert_rows(embedded.read("films", df.schema, split_on="id"), rows * 2)
 
 
+def test_arrays_stay_arrays_where_the_database_has_them(spark, embedded):
+    names = ArrayType(StringType())
+    assert embedded.stores_as_json(names)
+    assert not Database(spark, "jdbc:postgresql:films").stores_as_json(names)
+
+
 def test_rows_that_a_repeated_task_doubled_are_never_published(spark, embedded, monkeypatch):
     writer = type(spark.range(1).write)
     save, doubled = writer.save, []
