@@ -77,12 +77,16 @@ class Salting:
     def join_keys(self) -> list[str]:
         return [self.key, "_salt"] if self.hot else [self.key]
 
+    @cached_property
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys. Never null."""
+        known = [value for value in self.hot if value is not None]
+        listed = F.isnotnull(column(self.key)) & column(self.key).isin(known) if known else F.lit(False)
+        return listed | F.isnull(column(self.key)) if None in self.hot else listed
+
     @cached_property
     def _width(self) -> Column:
-        is_hot = column(self.key).isin([value for value in self.hot if value is not None])
-        if None in self.hot:
-            is_hot |= F.isnull(column(self.key))
-        return F.when(is_hot, self.slices).otherwise(1)
+        return F.when(self.is_hot, self.slices).otherwise(1)
 
     def scatter(self, rows: DataFrame, by: str | None = None) -> DataFrame:
         """Give each row one salt, from the column ``by`` or else from the partition that it is in.
