@@ -57,11 +57,12 @@ def _candidates(pages: DataFrame, films: DataFrame) -> DataFrame:
         {"name": F.col("other_name"), "on_title": 2 - F.col("edit_distance")}
     )
     untitled = pages.withColumns({"name": F.lit(None), "on_title": F.lit(0)})
-    probes = _pattern_keys(titled.select(*untitled.columns).union(untitled))
+    keyed = _pattern_keys(titled.select(*untitled.columns).union(untitled))
+    probes = materialize(keyed.select("key", "pos", "train", "imdb_id", *_LEVELS))
     firsts = dedup_keep_first(_pattern_keys(films), ["key"], ["row_no"])
     index = materialize(firsts.selectExpr("key", "row_no", "imdb_id AS film_imdb_id"))
     return (
-        probes.join(index, "key")
+        salted_join(probes, index, "key", by="pos")
         .groupBy("pos", "train", "row_no", F.expr("int(imdb_id <=> film_imdb_id) AS label"))
         .agg(*(F.max(level).alias(level) for level in _LEVELS))
     )

@@ -19,13 +19,15 @@ def join_with_suffixes(
     suffixes: tuple[str, str],
     null_safe: bool = True,
     spread_by: str | None = None,
+    salting: Salting | None = None,
 ) -> DataFrame:
     """An inner join on one column; other names that both sides have get ``suffixes``.
 
     By default a null key matches a null key. If ``left`` has few rows per key, ``spread_by`` may
-    name a column of ``right`` by which the rows of a hot key are spread over many tasks.
+    name a column of ``right`` by which the rows of a hot key are spread over many tasks. Hot keys
+    are counted in ``right``, unless ``salting`` already has them.
     """
-    salting = Salting.measure(right, on) if spread_by else Salting(on)
+    salting = salting or (Salting.measure(right, on) if spread_by else Salting(on))
     shared = set(left.columns).intersection(right.columns) - {on}
     keys = {key: f"_key{n}" for n, key in enumerate(salting.join_keys)}
     left, right = salting.replicate(left), salting.scatter(right, spread_by)
@@ -37,13 +39,13 @@ def join_with_suffixes(
 
 
 def left_enrich(
-    left: DataFrame, right: DataFrame, left_on: str, right_on: str, keys_from: DataFrame | None = None
+    left: DataFrame, right: DataFrame, left_on: str, right_on: str, salting: Salting | None = None
 ) -> DataFrame:
     """Add the columns of ``right``, which has few rows per key. Rows without a partner get nulls.
 
-    Hot keys are counted in ``left``, or in ``keys_from`` if that has the same ones at less cost.
+    Hot keys are counted in ``left``, unless ``salting`` already has them.
     """
-    salting = Salting.measure(left if keys_from is None else keys_from, left_on)
+    salting = salting or Salting.measure(left, left_on)
     joined = salting.join(left, rename_columns(right, {right_on: left_on}), by=None, how="left")
     return select_columns(joined, [*left.columns, *(name for name in right.columns if name != right_on)])
 

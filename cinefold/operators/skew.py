@@ -60,18 +60,28 @@ class Salting:
 
     @classmethod
     def measure(cls, rows: DataFrame, key: str) -> Salting:
-        """Find the hot keys by counting ``rows`` once, unless the table is too small to matter.
+        """Find the hot values of one key."""
+        return cls.measure_each(rows, key)[0]
 
-        A key is hot if it alone would fill a quarter of a shuffle partition. Only the largest
-        ``MAX_HOT_KEYS`` are salted; any other then has less than a thousandth of the rows.
+    @classmethod
+    def measure_each(cls, rows: DataFrame, *keys: str) -> list[Salting]:
+        """Find each key's hot values in one pass over ``rows``, unless those are too few to matter.
+
+        A value is hot if it alone would fill a quarter of a shuffle partition. Only the largest
+        ``MAX_HOT_KEYS`` per key are salted; any other then has less than a thousandth of the rows.
         """
         if is_small(rows):
-            return cls(key)
-        slices = min(4 * shuffle_partitions(rows), MAX_SLICES)
-        counts = rows.groupBy(column(key).alias("key")).agg(F.count("*").alias("n"))
-        fair_share = F.greatest(counts.agg(F.sum("n")).scalar() / slices, F.lit(MIN_HOT_ROWS))
-        hottest = counts.where(F.col("n") >= fair_share).orderBy(F.desc("n"), "key").take(MAX_HOT_KEYS)
-        return cls(key, [row.key for row in hottest], slices)
+            return [cls(key) for key in keys]
+        slices, columns = min(4 * shuffle_partitions(rows), MAX_SLICES), list(map(column, keys))
+        grouped_by = F.array_position(F.array(*map(F.grouping, columns)), 0) - 1
+        counts = rows.groupingSets([[key] for key in columns], *columns).agg(
+            grouped_by.alias("_place"), F.count("*").alias("_n")
+        )
+        fair_share = F.greatest(counts.agg(F.sum("_n")).scalar() / len(keys) / slices, F.lit(MIN_HOT_ROWS))
+        large = counts.where(F.col("_n") >= fair_share)
+        hottest = large.orderBy(F.desc("_n"), *columns).take(MAX_HOT_KEYS * len(keys))
+        hot = [[row[place] for row in hottest if row["_place"] == place] for place in range(len(keys))]
+        return [cls(key, values, slices) for key, values in zip(keys, hot)]
 
     @property
     def join_keys(self) -> list[str]:

@@ -9,6 +9,7 @@ from cinefold.functions.names import column
 from cinefold.operators.columns import fill_nulls, rename_columns, select_columns
 from cinefold.operators.joins import join_with_suffixes, left_enrich
 from cinefold.operators.reconcile import drop_conflicts, fill_from_fallback
+from cinefold.operators.skew import Salting
 from cinefold.plans import rules
 from cinefold.plans.ratings import COUNT_COLUMNS, rating_counts
 
@@ -33,13 +34,13 @@ FILM_NAMES = {
 }
 
 
-def match_sources(pages: DataFrame, metadata: DataFrame) -> DataFrame:
+def match_sources(pages: DataFrame, metadata: DataFrame, salting: Salting | None = None) -> DataFrame:
     """Pair pages and metadata rows by ``imdb_id``, null matching null.
 
     ``pages`` has one row per id, so there are never more pairs than metadata rows.
     """
     row_key = "row_no" if "row_no" in metadata.columns else "kaggle_id"
-    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=row_key)
+    return join_with_suffixes(pages, metadata, "imdb_id", SOURCE_SUFFIXES, spread_by=row_key, salting=salting)
 
 
 def false_match(page_date: str = "release_date_wiki") -> Column:
@@ -72,18 +73,23 @@ def build_movies(pages: DataFrame, metadata: DataFrame, *extra: str) -> DataFram
 
 
 def build_movies_with_ratings(
-    movies: DataFrame, ratings: DataFrame, metadata: DataFrame | None = None
+    movies: DataFrame, ratings: DataFrame, salting: Salting | None = None
 ) -> DataFrame:
     """Add each film's number of ratings per value, zero if it has none.
 
     This assumes that ``movie_id`` and ``kaggle_id`` are the same ids; ``orphan_ratings`` checks
-    it. Ratings are counted before the join, so a film with many of them is one row there. Unless
-    ``movies`` is a stored table, pass the ``metadata`` behind it, in which hot ids are then sought.
+    it. Ratings are counted before the join, so a film with many of them is one row there.
     """
-    rated = left_enrich(movies, rating_counts(ratings), "kaggle_id", "movie_id", keys_from=metadata)
+    rated = left_enrich(movies, rating_counts(ratings), "kaggle_id", "movie_id", salting)
     return fill_nulls(rated, 0, COUNT_COLUMNS)
 
 
+def rated_movies(pages: DataFrame, metadata: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``build_movies_with_ratings`` from the sources. One pass finds the hot ids of both joins."""
+    by_title, by_film = Salting.measure_each(metadata, "imdb_id", "kaggle_id")
+    return build_movies_with_ratings(reconcile(match_sources(pages, metadata, by_title)), ratings, by_film)
+
+
 def film_credits(movies: DataFrame) -> DataFrame:
     """One row per ``imdb_id``, ``job`` and ``person``, with the person's first ``billing`` place."""
     names = movies.where("imdb_id IS NOT NULL").unpivot(

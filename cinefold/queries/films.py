@@ -19,9 +19,7 @@ def build_movies(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each film with its number of ratings of each value, including films that nobody rated."""
     catalog = Catalog(spark, data_dir)
-    metadata = catalog.metadata()
-    films = movies.build_movies(catalog.pages(), metadata)
-    return movies.build_movies_with_ratings(films, catalog.ratings(), metadata)
+    return movies.rated_movies(catalog.pages(), catalog.metadata(), catalog.ratings())
 
 
 def join_with_suffixes(spark: SparkSession, data_dir: str) -> DataFrame:
