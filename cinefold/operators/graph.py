@@ -94,17 +94,17 @@ def hop_distances(memberships: DataFrame, member: str, group: str, start: DataFr
     Returns ``member, hops``. The search walks from members to groups and back, so the pairs of
     members within a group are never formed. It ends when no new member is found.
     """
-    by_member, by_group = Salting.measure(memberships, member), Salting.measure(memberships, group)
     layers = [materialize(start.select(member, F.lit(0).alias("hops")))]
-    for hops in count(1):
-        visited = by_member.join(memberships, layers[-1], group, "left_semi").select(group).distinct()
-        met = by_group.join(memberships, visited, member, "left_semi").select(member).distinct()
-        # A neighbour of the last layer that is not new lies in that layer or in the one before.
-        known = reduce(DataFrame.union, layers[-2:])
-        layer = snapshot(met.join(known, member, "left_anti").withColumn("hops", F.lit(hops)))
-        if not layer.rows:
-            return reduce(DataFrame.union, layers)
-        layers.append(layer.data)
+    with sender(memberships, member, group) as to_groups, sender(memberships, group, member) as to_members:
+        for hops in count(1):
+            visited = to_groups(layers[-1]).select(group).distinct()
+            met = to_members(visited).select(member).distinct()
+            # A neighbour of the last layer that is not new lies in that layer or in the one before.
+            known = reduce(DataFrame.union, layers[-2:])
+            layer = snapshot(met.join(known, member, "left_anti").withColumn("hops", F.lit(hops)))
+            if not layer.rows:
+                return reduce(DataFrame.union, layers)
+            layers.append(layer.data)
 
 
 def dense_core(edges: DataFrame, min_degree: int) -> DataFrame:
@@ -112,26 +112,40 @@ def dense_core(edges: DataFrame, min_degree: int) -> DataFrame:
 
     ``edges`` has distinct rows of two columns, one per kind of node. Returns ``kind``, that
     column's name, ``node`` and ``degree``. Weak nodes are peeled off by lowering the degrees of
-    their neighbours, so the edges are stored once and never rewritten.
+    their neighbours. Whenever that has made a quarter of the stored edges needless, the others are
+    stored anew, so a step reads little more than what is left of the graph.
     """
-    edges, (left, right) = materialize(edges), edges.columns
-    saltings = {kind: Salting.measure(edges, kind) for kind in (left, right)}
-    is_weak = F.col("degree") < min_degree
-    changes = edges.unpivot([], [left, right], "kind", "node").selectExpr("*", "1 AS degree")
-    stored = None
+    (left, right), live, stored = edges.columns, snapshot(edges), None
+    saltings = dict(zip(edges.columns, Salting.measure_each(live.data, left, right)))
+    is_weak, ends = F.col("degree") < min_degree, ((left, right), (right, left))
+    strong_degree = F.when(~is_weak, F.col("degree"))
+    strong_edges = {kind: F.sum(F.when(F.col("kind") == kind, strong_degree)) for kind in edges.columns}
+
+    def ends_of(rows: DataFrame) -> DataFrame:
+        return rows.unpivot([], [left, right], "kind", "node").selectExpr("*", "1 AS degree")
+
+    def touching(rows: DataFrame, nodes: DataFrame, kind: str, other: str) -> DataFrame:
+        of_kind = nodes.where(F.col("kind") == kind).selectExpr(f"node AS {kind}")
+        return saltings[kind].join(rows, of_kind, other, "left_semi")
+
+    changes = ends_of(live.data)
     while True:
         # A node that was peeled off earlier gets only negative changes, and stays out.
         nodes = changes.groupBy("kind", "node").agg(
             F.sum("degree").alias("degree"), F.expr("max(degree) > 0 AS present")
         )
         remaining = nodes.where("present").drop("present")
-        stored = _supersede(stored, snapshot(remaining, weak=F.count_if(is_weak)))
-        if not stored.figures["weak"]:
+        stored = _supersede(stored, snapshot(remaining, _weak=F.count_if(is_weak), **strong_edges))
+        if not stored.figures["_weak"]:
             return stored.data
-        changes = stored.data.where(~is_weak)
-        for kind, other in ((left, right), (right, left)):
-            peeled = stored.data.where(is_weak & (F.col("kind") == kind)).selectExpr(f"node AS {kind}")
-            lost = saltings[kind].join(edges, peeled, other, "left_semi")
+        changes = strong = stored.data.where(~is_weak)
+        if min(stored.figures[kind] or 0 for kind in strong_edges) <= 0.75 * live.rows:
+            surviving = touching(touching(live.data, strong, left, right), strong, right, left)
+            live = _supersede(live, snapshot(surviving))
+            changes = ends_of(live.data)
+            continue
+        for kind, other in ends:
+            lost = touching(live.data, stored.data.where(is_weak), kind, other)
             changes = changes.union(lost.select(F.lit(other), other, F.lit(-1)))
 
 
@@ -173,27 +187,30 @@ def _small_star(links: DataFrame) -> DataFrame:
     return moved.selectExpr("if(b = lowest, a, b) AS a", "lowest AS b").distinct()
 
 
-def label_propagation(edges: DataFrame, max_iterations: int = 20, tolerance: float = 0.002) -> DataFrame:
+def label_propagation(edges: DataFrame, free_steps: int = 8) -> DataFrame:
     """Communities, as ``node, community``, of the distinct undirected edges ``a, b, weight``.
 
-    Each node repeatedly takes the label with the most weight among its neighbours, the smallest
-    on a tie. It also votes for its own label, as strongly as its closest neighbour, which keeps
-    two nodes from swapping labels for ever. A node that is alone with its label gives up that vote
-    about every other time. The search ends when at most the share ``tolerance`` of the nodes has
-    moved or is alone. The result does not depend on partitioning.
+    Each node takes the label with the most weight among its neighbours, the smallest on a tie,
+    until none wants another. It also votes for its own label, as strongly as its closest neighbour.
+    A node that is alone with its label gives up that vote about every other time.
+
+    A move adds weight inside the communities unless a neighbour moves at once, so only moving in
+    step can go on for ever. To end that, after ``free_steps`` a node follows its wish only about
+    every other time. The result does not depend on partitioning.
     """
     links = both_directions(edges)
     loops = links.groupBy("a").agg(F.col("a").alias("b"), F.max("weight").alias("weight"))
     tally = ("sum(weight) AS votes", "bool_or(a = b) AS own", "bool_and(a = b) AS alone")
-    winner = F.expr("min(struct(-votes, label, alone OR NOT own AS unsettled)) AS best")
     labels, stored = loops.selectExpr("a", "a AS label"), None
     with sender(materialize(links.unionByName(loops)), "a", "b") as send:
-        for iteration in range(max_iterations):
+        for step in count():
+            heads = f"hash(b, '{step}') >= 0"
             votes = send(labels).groupBy("b", "label").agg(*map(F.expr, tally))
-            best = votes.where(f"NOT alone OR hash(b, '{iteration}') < 0").groupBy("b").agg(winner)
-            chosen = best.selectExpr("b AS a", "best.label", "best.unsettled")
+            best = f"min(struct(alone AND {heads}, -votes, label, alone OR NOT own AS unsettled)) AS best"
+            wishes = votes.groupBy("b").agg(F.expr(best), F.expr("max(if(own, label, NULL)) AS held"))
+            label = f"if({step < free_steps} OR {heads}, best.label, held) AS label"
+            chosen = wishes.selectExpr("b AS a", label, "best.unsettled")
             stored = _supersede(stored, snapshot(chosen, unsettled=F.count_if("unsettled")))
             labels = stored.data.drop("unsettled")
-            if stored.figures["unsettled"] <= tolerance * stored.rows:
-                break
-    return labels.toDF("node", "community")
+            if not stored.figures["unsettled"]:
+                return labels.toDF("node", "community")
