@@ -29,6 +29,32 @@ def test_shared_members_are_exact(spark, as_if_large, monkeypatch, min_shared, t
     assert_rows(found, [pair for pair in counts if pair[2] >= min_shared])
 
 
+@pytest.mark.parametrize("lists_per_task", [2, 1_000])
+def test_tiles_return_only_qualifying_pairs_despite_six_heavy_members(
+    spark, as_if_large, monkeypatch, lists_per_task
+):
+    monkeypatch.setattr(overlap, "LISTS_PER_TASK", lists_per_task)
+    random = Random(0)
+    sets = {
+        item: {*random.sample(range(6), 4), *random.sample(range(6, 200), item % 9)} for item in range(2, 90)
+    }
+    sets |= {0: set(range(200)), 1: set(range(3, 150))}
+    expected = [(a, b, n) for a, b in combinations(sorted(sets), 2) if (n := len(sets[a] & sets[b])) >= 5]
+    with patch.object(overlap, "_tiled_counts", wraps=overlap._tiled_counts) as tiled:
+        assert_rows(overlap.shared_members(memberships(spark, sets), 5, tile_work=200), expected)
+    returned = overlap._tiled_counts(*tiled.call_args.args).select("a", "b").where("b > 1")
+    assert_rows(returned, [pair[:2] for pair in expected[1:]])
+
+
+def test_members_of_all_sets_are_signed_without_making_all_sets_candidates(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(overlap, "CROWDED_BUCKET_ITEMS", 3)
+    sets = {item: {*range(6), *range(100 * item, 100 * item + 20)} for item in range(1, 150)}
+    sets |= {200: set(range(6)), 201: set(range(6))}
+    rows = memberships(spark, sets)
+    assert overlap._minhash_buckets(rows, 6).groupBy("member").count().where("count > 3").isEmpty()
+    assert_rows(overlap.similar_sets(rows, min_size=6, min_overlap=0.24), [(200, 201, 6, 6, 1.0)])
+
+
 def test_sketches_find_large_and_small_similar_sets(spark):
     random = Random(0)
     sets = {item: {0, *random.sample(range(1, 5000), 30)} for item in range(60)}
