@@ -4,55 +4,79 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.names import constant
 from cinefold.functions.text import named_entries, words
 from cinefold.models.evaluation import TRAIN_BEFORE, Evaluated, evaluate, released_before
+from cinefold.operators.skew import Salting, salted_join
 from cinefold.plans.metadata import first_per_id
-from cinefold.scratch import snapshot
+from cinefold.scratch import materialize
 
-# With the number of genres, this bounds the model that every task receives.
-VOCABULARY_SIZE = 1 << 17
 
-
-def predict_genre(metadata: DataFrame, train_before: date = TRAIN_BEFORE) -> Evaluated:
+def predict_genre(
+    metadata: DataFrame, train_before: date = TRAIN_BEFORE, smoothing: float = 0.3
+) -> Evaluated:
     """Learn the first listed genre of older films by naive Bayes, and predict it for all others.
 
-    A word counts once per overview, so a very long one does not outweigh the rest. Without any
-    training film the prediction is null.
+    The model is a table of counts per word and genre, so it keeps every word. A word counts once
+    per overview, so a very long one does not outweigh the rest. A film gets the likeliest of the
+    genres that it shares a word with, else the commonest, and null without any training film.
     """
     genre = F.get(named_entries(F.col("genres")), 0)
-    films = snapshot(
+    films = materialize(
         first_per_id(metadata)
         .where("trim(overview) != ''")
         .select(
             "kaggle_id",
-            genre.alias("known_genre"),
+            genre.alias("genre"),
             (genre.isNotNull() & released_before(train_before)).alias("train"),
             F.array_distinct(words(F.col("overview"))).alias("words"),
-        ),
-        with_words=F.expr("count_if(train AND size(words) > 0)"),
+        )
+    )
+    training, others = films.where("train"), films.where("NOT train")
+    genres = training.groupBy("genre").agg(
+        F.count("*").alias("n_films"), F.sum(F.size("words")).alias("n_words")
     )
-    training, others = films.data.where("train"), films.data.where("NOT train")
-    labels = StringIndexer(inputCol="known_genre", outputCol="label").fit(training)
-    if films.figures["with_words"]:
-        counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE)
-        model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.3)]).fit(labels.transform(training))
-        answered = model.transform(others)
-    else:
-        answered = others.withColumn("prediction", F.lit(0))
-
-    by_frequency = constant(list(labels.labels), "array<string>")
-    predicted = F.get(by_frequency, F.col("prediction").cast("int"))
+    commonest = F.lit(genres.agg(F.expr("min(struct(-n_films, genre)).genre")).first()[0]).cast("string")
+
+    mentions = others.select("kaggle_id", F.explode("words").alias("word"))
+    likeliest = _likeliest_genres(mentions, _word_evidence(training, genres, smoothing))
     known = F.col("known_genre")
     return evaluate(
         "predict_genre",
-        answered.select("kaggle_id", "known_genre", predicted.alias("predicted_genre")),
+        others.join(likeliest, "kaggle_id", "left").select(
+            "kaggle_id",
+            F.col("genre").alias("known_genre"),
+            F.coalesce("likeliest", commonest).alias("predicted_genre"),
+        ),
         model_accuracy=F.avg((known == F.col("predicted_genre")).cast("int")),
-        commonest_accuracy=F.avg((known == F.get(by_frequency, 0)).cast("int")),
+        commonest_accuracy=F.avg((known == commonest).cast("int")),
+    )
+
+
+def _word_evidence(training: DataFrame, genres: DataFrame, smoothing: float) -> DataFrame:
+    """Per word and genre: the genre's log ``prior``, the log probability of a word ``unseen`` in it,
+    and the ``lift`` of this word over that."""
+    uses = training.select("genre", F.explode("words").alias("word"))
+    counts = materialize(uses.groupBy("genre", "word").count())
+    n_distinct = counts.select("word").distinct().count()
+    return salted_join(counts, genres, "genre", by="word").select(
+        *("word", "genre", F.log("n_films").alias("prior")),
+        F.log(smoothing / (F.col("n_words") + smoothing * n_distinct)).alias("unseen"),
+        # Decimal sums do not depend on the order of their terms, so ties fall the same way every time.
+        F.log1p(F.col("count") / smoothing).cast("decimal(8, 6)").alias("lift"),
+    )
+
+
+def _likeliest_genres(mentions: DataFrame, evidence: DataFrame) -> DataFrame:
+    by_word = Salting.measure(mentions, "word")
+    n_known = by_word.join(mentions, evidence, "kaggle_id", "left_semi").groupBy("kaggle_id").count()
+    return (
+        by_word.join(mentions, evidence, "kaggle_id")
+        .groupBy("kaggle_id", "genre", "prior", "unseen")
+        .agg(F.sum("lift").alias("lift"))
+        .join(n_known, "kaggle_id")
+        .groupBy("kaggle_id")
+        .agg(F.expr("min(struct(-(prior + count * unseen + lift), genre)).genre AS likeliest"))
     )

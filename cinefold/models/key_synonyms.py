@@ -12,23 +12,23 @@ from pyspark.sql import functions as F
 from cinefold.functions.names import constant
 from cinefold.functions.text import text_shape, title_name
 from cinefold.functions.variants import strings_of
-from cinefold.operators.fuzzy import near_names
 from cinefold.operators.graph import both_directions
 from cinefold.operators.overlap import shared_members
 from cinefold.operators.records import Synonyms, record_cells
 from cinefold.operators.rows import dedup_keep_first
-from cinefold.parallel import run_together
+from cinefold.operators.skew import salted_join
 from cinefold.plans.rules import KEY_SYNONYMS
 from cinefold.scratch import materialize, snapshot
 
-# A key on this share of all pages is established. That allows 20 for each key of an average page.
-ESTABLISHED_SHARE = 0.05
+MIN_SHARED_TRAITS = 2
 _SHAPE_BITS = 10
 _FILLER_WORDS = r" (by|of|on)\b"
 _SCORE = (
     "0.35 * name_similarity + 0.1 * shape_similarity + 0.15 * shared_values"
     " + 0.4 * exclusiveness * shape_similarity"
 )
+# Of two keys that fit about equally well, the more common one is the better name to merge into.
+_PREFERENCE = "score + 0.05 * log10(n_pages_b)"
 
 
 def suggest_key_synonyms(
@@ -36,18 +36,16 @@ def suggest_key_synonyms(
 ) -> DataFrame:
     """For each key of the records ``page, rec``, the more common key that it most likely repeats.
 
-    Every key is compared with the established keys and with those of nearly the same name. Returns
-    ``field, same_as, n_pages, score``, the four measures behind the score, each from 0 to 1, and
-    ``already_listed``, whether ``known`` merges the two. Rows where that is false are the news.
+    Any two keys, however rare, are compared if they share two traits: the name, a letter triple of
+    it, a value, or the usual shape of their values. Returns ``field, same_as, n_pages, score``, the
+    four measures behind the score, each from 0 to 1, and ``already_listed``, whether ``known``
+    merges the two. Rows where that is false are the news.
     """
     texts = F.transform_values("rec", lambda _, value: strings_of(value))
     pages = snapshot(objects.select("page", texts.alias("rec")))
     cells = record_cells(pages.data, ["page"])
-    profiles, together = run_together(
-        cells.sparkSession,
-        lambda: materialize(_key_profiles(cells)),
-        lambda: materialize(shared_members(cells.selectExpr("field AS item", "page AS member"), 1)),
-    )
+    profiles = materialize(_key_profiles(cells))
+    pairs = materialize(_candidate_pairs(cells, profiles))
     expected = F.expr("n_pages_a * double(n_pages_b)") / max(pages.rows, 1)
     common_values = F.theta_sketch_estimate(F.theta_intersection("values_a", "values_b"))
     measures = {
@@ -61,15 +59,15 @@ def suggest_key_synonyms(
         name: F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) for name, value in measures.items()
     }
     scored = (
-        _candidate_pairs(profiles, pages.rows)
-        .join(both_directions(together), ["a", "b"], "left")
+        _with_profiles(pairs, profiles)
+        .join(_pages_together(pages.data, pairs), ["a", "b"], "left")
         .withColumns(bounded)
         .withColumn("score", F.expr(_SCORE))
         .where(F.col("score") >= min_score)
     )
     groups = {key: target for target, sources in known.items() for key in (target, *sources)}
     group_a, group_b = (F.try_element_at(constant(groups, "map<string,string>"), end) for end in "ab")
-    return dedup_keep_first(scored, ["a"], [F.desc("score"), "b"]).select(
+    return dedup_keep_first(scored, ["a"], [F.expr(_PREFERENCE).desc(), "b"]).select(
         F.col("a").alias("field"),
         F.col("b").alias("same_as"),
         F.col("n_pages_a").alias("n_pages"),
@@ -101,30 +99,44 @@ def _key_profiles(cells: DataFrame) -> DataFrame:
     )
 
 
-def _candidate_pairs(profiles: DataFrame, n_pages: int) -> DataFrame:
-    """Pairs of a key ``a`` and a more common key ``b``, with both profiles."""
-    established = profiles.where(F.col("n_pages") >= ESTABLISHED_SHARE * n_pages)
-    targets = constant([row.field for row in established.select("field").collect()], "array<string>")
-    named = profiles.where("name != ''")
-    usual_spelling = dedup_keep_first(named, ["name"], [F.desc("n_pages"), "field"])
-    lookalikes = (
-        near_names(named, named, max_distance=2)
-        .join(named.selectExpr("name", "field AS a"), "name")
-        .join(usual_spelling.selectExpr("name AS other_name", "field AS b"), "other_name")
-    )
-    pairs = profiles.select(F.col("field").alias("a"), F.explode(targets).alias("b"))
-    pairs = pairs.union(lookalikes.select("a", "b")).distinct()
+def _candidate_pairs(cells: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The pairs of a key ``a`` and a more common key ``b`` that share enough traits."""
+    usual_shape = F.array_max(F.arrays_zip(F.map_values("shapes"), F.map_keys("shapes")))["1"]
+    described = F.array(F.concat(F.lit("name "), "name"), F.concat(F.lit("shape "), usual_shape))
+    own_traits = profiles.select("field", F.explode(F.concat(described, _letter_triples("name"))))
+    values = cells.select("field", F.explode("value")).selectExpr("field", "concat('value ', col)")
+    traits = own_traits.union(values).selectExpr("field AS item", "xxhash64(col) AS member").distinct()
+    pairs = both_directions(shared_members(materialize(traits), MIN_SHARED_TRAITS))
+    sized = _with_profiles(pairs, profiles.select("field", "n_pages"))
+    return sized.where("n_pages_a < n_pages_b OR (n_pages_a = n_pages_b AND a > b)").select("a", "b")
+
+
+def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
     for end in "ab":
         names = [end if name == "field" else f"{name}_{end}" for name in profiles.columns]
         pairs = pairs.join(profiles.toDF(*names), end)
-    return pairs.where("n_pages_a < n_pages_b OR (n_pages_a = n_pages_b AND a > b)")
+    return pairs
+
+
+def _pages_together(pages: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pages ``shared`` by each candidate pair. Pages with the same keys are looked at once."""
+    layouts = materialize(pages.groupBy(F.sort_array(F.map_keys("rec")).alias("keys")).count())
+    partners = pairs.groupBy("a").agg(F.collect_list("b").alias("partners"))
+    return (
+        salted_join(layouts.withColumn("a", F.explode("keys")), partners, "a", by="keys")
+        .select("a", F.explode(F.array_intersect("partners", "keys")).alias("b"), "count")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("shared"))
+    )
+
+
+def _letter_triples(name: str) -> Column:
+    return F.array_distinct(F.regexp_extract_all(name, F.lit("(?=(...))"), 1))
 
 
 def _name_similarity() -> Column:
     """The share of the shorter name's letter triples that the other name has too."""
-    a, b = (
-        F.array_distinct(F.regexp_extract_all(f"name_{end}", F.lit("(?=(...))"), 1)) for end in "ab"
-    )
+    a, b = _letter_triples("name_a"), _letter_triples("name_b")
     return F.try_divide(F.size(F.array_intersect(a, b)), F.least(F.size(a), F.size(b)))
 
 

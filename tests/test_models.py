@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 
@@ -9,7 +10,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinefold.models import genres, matching, recommendations, revenue, shapes, tastes
+from cinefold.models import genres, key_synonyms, matching, recommendations, revenue, shapes, tastes
+from cinefold.operators.records import parse_records
 from cinefold.plans.ratings import SCALE_COLUMNS, rating_counts, valid_ratings
 from cinefold.queries import learning
 from cinefold.queries.catalog import Catalog
@@ -111,6 +113,24 @@ def test_genres(sample):
     assert_rows(genres.predict_genre(shouted).predictions, result.predictions.collect())
 
 
+def test_the_rarest_of_very_many_words_still_decides_a_genre(spark):
+    common = " ".join(f"w{n}" for n in range(140_000))
+    overviews = [
+        ("Drama", 2000, common), ("Drama", 2000, common), ("War", 2000, "trench"), (None, 2020, "TRENCH")
+    ]
+    metadata = spark.createDataFrame(
+        enumerate(overviews), "kaggle_id long, film struct<g: string, y: int, o: string>"
+    )
+    metadata = metadata.selectExpr(
+        "kaggle_id",
+        "kaggle_id AS row_no",
+        "make_date(film.y, 1, 1) AS release_date",
+        "film.o AS overview",
+        """concat("[{'name': '", film.g, "'}]") AS genres""",
+    )
+    assert_rows(genres.predict_genre(metadata).predictions, [(3, None, "War")])
+
+
 def test_models_without_training_rows_still_answer(odd):
     recent = odd.metadata().where("release_date > DATE '2010-01-01'")
     assert revenue.impute_revenue(recent).predictions.count() == recent.count() > 0
@@ -152,3 +172,12 @@ def test_suggested_synonyms_recover_the_hand_made_list(sample):
     assert not proposals["Release dates"].already_listed
     assert "Starring" not in proposals and "Budget" not in proposals
     assert sum(row.already_listed for row in rows) >= 14
+
+
+def test_two_rare_keys_are_proposed_as_synonyms(spark, as_if_large):
+    rare = {n: {"Narrated by" if n < 9 else "Narrator name": f"Voice {'ABC'[n % 3]}"} for n in range(15)}
+    pages = [(n, json.dumps({"year": str(1900 + n % 90)} | rare.get(n, {}))) for n in range(1_000)]
+    proposed = key_synonyms.suggest_key_synonyms(
+        parse_records(spark.createDataFrame(pages, "page long, rec string"))
+    )
+    assert_rows(proposed.select("field", "same_as", "n_pages"), [("Narrator name", "Narrated by", 6)])
