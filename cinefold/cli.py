@@ -9,24 +9,33 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from cinefold.jobs import etl, quality, upserts
-from cinefold.jobs.ingest import RATINGS
+from cinefold.jobs.cleaning import BadMetadataError
+from cinefold.jobs.ingest import ExportLayoutError
 from cinefold.queries.catalog import Catalog
 from cinefold.queries.registry import all_queries
 from cinefold.session import build_session
 from cinefold.sources.database import Database
-from cinefold.sources.inputs import METADATA_FIELDS, RATING_FIELDS
+from cinefold.sources.inputs import METADATA_FIELDS
 from cinefold.sources.targets import TableExistsError
 from cinefold.sources.warehouse import Warehouse
 from cinefold.streaming.ratings import load_rating_files
 
 
+def _database(args: argparse.Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(build_session(), args.url, properties, connections=args.connections)
+
+
 def _etl(args: argparse.Namespace) -> None:
-    """Read the raw files, then store the film table and the ratings in a warehouse."""
+    """Read the raw files, then store the film table and the ratings in a warehouse or a database."""
+    paths = args.wiki, args.metadata, args.ratings
     etl.run_etl(
-        etl.Delivery(args.wiki, args.metadata, args.ratings, args.json_lines, args.metadata_fields),
-        Warehouse(build_session(), args.warehouse),
-        resume=args.resume,
+        etl.Delivery(*paths, args.json_lines, args.metadata_fields, args.by_header),
+        _database(args) if args.url else Warehouse(build_session(), args.warehouse),
+        mode=args.mode,
+        strict=args.strict,
         corrected=args.corrected,
+        table_suffix=args.table_suffix,
         files_per_batch=args.files_per_batch,
         max_batches=args.max_batches,
     )
@@ -34,11 +43,7 @@ def _etl(args: argparse.Namespace) -> None:
 
 def _publish(args: argparse.Namespace) -> None:
     """Load a warehouse's film table and ratings into a SQL database."""
-    warehouse = Warehouse(build_session(), args.warehouse)
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(warehouse.spark, args.url, properties, connections=args.connections)
-    ratings = warehouse.read(RATINGS).select(*RATING_FIELDS)
-    etl.load_catalog(warehouse.read(etl.MOVIES), ratings, database)
+    etl.publish(Warehouse(build_session(), args.warehouse), _database(args), args.table_suffix)
 
 
 def _refresh(args: argparse.Namespace) -> None:
@@ -92,24 +97,29 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse, data = "folder of stored tables", "folder of Parquet input tables"
 
-    add = command(
-        "etl",
-        _etl,
-        wiki="JSON files of scraped pages",
-        metadata="CSV files of the metadata export",
-        ratings="CSV files of ratings",
-        warehouse=warehouse,
-    ).add_argument
+    sources = {
+        "wiki": "JSON files of scraped pages",
+        "metadata": "CSV files of the metadata export",
+        "ratings": "CSV files of ratings",
+    }
+    load = command("etl", _etl, **sources)
+    target, add = load.add_mutually_exclusive_group(required=True), load.add_argument
+    target.add_argument("--warehouse", help=warehouse)
+    target.add_argument("--url", help="JDBC URL")
+    add("--mode", choices=etl.MODES, default="create", help="what to do about an earlier run")
+    add("--strict", action="store_true", help="stop if a value of the export does not convert")
     add("--json-lines", action="store_true", help="pages are one object per line, not arrays")
+    add("--by-header", action="store_true", help="find the export's columns by name, not by position")
     add("--metadata-fields", nargs="+", default=METADATA_FIELDS, help="the export's columns")
     add("--corrected", action="store_true", help="also read days 1 to 9, and hours")
-    add("--resume", action="store_true", help="finish an earlier run")
     add("--files-per-batch", type=int, default=etl.FILES_PER_BATCH, help="rating files per load")
     add("--max-batches", type=int, help="stop after this many loads of ratings")
 
-    add = command("publish", _publish, warehouse=warehouse, url="JDBC URL").add_argument
-    add("--properties", type=Path, help="JSON file with the user, password and other options")
-    add("--connections", type=int, default=8, help="connections that write at once")
+    for options in (load, command("publish", _publish, warehouse=warehouse, url="JDBC URL")):
+        add = options.add_argument
+        add("--properties", type=Path, help="JSON file with the user, password and other options")
+        add("--connections", type=int, default=8, help="connections that write at once")
+        add("--table-suffix", default="", help="added to the name of each table in the database")
 
     add = command("refresh", _refresh, data=data, warehouse=warehouse).add_argument
     add("--corrected", action="store_true", help="give this if the first load had it")
@@ -134,5 +144,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("cinefold").setLevel(logging.INFO)
     try:
         args.run(args)
-    except TableExistsError as error:
+    except (TableExistsError, ExportLayoutError, BadMetadataError) as error:
         raise SystemExit(f"{error} Nothing was changed.") from None

@@ -10,7 +10,7 @@ from cinefold.operators import records as ragged
 from cinefold.plans import metadata, rules, wiki
 from cinefold.plans.ratings import rating_problem
 from cinefold.plans.wiki_profile import sparse_columns
-from cinefold.scratch import Snapshot, snapshot
+from cinefold.scratch import materialize, snapshot
 from cinefold.sources.targets import Load
 from cinefold.sources.warehouse import Route, Warehouse
 
@@ -23,29 +23,46 @@ QUARANTINED_METADATA = "quarantined_metadata"
 VALID_RATINGS = "valid_ratings"
 QUARANTINED_RATINGS = "quarantined_ratings"
 
-_TYPED_KEYS = {"imdb_id", *rules.STRING_COLUMNS, *rules.FREE_TEXT_KEYS, *rules.LIST_COLUMNS.values()}
-
 
 class BadMetadataError(ValueError):
-    """In strict mode, a row of the export holds a value that does not convert."""
+    """The export holds values that do not convert. ``rows`` lists them as ``quarantine`` does."""
+
+    def __init__(self, rows: DataFrame, n_rows: int) -> None:
+        first = rows.orderBy("row_no").first()
+        super().__init__(
+            f"Cannot convert {first.column_name} {first.raw_value!r} in row {first.row_no}."
+            f" Rows with such a value: {n_rows}."
+        )
+        self.rows = rows
+
+
+def require_convertible(raw: DataFrame) -> None:
+    """Raise ``BadMetadataError`` if a value does not convert. Adult and corrupt rows never count."""
+    bad = snapshot(metadata.quarantine(raw).where("reason = 'bad_value'"))
+    if bad.rows:
+        raise BadMetadataError(bad.data, bad.rows)
 
 
-def _kept_films(records: DataFrame) -> Snapshot:
-    return snapshot(wiki.first_per_film(wiki.harmonised_films(records)))
+def _dense_keys(films: DataFrame) -> list[str]:
+    """The keys worth a column once duplicates are removed. No value is shuffled to find them."""
+    kept = snapshot(wiki.first_per_film(ragged.blank_values(films)))
+    keys = ragged.dense_keys(kept.data, kept.rows)
+    kept.release()
+    return keys
 
 
 def store_clean_pages(records: DataFrame, warehouse: Warehouse, corrected: bool = False) -> Load:
     """Store ``clean_pages``: the typed columns of ``clean_wiki``, then every other useful key.
 
     Other keys, among them ``alt_titles``, become variant columns unless they are 90% null or more
-    once duplicates are removed.
+    once duplicates are removed. Each page is parsed once, and pruned before it is shuffled.
     """
-    kept = _kept_films(records)
-    others = [key for key in ragged.dense_keys(kept.data, kept.rows) if key not in _TYPED_KEYS]
+    films = snapshot(ragged.drop_json_nulls(wiki.harmonised_films(records)))
+    others = [key for key in _dense_keys(films.data) if key not in wiki.TYPED_KEYS]
     typed = ["pos", *rules.PAGE_COLUMNS]
-    pages = wiki.with_page_columns(ragged.drop_json_nulls(kept.data), corrected)
-    load = warehouse.replace(CLEAN_PAGES, pages.select(*typed, *ragged.key_columns(others, typed)))
-    kept.release()
+    pages = wiki.with_page_columns(films.data, corrected).select(*typed, *ragged.key_columns(others, typed))
+    load = warehouse.replace(CLEAN_PAGES, wiki.first_per_film(pages))
+    films.release()
     return load
 
 
@@ -54,10 +71,11 @@ def store_pruned_pages(records: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns the null count of every column and whether it was kept.
     """
-    kept = _kept_films(records)
-    keys = ragged.dense_keys(kept.data, kept.rows)
+    films = materialize(wiki.harmonised_films(records))
+    keys = _dense_keys(films)
+    kept = snapshot(wiki.first_per_film(ragged.blank_values(films, keep=keys)))
     warehouse.replace(PRUNED_PAGES, ragged.records_to_table(kept.data.drop("imdb_id"), keys))
-    return sparse_columns(wiki.harmonised_films(records), kept.data, kept.rows)
+    return sparse_columns(films, kept.data, kept.rows)
 
 
 def store_wide_records(objects: DataFrame, warehouse: Warehouse) -> Load:
@@ -75,9 +93,9 @@ def store_clean_metadata(raw: DataFrame, warehouse: Warehouse, strict: bool = Fa
     With ``strict``, a value that does not convert stops the job before it writes anything. Adult
     and corrupt rows never do.
     """
+    if strict:
+        require_convertible(raw)
     checked = metadata.check_metadata(raw)
-    if strict and (bad := checked.where("reason = 'bad_value'").first()):
-        raise BadMetadataError(f"Cannot convert {bad.column_name} {bad.raw_value!r} in {bad.raw}.")
     routes = [
         Route(QUARANTINED_METADATA, F.isnotnull("reason"), metadata.QUARANTINE_COLUMNS),
         Route(CLEAN_METADATA, F.isnull("reason"), metadata.CLEAN_COLUMNS),

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.sources.csv_files import scan_fact_csv, scan_text_csv
-from cinefold.sources.inputs import METADATA_FIELDS, RATING_FIELDS, RATING_HEADER
+from cinefold.jobs.cleaning import require_convertible
+from cinefold.plans.metadata import clean_metadata
+from cinefold.sources.csv_files import header_differences, scan_fact_csv, scan_text_csv
+from cinefold.sources.inputs import METADATA_FIELDS, RATING_FIELDS, RATING_HEADER, SCHEMAS
 from cinefold.sources.json_files import scan_json_records
 from cinefold.sources.targets import Load
 from cinefold.sources.warehouse import Route, Warehouse
@@ -20,52 +23,83 @@ REJECTED_METADATA = "rejected_metadata"
 RATINGS = "ratings"
 REJECTED_RATINGS = "rejected_ratings"
 
+log = logging.getLogger(__name__)
 
-def _land(
-    scanned: DataFrame,
-    warehouse: Warehouse,
-    table: str,
-    rejects: str,
-    label: str | None,
-    source_files: Sequence[str] = (),
-) -> Load:
-    """Append a scan, whose last column is the text of what it rejects, to two tables."""
-    *columns, bad_text = (name for name in scanned.columns if name != "accepted")
-    routes = [
-        Route(rejects, ~F.col("accepted"), ["file_name", bad_text]),
-        Route(table, F.col("accepted"), columns),
+
+class ExportLayoutError(ValueError):
+    """The export's headers differ from the declared fields, and no record of it can be used."""
+
+
+def _routes(table: str, columns: Sequence[str], rejects: str, evidence: Sequence[str]) -> list[Route]:
+    return [
+        Route(rejects, ~F.col("accepted"), ["file_name", *evidence]),
+        Route(table, F.col("accepted"), ["file_name", *columns]),
     ]
-    return warehouse.write(scanned, routes, "append", label, source_files)[table]
 
 
-def load_pages(path: str, warehouse: Warehouse, lines: bool = False, label: str | None = None) -> Load:
-    """Append the records of JSON files to ``raw_pages``, and list the malformed files."""
-    scanned = scan_json_records(warehouse.spark, path, lines)
-    return _land(scanned, warehouse, RAW_PAGES, REJECTED_PAGES, label)
+def load_pages(path: str, warehouse: Warehouse, lines: bool = False) -> Load:
+    """Store the records of JSON files as ``raw_pages``, and list the malformed files."""
+    routes = _routes(RAW_PAGES, ["pos", "rec"], REJECTED_PAGES, ["bad_text"])
+    return warehouse.write(scan_json_records(warehouse.spark, path, lines), routes, "replace")[RAW_PAGES]
 
 
 def load_metadata(
-    path: str, warehouse: Warehouse, fields: Sequence[str] = METADATA_FIELDS, label: str | None = None
+    path: str,
+    warehouse: Warehouse,
+    fields: Sequence[str] = METADATA_FIELDS,
+    *,
+    by_header: bool = False,
+    must_fit: bool = False,
+    strict: bool = False,
 ) -> Load:
-    """Append the records of export files to ``raw_metadata``, and keep the rejected ones."""
-    scanned = scan_text_csv(warehouse.spark, path, fields)
-    return _land(scanned, warehouse, RAW_METADATA, REJECTED_METADATA, label)
+    """Store the records of export files as ``raw_metadata``, and keep the rejected ones.
 
+    A header that differs from ``fields`` is logged. Nothing is stored if ``must_fit`` and such
+    headers leave no usable record, or if ``strict`` and a value does not convert.
+    """
 
-def append_rating_lines(
-    scanned: DataFrame, warehouse: Warehouse, label: str | None = None, source_files: Sequence[str] = ()
-) -> Load:
-    """Append scanned rating lines to ``ratings``, and keep the rejected ones with their file."""
-    return _land(scanned, warehouse, RATINGS, REJECTED_RATINGS, label, source_files)
+    def verify(rejected: DataFrame, raw: DataFrame) -> None:
+        headers = rejected.unionByName(raw, allowMissingColumns=True).where("header IS NOT NULL")
+        if odd := headers.select("file_name", "header", *header_differences(fields)).first():
+            finding = f"{odd.file_name} has the columns {odd.header} and lacks {odd.missing_columns}."
+            log.warning("Not all export files have the declared header. %s", finding)
+            if must_fit and (raw if by_header else clean_metadata(raw)).isEmpty():
+                advice = "" if by_header else " Read the export by its header."
+                raise ExportLayoutError(f"No record of the export is usable. {finding}{advice}")
+        if strict:
+            require_convertible(raw)
+
+    scanned = scan_text_csv(warehouse.spark, path, fields, by_header=by_header)
+    routes = _routes(RAW_METADATA, ["row_no", *fields, "header"], REJECTED_METADATA, ["header", "bad_text"])
+    return warehouse.write(scanned, routes, "replace", verify=verify)[RAW_METADATA]
 
 
-def ensure_rating_tables(scanned: DataFrame, warehouse: Warehouse) -> None:
+def append_rating_lines(
+    scanned: DataFrame, warehouse: Warehouse, label: str | None = None, files: DataFrame | None = None
+) -> Load:
+    """Append scanned rating lines to ``ratings``, and keep the rejected ones with their file.
+
+    ``files`` lists the ``file_path`` of each scanned file. Both tables then record those files, and
+    neither takes the lines of one that it has recorded before, whichever job brought it.
+    """
+    if files is not None:
+        loaded, checked = (warehouse.source_files(table) for table in (RATINGS, REJECTED_RATINGS))
+        finished = loaded.selectExpr("*", "true AS accepted").union(checked.selectExpr("*", "false"))
+        repeated = finished.join(files, "file_path", "left_semi")
+        if not repeated.isEmpty():
+            scanned = scanned.join(repeated, repeated.columns, "left_anti")
+    routes = _routes(RATINGS, list(RATING_FIELDS), REJECTED_RATINGS, ["bad_line"])
+    return warehouse.write(scanned.drop("file_path"), routes, "append", label, source_files=files)[RATINGS]
+
+
+def ensure_rating_tables(warehouse: Warehouse) -> None:
     """Create the two rating tables empty if they are absent, so that readers always find them."""
     if not warehouse.exists(RATINGS):
-        append_rating_lines(warehouse.spark.range(0).to(scanned.schema.toNullable()), warehouse)
+        schema = f"file_name string, accepted boolean, {SCHEMAS['ratings']}, bad_line string"
+        append_rating_lines(warehouse.spark.createDataFrame([], schema).limit(0), warehouse)
 
 
-def load_ratings(path: str, warehouse: Warehouse, finite_only: bool = True) -> Load:
+def load_ratings(path: str, warehouse: Warehouse, own_export: bool = False) -> Load:
     """Append rating files to ``ratings`` without cleaning them. Returns the load's audit row."""
-    scanned = scan_fact_csv(warehouse.spark, path, RATING_FIELDS, RATING_HEADER, finite_only)
+    scanned = scan_fact_csv(warehouse.spark, path, RATING_FIELDS, RATING_HEADER, own_export)
     return append_rating_lines(scanned, warehouse)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import constant
+from cinefold.operators import records as ragged
 from cinefold.parallel import run_together
 from cinefold.plans import metadata, movies, reconciliation, wiki, wiki_profile
 from cinefold.plans.ratings import invalid_ratings
@@ -24,17 +25,18 @@ def quality_report(
     """Store the rows that each check flags, in a table named after the check, and a ``summary``.
 
     Returns the summary: ``check_name, flagged, passed``. Bad data never stops the job. The
-    deduplicated pages and the matched pairs are computed once and shared by the checks.
+    parsed pages, the deduplicated ones and the matched pairs are computed once and shared.
     """
-    films = wiki.harmonised_films(records)
-    kept = snapshot(wiki.first_per_film(films))
+    films = snapshot(ragged.blank_values(wiki.harmonised_films(records), keep=wiki.TYPED_KEYS))
+    kept = snapshot(wiki.first_per_film(films.data))
     pages = wiki.with_page_columns(kept.data).select("pos", *PAGE_COLUMNS)
     matches = snapshot(movies.match_sources(pages, metadata.clean_metadata(raw_metadata)))
     free_text = wiki_profile.free_text_of(kept.data)
+    columns = wiki_profile.sparse_columns(films.data, kept.data, kept.rows)
     checks = {
         "find_non_strings": wiki_profile.non_strings(free_text),
         "find_unmatched": wiki_profile.unmatched_texts(free_text),
-        "prune_sparse_columns": wiki_profile.sparse_columns(films, kept.data, kept.rows).where("NOT kept"),
+        "prune_sparse_columns": columns.where("NOT kept"),
         "quarantine_metadata": metadata.quarantine(raw_metadata),
         "validate_ratings": invalid_ratings(ratings),
         "find_mismatches": reconciliation.title_mismatches(matches.data),
@@ -43,8 +45,8 @@ def quality_report(
         "constant_columns": reconciliation.constant_film_columns(matches.data).where("is_constant"),
     }
     loads = run_together(report.spark, *(partial(report.replace, *check) for check in checks.items()))
-    kept.release()
-    matches.release()
+    for shared in (films, kept, matches):
+        shared.release()
 
     counts = constant({load.target: load.rows_loaded for load in loads}, "map<string,bigint>")
     summary = report.spark.range(1, numPartitions=1).select(F.explode(counts).alias("check_name", "flagged"))

@@ -42,22 +42,24 @@ def rater_sketch_table(warehouse: Warehouse) -> MergedTable:
     return MergedTable(warehouse, "rater_sketches", ["grain", "group_id"], ratings.merge_rater_sketches)
 
 
-def start_pages(pages: DataFrame, warehouse: Warehouse) -> Load:
+def start_pages(pages: DataFrame, warehouse: Warehouse, n_parts: int | None = None) -> Load:
     """Store the rows of ``clean_wiki`` as the starting page table."""
-    return page_table(warehouse).create(versions.starting_pages(pages))
+    return page_table(warehouse).create(versions.starting_pages(pages), n_parts)
 
 
-def start_metadata(metadata: DataFrame, warehouse: Warehouse) -> Load:
+def start_metadata(metadata: DataFrame, warehouse: Warehouse, n_parts: int | None = None) -> Load:
     """Store the first ``clean_metadata`` row of each film as the starting metadata table."""
-    return metadata_table(warehouse).create(versions.starting_metadata(metadata))
+    return metadata_table(warehouse).create(versions.starting_metadata(metadata), n_parts)
 
 
-def start_sources(pages: DataFrame, metadata: DataFrame, warehouse: Warehouse) -> list[Load]:
-    """Store both starting tables."""
+def start_sources(
+    pages: DataFrame, metadata: DataFrame, warehouse: Warehouse, n_parts: int | None = None
+) -> list[Load]:
+    """Store both starting tables, split by key into ``n_parts`` if given."""
     return run_together(
         warehouse.spark,
-        lambda: start_pages(pages, warehouse),
-        lambda: start_metadata(metadata, warehouse),
+        lambda: start_pages(pages, warehouse, n_parts),
+        lambda: start_metadata(metadata, warehouse, n_parts),
     )
 
 
@@ -122,11 +124,13 @@ def refresh_movies(
 ) -> Load:
     """Merge new deliveries and replace ``movies``. If that fails, the old table stays readable.
 
-    The first refresh after ``run_etl`` makes the starting tables from the raw ones.
+    The first refresh after each ``run_etl`` makes the starting tables anew from the raw ones.
     """
-    if not warehouse.exists(page_table(warehouse).name):
-        start_pages(clean_wiki(warehouse.read(RAW_PAGES), corrected=corrected), warehouse)
-    if not warehouse.exists(metadata_table(warehouse).name):
-        start_metadata(clean_metadata(warehouse.read(RAW_METADATA)), warehouse)
+    if warehouse.exists(RAW_PAGES):
+        label = f"from-{warehouse.current(RAW_PAGES)[0].label}"
+        pages = versions.starting_pages(clean_wiki(warehouse.read(RAW_PAGES), corrected=corrected))
+        metadata = versions.starting_metadata(clean_metadata(warehouse.read(RAW_METADATA)))
+        warehouse.replace(page_table(warehouse).name, pages, label)
+        warehouse.replace(metadata_table(warehouse).name, metadata, label)
     upsert_sources(scrapes, exports, warehouse, corrected=corrected)
     return warehouse.replace(MOVIES, current_movies(warehouse))

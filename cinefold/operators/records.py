@@ -6,6 +6,7 @@ key that is absent and one that holds JSON null.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
@@ -21,21 +22,41 @@ MAX_COLUMNS = 10_000
 
 Synonyms = Mapping[str, Sequence[str]]
 
-_END_MARK = "cinefold: end of text"
+REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
 
+# Spark's parsers ignore whatever follows a value. So a text is parsed as the first element of an
+# array, whose second element, this mark, is reached only if nothing does. No input can know it.
+_END_MARK = uuid.uuid4().hex
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-def parse_json(df: DataFrame, col: str, out: str, data_type: str) -> DataFrame:
-    """Add ``out``, the text in ``col`` as ``data_type``; null unless it is exactly one such value.
 
-    So that the last value of a repeated key counts, this turns on the session setting
-    ``spark.sql.variant.allowDuplicateKeys``. Spark has no per-call option for it.
+def _marked(df: DataFrame, col: str) -> Column:
+    """The text as ``[<text>, [<mark>]]``.
+
+    Spark lets the last value of a repeated key count only by a session setting, so this turns it
+    on. If it is off again when the plan runs, the job fails rather than lose such records.
     """
-    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows a value. It reaches the end mark only if nothing does.
-    pair = F.try_parse_json(F.concat(F.lit("["), column(col), F.lit(f',"{_END_MARK}"]')))
-    whole = F.try_variant_get("_pair", "$[1]", "string") == _END_MARK
+    df.sparkSession.conf.set(REPEATED_KEYS_SETTING, "true")
+    allowed = F.isnotnull(F.from_json(F.lit('{"a": 1, "a": 2}'), "variant"))
+    opening = F.when(allowed, "[").otherwise(F.raise_error(f"Keep {REPEATED_KEYS_SETTING} turned on."))
+    return F.concat(opening, column(col), F.lit(f',["{_END_MARK}"]]'))
+
+
+def parse_json(df: DataFrame, col: str, out: str, data_type: str) -> DataFrame:
+    """Add ``out``, the text in ``col`` as ``data_type``; null unless it is exactly one such value."""
+    whole = F.try_variant_get("_pair", "$[1][0]", "string") == _END_MARK
     value = F.when(whole, F.try_variant_get("_pair", "$[0]", data_type))
-    return evaluate_once(df.withColumn("_pair", pair), out, value).drop("_pair")
+    return evaluate_once(df.withColumn("_pair", F.try_parse_json(_marked(df, col))), out, value).drop("_pair")
+
+
+def parse_json_elements(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``out``, the elements of the text in ``col``; null unless that is exactly one JSON array.
+
+    Each element is a variant of its own, so the array may exceed Spark's limit for one.
+    """
+    pair = F.from_json(_marked(df, col), "array<array<variant>>", _STRICT_JSON)
+    whole = F.get(F.get("_pair", 1), 0).try_cast("string") == _END_MARK
+    return evaluate_once(df.withColumn("_pair", pair), out, F.when(whole, F.get("_pair", 0))).drop("_pair")
 
 
 def parse_records(df: DataFrame) -> DataFrame:
@@ -159,6 +180,16 @@ def drop_json_nulls(df: DataFrame) -> DataFrame:
     return df.withColumn("rec", F.map_filter("rec", lambda _, value: ~F.is_variant_null(value)))
 
 
+def blank_values(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Shrink the records: outside ``keep``, every value but JSON null becomes ``true``."""
+    listed, filled = constant(list(keep), "array<string>"), F.lit(True).cast("variant")
+
+    def shrunk(key: Column, value: Column) -> Column:
+        return F.when(F.array_contains(listed, key) | F.is_variant_null(value), value).otherwise(filled)
+
+    return df.withColumn("rec", F.transform_values("rec", shrunk))
+
+
 def records_to_table(df: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """Replace ``rec`` by one variant column per key; an absent key or JSON null gives null.
 

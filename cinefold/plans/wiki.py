@@ -24,6 +24,9 @@ from cinefold.operators.records import (
 from cinefold.operators.rows import dedup_keep_first
 from cinefold.plans import rules
 
+# The keys that the typed columns of a page are made from.
+TYPED_KEYS = ("imdb_id", *rules.STRING_COLUMNS, *rules.FREE_TEXT_KEYS, *rules.LIST_COLUMNS.values())
+
 
 @cache
 def string_at(key: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.variants import kind_of
 from cinefold.jobs import etl, ingest
+from cinefold.jobs.cleaning import BadMetadataError
 from cinefold.operators.joins import left_enrich
 from cinefold.parallel import run_together
 from cinefold.plans.movies import build_movies_with_ratings
@@ -17,13 +18,14 @@ from cinefold.plans.wiki import string_at
 from cinefold.queries.catalog import Catalog
 from cinefold.scratch import scratch_location
 from cinefold.sources import targets
-from cinefold.sources.csv_files import write_fact_csv
+from cinefold.sources.csv_files import header_differences, write_fact_csv, write_text_csv
 from cinefold.sources.database import Database
 from cinefold.sources.deliveries import by_file_number, unpack_files
-from cinefold.sources.inputs import RATING_FIELDS, RATING_HEADER, read_input
+from cinefold.sources.inputs import METADATA_FIELDS, RATING_FIELDS, RATING_HEADER, read_input
+from cinefold.sources.json_files import write_json_lines
 from cinefold.sources.warehouse import Warehouse
 
-JDBC_URL_SETTING = "spark.cinefold.jdbc.url"
+JDBC_SETTINGS = "spark.cinefold.jdbc."
 
 _EXTENSIONS = {"wiki_files": "json", "metadata_files": "csv", "rating_files": "csv"}
 
@@ -57,7 +59,7 @@ def scan_text_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of the delivered metadata files, as text."""
     warehouse = Warehouse.temporary(spark)
     ingest.load_metadata(_unpacked(spark, data_dir, "metadata_files"), warehouse)
-    return by_file_number(warehouse.read(ingest.RAW_METADATA)).drop("row_no")
+    return by_file_number(warehouse.read(ingest.RAW_METADATA)).drop("row_no", "header")
 
 
 def scan_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +84,9 @@ def resume_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     files = read_input(spark, data_dir, "rating_files").select("file_no")
     half = files.count() // 2
     etl.run_etl(delivery, warehouse, files_per_batch=max(half, 1), max_batches=min(half, 1))
-    etl.run_etl(delivery, warehouse, resume=True)
+    etl.run_etl(delivery, warehouse, mode="resume")
     # Resuming a finished job finds nothing to do.
-    etl.run_etl(delivery, warehouse, resume=True)
+    etl.run_etl(delivery, warehouse, mode="resume")
 
     movies = warehouse.read(etl.MOVIES).selectExpr(
         "'movies' AS table_name",
@@ -104,18 +106,82 @@ def resume_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def rerun_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overwrite one delivery with a second, made of the base tables; the films and ratings then stored."""
+    warehouse = Warehouse.temporary(spark)
+    etl.run_etl(_delivery(spark, data_dir), warehouse)
+
+    catalog, folder = Catalog(spark, data_dir), scratch_location(spark, "second-delivery")
+    pages, export = catalog.table("wiki_records").orderBy("pos"), catalog.export().orderBy("row_no")
+    second = run_together(
+        spark,
+        lambda: write_json_lines(pages.select("rec"), (folder / "pages").path),
+        lambda: write_text_csv(export.drop("row_no"), (folder / "export").path),
+        lambda: write_fact_csv(catalog.ratings(), (folder / "ratings").path, RATING_HEADER),
+    )
+    etl.run_etl(etl.Delivery(*second, json_lines=True), warehouse, mode="overwrite")
+
+    ratings = warehouse.read(ingest.RATINGS)
+    counts = ratings.groupBy("movie_id").agg(F.count("*").alias("stored_ratings"))
+    films = left_enrich(warehouse.read(etl.MOVIES), counts, "kaggle_id", "movie_id")
+    return films.fillna({"stored_ratings": 0}).selectExpr("*", f"{ratings.count()}L AS total_ratings")
+
+
+def strict_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the job strictly, and leniently if that stops; the bad values and each table's size after both."""
+    warehouse, delivery = Warehouse.temporary(spark), _delivery(spark, data_dir)
+
+    def sizes(kind: str) -> DataFrame:
+        rows = [
+            (kind, name, None, None, warehouse.read(name).count() if warehouse.exists(name) else None)
+            for name in (etl.MOVIES, ingest.RATINGS)
+        ]
+        schema = "kind string, name string, file_no long, raw_value string, n_rows long"
+        return spark.createDataFrame(rows, schema)
+
+    try:
+        etl.run_etl(delivery, warehouse, strict=True)
+        report = sizes("after_strict")
+    except BadMetadataError as error:
+        bad = error.rows.selectExpr("'bad_value' AS kind", "column_name", "raw.file_name", "raw_value")
+        bad = by_file_number(bad)
+        report = sizes("after_strict").union(bad.groupBy(*bad.columns).count())
+        etl.run_etl(delivery, warehouse)
+    return report.union(sizes("final"))
+
+
+def load_export_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the export out under four headers and load it by them; each record and how its header differs."""
+    warehouse, folder = Warehouse.temporary(spark), scratch_location(spark, "export").path
+    export, after_genres = read_input(spark, data_dir, "film_metadata"), METADATA_FIELDS.index("genres") + 1
+    layouts = [
+        METADATA_FIELDS,
+        METADATA_FIELDS[::-1],
+        [*METADATA_FIELDS[:after_genres], "row_no", *METADATA_FIELDS[after_genres:]],
+        ["budget AS Budget" if name == "budget" else name for name in METADATA_FIELDS],
+    ]
+    for number, layout in enumerate(layouts):
+        write_text_csv(export.where(F.pmod("row_no", len(layouts)) == number).selectExpr(*layout), folder)
+    ingest.load_metadata(folder, warehouse, by_header=True)
+    loaded, rejected = map(warehouse.read, (ingest.RAW_METADATA, ingest.REJECTED_METADATA))
+    records = loaded.unionByName(rejected, allowMissingColumns=True)
+    return records.select(*header_differences(METADATA_FIELDS), *METADATA_FIELDS)
+
+
 def load_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the ratings as CSV files and bulk-load those; the loaded table."""
     warehouse, folder = Warehouse.temporary(spark), scratch_location(spark, "ratings").path
     write_fact_csv(read_input(spark, data_dir, "ratings"), folder, RATING_HEADER)
-    ingest.load_ratings(folder, warehouse, finite_only=False)
+    ingest.load_ratings(folder, warehouse, own_export=True)
     return warehouse.read(ingest.RATINGS).select(*RATING_FIELDS)
 
 
 def _new_database(spark: SparkSession) -> Database:
-    """The database named by ``JDBC_URL_SETTING``, or else an embedded one in this process."""
-    if url := spark.conf.get(JDBC_URL_SETTING, None):
-        return Database(spark, url)
+    """The database that the settings ``spark.cinefold.jdbc.url``, ``.user``, ... name, or an embedded one."""
+    keys = [key for key in spark.conf.getAll if key.startswith(JDBC_SETTINGS)]
+    options = {key.removeprefix(JDBC_SETTINGS): spark.conf.get(key) for key in keys}
+    if url := options.pop("url", None):
+        return Database(spark, url, options)
     return Database.embedded(spark, f"catalog_{uuid.uuid4().hex}")
 
 
@@ -125,7 +191,7 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = catalog.movies()
     etl.load_catalog(movies, catalog.ratings(), database)
     films = database.read(etl.MOVIES, movies.schema, split_on="kaggle_id")
-    counts = database.read(ingest.RATINGS, split_on="user_id").groupBy("movie_id").count()
+    counts = database.read(ingest.RATINGS, split_on="epoch_s").groupBy("movie_id").count()
     return left_enrich(films, counts, "kaggle_id", "movie_id").selectExpr(
         "imdb_id",
         "kaggle_id",
@@ -138,6 +204,23 @@ def load_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def etl_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job into a SQL database; what its two tables then hold for each film id."""
+    database = _new_database(spark)
+    etl.run_etl(_delivery(spark, data_dir), database, table_suffix="_auto")
+    films = database.read("movies_auto", split_on="kaggle_id")
+    films = films.selectExpr("kaggle_id AS movie_id", "title", "1 AS film")
+    rows = database.read("ratings_auto", split_on="epoch_s").unionByName(films, allowMissingColumns=True)
+    return rows.groupBy(F.col("movie_id").alias("film_id")).agg(
+        F.count("film").alias("movie_rows"),
+        F.min("title").alias("title"),
+        F.count_if(F.isnull("film")).alias("rating_rows"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.avg("rating").alias("mean_rating"),
+        F.max("epoch_s").alias("last_epoch_s"),
+    )
+
+
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the table of cleaned metadata, as it is read back."""
     warehouse = Warehouse.temporary(spark)

@@ -10,6 +10,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Lets one pass fill several tables without sorting its rows by table first.
     "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording the Python call site of every column costs more than building the column.
@@ -22,7 +23,7 @@ def build_session(
 ) -> SparkSession:
     """Return a session. Without ``master``, sizing and placement are left to ``spark-submit``.
 
-    The library does not depend on these settings and works with any Spark 4.1 session.
+    Any other Spark 4.1 session works too. Parsing JSON then allows repeated keys in it.
     """
     builder = SparkSession.builder.appName("cinefold").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
-from pathlib import Path
-from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,46 +16,31 @@ from cinefold.sources.filesystem import Location
 
 
 def unpack_files(archive: DataFrame, folder: Location, extension: str) -> str:
-    """Write each ``(file_no, content)`` row as ``<folder>/<file_no>.<extension>``, from the tasks.
+    """Write each ``(file_no, content)`` row, byte for byte, as ``<folder>/<file_no>.<extension>``.
 
-    A file appears under its name only when it is whole and is never replaced, so retried tasks and
-    watching streams are safe. Returns the folder's path.
+    Tasks do all the writing, through Arrow's file systems. A file appears under its name only when
+    it is whole and is never replaced, so retried tasks and watching streams are safe. An executor
+    that does not see the folder fails the job. Returns the folder's path.
     """
     folder.make_folder()
-    unpack = _unpack_to_mounted_folder if folder.uri().startswith("file:") else _unpack_with_text_writer
-    unpack(archive.select("file_no", "content"), folder, extension)
-    return folder.path
-
-
-def _unpack_to_mounted_folder(archive: DataFrame, folder: Location, extension: str) -> None:
-    """Several times faster than Spark's writer, which makes and commits a folder for each file."""
-    root = unquote(urlparse(folder.uri()).path)
+    uri = re.sub(r"\As3[an]:", "s3:", folder.uri())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = FileSystem.from_uri(uri)
+        if files.get_file_info(root).type != FileType.Directory:
+            raise FileNotFoundError(f"This executor does not share the folder {uri}.")
         for batch in batches:
             for number, content in zip(batch["file_no"].to_pylist(), batch["content"]):
-                final, partial = Path(root, f"{number}.{extension}"), Path(root, f".{uuid.uuid4().hex}")
-                if not final.exists():
-                    partial.write_bytes(content.as_buffer())
-                    partial.rename(final)
+                final, partial = f"{root}/{number}.{extension}", f"{root}/.{uuid.uuid4().hex}"
+                if not files.get_file_info(final).is_file:
+                    with files.open_output_stream(partial) as stream:
+                        stream.write(content.as_buffer())
+                    files.move(partial, final)
             yield batch.select(["file_no"])
 
-    archive.mapInArrow(write, "file_no bigint").write.format("noop").mode("append").save()
-
-
-def _unpack_with_text_writer(archive: DataFrame, folder: Location, extension: str) -> None:
-    """Works on any file system, but ends a file with a line feed even if its content does not."""
-    staging = folder / f"_unpacking-{uuid.uuid4().hex}"
-    texts = archive.withColumn("content", F.regexp_replace("content", r"\n\z", ""))
-    try:
-        texts.write.partitionBy("file_no").text(staging.path)
-        for name in staging.names("file_no="):
-            final = folder / f"{name.removeprefix('file_no=')}.{extension}"
-            if not final.exists():
-                (part,) = (staging / name).names("part-")
-                (staging / name / part).move_to(final)
-    finally:
-        staging.remove()
+    written = archive.select("file_no", "content").mapInArrow(write, "file_no bigint")
+    written.write.format("noop").mode("append").save()
+    return folder.path
 
 
 def file_number(file_name: Column) -> Column:

@@ -7,7 +7,8 @@ from functools import cached_property
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def exact_path(uri: str) -> str:
@@ -15,6 +16,16 @@ def exact_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
+def listed_files(scan: DataFrame) -> DataFrame:
+    """The ``file_path`` of every file that ``scan`` covers, even an empty one, from Spark's own listing."""
+    spark = scan.sparkSession
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(scan._jdf.inputFiles()).toSeq()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    listing = DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+    # The listing writes ``file:///x`` where a scan writes ``file:/x``.
+    return listing.select(F.regexp_replace("value", r"\A([^/]*:)///", "$1/").alias("file_path"))
+
+
 class Location:
     """A file or folder on any file system that the session can reach."""
 
@@ -37,8 +48,8 @@ class Location:
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The absolute, percent-encoded address, with its scheme."""
-        return self._files.makeQualified(self._path).toUri().toASCIIString()
+        """The absolute, percent-encoded address of this existing place, behind any mount table."""
+        return self._files.resolvePath(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
         return self._files.exists(self._path)

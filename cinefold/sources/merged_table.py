@@ -6,10 +6,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cinefold.operators.joins import keep_matching
-from cinefold.sources.targets import Load, create_table
-from cinefold.sources.warehouse import StoredLoad, Warehouse
+from cinefold.sources.targets import Load, require_absent
+from cinefold.sources.warehouse import Route, Split, StoredLoad, Warehouse
 
 # Updates to at most this many rows are joined in by key, so the other rows need no shuffle.
 FEW_UPDATES = 200_000
@@ -36,13 +37,25 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame]
     compact_after: int = 16
 
-    def create(self, rows: DataFrame) -> Load:
-        """Store the starting rows, which must already be combined."""
-        return create_table(rows, self.warehouse, self.name)
+    def create(self, rows: DataFrame, n_parts: int | None = None) -> Load:
+        """Store the starting rows, which must already be combined.
+
+        With ``n_parts``, this and all later loads are split by key, so a ``lookup`` reads less.
+        """
+        require_absent(self.warehouse, self.name)
+        return self._store(rows, "replace", None, Split(self.keys, n_parts) if n_parts else None)
+
+    def _split(self) -> Split | None:
+        loads = self.warehouse.history(self.name)
+        return loads[-1].split if loads else None
+
+    def _store(self, rows: DataFrame, mode: str, label: str | None, split: Split | None) -> Load:
+        route = Route(self.name, F.lit(True), rows.columns)
+        return self.warehouse.write(rows, [route], mode, label, split=split)[self.name]
 
     def merge(self, rows: DataFrame, label: str | None = None) -> Load:
         """Merge a batch into the table, unless a batch with this ``label`` is already in it."""
-        load = self.warehouse.append(self.name, self.combine(rows), label)
+        load = self._store(self.combine(rows), "merge", label, self._split())
         if self._needs_compaction():
             self.compact()
         return load
@@ -55,7 +68,7 @@ class MergedTable:
 
     def compact(self) -> Load:
         """Store the table's present rows as one plain load."""
-        return self.warehouse.replace(self.name, self.read())
+        return self._store(self.read(), "replace", None, self._split())
 
     def read(self) -> DataFrame:
         """The table after all merges so far."""
@@ -75,6 +88,12 @@ class MergedTable:
         """The combined rows that the merge with this ``label`` brought."""
         return self.warehouse.read_loads([self.warehouse.find(self.name, label)])
 
+    def versions(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """The stored rows of all batches, not yet combined."""
+        return self.warehouse.read_loads(self.warehouse.current(self.name), parts)
+
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The present rows for the keys in ``wanted``, without combining any others."""
-        return self.combine(keep_matching(self.warehouse.read(self.name), wanted, self.keys))
+        """The present rows for the keys in ``wanted``. Of a split table only their parts are read."""
+        split = self._split()
+        parts = [row[0] for row in wanted.select(split.part()).distinct().collect()] if split else None
+        return self.combine(keep_matching(self.versions(parts), wanted, self.keys))

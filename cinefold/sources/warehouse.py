@@ -3,10 +3,11 @@
 Each load is written to a staging folder and then renamed into its table::
 
     <root>/ratings/000000.append.<label>/rows/*.parquet
+    <root>/ratings/000000.append.<label>/sources/*.parquet
     <root>/ratings/000000.append.<label>/audit.json
 
-A table consists of its latest ``replace`` load and all later ``append`` loads. A load that fails
-is never seen, and one whose label the table already has is skipped. Published files are never
+A table consists of its latest ``replace`` load and all later loads. A load that fails is
+never seen, and one whose label the table already has is skipped. Published files are never
 changed or deleted. The file system must rename folders atomically, and a table must have one
 writer at a time.
 """
@@ -17,7 +18,8 @@ import json
 import re
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, fields
 from functools import cached_property
 from typing import Any, NamedTuple
@@ -30,7 +32,7 @@ from cinefold.scratch import scratch_location
 from cinefold.sources.filesystem import Location
 from cinefold.sources.targets import AUDIT_SCHEMA, Load
 
-_LOAD_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<mode>append|replace)\.(?P<label>[\w-]+)")
+_LOAD_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<mode>append|merge|replace)\.(?P<label>[\w-]+)")
 
 
 class Route(NamedTuple):
@@ -41,6 +43,16 @@ class Route(NamedTuple):
     columns: Sequence[str]
 
 
+class Split(NamedTuple):
+    """Deals the rows of each load into ``n_parts`` folders by a hash of ``keys``."""
+
+    keys: Sequence[str]
+    n_parts: int
+
+    def part(self) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), self.n_parts)
+
+
 @dataclass(frozen=True)
 class StoredLoad:
     """One published load of a table."""
@@ -63,8 +75,8 @@ class StoredLoad:
         return StructType.fromJson(self._record["schema"])
 
     @property
-    def source_files(self) -> list[str]:
-        return self._record["source_files"]
+    def split(self) -> Split | None:
+        return Split(*self._record["split"]) if self._record.get("split") else None
 
     @property
     def path(self) -> str:
@@ -113,11 +125,30 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The table as it is now. Later loads do not change the returned DataFrame."""
-        return self.read_loads(self.current(name))
-
-    def read_loads(self, loads: Sequence[StoredLoad]) -> DataFrame:
-        """The rows of some loads of one table."""
-        return self.spark.read.schema(loads[0].schema).parquet(*(load.path for load in loads))
+        loads = self.current(name)
+        if any(load.mode == "merge" for load in loads):
+            raise ValueError(f"Table {name} holds merges that only its MergedTable can settle.")
+        return self.read_loads(loads)
+
+    def read_loads(self, loads: Sequence[StoredLoad], parts: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some loads of one table; with ``parts``, only those folders of its split."""
+        reader = self.spark.read.schema(loads[0].schema).options(recursiveFileLookup=True)
+        rows = reader.parquet(*(load.path for load in loads))
+        if parts is None:
+            return rows
+        return rows.where(F.col("_metadata.file_path").rlike(f"/_part=({'|'.join(map(str, parts))})/"))
+
+    def source_files(self, name: str) -> DataFrame:
+        """The ``file_path`` of each input file that the table's present loads have finished."""
+        loads = self.current(name) if self.exists(name) else []
+        if not loads:
+            return self.spark.range(0).selectExpr("string(id) AS file_path")
+        # The pattern always matches the audit file, which the filter then leaves out.
+        reader = self.spark.read.schema("file_path string")
+        reader = reader.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
+        files = reader.parquet(f"{self.root.path}/{name}/*/{{sources,audit.json}}")
+        number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]*/sources/[^/]*\z", 1)
+        return files.where(number.cast("long") >= loads[0].number)
 
     def audit(self) -> DataFrame:
         """The audit rows of all tables."""
@@ -131,71 +162,92 @@ class Warehouse:
         """Make ``df`` the whole table. Until that has succeeded, readers see the old rows."""
         return self.write(df, [Route(name, F.lit(True), df.columns)], "replace", label)[name]
 
+    @contextmanager
+    def replacing(self) -> Iterator[Warehouse]:
+        """A draft warehouse whose tables, once all are written, replace those of their names here.
+
+        Only renames are left to do by then. If the block fails, nothing here has changed.
+        """
+        draft = Warehouse(self.spark, (self.root / "_staging" / uuid.uuid4().hex).path)
+        try:
+            yield draft
+            for name in draft.root.names():
+                for place, load in enumerate(draft.current(name) if draft.exists(name) else []):
+                    self._move_in(load.folder, name, load.mode if place else "replace", load.label)
+        finally:
+            draft.root.remove()
+
     def write(
         self,
         df: DataFrame,
         routes: Sequence[Route],
         mode: str,
         label: str | None = None,
-        source_files: Sequence[str] = (),
+        *,
+        source_files: DataFrame | None = None,
+        split: Split | None = None,
+        verify: Callable[..., None] | None = None,
     ) -> dict[str, Load]:
         """Fill several tables in one pass over ``df``; each row takes the first route it meets.
 
         Tables are published in the order of ``routes``, so list the one that marks the work as
         done last. ``source_files`` is kept with each load, as a record of finished input.
+        ``verify`` gets the written rows of each route, and may raise to keep all unpublished.
         """
         label = label or uuid.uuid4().hex
         if not _LOAD_FOLDER.fullmatch(f"0.{mode}.{label}"):
             raise ValueError(f"Bad mode {mode!r} or label {label!r}.")
-        earlier = {route.table: self.find(route.table, label) for route in routes}
-        loads = {name: load.audit for name, load in earlier.items() if load}
+        histories = {route.table: self.history(route.table) for route in routes}
+        loads = {name: load.audit for name, past in histories.items() for load in past if load.label == label}
         if len(loads) == len(routes):
             return loads
         schemas = [StructType([df.schema[name] for name in route.columns]) for route in routes]
-        if mode == "append":
-            for route, schema in zip(routes, schemas):
-                self._require_same_columns(route.table, schema)
+        for (name, past), schema in zip(histories.items(), schemas):
+            if past and mode != "replace":
+                _require_same_columns(name, past[-1].schema, schema)
 
         staging = self.root / "_staging" / uuid.uuid4().hex
         try:
             started = time.monotonic()
-            parts = _write_routes(df, routes, staging / "written")
+            parts = _write_routes(df, routes, split, staging / "written")
             elapsed = time.monotonic() - started
+            if verify:
+                readers = (self.spark.read.schema(schema) for schema in schemas)
+                verify(*(reader.parquet(rows.path) for reader, (rows, _) in zip(readers, parts)))
             for route, schema, (rows, count) in zip(routes, schemas, parts):
                 if route.table not in loads:
-                    load = Load(route.table, label, count, elapsed)
-                    notes = {"schema": schema.jsonValue(), "source_files": list(source_files)}
-                    self._publish(load, mode, rows, notes, staging / f"load-{route.table}")
+                    load, folder = Load(route.table, label, count, elapsed), staging / f"load-{route.table}"
+                    if source_files is not None:
+                        source_files.write.parquet((folder / "sources").path)
+                    self._publish(load, mode, rows, {"schema": schema.jsonValue(), "split": split}, folder)
                     loads[route.table] = load.report()
         finally:
             staging.remove()
         return loads
 
-    def _require_same_columns(self, name: str, schema: StructType) -> None:
-        def columns(of: StructType) -> dict[str, str]:
-            return {field.name: field.dataType.simpleString() for field in of}
-
-        history = self.history(name)
-        if history and columns(history[-1].schema) != columns(schema):
-            stored = history[-1].schema.simpleString()
-            raise ValueError(f"Table {name} holds {stored}, not {schema.simpleString()}.")
-
     def _publish(
         self, load: Load, mode: str, rows: Location, notes: dict[str, Any], folder: Location
     ) -> None:
         (folder / "audit.json").write_text(json.dumps({**asdict(load), **notes}))
-        if rows.exists():
-            rows.move_to(folder / "rows")
-        else:
-            (folder / "rows").make_folder()
-        number = max((stored.number + 1 for stored in self.history(load.target)), default=0)
-        table = self.root / load.target
-        table.make_folder()
-        folder.move_to(table / f"{number:06d}.{mode}.{load.label}")
+        rows.move_to(folder / "rows")
+        self._move_in(folder, load.target, mode, load.label)
+
+    def _move_in(self, folder: Location, name: str, mode: str, label: str) -> None:
+        number = max((stored.number + 1 for stored in self.history(name)), default=0)
+        (self.root / name).make_folder()
+        folder.move_to(self.root / name / f"{number:06d}.{mode}.{label}")
+
+
+def _require_same_columns(name: str, stored: StructType, schema: StructType) -> None:
+    def columns(of: StructType) -> dict[str, str]:
+        return {field.name: field.dataType.simpleString() for field in of}
+
+    if columns(stored) != columns(schema):
+        raise ValueError(f"Table {name} holds {stored.simpleString()}, not {schema.simpleString()}.")
 
 
 def _write_routes(
-    df: DataFrame, routes: Sequence[Route], folder: Location
+    df: DataFrame, routes: Sequence[Route], split: Split | None, folder: Location
 ) -> list[tuple[Location, int]]:
     """Write ``df`` once and return each route's folder and row count."""
     numbers = range(len(routes))
@@ -205,12 +257,14 @@ def _write_routes(
     routed = df.withColumn("_route", choice).observe(
         seen, F.expr("count_if(_route IS NULL) AS unrouted"), *counts
     )
-    if len(routes) == 1:
-        routed.drop("_route").write.parquet(folder.path)
-        folders = [folder]
-    else:
-        routed.write.partitionBy("_route").parquet(folder.path)
-        folders = [folder / f"_route={n}" for n in numbers]
+    levels = {"_route": len(routes) > 1, "_part": split}
+    if split:
+        routed = routed.withColumn("_part", split.part()).hint("rebalance", "_part")
+    used = [name for name, wanted in levels.items() if wanted]
+    routed.drop(*levels.keys() - used).write.parquet(folder.path, partitionBy=used or None)
+    folders = [folder / f"_route={n}" for n in numbers] if levels["_route"] else [folder]
+    for rows in folders:
+        rows.make_folder()
     totals = seen.get
     if totals["unrouted"]:
         raise ValueError(f"{totals['unrouted']} rows meet the condition of no route.")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cinefold.jobs import upserts
 from cinefold.operators.records import RECORD_TYPE, parse_json, parse_records
 from cinefold.operators.rows import dedup_keep_first
-from cinefold.operators.skew import salted_join
+from cinefold.operators.skew import shuffle_partitions
 from cinefold.parallel import run_together
 from cinefold.plans import versions, wiki
 from cinefold.plans.rules import MOVIE_COLUMNS
@@ -54,10 +54,31 @@ def _revised(rows: DataFrame, revision: int, deleted: bool) -> DataFrame:
     return rows.withColumns({"revision": F.lit(revision), "deleted": F.lit(deleted)})
 
 
-def start_live_movies(pages: DataFrame, metadata: DataFrame, warehouse: Warehouse) -> Load:
-    """Store the starting pages, metadata and film table that ``update_movies`` builds on."""
-    upserts.start_sources(pages, metadata, warehouse)
-    return _film_table(warehouse).create(_revised(upserts.current_movies(warehouse), 0, False))
+def _title_index(warehouse: Warehouse) -> MergedTable:
+    """Every film id that has ever had each title id, by which a new page finds its films."""
+    return MergedTable(warehouse, "film_ids_by_title", ["imdb_id"], _id_pairs)
+
+
+def _id_pairs(metadata: DataFrame) -> DataFrame:
+    return metadata.select("imdb_id", "kaggle_id").dropna().distinct()
+
+
+def start_live_movies(
+    pages: DataFrame, metadata: DataFrame, warehouse: Warehouse, n_parts: int | None = None
+) -> Load:
+    """Store the starting pages, metadata and film table that ``update_movies`` builds on.
+
+    The sources are split by key into ``n_parts``, by default as many as a shuffle has, and a batch
+    reads only the parts that it touches.
+    """
+    n_parts = n_parts or shuffle_partitions(pages)
+    upserts.start_sources(pages, metadata, warehouse, n_parts)
+    _, load = run_together(
+        warehouse.spark,
+        lambda: _title_index(warehouse).create(_id_pairs(upserts.metadata_table(warehouse).read()), n_parts),
+        lambda: _film_table(warehouse).create(_revised(upserts.current_movies(warehouse), 0, False)),
+    )
+    return load
 
 
 def update_movies(
@@ -81,10 +102,12 @@ def update_movies(
 
 def _rebuild_touched_films(warehouse: Warehouse, label: str) -> None:
     pages, metadata = upserts.page_table(warehouse), upserts.metadata_table(warehouse)
-    all_versions, new_pages = warehouse.read(metadata.name), pages.batch(label)
-    on_new_pages = salted_join(all_versions, new_pages, "imdb_id", by="kaggle_id", how="left_semi")
-    film_ids = metadata.batch(label).select("kaggle_id").union(on_new_pages.select("kaggle_id"))
-    touched = snapshot(metadata.lookup(film_ids))
+    index = _title_index(warehouse)
+    index.merge(metadata.batch(label), label)
+    on_new_pages = index.lookup(pages.batch(label))
+    film_ids = snapshot(metadata.batch(label).select("kaggle_id").union(on_new_pages.select("kaggle_id")))
+    touched = snapshot(metadata.lookup(film_ids.data))
+    film_ids.release()
 
     films = _film_table(warehouse)
     revision = len(warehouse.history(films.name))

@@ -15,8 +15,8 @@ from cinefold.operators.rows import dedup_keep_first, top_per_group
 from cinefold.operators.skew import salted_join
 from cinefold.plans.metadata import first_per_id
 from cinefold.plans.ratings import rated_on, rating_counts, rating_totals, valid_ratings
-from cinefold.scratch import snapshot
-from cinefold.sources.csv_files import watch_fact_csv
+from cinefold.scratch import materialize, snapshot
+from cinefold.sources.csv_files import parse_fact_lines, watch_lines
 from cinefold.sources.inputs import RATING_FIELDS, RATING_HEADER
 from cinefold.sources.merged_table import MergedTable
 from cinefold.sources.warehouse import Warehouse
@@ -48,12 +48,18 @@ def _is_late() -> Column:
 
 
 def load_rating_files(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each file that arrives in ``folder`` to ``ratings`` once, with an audit row per batch."""
-    lines = watch_fact_csv(warehouse.spark, folder, RATING_FIELDS, RATING_HEADER)
-    ensure_rating_tables(lines, warehouse)
+    """Append each file that arrives in ``folder`` to ``ratings`` once, with an audit row per batch.
+
+    Files that ``run_etl`` has loaded are skipped, and it skips those loaded here.
+    """
+    lines = watch_lines(warehouse.spark, folder)
+    ensure_rating_tables(warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
-        append_rating_lines(batch, warehouse, label)
+        files = snapshot(batch.select("file_path").distinct())
+        scanned = parse_fact_lines(batch, RATING_FIELDS, RATING_HEADER)
+        append_rating_lines(scanned, warehouse, label, files.data)
+        files.release()
 
     return start_job("rating-files", lines, store, warehouse, every)
 
@@ -83,8 +89,9 @@ def dedup_ratings(
 
     A redelivery may come at any time, so every rating is remembered. Spark's state store does
     that at the cost of one lookup per row, where a join would read the whole table per batch.
+    The titles are worked out once per start.
     """
-    titles = first_per_id(metadata).selectExpr("kaggle_id AS movie_id", "title")
+    titles = materialize(first_per_id(metadata).selectExpr("kaggle_id AS movie_id", "title"))
 
     def store(batch: DataFrame, label: str) -> None:
         fresh = snapshot(batch)
@@ -153,7 +160,7 @@ def chart_trending(feed: DataFrame, warehouse: Warehouse, every: str | None = No
         touched = added.select("movie_id", starts.alias("window_start"))
         nearby = F.col("rated_on") > added.select(F.date_sub(F.min("rated_on"), CHART_DAYS)).scalar()
         entries = (
-            warehouse.read(days.name)
+            days.versions()
             .where(nearby)
             .withColumn("window_start", starts)
             .join(touched, ["movie_id", "window_start"], "left_semi")

@@ -43,10 +43,10 @@ def state_settings(spark: SparkSession, partitions: int | None = None) -> Iterat
     """Start a job whose state outgrows the heap; the session's settings are restored afterwards.
 
     State goes to RocksDB unless the session has chosen a store. It is split into ``partitions``, by
-    default one per core, because each store commits in every batch. The first start fixes both.
+    default as many as a shuffle has. The first start fixes both.
     """
     before = {key: spark.conf.get(key, None) for key in (_PARTITIONS, _STATE_STORE)}
-    spark.conf.set(_PARTITIONS, partitions or spark.sparkContext.defaultParallelism)
+    spark.conf.set(_PARTITIONS, partitions or spark.conf.get(_PARTITIONS))
     spark.conf.set(_STATE_STORE, before[_STATE_STORE] or _ROCKSDB)
     try:
         yield

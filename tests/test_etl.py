@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import json
+from dataclasses import replace
 from operator import itemgetter
 from pathlib import Path
 
 import pytest
 
 from cinefold.cli import main
-from cinefold.jobs import etl, ingest
+from cinefold.jobs import etl, ingest, upserts
+from cinefold.jobs.cleaning import BadMetadataError
 from cinefold.queries import loads
 from cinefold.queries.statements import statement
+from cinefold.sources.csv_files import MISSING_WORDS
 from cinefold.sources.database import Database
-from cinefold.sources.inputs import METADATA_FIELDS, RATING_FIELDS
+from cinefold.sources.inputs import METADATA_FIELDS, RATING_FIELDS, SCHEMAS
 from cinefold.sources.targets import TableExistsError
 from cinefold.sources.warehouse import Warehouse
 from tests.comparison import assert_matches_sql, assert_rows, connect
@@ -84,24 +87,24 @@ def test_a_stopped_job_ends_with_each_file_loaded_once(spark, odd_dir, parsed_di
 def test_resuming_after_a_crash(delivery, warehouse, odd_dir, parsed_dir, crash):
     with crash(ingest.RATINGS, after_loads=1):
         etl.run_etl(delivery, warehouse, files_per_batch=3)
-    assert [len(load.source_files) for load in warehouse.history(ingest.RATINGS)] == [3]
+    assert warehouse.source_files(ingest.RATINGS).count() == 3
 
     with pytest.raises(TableExistsError):
         etl.run_etl(delivery, warehouse)
     assert len(warehouse.history(ingest.RATINGS)) == 1
 
-    resumed = etl.run_etl(delivery, warehouse, resume=True, files_per_batch=2)
+    resumed = etl.run_etl(delivery, warehouse, mode="resume", files_per_batch=2)
     assert (resumed.movies_loaded, resumed.files_left) == (0, 0)
     assert_complete(warehouse, parsed_dir)
     rejected = f"SELECT bad_line FROM ({statement('scan_fact_csv')}) WHERE NOT accepted"
     assert_matches_sql(warehouse.read(ingest.REJECTED_RATINGS).select("bad_line"), odd_dir, rejected)
 
     audit = warehouse.audit().collect()
-    assert etl.run_etl(delivery, warehouse, resume=True).ratings_loaded == 0
+    assert etl.run_etl(delivery, warehouse, mode="resume").ratings_loaded == 0
     assert_rows(warehouse.audit(), audit)
 
     Path(delivery.ratings, "1 came late").write_text("1,2,3,4")
-    assert etl.run_etl(delivery, warehouse, resume=True).ratings_loaded == 1
+    assert etl.run_etl(delivery, warehouse, mode="resume").ratings_loaded == 1
 
 
 def test_load_publish_and_refresh_from_the_command_line(spark, delivery, warehouse, parsed_dir):
@@ -121,6 +124,139 @@ def test_load_publish_and_refresh_from_the_command_line(spark, delivery, warehou
     assert_matches_sql(warehouse.read(etl.MOVIES), parsed_dir, statement("refresh_movies"))
 
 
+def small_delivery(folder: Path, *exports: dict[str, str], ratings: str = "1,7,3,4\n") -> etl.Delivery:
+    """One page, one rating file, and for each of ``exports`` a file with it as header and only record."""
+    contents = {"wiki/1": '[{"Director": "D", "imdb_link": "tt0000007"}]', "ratings/1": ratings}
+    for number, export in enumerate(exports):
+        contents[f"export/{number}"] = f"{','.join(export)}\n{','.join(export.values())}\n"
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+    return etl.Delivery(*(str(folder / kind) for kind in ("wiki", "export", "ratings")))
+
+
+def export_row(**cells: str) -> dict[str, str]:
+    known = {"adult": "False", "budget": "1", "id": "7", "imdb_id": "tt0000007"}
+    return dict.fromkeys(METADATA_FIELDS, "") | known | cells
+
+
+def titles(target) -> list[str]:
+    return sorted(row.title for row in target.read(etl.MOVIES).collect())
+
+
+def test_other_headers_stop_the_job_unless_it_reads_by_them(tmp_path, warehouse):
+    lacking = {name: value for name, value in export_row().items() if name != "budget"}
+    unusable = small_delivery(tmp_path / "a", lacking)
+    with pytest.raises(ingest.ExportLayoutError, match=r"lacks \['budget'\]"):
+        etl.run_etl(replace(unusable, by_header=True), warehouse)
+
+    wider, turned = {"homepage": "x"} | export_row(title="Wider"), dict(
+        reversed(export_row(title="Turned").items())
+    )
+    delivery = small_delivery(tmp_path / "b", wider, turned, lacking)
+    with pytest.raises(ingest.ExportLayoutError, match="by its header"):
+        etl.run_etl(delivery, warehouse)
+    assert warehouse.root.names() == ["_staging"]
+
+    etl.run_etl(replace(delivery, by_header=True), warehouse)
+    assert titles(warehouse) == ["Turned", "Wider"]
+    assert_rows(
+        warehouse.read(ingest.REJECTED_METADATA).select("file_name", "header"), [("2", list(lacking))]
+    )
+
+
+def test_a_strict_run_reports_every_bad_value_and_stores_nothing(tmp_path, warehouse):
+    delivery = small_delivery(
+        tmp_path, export_row(title="Fine"), export_row(budget="much"), export_row(id="x")
+    )
+    with pytest.raises(BadMetadataError) as stop:
+        etl.run_etl(delivery, warehouse, strict=True)
+    reported = stop.value.rows.select("raw.file_name", "column_name", "raw_value")
+    assert_rows(reported, [("1", "budget", "much"), ("2", "id", "x")])
+    assert warehouse.root.names() == ["_staging"]
+    etl.run_etl(delivery, warehouse)
+    assert titles(warehouse) == ["Fine"]
+
+
+def test_overwriting_replaces_all_or_nothing(spark, tmp_path, warehouse, crash):
+    no_updates = [spark.createDataFrame([], SCHEMAS[name]) for name in ("wiki_updates", "metadata_updates")]
+    etl.run_etl(small_delivery(tmp_path, export_row(title="Old"), ratings="1,7,3,4\nbad\n"), warehouse)
+    upserts.refresh_movies(*no_updates, warehouse)
+    second = small_delivery(tmp_path, export_row(title="New"), ratings="2,7,3,4\n")
+    with crash(ingest.RATINGS):
+        etl.run_etl(second, warehouse, mode="overwrite")
+    assert (titles(warehouse), warehouse.read(ingest.RATINGS).first().user_id) == (["Old"], 1)
+
+    etl.run_etl(second, warehouse, mode="overwrite")
+    assert etl.run_etl(second, warehouse, mode="resume").ratings_loaded == 0
+    assert_rows(warehouse.read(ingest.RATINGS).select("user_id"), [(2,)])
+    assert titles(warehouse) == ["New"] and warehouse.read(ingest.REJECTED_RATINGS).isEmpty()
+    upserts.refresh_movies(*no_updates, warehouse)
+    assert titles(warehouse) == ["New"]
+
+
+def test_one_call_loads_a_database(spark, tmp_path):
+    database = Database.embedded(spark, "loaded")
+    delivery = small_delivery(tmp_path, export_row(title="Film"), ratings="1,7,3,4\nbad\n")
+    etl.run_etl(delivery, database)
+    with pytest.raises(TableExistsError):
+        etl.run_etl(delivery, database)
+    etl.run_etl(delivery, database, mode="overwrite")
+    assert titles(database) == ["Film"] and len(database.read(etl.MOVIES).columns) == 31
+    assert_rows(database.read(ingest.RATINGS), [(1, 7, 3.0, 4)])
+    assert_rows(database.read(ingest.REJECTED_RATINGS), [("1", "bad")])
+
+
+def test_loading_and_watching_one_folder_takes_each_line_once(tmp_path, warehouse):
+    delivery = small_delivery(tmp_path / "a delivery", export_row(), ratings="1,7,3,4\nbad\n")
+    etl.run_etl(delivery, warehouse)
+    Path(delivery.ratings, "2 é%").write_text("2,7,3,4\n")
+    main(["watch", f"--folder={delivery.ratings}", f"--warehouse={warehouse.root.path}"])
+    Path(delivery.ratings, "3").write_text("3,7,3,4\n")
+    etl.run_etl(delivery, warehouse, mode="resume")
+    assert_rows(warehouse.read(ingest.RATINGS).select("user_id"), [(1,), (2,), (3,)])
+    assert warehouse.read(ingest.REJECTED_RATINGS).count() == 1
+
+
+def test_what_arrives_in_the_database(spark, odd_dir, parsed_dir):
+    arrived = f"""SELECT movie_id AS film_id, count(film) AS movie_rows, min(title) AS title,
+            count(*) - count(film) AS rating_rows, count(DISTINCT user_id) AS n_users,
+            avg(rating) AS mean_rating, max(epoch_s) AS last_epoch_s
+        FROM (FROM ratings UNION ALL BY NAME
+            SELECT kaggle_id AS movie_id, title, 1 AS film FROM ({statement("build_movies")}))
+        GROUP BY movie_id"""
+    assert_matches_sql(loads.etl_to_database(spark, odd_dir), parsed_dir, arrived)
+
+
+def test_the_report_of_a_strict_and_a_lenient_run(spark, odd_dir, parsed_dir):
+    expected = f"""SELECT 'bad_value' AS kind, column_name AS name, raw_value, count(*) AS n
+        FROM ({statement("quarantine_metadata")}) WHERE reason = 'bad_value' GROUP BY ALL
+        UNION ALL SELECT 'after_strict', unnest(['movies', 'ratings']), NULL, NULL
+        UNION ALL SELECT 'final', 'movies', NULL, count(*) FROM ({statement("build_movies")})
+        UNION ALL SELECT 'final', 'ratings', NULL, count(*) FROM ratings"""
+    report = loads.strict_etl(spark, odd_dir).groupBy("kind", "name", "raw_value").sum("n_rows")
+    assert_matches_sql(report.toDF("kind", "name", "raw_value", "n"), parsed_dir, expected)
+
+
+def test_the_base_tables_survive_being_delivered_as_files(spark, odd_dir, tmp_path):
+    tables = odd_tables()
+    export = [
+        {name: None if value in MISSING_WORDS else value for name, value in row.items()}
+        for row in tables["film_metadata"]
+    ]
+    finite = "FROM ratings WHERE isfinite(rating) IS NOT false"
+    films = f"""SELECT *, (SELECT count(*) {finite} AND movie_id = kaggle_id) AS stored_ratings,
+        (SELECT count(*) {finite}) AS total_ratings FROM ({statement("build_movies")})"""
+    as_read = write_tables(tmp_path, tables | {"film_metadata": export})
+    assert_matches_sql(loads.rerun_etl(spark, odd_dir), as_read, films)
+
+    def loaded(row: dict) -> tuple:
+        extra, missing = [([], []), ([], []), (["row_no"], []), (["Budget"], ["budget"])][row["row_no"] % 4]
+        return extra, missing, *(None if missing else row.get(name) for name in METADATA_FIELDS)
+
+    assert_rows(loads.load_export_by_header(spark, odd_dir), map(loaded, export))
+
+
 def test_queries_from_the_command_line(spark, odd_dir, tmp_path, capsys):
     main(["list"])
     assert "build_movies_with_ratings" in capsys.readouterr().out

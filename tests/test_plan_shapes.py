@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinefold.operators import joins, skew
@@ -34,6 +36,24 @@ def test_the_film_table_stays_in_the_jvm_and_parses_each_page_once(plan):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:double>" in text
 
 
+def test_the_hot_ids_of_both_film_joins_are_found_in_one_pass(spark, odd_dir, as_if_large):
+    with patch.object(skew.Salting, "measure_each", wraps=skew.Salting.measure_each) as measure:
+        QUERIES["build_movies_with_ratings"](spark, odd_dir)
+    assert [call.args[1:] for call in measure.call_args_list] == [("imdb_id", "kaggle_id")]
+    rows = spark.range(900).selectExpr("if(id < 300, NULL, string(id)) AS a", "if(id > 500, 7, id) AS b")
+    assert [salting.hot for salting in skew.Salting.measure_each(rows, "a", "b")] == [[None], [7]]
+
+
+@pytest.mark.parametrize("name", ["quality_report", "clean_wiki", "prune_sparse_columns"])
+def test_a_job_parses_each_page_once(spark, odd_dir, name):
+    with patch.object(
+        DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet
+    ) as write:
+        result = QUERIES[name](spark, odd_dir)
+    plans = [result, *(call.args[0]._df for call in write.call_args_list)]
+    assert sum(any("wiki_records" in path for path in df.inputFiles()) for df in plans) == 1
+
+
 def test_a_narrow_check_reads_and_parses_only_what_it_needs(plan):
     text = plan("find_conflicts")
     assert "overview" not in text and "Box office" not in text and "Starring" not in text

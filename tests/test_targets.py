@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from datetime import date
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -67,6 +69,13 @@ def test_values_survive_the_database(spark, embedded):
     assert_rows(embedded.read("films", df.schema, split_on="id"), rows * 2)
 
 
+def test_numbers_that_the_database_lacks_survive_it(spark, embedded):
+    batches = [[(1.5,), (None,)], [(math.nan,), (math.inf,), (-math.inf,)], [(2.5,)]]
+    for batch in batches:
+        embedded.append("ratings", spark.createDataFrame(batch, "rating double"))
+    assert_rows(embedded.read("ratings"), [row for batch in batches for row in batch])
+
+
 def test_arrays_stay_arrays_where_the_database_has_them(spark, embedded):
     names = ArrayType(StringType())
     assert embedded.stores_as_json(names)
@@ -132,10 +141,28 @@ def test_merges_add_up_before_and_after_compaction(spark, warehouse):
         merged.append(size)
         keys = range(max(merged))
         assert_rows(table.read(), [(key or None, sum(key < n for n in merged)) for key in keys])
-    assert [load.mode for load in warehouse.current("totals")] == ["replace", "append"]
+    assert [load.mode for load in warehouse.current("totals")] == ["replace", "merge"]
+    with pytest.raises(ValueError, match="only its MergedTable"):
+        warehouse.read("totals")
     assert warehouse.superseded("totals") == [load.path for load in warehouse.history("totals")[:4]]
 
 
+def test_a_lookup_reads_only_the_parts_of_its_keys(spark, warehouse):
+    table = MergedTable(warehouse, "seen", ["id"], lambda rows: rows.distinct())
+    table.create(spark.range(100), n_parts=8)
+    table.merge(spark.range(50, 150))
+    wanted = spark.range(70, 71)
+    (part,) = wanted.select(warehouse.current("seen")[0].split.part()).first()
+    others = [
+        file for file in Path(warehouse.root.path).rglob("*.parquet") if file.parent.name != f"_part={part}"
+    ]
+    for file in others:
+        file.write_text("deliberately corrupted")
+    assert len(others) == 14
+    assert_rows(table.lookup(wanted), [(70,)])
+    assert table.lookup(wanted.limit(0)).isEmpty()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = scratch.materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
