@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinefold.operators.ordering import number_rows
 from cinefold.operators.rows import dedup_keep_first, top_per_group
 from cinefold.operators.skew import salted_join
 from cinefold.operators.statistics import quantile, rank_frequencies
@@ -93,6 +94,31 @@ def director_track_record(films: DataFrame, ratings: DataFrame) -> DataFrame:
     )
 
 
+def sequel_performance(films: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The dated films of each collection by release, each compared with the one before it.
+
+    ``films`` is the film table with ``row_no``. A revenue ratio needs two known revenues.
+    """
+    collection = F.nullif(F.regexp_extract("belongs_to_collection", "'id': ([0-9]+)", 1), F.lit(""))
+    members = first_per_id(films).select(
+        "kaggle_id", collection.alias("collection_id"), "release_date", "title", "revenue"
+    )
+    totals = rating_totals(valid_ratings(ratings), F.col("movie_id").alias("kaggle_id"))
+    rated = members.dropna(subset=["collection_id", "release_date"]).join(totals, "kaggle_id", "left")
+    rated = materialize(rated.withColumn("mean_rating", F.col("rating_sum") / F.col("n_ratings")))
+    lined_up = number_rows(rated, ["collection_id"], ["release_date", "kaggle_id"])
+    earlier = lined_up.selectExpr(
+        *("collection_id", "place + 1 AS place"),
+        *("revenue AS previous_revenue", "mean_rating AS previous_mean_rating"),
+    )
+    return lined_up.join(earlier, ["collection_id", "place"], "left").selectExpr(
+        *("kaggle_id", "collection_id", "int(place) AS place", "title", "revenue"),
+        *("zeroifnull(n_ratings) AS n_ratings", "mean_rating"),
+        "if(revenue > 0 AND previous_revenue > 0, revenue / previous_revenue, NULL) AS revenue_ratio",
+        "previous_mean_rating",
+    )
+
+
 def rater_profiles(metadata: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per user: how much and how kindly they rate, the crowd's view of their films, and top genre."""
     current = materialize(current_ratings(ratings))

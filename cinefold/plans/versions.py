@@ -9,11 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.operators.ordering import validity_periods
+from cinefold.operators.ordering import running_total, validity_periods
 from cinefold.operators.reconcile import diff_tables
 from cinefold.operators.records import parse_records
 from cinefold.operators.rows import dedup_keep_first
+from cinefold.operators.skew import salted_join
 from cinefold.plans import metadata, movies, rules, wiki
+from cinefold.plans.ratings import valid_ratings
+from cinefold.scratch import materialize
 
 _USABLE_UPDATE = "kaggle_id IS NOT NULL AND (reason IS NULL OR reason = 'adult')"
 
@@ -82,3 +85,36 @@ def metadata_history(versions: DataFrame) -> DataFrame:
     states = states.withColumns({name: F.expr(f"if(removed, NULL, {name})") for name in tracked})
     periods = validity_periods(states, "kaggle_id", "exported_at", ["removed", *tracked])
     return periods.where("NOT removed").drop("removed")
+
+
+def ratings_as_of(feed: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each valid delivery with its film's ``status`` and the ``metadata_history`` period it arrived in.
+
+    The status is ``listed`` inside a period, ``removed`` after one, ``not_yet`` before the first,
+    and ``unknown`` without any. Deliveries and changes are sorted into one line, and each delivery
+    takes the last change before it. So a film with many of both never meets its own product.
+    """
+    changes = [
+        periods.selectExpr("kaggle_id", "0 AS turn", "'not_yet' AS status").distinct(),
+        periods.selectExpr("kaggle_id", "1 AS turn", "'removed' AS status", "valid_to AS moment").dropna(),
+        periods.drop("valid_to").selectExpr("*", "2 AS turn", "'listed' AS status", "valid_from AS moment"),
+    ]
+    line = valid_ratings(feed).selectExpr(
+        "movie_id AS kaggle_id", "3 AS turn", "received_at AS moment", "feed_no", "rating"
+    )
+    for change in changes:
+        line = line.unionByName(change, allowMissingColumns=True)
+    order, is_change = ["kaggle_id", "moment", "turn", "feed_no"], F.isnotnull("status")
+    numbered = materialize(running_total(line, [], order, is_change.cast("int"), "change_no"))
+
+    state = F.struct("status", "valid_from", "title", "budget", "revenue")
+    deliveries = numbered.where(~is_change).selectExpr(
+        "change_no", "feed_no", "kaggle_id AS movie_id", "rating"
+    )
+    latest = numbered.where(is_change).select("change_no", "kaggle_id", state.alias("state"))
+    return (
+        salted_join(deliveries, latest, "change_no", by="feed_no", how="left")
+        .withColumn("state", F.expr("if(kaggle_id = movie_id, state, NULL)"))
+        .select("feed_no", "movie_id", "rating", "state.*")
+        .fillna({"status": "unknown"})
+    )

@@ -68,3 +68,9 @@ def metadata_history(spark: SparkSession, data_dir: str) -> DataFrame:
     first = versions.starting_metadata(catalog.metadata())
     later = versions.metadata_versions(catalog.table("metadata_updates"))
     return stored("metadata_history", versions.metadata_history(first.unionByName(later)))
+
+
+def ratings_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the catalog said about each delivered rating's film when the rating arrived."""
+    feed = Catalog(spark, data_dir).table("rating_feed")
+    return versions.ratings_as_of(feed, metadata_history(spark, data_dir))
