@@ -34,11 +34,17 @@ _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
 class Block(NamedTuple):
-    """``slot`` is a hash of the block's place in the page's template."""
+    """``slot`` is a hash of the block's place in the page's template.
+
+    ``depth`` counts the elements around the block, ``shared_depth`` those also around the one before.
+    """
 
     text: str
     slot: int
     zone: int
+    is_headline: bool
+    depth: int
+    shared_depth: int
 
 
 class _Element(NamedTuple):
@@ -47,6 +53,7 @@ class _Element(NamedTuple):
     path: int
     slot: int
     zone: int
+    depth: int
     ends_block: bool
 
 
@@ -69,10 +76,10 @@ class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", 0, 0, UNMARKED, True)]
+        self._open = [_Element("", "", 0, 0, UNMARKED, 1, True)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
-        self._linked_chars = 0
+        self._linked_chars = self._shared_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID_TAGS:
@@ -90,9 +97,10 @@ class _BlockReader(HTMLParser):
             named = name and tag not in ("html", "body")
             label = re.sub("[0-9]+", "", name) if named else tag
             slot = zlib.crc32(label.encode(), path if named else outer.slot)
-            self._open.append(_Element(tag, tag, path, slot, zone, True))
+            self._open.append(_Element(tag, tag, path, slot, zone, outer.depth + 1, True))
         else:
-            self._open.append(_Element(tag, tag if is_block else inside, outer.path, outer.slot, zone, False))
+            block_tag = tag if is_block else inside
+            self._open.append(outer._replace(tag=tag, block_tag=block_tag, zone=zone, ends_block=False))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -101,6 +109,7 @@ class _BlockReader(HTMLParser):
             if self._open[-1].ends_block:
                 self.end_block()
             self._n_open[self._open.pop().tag] -= 1
+            self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
     def handle_data(self, data: str) -> None:
         if self._open[-1].zone != HIDDEN:
@@ -113,16 +122,18 @@ class _BlockReader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            slot, zone = self._open[-1].slot, self._open[-1].zone
-            is_menu = zone == UNMARKED and self._linked_chars > MAX_LINK_SHARE * len(text)
-            self.blocks.append(Block(text, slot, FURNITURE if is_menu else zone))
+            inner = self._open[-1]
+            is_menu = inner.zone == UNMARKED and self._linked_chars > MAX_LINK_SHARE * len(text)
+            zone, is_headline = FURNITURE if is_menu else inner.zone, inner.block_tag == "h1"
+            self.blocks.append(Block(text, inner.slot, zone, is_headline, inner.depth, self._shared_depth))
+            self._shared_depth = inner.depth
         self._pieces, self._linked_chars = [], 0
 
 
 def read_blocks(html: str) -> list[Block]:
     """The non-empty blocks in page order, with references decoded and white space collapsed."""
     reader = _BlockReader()
-    reader.feed(_OVERLONG_REFERENCE.sub("�", html))
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
     return reader.blocks

@@ -4,7 +4,7 @@ The visible text of a host's pages is concatenated into one stream of words and
 suffix array finds the long substrings that distinct pages share. Articles get copied too, so a
 covered block is boilerplate only if its slot in the template is nearly always covered, or if most
 of the host's pages have it. What repetition cannot show, such as reader comments or the menu of a
-host with a single page, is left to the markup.
+host with a single page, is left to the markup and to how the elements are nested.
 """
 
 from __future__ import annotations
@@ -16,10 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from cinefold.functions.names import column
 from cinefold.llm.arrays import mix, owners_of, ranges, starts_of, sums_of
-from cinefold.llm.html_blocks import ARTICLE, FURNITURE, read_blocks
+from cinefold.llm.html_blocks import ARTICLE, FURNITURE, Block, read_blocks
 from cinefold.llm.suffix_array import find_repeats
 from cinefold.llm.words import split_words, text_function
 from cinefold.operators.skew import salted_join
@@ -29,8 +30,10 @@ HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^
 
 # A page counts as at least this many bytes, which bounds the number of pages in a part.
 _MIN_PAGE_BYTES = 256
-_BLOCKS = pa.list_(pa.struct({"text": pa.string(), "slot": pa.int64(), "zone": pa.int8()}))
-_BLOCK_FIELDS = "blocks: array<struct<text: string, slot: long, zone: byte>>"
+_BLOCKS = pa.list_(
+    pa.struct(zip(Block._fields, (pa.string(), pa.int64(), pa.int8(), pa.bool_(), pa.int32(), pa.int32())))
+)
+_BLOCK_FIELDS = f"blocks: {from_arrow_type(_BLOCKS).simpleString()}"
 
 
 @dataclass(frozen=True)
@@ -56,7 +59,7 @@ def extract_main_text(
     """One row per page: ``id, url, text, n_repeated_words, n_furniture_words``.
 
     ``text`` is the kept blocks in page order, joined by a space. The counts are the words that
-    repetition removed, and those that only the markup removed.
+    repetition removed, and those that only the markup or the nesting removed.
 
     A host with more than ``part_bytes`` of HTML is dealt by hash into parts of that size, each with
     its own suffix array. Every part is a fair sample of the host and the thresholds are shares of
@@ -89,48 +92,68 @@ def _parse(pages: list[bytes]) -> dict[str, pa.Array]:
 
 
 def _clean_part(pages: pa.Table, thresholds: Thresholds) -> pa.Table:
-    n_blocks = pc.list_value_length(pages["blocks"]).to_numpy().astype(np.int64)
-    texts, slots, zones = pages["blocks"].combine_chunks().flatten().flatten()
-    words, zones = split_words(texts.cast(pa.large_binary()).to_pylist()), zones.to_numpy()
-    in_article = zones == ARTICLE
-    has_article = np.repeat(sums_of(in_article, n_blocks) > 0, n_blocks)
-    furniture = (zones == FURNITURE) | has_article & ~in_article
-    blocks = _Blocks(words.hashes, words.per_text, slots.to_numpy(), in_article, furniture, n_blocks)
-
+    blocks = _Blocks(pages["blocks"].combine_chunks())
     repeated = _boilerplate(blocks, thresholds)
-    kept = ~repeated & ~furniture
-    bounds = np.append(0, np.cumsum(sums_of(kept, n_blocks)))
+    unique = ~repeated & ~blocks.furniture
+    kept = unique & (blocks.in_article | _around_main_slot(blocks, unique & ~blocks.in_article))
+    bounds = np.append(0, np.cumsum(sums_of(kept, blocks.per_page)))
     return pa.table(
         {
             "id": pages["id"],
             "url": pages["url"],
-            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts.filter(kept)), " "),
+            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, blocks.texts.filter(kept)), " "),
             "n_repeated_words": blocks.words_per_page(repeated),
-            "n_furniture_words": blocks.words_per_page(furniture & ~repeated),
+            "n_furniture_words": blocks.words_per_page(~kept & ~repeated),
         }
     )
 
 
-@dataclass(frozen=True)
 class _Blocks:
-    """The blocks of several pages. ``words`` holds the hashed words of all of them."""
-
-    words: np.ndarray
-    n_words: np.ndarray
-    slots: np.ndarray
-    in_article: np.ndarray
-    furniture: np.ndarray
-    per_page: np.ndarray
+    """The blocks of several pages as flat arrays. ``words`` holds the hashed words of all of them."""
+
+    def __init__(self, pages: pa.ListArray) -> None:
+        self.per_page = pages.value_lengths().to_numpy().astype(np.int64)
+        self.texts, *facts = pages.flatten().flatten()
+        slots, zones, self.is_headline, self.depths, self.shared_depths = map(np.asarray, facts)
+        words = split_words(self.texts.cast(pa.large_binary()).to_pylist())
+        self.words, self.n_words = words.hashes, words.per_text
+        self.slots = np.unique(slots, return_inverse=True)[1]
+        self.in_article = zones == ARTICLE
+        has_article = np.repeat(sums_of(self.in_article, self.per_page) > 0, self.per_page)
+        self.furniture = (zones == FURNITURE) | has_article & ~self.in_article
 
     def words_per_page(self, chosen: np.ndarray) -> np.ndarray:
         return sums_of(self.n_words * chosen, self.per_page)
 
+    def words_in_slot(self, chosen: np.ndarray | bool) -> np.ndarray:
+        """For each block, the words of the ``chosen`` blocks that any page has in the same slot."""
+        return np.bincount(self.slots, self.n_words * chosen)[self.slots]
+
+
+def _around_main_slot(blocks: _Blocks, unique: np.ndarray) -> np.ndarray:
+    """Where the article lies on pages whose markup does not say.
+
+    Its body fills the slot with the most ``unique`` words on the host. It takes up the smallest element
+    around that body, and reaches back to a headline. Teasers and comments lie in other elements.
+    """
+    around, weights = np.zeros_like(unique), blocks.words_in_slot(unique) * unique
+    for start, end in zip(starts_of(blocks.per_page), np.cumsum(blocks.per_page)):
+        if not unique[start:end].any():
+            continue
+        first, last = start + np.flatnonzero(weights[start:end] == weights[start:end].max())[[0, -1]]
+        depth = blocks.shared_depths[first + 1 : last + 1].min(initial=blocks.depths[first] - 1)
+        breaks = start + np.flatnonzero(blocks.shared_depths[start:end] < depth)
+        headlines = start + np.flatnonzero(blocks.is_headline[start:last] & unique[start:last])
+        first, end = breaks[breaks <= first].max(initial=start), breaks[breaks > last].min(initial=end)
+        around[headlines[-1:].min(initial=first) : end] = True
+    return around
+
 
 def _boilerplate(blocks: _Blocks, thresholds: Thresholds) -> np.ndarray:
     """Whether repetition across pages shows each block to be part of the template."""
     # A block opens with its slot, repeated until even a block of one word can be a long repeat.
     n_tokens = np.maximum(blocks.n_words + 1, thresholds.min_tokens)
-    tokens = np.repeat(mix(blocks.slots), n_tokens)
+    tokens = np.repeat(mix(blocks.slots, 1), n_tokens)
     word_places = ranges(np.cumsum(n_tokens) - blocks.n_words, blocks.n_words)
     tokens[word_places] = blocks.words
     per_page = sums_of(n_tokens, blocks.per_page)
@@ -147,9 +170,8 @@ def _boilerplate(blocks: _Blocks, thresholds: Thresholds) -> np.ndarray:
     originals = np.bincount(content_of, blocks.words_per_page(own)) > 0
 
     repeated = mostly_covered(originals, *thresholds.repeated)
-    _, slot = np.unique(blocks.slots, return_inverse=True)
-    coverage = np.bincount(slot, blocks.n_words * repeated) / np.bincount(slot, blocks.n_words)
-    in_template = repeated & (coverage[slot] >= thresholds.slot_coverage)
+    coverage = blocks.words_in_slot(repeated) / blocks.words_in_slot(True)
+    in_template = repeated & (coverage >= thresholds.slot_coverage)
     around = in_template | mostly_covered(originals, *thresholds.sitewide)
 
     within = mostly_covered(originals, *thresholds.sitewide_in_article) & blocks.in_article

@@ -46,8 +46,12 @@ def test_coverage_equals_brute_force(min_streams):
     holders = defaultdict(set)
     for n, window in windows.items():
         holders[window] |= {streams[n]} - {3}
-    expected = {n + k for n, window in windows.items() if len(holders[window]) >= min_streams for k in range(4)}
-    assert set(np.flatnonzero(find_repeats(tokens, room, 4).covered(streams, counted, min_streams))) == expected
+    expected = {
+        n + k for n, window in windows.items() if len(holders[window]) >= min_streams for k in range(4)
+    }
+    assert set(
+        np.flatnonzero(find_repeats(tokens, room, 4).covered(streams, counted, min_streams))
+    ) == expected
 
 
 @pytest.mark.parametrize("part_bytes", [1 << 22, 40_000])
@@ -61,11 +65,29 @@ def test_repetition_alone_removes_the_template_and_spares_copies(spark, part_byt
     assert extracted(spark, pages, part_bytes=part_bytes) == list(map(" ".join, articles))
 
 
+def test_unmarked_teasers_and_comments_lie_outside_the_article(spark):
+    def page(n: int) -> str:
+        title, lead, first, second, item, teaser, comment = parts[n]
+        body = f"<section><p>{first}</section><section><p>{second}<ul><li>{item}</ul></section>"
+        others = f'<div class="k"><div><p>{comment}</div></div>'
+        article = f"<h1>{title}</h1><p>{lead}<div>{body}</div>"
+        return f'<div class="s"><p>{teaser}</div><div>{article}{others}</div>'
+
+    lengths = [(5, 15, 60 if n else 4, 60 if n else 4, 6, 20, 45) for n in range(5)]
+    parts = [
+        [paragraph(10 * n + k, n_words) for k, n_words in enumerate(own)] for n, own in enumerate(lengths)
+    ]
+    found = extracted(spark, [("http://a.example", page(n)) for n in range(5)])
+    assert found == [" ".join(own[:5]) for own in parts]
+
+
 def test_a_line_in_nearly_every_article_goes_and_a_common_one_stays(spark):
     plea, quote = paragraph(500, 9), paragraph(501, 9)
     articles = [f"{paragraph(n)} {quote}" if n % 2 else paragraph(n) for n in range(12)]
     bodies = [article.replace(quote, f"<p>{quote}") for article in articles]
-    assert extracted(spark, [("//a.example", f"<article><p>{b}<p>{plea}</article>") for b in bodies]) == articles
+    assert extracted(
+        spark, [("//a.example", f"<article><p>{b}<p>{plea}</article>") for b in bodies]
+    ) == articles
 
 
 def test_markup_and_references_on_hosts_with_one_page(spark):
@@ -74,12 +96,15 @@ def test_markup_and_references_on_hosts_with_one_page(spark):
         "<header>h</header><nav>n</nav><article><h1>T</h1><p>x</article><aside>s</aside><p>rest": "T x",
         "<article>x<div class='ad'>buy</div><form>f</form><section id=comments><article>me": "x",
         "<body class=sidebar><div class='has-sidebar'>x</div><div class='cookie-notice'>c</div>": "x",
-        "<ul><li><a href=/>Home</a><li><a href=/>News</a></ul><p>Some words <a>here</a><p hidden>h": "Some words here",
-        "<p> a &amp;&amp;\n\t&lt;b&gt; &#233;&#x1F600; &amp;amp; 1 < 2 </p></div>": "a && <b> é\U0001f600 &amp; 1 < 2",
-        "<![odd]>x &#" + "9" * 5_000 + ";": "x �",
+        "<ul><li><a>Home</a><li><a>News</a></ul><p>Some words <a>here</a><p hidden>h": "Some words here",
+        "<p> a &amp;&amp;\n\t&lt;b&gt; &#233;&#x1F600; </p></div>": "a && <b> é\U0001f600",
+        "&amp;amp; 1 < 2": "&amp; 1 < 2",
+        "<![odd]>x &#" + "9" * 5_000 + ";": "x \ufffd",
         "<div>" * 5_000 + "deep " * 100_000: ("deep " * 100_000).strip(),
     }
-    assert extracted(spark, [(f"http://{n}.example", html) for n, html in enumerate(cases)]) == [*cases.values()]
+    assert extracted(
+        spark, [(f"http://{n}.example", html) for n, html in enumerate(cases)]
+    ) == [*cases.values()]
 
 
 def test_odd_rows(spark):
