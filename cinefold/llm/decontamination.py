@@ -135,7 +135,9 @@ def _scan(text: bytes, index: Index, window: int, earlier: dict | None) -> tuple
     return len(words), sum(end - first for first, end in covered), sorted(items), spans
 
 
-def _places_to_check(words: list[bytes], automaton: ahocorasick.Automaton, window: int) -> set[tuple[int, int]]:
+def _places_to_check(
+    words: list[bytes], automaton: ahocorasick.Automaton, window: int
+) -> set[tuple[int, int]]:
     """Each match of the automaton, and each window around one, as a range of words."""
     normal, places, end, read = _spaced(words), set(), 0, 1
     for last, length in automaton.iter(normal):

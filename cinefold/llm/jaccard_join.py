@@ -63,8 +63,8 @@ class JaccardJoin:
         """Two sets link if ``100 * intersection >= min_percent * union``. Other columns are ignored."""
         if not 0 < min_percent <= 100 or width < 1:
             raise ValueError("The similarity must be from 1 to 100 percent and the width at least 1.")
-        text = column(text_col)
-        described = docs.select(row_key(id_col, text_col).alias("key"), describe_set(text, width).alias("set"))
+        key, text = row_key(id_col, text_col), column(text_col)
+        described = docs.select(key.alias("key"), describe_set(text, width).alias("set"))
         members = snapshot(described.select("key", "set.*"), postings=F.sum("size"))
         passages = shared_passages(
             docs.select(text.alias("text")), width, members.rows, members.figures["postings"] or 0
@@ -130,8 +130,9 @@ class JaccardJoin:
         settled = by_anchor.join(labelled, largest, "set_id").selectExpr(
             "anchor", "set_id", "component = largest AS settled"
         )
-        marked = materialize(neighbours.join(settled, ["anchor", "set_id"], "left").fillna({"settled": False}))
-        return connected_components(self._spanning_links(self._tiles(marked, by_anchor)).union(known))
+        marked = neighbours.join(settled, ["anchor", "set_id"], "left").fillna({"settled": False})
+        tiles = self._tiles(materialize(marked), by_anchor)
+        return connected_components(self._spanning_links(tiles).union(known))
 
     def _tiles(self, neighbours: DataFrame, by_anchor: Salting) -> DataFrame:
         """Give any two sets of a neighbourhood a common tile, unless both are ``settled``."""

@@ -137,7 +137,8 @@ def _round_nodes(rows: DataFrame, level: int) -> DataFrame:
         node = node.sort_by([("size", "descending"), ("ticket", "ascending")])
         first, second = (mix(node["ticket"].to_numpy(), 2 * level + turn) / 2.0**64 for turn in (1, 2))
         capacities = node["size"].to_numpy() * PARTS_PER_WORD
-        parts = pivotal_round(settle_outsized(node["parts"].to_numpy(), capacities, first), capacities, second)
+        parts = settle_outsized(node["parts"].to_numpy(), capacities, first)
+        parts = pivotal_round(parts, capacities, second)
         return node.set_column(node.schema.get_field_index("parts"), "parts", pa.array(parts))
 
     return rows.groupBy("source", "node").applyInArrow(round_node, rows.schema.toNullable())

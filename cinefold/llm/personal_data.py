@@ -142,15 +142,13 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     before, after = (F.slice("gaps", first, F.size("value")) for first in (1, 2))
     steps = F.zip_with(before, "value", lambda gap, value: F.length(gap) + F.length(value))
     matches = F.arrays_zip("value", running(steps, operator.add), before, after)
-    valid = F.coalesce(
-        *(F.when(F.col("kind").eqNullSafe(kind), form.valid(F.col("value"))) for kind, form in formats.items())
-    )
+    tests = [F.when(F.col("kind").eqNullSafe(kind), formats[kind].valid(F.col("value"))) for kind in formats]
     mentions = (
         texts.where(F.col("text").rlike("[0-9@]"))
         .select("key", F.inline(F.array(*scans)))
         .where(F.size("value") > 0)
         .select("key", "kind", F.inline(matches).alias("value", "end", "before", "after"))
-        .where(valid)
+        .where(F.coalesce(*tests))
         .select(
             "key",
             (F.col("end") - F.length("value")).alias("start"),
@@ -205,7 +203,8 @@ def bootstrap(
     votes = F.sum(F.col("confidence").cast("decimal(7, 6)"))
     instances, total = strongest(seeds), None
     for _ in range(hops):
-        voted = by_value.join(edges, instances, "pattern").groupBy("pattern", "kind").agg(votes.alias("votes"))
+        known = by_value.join(edges, instances, "pattern")
+        voted = known.groupBy("pattern", "kind").agg(votes.alias("votes"))
         confidence = F.col("votes").cast("double") / (F.col("n_instances") + DOUBT)
         scored = voted.join(reach, "pattern").select("pattern", "kind", confidence.alias("confidence"))
         patterns = snapshot(scored.where(F.col("confidence") >= min_confidence), total=votes)

@@ -16,7 +16,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.llm.arrays import GOLDEN, distinct, gather, mix, pack, ranges, runs, scale_to, starts_of, sums_of
+from cinefold.llm.arrays import (
+    GOLDEN,
+    distinct,
+    gather,
+    mix,
+    pack,
+    ranges,
+    runs,
+    scale_to,
+    starts_of,
+    sums_of,
+)
 from cinefold.llm.tables import draw
 from cinefold.llm.words import slices, split_words, text_function
 

@@ -119,5 +119,7 @@ def benchmark_overlaps(texts: list, items: list[tuple], window: int = 10) -> lis
     for found in map(plain_words, texts):
         hits = [(n, k) for k in lengths for n in range(len(found) - k + 1) if found[n : n + k] in owners]
         hit_words = {n + offset for n, k in hits for offset in range(k)}
-        results.append((len(found), len(hit_words), sorted({i for n, k in hits for i in owners[found[n : n + k]]})))
+        results.append(
+            (len(found), len(hit_words), sorted({i for n, k in hits for i in owners[found[n : n + k]]}))
+        )
     return results

@@ -21,8 +21,8 @@ AWKWARD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "one",
     "12 34",
-    "no\xa0break here ÄB äb AB ab İ ß",
-    "\U0001f600 ﻿mark nul\x00inside \x1c\x85",
+    "no\xa0break\u2003here ÄB äb AB ab İ ß",
+    "\U0001f600 \ufeffmark nul\x00inside \x1c\x85",
     "same line\nsame line\n\n \nsame line\r\nsame line",
     "la la la la la la la",
     "x" * 300_000,
@@ -62,7 +62,9 @@ def documents(spark: SparkSession, texts: list[str | None]) -> DataFrame:
 
 def full_documents(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     """A table with all columns of ``documents``, from rows of id, text, language and source."""
-    return spark.createDataFrame([(*row, row[1] and len(row[1]) or None) for row in rows], SCHEMAS["documents"])
+    return spark.createDataFrame(
+        [(*row, row[1] and len(row[1]) or None) for row in rows], SCHEMAS["documents"]
+    )
 
 
 def with_clashing_columns(df: DataFrame) -> DataFrame:

@@ -53,7 +53,9 @@ def test_random_logs_read_back_as_their_replay(spark, request, hot):
     if hot:
         request.getfixturevalue("as_if_large")
     rng = random.Random(0)
-    pieces = ["<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "\r", "$1", "é", "\U0001f600", "﻿", " "]
+    pieces = [
+        "<|im_end|>", "<|im_start|>", "<", "|", "\\", "\n", "\r", "$1", "é", "\U0001f600", "\ufeff", " "
+    ]
     roles, kinds = ["assistant", "user", "odd\n<|role %"], ["delta"] * 5 + ["edit", "regenerate", "delete"]
     log, replay = [(99, 0, 0, "message", "assistant", "long " * 200_000)], {}
     for seq in range(1, 3_000):
@@ -70,5 +72,9 @@ def test_random_logs_read_back_as_their_replay(spark, request, hot):
     turns = {conv: [turn for turn in seen.values() if turn[1] is not None] for conv, seen in replay.items()}
     assert_rows(
         formatted.select("conv_id", read_turns(text), trained_texts(text, spans)),
-        [(conv, own, [said for role, said in own if role == "assistant"]) for conv, own in turns.items() if own],
+        [
+            (conv, own, [said for role, said in own if role == "assistant"])
+            for conv, own in turns.items()
+            if own
+        ],
     )

@@ -18,9 +18,13 @@ def test_hits_equal_brute_force(spark, window, max_automaton_bytes):
     rng = random.Random(0)
 
     def babble(n_words: int) -> str:
-        return "".join(rng.choice(["a", "A", "é"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words))
+        return "".join(
+            rng.choice(["a", "A", "é"]) + rng.choice([" ", ", ", "_", "\n"]) for _ in range(n_words)
+        )
 
-    items = [(n % 25, babble(rng.randrange(6, 24))) for n in range(30)] + [(40, None), (41, "?!"), (42, "One")]
+    items = [
+        (n % 25, babble(rng.randrange(6, 24))) for n in range(30)
+    ] + [(40, None), (41, "?!"), (42, "One")]
     texts = AWKWARD_TEXTS + [babble(rng.randrange(40)) for _ in range(400)]
     benchmark = spark.createDataFrame(items, SCHEMAS["benchmark"])
     options = {"window": window, "max_automaton_bytes": max_automaton_bytes}
@@ -30,10 +34,16 @@ def test_hits_equal_brute_force(spark, window, max_automaton_bytes):
 
 def test_spans_point_into_the_original_text(spark):
     text = "\U0001f600 so: WHAT is -- Zürich's size?? Quite large, and not large enough."
-    benchmark = spark.createDataFrame([("q1", "What is Zürich's size?", "large enough")], "id string, q string, a string")
-    found = find_benchmark_overlap(documents(spark, [text]), benchmark, item_col="id", item_text_cols=["q", "a"])
+    benchmark = spark.createDataFrame(
+        [("q1", "What is Zürich's size?", "large enough")], "id string, q string, a string"
+    )
+    found = find_benchmark_overlap(
+        documents(spark, [text]), benchmark, item_col="id", item_text_cols=["q", "a"]
+    )
     (overlap,) = by_id(found, "overlap")
-    assert [text[span.start : span.end] for span in overlap.spans] == ["WHAT is -- Zürich's size", "large enough"]
+    assert [
+        text[span.start : span.end] for span in overlap.spans
+    ] == ["WHAT is -- Zürich's size", "large enough"]
     assert (overlap.n_hit, overlap["items"]) == (7, ["q1"])
 
 

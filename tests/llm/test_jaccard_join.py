@@ -62,7 +62,9 @@ def test_links_and_groups_equal_brute_force(spark, texts, scale):
     assert_rows(join.groups().drop("key"), [(n, len(sets[n]), lowest[n], lowest[n] == n) for n in sets])
 
     distinct_sets = {row.set_id: sets[row.key.id] for row in join.members.collect()}
-    assert_rows(join.links(), [(*pair, value) for pair, value in brute_force.jaccard_links(distinct_sets).items()])
+    assert_rows(
+        join.links(), [(*pair, value) for pair, value in brute_force.jaccard_links(distinct_sets).items()]
+    )
 
 
 def test_the_threshold_is_inclusive(spark):

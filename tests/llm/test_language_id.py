@@ -44,7 +44,9 @@ def test_with_every_example_as_a_landmark_it_is_plain_kernel_ridge_regression(sp
 
     def kernel(texts: list[str]) -> np.ndarray:
         known = [spectrum(row[1]) for row in rows]
-        return np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in known] for a in map(spectrum, texts)])
+        return np.array(
+            [[len(a & b) / np.sqrt(len(a) * len(b)) for b in known] for a in map(spectrum, texts)]
+        )
 
     rows = examples(range(12))
     mixed = [f"{prose(n, 4, 'aa')} {prose(n, 2 + n, 'bb')} {prose(n, 2, 'cc')}" for n in range(6)]

@@ -37,7 +37,9 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
     counts = np.append(100_000 // np.arange(1, 100_001), np.zeros(100_000, int))
     levels = bloom.quantise(counts, floors)
     cells = bloom.build_filter(keys, levels, 12)
-    read = bloom.read_levels(cells, np.zeros(len(keys), int), np.full(len(keys), len(cells)), keys, len(floors))
+    read = bloom.read_levels(
+        cells, np.zeros(len(keys), int), np.full(len(keys), len(cells)), keys, len(floors)
+    )
     assert (read >= levels).all() and (read > levels).mean() < 0.01
     assert (np.abs(bloom.expected_counts(levels, floors) - counts) <= 0.25 * counts).all()
 
@@ -49,7 +51,9 @@ def test_token_counts_and_the_yardstick_are_exact(spark, many_shards):
     training = [text for n, text in enumerate(texts) if n % 3]
     assert model.n_shards > 10
     assert model.scorer.train_tokens == sum(len(brute_force.tokens(text)) for text in training)
-    for found, expected in zip(by_id(score_texts(docs, model), "lm"), brute_force.unigram_scores(training, texts)):
+    for found, expected in zip(
+        by_id(score_texts(docs, model), "lm"), brute_force.unigram_scores(training, texts)
+    ):
         assert found[:3] == pytest.approx(expected) and -math.inf < found.score < 0
 
 
@@ -75,7 +79,9 @@ def test_a_roomy_filter_gives_the_scores_of_exact_counts(spark, order):
 
     docs = documents(spark, texts)
     scores = by_id(score_texts(docs, fit_language_model(docs.where("doc_id < 30"), settings)), "lm.score")
-    assert scores == pytest.approx([sum(log_probability(s, end) for end in range(1, len(s))) for s in streams])
+    assert scores == pytest.approx(
+        [sum(log_probability(s, end) for end in range(1, len(s))) for s in streams]
+    )
 
 
 def test_held_out_texts_beat_the_yardstick_and_their_shuffles(spark):

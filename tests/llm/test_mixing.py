@@ -27,7 +27,10 @@ def test_rounding_keeps_the_total_and_each_probability(first_step):
     capacities = np.array([9_000, 4_000, 3_000, 3_000, 2_000, 2_000, 1_000, 1_000])
     amounts = (capacities * rng.random(8)).astype(np.int64)
     trials = np.array(
-        [pivotal_round(first_step(amounts, capacities, a), capacities, b) for a, b in rng.random((4_000, 2, 8))]
+        [
+            pivotal_round(first_step(amounts, capacities, a), capacities, b)
+            for a, b in rng.random((4_000, 2, 8))
+        ]
     )
     assert (trials.sum(axis=1) == amounts.sum()).all()
     assert ((trials >= 0) & (trials <= capacities)).all()

@@ -17,12 +17,15 @@ PHONES = [f"Please call me +1 555 010 {n:04d} today." for n in range(40)]
 
 def learned(spark, texts, **options) -> list[list[tuple[str, str]]]:
     found = by_id(find_personal_data(documents(spark, texts), **options), "spans")
-    return [[(s.kind, text[s.start : s.end]) for s in spans if s.learned] for text, spans in zip(texts, found)]
+    return [
+        [(s.kind, text[s.start : s.end]) for s in spans if s.learned] for text, spans in zip(texts, found)
+    ]
 
 
 def test_well_formed_spans_equal_brute_force(spark):
     rng = random.Random(0)
-    pieces = "a @ . - _ + ( ) 1 25 256 007 b.c 1.2.3 4111111111111111 +49 555 é \U0001f600".split() + [" "] * 3
+    pieces = "a @ . - _ + ( ) 1 25 256 007 b.c 1.2.3 4111111111111111 +49 555 é \U0001f600".split()
+    pieces += [" "] * 3
     texts = [
         *AWKWARD_TEXTS[:-2],
         "a@b.c_d@e.f 1.2.3.4.5.6.7.8 0000000000001.2.3.4 99999999999.1.1.1",
@@ -51,7 +54,9 @@ def test_patterns_discover_identifiers_that_no_format_matches(spark):
 @pytest.mark.parametrize("hops, expected", [(1, []), (2, [("phone", "77/1234")])])
 def test_discovered_instances_vouch_for_further_patterns(spark, hops, expected):
     bridge = [f"call me 010-{n:04d}. Desk line 010-{n:04d}." for n in range(12)]
-    assert learned(spark, ["Desk line 77/1234", *bridge, *PHONES], hops=hops, min_confidence=0.5)[0] == expected
+    assert learned(
+        spark, ["Desk line 77/1234", *bridge, *PHONES], hops=hops, min_confidence=0.5
+    )[0] == expected
 
 
 def test_a_pattern_that_goes_with_anything_or_with_one_repeated_value_is_not_trusted(spark):
@@ -60,7 +65,9 @@ def test_a_pattern_that_goes_with_anything_or_with_one_repeated_value_is_not_tru
 
 
 def test_extra_seeds_teach_a_new_kind(spark):
-    seeds = spark.createDataFrame([(f"CU-{n:05d}", "customer") for n in range(9)], "value string, kind string")
+    seeds = spark.createDataFrame(
+        [(f"CU-{n:05d}", "customer") for n in range(9)], "value string, kind string"
+    )
     found = learned(spark, [f"Customer no: CU-{n:05d}" for n in range(10)], extra_seeds=seeds)
     assert found[-1] == [("customer", "CU-00009")]
 
@@ -68,7 +75,7 @@ def test_extra_seeds_teach_a_new_kind(spark):
 def test_redaction_of_odd_rows(spark):
     key = "0123456789abcdef" * 2
     cases = [
-        (1, "\U0001f600 a@example.com﻿, 10.0.0.1", "\U0001f600 <EMAIL>﻿, <IP>"),
+        (1, "\U0001f600 a@example.com\ufeff, 10.0.0.1", "\U0001f600 <EMAIL>\ufeff, <IP>"),
         (1, f'token = "{key}"', 'token = "<KEY>"'),
         (None, "to root@10.0.0.1.example.com now", "to <EMAIL> now"),
         (None, None, None),

@@ -17,7 +17,9 @@ from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, spoiled, wi
 
 
 def measured(spark, texts):
-    return materialize(documents(spark, texts).select("doc_id", text_statistics(F.col("text")).alias("stats")))
+    return materialize(
+        documents(spark, texts).select("doc_id", text_statistics(F.col("text")).alias("stats"))
+    )
 
 
 @pytest.fixture(scope="module")
