@@ -35,6 +35,13 @@ def expected_counts(levels: np.ndarray, floors: np.ndarray) -> np.ndarray:
     return ((floors[:-1] + floors[1:] - 1) / 2).take(levels, mode="clip")
 
 
+def false_positive_rate(bits_per_entry: int) -> float:
+    """The chance of finding a level that was not inserted. The loads of the cells are Poisson."""
+    mean_load, loads = CELLS_PER_ENTRY * 64 / bits_per_entry, np.arange(1, 400)
+    chances = np.exp(np.cumsum(np.log(mean_load / loads)) - mean_load)
+    return float(chances @ (1 - (63 / 64) ** (4 * loads)) ** 4) ** CELLS_PER_ENTRY
+
+
 def build_filter(keys: np.ndarray, levels: np.ndarray, bits_per_entry: int) -> np.ndarray:
     """The cells of a filter that is sized to hold ``keys`` at their ``levels``."""
     cells = np.zeros(1 + math.ceil(levels.sum() * bits_per_entry / 64), np.uint64)

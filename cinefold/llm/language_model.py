@@ -22,7 +22,14 @@ from pyspark.sql import functions as F
 
 from cinefold.functions.names import column
 from cinefold.llm.arrays import GOLDEN, distinct, gather, mix, pack, ranges, runs, scale_to, sums_of, unpack
-from cinefold.llm.bloom import build_filter, expected_counts, level_floors, quantise, read_levels
+from cinefold.llm.bloom import (
+    build_filter,
+    expected_counts,
+    false_positive_rate,
+    level_floors,
+    quantise,
+    read_levels,
+)
 from cinefold.llm.tables import attach
 from cinefold.llm.words import slices, split_words, text_function
 from cinefold.scratch import materialize, snapshot
@@ -36,6 +43,7 @@ _SHARD_SCHEMA = "shard long, n_tokens long, cells binary, tokens binary, counts
 # The lowest bit of a key is set for a single token and clear for a longer n-gram.
 _SINGLE = np.uint64(1)
 _END = GOLDEN | _SINGLE
+_TINY = np.finfo(float).tiny
 
 # Takes sorted, distinct keys; gives their levels and, for single tokens, their exact counts.
 Lookup = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -69,24 +77,32 @@ class Scorer:
         keys, exists, n_tokens = _ngram_keys(texts, self.settings.order)
         wanted, which = np.unique(keys, return_inverse=True)
         levels, exact = lookup(wanted)
-        counts = expected_counts(levels, level_floors(self.settings.base))[which]
         return {
             "n_tokens": n_tokens,
             "n_known": sums_of(exact[which[0]] > 0, n_tokens),
             "unigram_score": sums_of(np.log10(self._add_half(exact[which[0]])), n_tokens),
-            "score": sums_of(np.log10(self._interpolate(counts, exists)), n_tokens),
+            "score": sums_of(np.log10(self._interpolate(levels[which], exists)), n_tokens),
         }
 
     def _add_half(self, counts: np.ndarray) -> np.ndarray:
         return np.minimum((counts + 0.5) / (self.train_tokens + 0.5 * (self.train_types + 1)), 1)
 
-    def _interpolate(self, counts: np.ndarray, exists: np.ndarray) -> np.ndarray:
-        seen = counts[0]
+    def _interpolate(self, levels: np.ndarray, exists: np.ndarray) -> np.ndarray:
+        """The probability of each token after its context.
+
+        Among all tokens that might follow a rare context, the filter's false positives outnumber the
+        true ones, and would make the probabilities add up to far more than 1. So a count is believed
+        only as far as the n-gram was likelier to occur than the filter to invent its levels.
+        """
+        floors = level_floors(self.settings.base)
+        invented = false_positive_rate(self.settings.bits_per_entry) ** np.arange(len(floors) + 1)
+        seen = expected_counts(levels[0], floors)
         probability = self._add_half(seen)
-        for longer, fits in zip(counts[1:], exists[1:]):
+        for level, fits in zip(levels[1:], exists[1:]):
             context = np.roll(seen, 1) * fits
-            # No n-gram is more frequent than its parts, which undoes many false positives.
-            seen = np.minimum(longer, np.minimum(context, seen))
+            belief = context * probability / (context * probability + invented[level] + _TINY)
+            # No n-gram is more frequent than its parts.
+            seen = belief * np.minimum(expected_counts(level, floors), np.minimum(context, seen))
             unseen = self.settings.novelty * np.maximum(context, 1) ** self.settings.growth
             probability = (seen + unseen * probability) / (context + unseen)
         return probability

@@ -41,6 +41,7 @@ def test_the_filter_never_undercounts_and_seldom_overcounts():
         cells, np.zeros(len(keys), int), np.full(len(keys), len(cells)), keys, len(floors)
     )
     assert (read >= levels).all() and (read > levels).mean() < 0.01
+    assert (read > levels).mean() == pytest.approx(bloom.false_positive_rate(12), rel=0.25)
     assert (np.abs(bloom.expected_counts(levels, floors) - counts) <= 0.25 * counts).all()
 
 
@@ -84,6 +85,22 @@ def test_a_roomy_filter_gives_the_scores_of_exact_counts(spark, order):
     )
 
 
+@pytest.mark.parametrize("context", ["0", "20", "900", "unseen"])
+def test_the_probabilities_after_a_context_add_up_to_about_one(spark, context):
+    ranks = np.random.default_rng(0).zipf(1.2, size=(200, 1_000)) - 1
+    model = fit_language_model(documents(spark, [" ".join(map(str, row)) for row in ranks]))
+
+    def scores(texts: list[str]) -> np.ndarray:
+        return np.array(by_id(score_texts(documents(spark, texts), model), "lm.score"))
+
+    # An unknown word predicts like no context at all, so differences isolate one step.
+    words = np.unique(ranks).tolist()
+    lift = scores([f"? {context} {word}" for word in words]) - scores([f"? {word}" for word in words])
+    shares = np.unique(ranks, return_counts=True)[1] + 0.5
+    context_share = ((ranks.astype(str) == context).sum() + 0.5) / shares.sum()
+    assert np.average(10**lift / context_share, weights=shares) == pytest.approx(1, abs=0.3)
+
+
 def test_held_out_texts_beat_the_yardstick_and_their_shuffles(spark):
     texts = [chained(n) for n in range(420)]
     shuffled = [" ".join(random.Random(0).sample(text.split(), 80)) for text in texts[400:]]
