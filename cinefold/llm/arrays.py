@@ -1,20 +1,10 @@
-"""NumPy helpers that run inside tasks: hashing, runs of equal values, and packed shuffle rows.
-
-A shuffle with one row per n-gram spends most of its time and disk on the rows themselves. So a
-task packs all that it has for one shard into a single row of raw arrays.
-"""
+"""NumPy helpers that run inside tasks: hashing, and stretches of a flat array."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
-
 import numpy as np
-import pyarrow as pa
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
-GATHER_ENTRIES = 1 << 22
-
-Arrays = tuple[np.ndarray, ...]
 
 
 def mix(values: np.ndarray, salt: np.ndarray | int = 0) -> np.ndarray:
@@ -70,32 +60,3 @@ def sums_of(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     sums, filled = np.zeros(len(lengths), values.dtype), lengths > 0
     sums[filled] = np.add.reduceat(values, starts_of(lengths)[filled])
     return sums
-
-
-def pack(shards: np.ndarray, **arrays: np.ndarray) -> pa.RecordBatch:
-    """One row per shard: ``shard`` and its stretch of each array as bytes. ``shards`` is sorted."""
-    first, _ = runs(shards)
-    bounds = np.append(first, len(shards))
-    columns = {"shard": pa.array(shards[first], pa.int64())}
-    for name, values in arrays.items():
-        buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-        columns[name] = pa.Array.from_buffers(pa.binary(), len(first), buffers)
-    return pa.record_batch(columns)
-
-
-def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """The packed arrays of all rows as one."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
-
-
-def gather(
-    batches: Iterable[pa.RecordBatch], dtypes: Mapping[str, type], combine: Callable[..., Arrays]
-) -> Arrays:
-    """``combine`` a shard's packed arrays, also along the way, so that repeats never pile up."""
-    parts, limit = [], GATHER_ENTRIES
-    for batch in batches:
-        if sum(len(part[0]) for part in parts) > limit:
-            parts = [combine(*map(np.concatenate, zip(*parts)))]
-            limit = max(limit, 2 * len(parts[0][0]))
-        parts.append([unpack(batch[name], dtype) for name, dtype in dtypes.items()])
-    return combine(*map(np.concatenate, zip(*parts)))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import column
-from cinefold.llm.arrays import GOLDEN, distinct, gather, mix, pack, ranges, runs, scale_to, sums_of, unpack
+from cinefold.llm.arrays import GOLDEN, distinct, mix, ranges, runs, scale_to, sums_of
 from cinefold.llm.bloom import (
     build_filter,
     expected_counts,
@@ -30,11 +30,11 @@ from cinefold.llm.bloom import (
     quantise,
     read_levels,
 )
+from cinefold.llm.exchange import BLOCK_BYTES, Exchange, pack, unpack
 from cinefold.llm.tables import attach
 from cinefold.llm.words import slices, split_words, text_function
-from cinefold.scratch import materialize, snapshot
+from cinefold.scratch import snapshot
 
-BLOCK_BYTES = 4 << 20
 SHARD_BYTES = 16 << 20
 
 SCORE_FIELDS = "n_tokens: long, n_known: long, unigram_score: double, score: double"
@@ -123,26 +123,25 @@ def fit_language_model(
 ) -> LanguageModel:
     """Count all n-grams of all rows, repeated ones included. A null text is an empty one."""
     texts = docs.select(column(text_col).alias("text"))
-    n_shards = max(1, math.ceil(settings.order * _text_bytes(texts) / SHARD_BYTES))
+    text_bytes = _text_bytes(texts)
+    n_shards = max(1, math.ceil(settings.order * text_bytes / SHARD_BYTES))
 
-    def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in slices(batch["text"], BLOCK_BYTES, len(batch)):
-                keys, exists, _ = _ngram_keys(block, settings.order)
-                keys, counts = np.unique(keys[exists], return_counts=True)
-                yield pack(scale_to(keys, n_shards), keys=keys, counts=counts.astype(np.uint32))
+    def count_block(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        keys, exists, _ = _ngram_keys(block, settings.order)
+        return np.unique(keys[exists], return_counts=True)
 
-    def build_shard(key: tuple[pa.Scalar], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, counts = gather(batches, {"keys": np.uint64, "counts": np.uint32}, _add_up)
+    def build_shard(shard: int, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
         cells = build_filter(keys, quantise(counts, level_floors(settings.base)), settings.bits_per_entry)
         single = (keys & _SINGLE).astype(bool)
         arrays = {"cells": cells, "tokens": keys[single], "counts": counts[single]}
         packed = {name: [values.tobytes()] for name, values in arrays.items()}
-        yield pa.record_batch({"shard": [key[0]], "n_tokens": [counts[single].sum()], **packed})
+        return pa.record_batch({"shard": [shard], "n_tokens": [counts[single].sum()], **packed})
 
-    counted = texts.mapInArrow(count_blocks, "shard long, keys binary, counts binary")
+    # No count can exceed the number of bytes, so that picks the type in which counts travel.
+    fields = {"keys": np.uint64, "counts": np.int32 if text_bytes < 1 << 31 else np.int64}
+    exchange = Exchange(fields, n_shards, lambda keys, counts: keys, _add_up)
     shards = snapshot(
-        counted.groupBy("shard").applyInArrow(build_shard, _SHARD_SCHEMA),
+        exchange.reduce(texts, count_block, build_shard, _SHARD_SCHEMA),
         n_tokens=F.sum("n_tokens"),
         n_types=F.expr("sum(length(tokens)) DIV 8"),
         n_bytes=F.expr("sum(length(cells) + length(tokens) + length(counts))"),
@@ -182,7 +181,7 @@ def _score_at_shards(docs: DataFrame, model: LanguageModel, text_col: str, out:
     digest = F.unhex(F.sha2(text, 256))
     texts = docs.select(digest.alias("digest"), text.alias("text"))
     block = F.pmod(F.xxhash64("digest"), max(1, math.ceil(_text_bytes(texts) / BLOCK_BYTES)))
-    blocks = materialize(texts.dropDuplicates(["digest"]).withColumn("block", block))
+    blocks = texts.distinct().withColumn("block", block)
 
     def ask(rows: pa.Table) -> pa.Table:
         keys = [_ngram_keys(part, scorer.settings.order)[0].ravel() for part in slices(rows["text"])]

@@ -16,22 +16,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.llm.arrays import (
-    GOLDEN,
-    distinct,
-    gather,
-    mix,
-    pack,
-    ranges,
-    runs,
-    scale_to,
-    starts_of,
-    sums_of,
-)
+from cinefold.llm.arrays import GOLDEN, distinct, mix, ranges, runs, starts_of, sums_of
+from cinefold.llm.exchange import Exchange
 from cinefold.llm.tables import draw
 from cinefold.llm.words import slices, split_words, text_function
 
-BLOCK_BYTES = 4 << 20
 SHARD_POSTINGS = 2_000_000
 
 # A shingle is hot from about this many sets on. A sample that holds HOT_SIGHTINGS of them shows it.
@@ -78,21 +67,18 @@ def shared_passages(texts: DataFrame, width: int, n_texts: int, n_postings: int)
     n_shards = max(1, math.ceil(n_postings / SHARD_POSTINGS))
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width, n_texts))
 
-    def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in slices(batch["text"], BLOCK_BYTES, len(batch)):
-                shingles, sizes = shingle_sets(block, width)
-                sets = np.repeat(sums_of(shingles, sizes), sizes)
-                shards = scale_to(np.where(_among(shingles, hot.value), sets, shingles), n_shards)
-                order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
-                yield pack(shards[order], shingles=shingles[order], sets=sets[order])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        postings = gather(batches, {"shingles": np.uint64, "sets": np.uint64}, _sort_postings)
-        yield _passages(*postings, hot.value)
-
-    posted = texts.mapInArrow(post, "shard long, shingles binary, sets binary")
-    pieces = posted.groupBy("shard").applyInArrow(merge, _PASSAGE_SCHEMA)
+    def post(block: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        shingles, sizes = shingle_sets(block, width)
+        return shingles, np.repeat(sums_of(shingles, sizes), sizes)
+
+    def route(shingles: np.ndarray, sets: np.ndarray) -> np.ndarray:
+        return np.where(_among(shingles, hot.value), sets, shingles)
+
+    def merge(shard: int, shingles: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+        return _passages(shingles, sets, hot.value)
+
+    exchange = Exchange({"shingles": np.uint64, "sets": np.uint64}, n_shards, route, _sort_postings)
+    pieces = exchange.reduce(texts, post, merge, _PASSAGE_SCHEMA)
     return pieces.groupBy("set_id", "passage", "n_sets", "anchor").agg(F.sum("weight").alias("weight"))
 
 

@@ -41,14 +41,15 @@ def texts() -> list[str | None]:
 
 @pytest.fixture(params=["small", "large"])
 def scale(request, monkeypatch) -> None:
-    """As if large: many shards, hot shingles, and neighbourhoods of many blocks."""
+    """As if large: groups of shards, hot shingles, and neighbourhoods of many blocks."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
         request.getfixturevalue("configure")({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
         limits = {
             "shingles.SHARD_POSTINGS": 5_000,
             "shingles.HOT_SETS": 100,
-            "arrays.GATHER_ENTRIES": 100,
+            "exchange.BUFFER_ENTRIES": 100,
+            "exchange.MAX_FAN_OUT": 5,
             "jaccard_join.BLOCK_LOAD": 16 * jaccard_join.MIN_SET_LOAD,
         }
         for name, value in limits.items():

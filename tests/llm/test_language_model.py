@@ -30,6 +30,7 @@ def chained(seed: int, n_words: int = 80) -> str:
 def many_shards(monkeypatch):
     monkeypatch.setattr("cinefold.llm.language_model.SHARD_BYTES", 40_000)
     monkeypatch.setattr("cinefold.llm.language_model.BLOCK_BYTES", 20_000)
+    monkeypatch.setattr("cinefold.llm.exchange.MAX_FAN_OUT", 5)
 
 
 def test_the_filter_never_undercounts_and_seldom_overcounts():
