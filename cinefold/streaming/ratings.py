@@ -16,7 +16,7 @@ from cinefold.operators.skew import salted_join
 from cinefold.plans.metadata import first_per_id
 from cinefold.plans.ratings import rated_on, rating_counts, rating_totals, valid_ratings
 from cinefold.scratch import materialize, snapshot
-from cinefold.sources.csv_files import parse_fact_lines, watch_lines
+from cinefold.sources.csv_files import file_ends, parse_fact_lines, watch_lines
 from cinefold.sources.inputs import RATING_FIELDS, RATING_HEADER
 from cinefold.sources.merged_table import MergedTable
 from cinefold.sources.warehouse import Warehouse
@@ -56,10 +56,10 @@ def load_rating_files(folder: str, warehouse: Warehouse, every: str | None = Non
     ensure_rating_tables(warehouse)
 
     def store(batch: DataFrame, label: str) -> None:
-        files = snapshot(batch.select("file_path").distinct())
-        scanned = parse_fact_lines(batch, RATING_FIELDS, RATING_HEADER)
-        append_rating_lines(scanned, warehouse, label, files.data)
-        files.release()
+        ends = file_ends(batch)
+        scanned = parse_fact_lines(batch, ends, RATING_FIELDS, RATING_HEADER)
+        append_rating_lines(scanned, warehouse, label, ends.data.select("file_path"))
+        ends.release()
 
     return start_job("rating-files", lines, store, warehouse, every)
 
