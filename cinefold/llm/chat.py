@@ -16,10 +16,11 @@ from __future__ import annotations
 import operator
 import re
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.llm.spans import cut, let, running, span
+from cinefold.operators.ordering import number_rows
 from cinefold.operators.skew import Salting
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -35,17 +36,28 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+\|)", "<$1")
 
 
-def format_chats(events: DataFrame, trained_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
-    """``render_conversations`` of ``fold_events``, with the log shuffled once, by conversation.
+def format_chats(
+    events: DataFrame, trained_roles: tuple[str, ...] = ("assistant",), max_turns: int | None = None
+) -> DataFrame:
+    """Fold a log and render it, as ``conv_id, part, n_turns, text, loss_spans``.
 
-    The log of a hot conversation is instead spread by message, so that only its final messages
-    meet in one task. Those must fit in one row, as any training example must.
+    A conversation with a message is one row, or with ``max_turns`` as many consecutive parts, from 0,
+    as it takes. Turns follow ``seq``, then role and text. Null is a conversation id like any other.
+    The loss spans cover the escaped texts of ``trained_roles``, without the markers. Roles are
+    percent-encoded, so they too can hold anything.
+
+    The log is shuffled once, by conversation. That of a hot conversation is instead spread by message
+    and numbered in sorted blocks, so that no task holds more of it than one row of the result.
     """
     log = events.select("conv_id", "message_id", "seq", "event", "role", "text")
-    salting = Salting.measure(log, "conv_id")
-    parts = [log.where(~salting.is_hot).repartition("conv_id"), log.where(salting.is_hot)]
-    ordinary, hot = (render_conversations(fold_events(part), trained_roles) for part in parts)
-    return ordinary.union(hot)
+    salting, order = Salting.measure(log, "conv_id"), ["seq", "role", "text"]
+    ordinary = fold_events(log.where(~salting.is_hot).repartition("conv_id"))
+    hot, part = fold_events(log.where(salting.is_hot)), F.lit(0).cast("long")
+    if max_turns:
+        in_order = Window.partitionBy("conv_id").orderBy(*order)
+        ordinary = ordinary.withColumn("place", F.row_number().over(in_order))
+        hot, part = number_rows(hot, ["conv_id"], order), F.expr(f"(place - 1) DIV {max_turns}")
+    return _render(ordinary, part, trained_roles).union(_render(hot, part, trained_roles))
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -73,14 +85,8 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render_conversations(messages: DataFrame, trained_roles: tuple[str, ...] = ("assistant",)) -> DataFrame:
-    """``conv_id, n_turns, text, loss_spans`` for each conversation with a message.
-
-    Turns follow ``seq``, then role and text. Null is a conversation id like any other, and a null
-    role or text is empty. The loss spans cover the escaped texts of ``trained_roles``, without the
-    markers. Roles are percent-encoded, so they too can hold anything.
-    """
-    role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
+def _render(messages: DataFrame, part: Column, trained_roles: tuple[str, ...]) -> DataFrame:
+    role, text = F.col("role"), F.col("text")
     turn = F.struct(
         "seq",
         F.concat(F.lit(TURN_START), F.url_encode(role), F.lit("\n")).alias("head"),
@@ -95,9 +101,9 @@ def render_conversations(messages: DataFrame, trained_roles: tuple[str, ...] = (
         end = turn_end - len(TURN_END)
         return F.when(one["trained"], span(end - F.length(one["body"]), end))
 
-    gathered = messages.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    return gathered.select(
-        "conv_id",
+    parts = messages.groupBy("conv_id", part.alias("part"))
+    return parts.agg(F.sort_array(F.collect_list(turn)).alias("turns")).select(
+        *("conv_id", "part"),
         F.size(turns).cast("long").alias("n_turns"),
         F.array_join(rendered, "").alias("text"),
         F.array_compact(F.zip_with(turns, running(lengths, operator.add), loss_span)).alias("loss_spans"),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ def test_deltas_edits_and_regenerations(spark):
     text = "<|im_start|>user\nhello<|im_end|>\n<|im_start|>assistant\nhi<|im_end|>\n"
     formatted = format_chats(with_clashing_columns(spark.createDataFrame(log[::-1], SCHEMA)))
     assert "Python" not in formatted._jdf.queryExecution().executedPlan().toString()
-    assert_rows(formatted, [(1, 2, text, [(55, 57)])])
+    assert_rows(formatted, [(1, 0, 2, text, [(55, 57)])])
 
 
 def test_nulls_and_ties(spark):
@@ -48,6 +49,18 @@ def test_nulls_and_ties(spark):
     assert format_chats(events.limit(0)).count() == 0
 
 
+def test_long_conversations_are_cut_into_consecutive_parts(spark, as_if_large):
+    lengths = {1: 1_000, 2: 9, 3: 4}
+    log = [(conv, n, n, "message", "user", str(n)) for conv, length in lengths.items() for n in range(length)]
+    parts = format_chats(spark.createDataFrame(log, SCHEMA), max_turns=4)
+    expected = [
+        (conv, part, list(map(str, turns)))
+        for conv, length in lengths.items()
+        for part, turns in enumerate(batched(range(length), 4))
+    ]
+    assert_rows(parts.select("conv_id", "part", read_turns(F.col("text"))["text"]), expected)
+
+
 @pytest.mark.parametrize("hot", [False, True])
 def test_random_logs_read_back_as_their_replay(spark, request, hot):
     if hot:
