@@ -28,8 +28,6 @@ from cinefold.scratch import materialize
 
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
-# A page counts as at least this many bytes, which bounds the number of pages in a part.
-_MIN_PAGE_BYTES = 256
 _BLOCKS = pa.list_(
     pa.struct(zip(Block._fields, (pa.string(), pa.int64(), pa.int8(), pa.bool_(), pa.int32(), pa.int32())))
 )
@@ -51,6 +49,7 @@ def extract_main_text(
     pages: DataFrame,
     thresholds: Thresholds = Thresholds(),
     *,
+    part_pages: int = 400,
     part_bytes: int = 4 << 20,
     id_col: str = "page_id",
     url_col: str = "url",
@@ -61,9 +60,9 @@ def extract_main_text(
     ``text`` is the kept blocks in page order, joined by a space. The counts are the words that
     repetition removed, and those that only the markup or the nesting removed.
 
-    A host with more than ``part_bytes`` of HTML is dealt by hash into parts of that size, each with
-    its own suffix array. Every part is a fair sample of the host and the thresholds are shares of
-    pages, so all parts see the same template.
+    A host with more than ``part_pages`` pages or ``part_bytes`` of HTML is dealt by hash into parts
+    of that size, each with its own suffix array. Every page is in one part. A part is a fair share of
+    the host and the thresholds are shares of pages, so all parts see the same template.
 
     Null, empty and wordless pages give an empty text. Pages without a host form one host. Pages
     with the same content count once, so copies and repeated rows keep their text. Other columns of
@@ -75,7 +74,7 @@ def extract_main_text(
         F.coalesce(F.lower(F.regexp_extract(url, HOST_PATTERN, 1)), F.lit("")).alias("host"),
         F.xxhash64(identity, url, html).alias("ticket"),
     )
-    n_parts = F.ceil(F.sum(F.greatest(F.octet_length("html"), F.lit(_MIN_PAGE_BYTES))) / part_bytes)
+    n_parts = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes))
     large_hosts = materialize(placed.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
     parsed = placed.withColumn("blocks", text_function(_parse, _BLOCK_FIELDS)(F.col("html"))["blocks"])
     parts = salted_join(parsed.drop("html"), large_hosts, "host", by="ticket", how="left").selectExpr(
