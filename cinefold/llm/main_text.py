@@ -5,52 +5,54 @@ suffix array finds the long substrings that distinct pages share. Articles get c
 covered block is boilerplate only if its slot in the template is nearly always covered, or if most
 of the host's pages have it. What repetition cannot show, such as reader comments or the menu of a
 host with a single page, is left to the markup and to how the elements are nested.
+
+A large host is dealt into parts, each with a suffix array of its own. What is frequent on the host
+is frequent in some part, so the parts nominate passages and then all count them (Savasere,
+Omiecinski and Navathe, VLDB 1995). The result is that of one suffix array over the whole host.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cinefold.functions.names import column
-from cinefold.llm.arrays import mix, owners_of, ranges, starts_of, sums_of
-from cinefold.llm.html_blocks import ARTICLE, FURNITURE, Block, read_blocks
-from cinefold.llm.suffix_array import find_repeats
-from cinefold.llm.words import split_words, text_function
+from cinefold.llm.host_part import Counts, HostPart, Thresholds
+from cinefold.llm.html_blocks import Block, read_blocks
+from cinefold.llm.words import text_function
 from cinefold.operators.skew import salted_join
-from cinefold.scratch import materialize
+from cinefold.scratch import materialize, snapshot
 
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
+MAX_BROADCAST_ROWS = 1_000_000
+# Copies of a page meet in one part, unless they would fill more than this share of it.
+CROWD_SHARE = 0.25
+
 _BLOCKS = pa.list_(
     pa.struct(zip(Block._fields, (pa.string(), pa.int64(), pa.int8(), pa.bool_(), pa.int32(), pa.int32())))
 )
 _BLOCK_FIELDS = f"blocks: {from_arrow_type(_BLOCKS).simpleString()}"
 
-
-@dataclass(frozen=True)
-class Thresholds:
-    """When repetition makes boilerplate. Each pair is a number of pages and a share of all pages."""
-
-    min_tokens: int = 6
-    repeated: tuple[int, float] = (2, 0.005)
-    sitewide: tuple[int, float] = (3, 0.5)
-    sitewide_in_article: tuple[int, float] = (5, 0.8)
-    slot_coverage: float = 0.7
+# A passage is frequent from ``min_pages`` pages on. A part nominates those on more than ``slack``.
+_HOST = ("host", "n_parts", "min_pages", "slack")
+_PAGES = ("passage", "n_pages")
+_WITNESSES = ("passage", "n_witnesses", "n_originals")
+_SLOTS = ("slot", "n_words", "n_repeated", "n_open", "n_both")
 
 
 def extract_main_text(
     pages: DataFrame,
     thresholds: Thresholds = Thresholds(),
     *,
-    part_pages: int = 400,
-    part_bytes: int = 4 << 20,
+    part_pages: int = 2_000,
+    part_bytes: int = 8 << 20,
     id_col: str = "page_id",
     url_col: str = "url",
     html_col: str = "html",
@@ -60,119 +62,118 @@ def extract_main_text(
     ``text`` is the kept blocks in page order, joined by a space. The counts are the words that
     repetition removed, and those that only the markup or the nesting removed.
 
-    A host with more than ``part_pages`` pages or ``part_bytes`` of HTML is dealt by hash into parts
-    of that size, each with its own suffix array. Every page is in one part. A part is a fair share of
-    the host and the thresholds are shares of pages, so all parts see the same template.
+    A task holds about ``part_pages`` pages or ``part_bytes`` of HTML at a time. Neither changes the
+    result, because all counts are taken over the whole host.
 
     Null, empty and wordless pages give an empty text. Pages without a host form one host. Pages
-    with the same content count once, so copies and repeated rows keep their text. Other columns of
+    with the same HTML count once, so copies and repeated rows keep their text. Other columns of
     ``pages`` are ignored.
     """
     identity, url, html = column(id_col), column(url_col), column(html_col)
+    host = F.xxhash64(F.coalesce(F.lower(F.regexp_extract(url, HOST_PATTERN, 1)), F.lit("")))
     placed = pages.select(
-        *(identity.alias("id"), url.alias("url"), html.alias("html")),
-        F.coalesce(F.lower(F.regexp_extract(url, HOST_PATTERN, 1)), F.lit("")).alias("host"),
+        *(identity.alias("id"), url.alias("url"), html.alias("html"), host.alias("host")),
+        F.xxhash64(host, html).alias("content"),
         F.xxhash64(identity, url, html).alias("ticket"),
     )
-    n_parts = F.ceil(F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes))
-    large_hosts = materialize(placed.groupBy("host").agg(n_parts.alias("n_parts")).where("n_parts > 1"))
-    parsed = placed.withColumn("blocks", text_function(_parse, _BLOCK_FIELDS)(F.col("html"))["blocks"])
-    parts = salted_join(parsed.drop("html"), large_hosts, "host", by="ticket", how="left").selectExpr(
-        "host", "pmod(ticket, coalesce(n_parts, 1)) AS part", "id", "url", "blocks"
-    )
-    result = parts.selectExpr("id", "url", "'' AS text", "0L AS n_repeated_words", "0L AS n_furniture_words")
-    return parts.groupBy("host", "part").applyInArrow(
-        lambda part: _clean_part(part, thresholds), result.schema.toNullable()
+    dealt = _deal(placed, thresholds, part_pages, part_bytes)
+    result = dealt.selectExpr("id", "url", "'' AS text", "0L AS n_repeated_words", "0L AS n_furniture_words")
+    blocks = text_function(_parse, _BLOCK_FIELDS)(F.col("html"))["blocks"]
+    whole, split = (
+        dealt.where(size).withColumn("blocks", blocks).drop("html")
+        for size in ("n_parts IS NULL", "n_parts IS NOT NULL")
     )
+    schema = result.schema.toNullable()
+    cleaned = whole.groupBy("host").applyInArrow(lambda own: _clean_whole_host(own, thresholds), schema)
+    return cleaned.union(_clean_split_hosts(split, thresholds, schema))
 
 
 def _parse(pages: list[bytes]) -> dict[str, pa.Array]:
     return {"blocks": pa.array([read_blocks(page.decode(errors="replace")) for page in pages], _BLOCKS)}
 
 
-def _clean_part(pages: pa.Table, thresholds: Thresholds) -> pa.Table:
-    blocks = _Blocks(pages["blocks"].combine_chunks())
-    repeated = _boilerplate(blocks, thresholds)
-    unique = ~repeated & ~blocks.furniture
-    kept = unique & (blocks.in_article | _around_main_slot(blocks, unique & ~blocks.in_article))
-    bounds = np.append(0, np.cumsum(sums_of(kept, blocks.per_page)))
-    return pa.table(
-        {
-            "id": pages["id"],
-            "url": pages["url"],
-            "text": pc.binary_join(pa.ListArray.from_arrays(bounds, blocks.texts.filter(kept)), " "),
-            "n_repeated_words": blocks.words_per_page(repeated),
-            "n_furniture_words": blocks.words_per_page(~kept & ~repeated),
-        }
+def _deal(pages: DataFrame, thresholds: Thresholds, part_pages: int, part_bytes: int) -> DataFrame:
+    """Give each page of a large host its ``part``. A crowd of copies is spread, and one ``speaks`` for it."""
+    load = F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes)
+    contents = materialize(
+        pages.groupBy("host", "content").agg(
+            load.cast("decimal(28, 12)").alias("load"), F.min("ticket").alias("speaker")
+        )
+    )
+    min_pages, min_share = thresholds.repeated
+    hosts = contents.groupBy("host").agg(
+        F.ceil(F.sum("load")).cast("long").alias("n_parts"),
+        F.greatest(F.lit(min_pages), F.ceil(F.count("*") * min_share)).alias("min_pages"),
+    )
+    # Half of a frequent passage's pages may go unreported. The other half bounds the nominees.
+    large_hosts = hosts.where("n_parts > 1").withColumn("slack", F.expr("min_pages DIV (2 * n_parts)"))
+    crowds = contents.where(F.col("load") > CROWD_SHARE).select("content", "speaker")
+    for key, facts in (("host", snapshot(large_hosts)), ("content", snapshot(crowds))):
+        if facts.rows <= MAX_BROADCAST_ROWS:
+            pages = pages.join(F.broadcast(facts.data), key, "left")
+        else:
+            pages = salted_join(pages, facts.data, key, by="ticket", how="left")
+    return pages.selectExpr(
+        *(*_HOST, "id", "url", "html", "content"),
+        "pmod(if(speaker IS NULL, content, ticket), n_parts) AS part",
+        "coalesce(speaker = ticket, true) AS speaks",
     )
 
 
-class _Blocks:
-    """The blocks of several pages as flat arrays. ``words`` holds the hashed words of all of them."""
+def _clean_whole_host(pages: pa.Table, thresholds: Thresholds) -> pa.Table:
+    host, (min_pages, min_share) = HostPart(pages, thresholds), thresholds.repeated
+    frequent = host.find_passages(max(min_pages, math.ceil(host.counted.sum() * min_share)))
+    witnessed = host.count_witnesses(frequent)
+    return host.clean(witnessed, host.count_slots(witnessed))
 
-    def __init__(self, pages: pa.ListArray) -> None:
-        self.per_page = pages.value_lengths().to_numpy().astype(np.int64)
-        self.texts, *facts = pages.flatten().flatten()
-        slots, zones, self.is_headline, self.depths, self.shared_depths = map(np.asarray, facts)
-        words = split_words(self.texts.cast(pa.large_binary()).to_pylist())
-        self.words, self.n_words = words.hashes, words.per_text
-        self.slots = np.unique(slots, return_inverse=True)[1]
-        self.in_article = zones == ARTICLE
-        has_article = np.repeat(sums_of(self.in_article, self.per_page) > 0, self.per_page)
-        self.furniture = (zones == FURNITURE) | has_article & ~self.in_article
 
-    def words_per_page(self, chosen: np.ndarray) -> np.ndarray:
-        return sums_of(self.n_words * chosen, self.per_page)
+def _clean_split_hosts(pages: DataFrame, thresholds: Thresholds, schema: StructType) -> DataFrame:
+    """The steps of ``_clean_whole_host``, with the counts added up over the parts after each.
 
-    def words_in_slot(self, chosen: np.ndarray | bool) -> np.ndarray:
-        """For each block, the words of the ``chosen`` blocks that any page has in the same slot."""
-        return np.bincount(self.slots, self.n_words * chosen)[self.slots]
+    All steps are one plan and read the same shuffle, so the pages are parsed and shuffled once.
+    """
+    parts = pages.repartition("host", "part").groupBy("host", "part")
 
+    def count(work: Callable[..., Counts], names: tuple[str, ...], told: DataFrame | None = None) -> DataFrame:
+        fields = StructType.fromDDL(", ".join(f"{name} long" for name in (*_HOST, "part", *names)))
 
-def _around_main_slot(blocks: _Blocks, unique: np.ndarray) -> np.ndarray:
-    """Where the article lies on pages whose markup does not say.
+        def labelled(own: pa.Table, *facts: pa.Table) -> pa.Table:
+            counts = work(HostPart(own, thresholds), *facts)
+            labels = {name: pa.repeat(own[name][0], len(counts[names[0]])) for name in (*_HOST, "part")}
+            return pa.table({**labels, **counts})
 
-    Its body fills the slot with the most ``unique`` words on the host. It takes up the smallest element
-    around that body, and reaches back to a headline. Teasers and comments lie in other elements.
-    """
-    around, weights = np.zeros_like(unique), blocks.words_in_slot(unique) * unique
-    for start, end in zip(starts_of(blocks.per_page), np.cumsum(blocks.per_page)):
-        if not unique[start:end].any():
-            continue
-        first, last = start + np.flatnonzero(weights[start:end] == weights[start:end].max())[[0, -1]]
-        depth = blocks.shared_depths[first + 1 : last + 1].min(initial=blocks.depths[first] - 1)
-        breaks = start + np.flatnonzero(blocks.shared_depths[start:end] < depth)
-        headlines = start + np.flatnonzero(blocks.is_headline[start:last] & unique[start:last])
-        first, end = breaks[breaks <= first].max(initial=start), breaks[breaks > last].min(initial=end)
-        around[headlines[-1:].min(initial=first) : end] = True
-    return around
-
-
-def _boilerplate(blocks: _Blocks, thresholds: Thresholds) -> np.ndarray:
-    """Whether repetition across pages shows each block to be part of the template."""
-    # A block opens with its slot, repeated until even a block of one word can be a long repeat.
-    n_tokens = np.maximum(blocks.n_words + 1, thresholds.min_tokens)
-    tokens = np.repeat(mix(blocks.slots, 1), n_tokens)
-    word_places = ranges(np.cumsum(n_tokens) - blocks.n_words, blocks.n_words)
-    tokens[word_places] = blocks.words
-    per_page = sums_of(n_tokens, blocks.per_page)
-    room = np.repeat(starts_of(per_page) + per_page, per_page) - np.arange(len(tokens))
-    contents, content_of = np.unique(sums_of(mix(tokens, room), per_page), return_inverse=True)
-    streams, repeats = content_of[owners_of(per_page)], find_repeats(tokens, room, thresholds.min_tokens)
-
-    def mostly_covered(witnesses: np.ndarray, min_pages: int, min_share: float) -> np.ndarray:
-        covered = repeats.covered(streams, witnesses, max(min_pages, min_share * witnesses.sum()))
-        return 2 * sums_of(covered[word_places], blocks.n_words) > blocks.n_words
-
-    # Only a page with text of its own shows that what it shares is a template and not a copy.
-    own = ~mostly_covered(np.ones(len(contents), bool), 2, 0) & ~blocks.furniture
-    originals = np.bincount(content_of, blocks.words_per_page(own)) > 0
-
-    repeated = mostly_covered(originals, *thresholds.repeated)
-    coverage = blocks.words_in_slot(repeated) / blocks.words_in_slot(True)
-    in_template = repeated & (coverage >= thresholds.slot_coverage)
-    around = in_template | mostly_covered(originals, *thresholds.sitewide)
-
-    within = mostly_covered(originals, *thresholds.sitewide_in_article) & blocks.in_article
-    has_more = blocks.words_per_page(blocks.in_article & ~within) > 0
-    return np.where(blocks.in_article, within & np.repeat(has_more, blocks.per_page), around)
+        if told is None:
+            return parts.applyInArrow(lambda own: labelled(own), fields)
+        return visit(labelled, fields, told)
+
+    def visit(work: Callable[..., pa.Table], fields: StructType, told: DataFrame) -> DataFrame:
+        nothing = to_arrow_schema(fields).empty_table()
+        met = parts.cogroup(told.groupBy("host", "part"))
+        return met.applyInArrow(lambda own, facts: work(own, facts) if len(own) else nothing, fields)
+
+    found = count(lambda part: part.find_passages(part.pages["slack"][0].as_py() + 1), _PAGES)
+    above_slack = found.withColumn("n_pages", F.expr("n_pages - slack"))
+    nominated = _tell_parts(above_slack, _PAGES, "n_pages + slack * n_parts >= min_pages")
+    counted = count(lambda part, facts: part.count_pages(_read(facts, _PAGES)), _PAGES, nominated)
+    frequent = _tell_parts(counted, _PAGES, "n_pages >= min_pages")
+    witnesses = count(lambda part, facts: part.count_witnesses(_read(facts, _PAGES)), _WITNESSES, frequent)
+    witnessed = _tell_parts(witnesses, _WITNESSES, "n_witnesses > 0")
+    slots = count(lambda part, facts: part.count_slots(_read(facts, _WITNESSES)), _SLOTS, witnessed)
+    on_host = Window.partitionBy("host", "slot")
+    slots = slots.withColumns({name: F.sum(name).over(on_host) for name in _SLOTS[1:]})
+
+    def clean(own: pa.Table, facts: pa.Table) -> pa.Table:
+        return HostPart(own, thresholds).clean(_read(facts, _WITNESSES), _read(facts, _SLOTS))
+
+    return visit(clean, schema, witnessed.unionByName(slots, allowMissingColumns=True))
+
+
+def _tell_parts(counts: DataFrame, names: tuple[str, ...], condition: str) -> DataFrame:
+    """Add up each passage's counts, and address those that meet ``condition`` to every part of the host."""
+    totals = counts.groupBy(*_HOST, names[0]).agg(*(F.sum(name).alias(name) for name in names[1:]))
+    return totals.where(condition).withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
+
+
+def _read(facts: pa.Table, names: tuple[str, ...]) -> Counts:
+    rows = facts.select(names).drop_null().sort_by(names[0])
+    return {name: rows[name].to_numpy() for name in names}

@@ -30,32 +30,38 @@ def suffix_array(tokens: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Repeats:
-    """The ``starts`` of all substrings of ``length`` tokens that occur twice or more.
+    """The ``starts`` of some substrings of ``length`` tokens.
 
-    Equal ones are neighbours in the suffix array, and have the same number in ``intervals``. Every
-    longer repeat is a chain of these.
+    Equal ones fill one interval of the suffix array, and have the same number, below ``n_intervals``,
+    in ``intervals``. Every longer repeat is a chain of these.
     """
 
     length: int
     starts: np.ndarray
     intervals: np.ndarray
+    n_intervals: int
 
-    def covered(self, streams: np.ndarray, counted: np.ndarray, min_streams: float) -> np.ndarray:
-        """Whether each token lies in a repeat that at least ``min_streams`` ``counted`` streams have.
+    def support(self, streams: np.ndarray, counted: np.ndarray) -> np.ndarray:
+        """For each interval, the number of ``counted`` streams that have its substring.
 
         ``streams`` gives each token's stream, and ``counted`` has a flag for each stream.
         """
         owners = streams[self.starts]
         pairs = distinct((self.intervals * len(counted) + owners)[counted[owners]])
-        support = np.bincount(pairs // len(counted), minlength=len(self.intervals))
-        reach = np.zeros(len(streams), np.int64)
-        starts = self.starts[support[self.intervals] >= min_streams]
+        return np.bincount(pairs // len(counted), minlength=self.n_intervals)
+
+    def covered(self, chosen: np.ndarray, n_tokens: int) -> np.ndarray:
+        """Whether each token lies in the substring of a ``chosen`` interval."""
+        reach, starts = np.zeros(n_tokens, np.int64), self.starts[chosen[self.intervals]]
         reach[starts] = starts + self.length
-        return np.maximum.accumulate(reach) > np.arange(len(streams))
+        return np.maximum.accumulate(reach) > np.arange(n_tokens)
+
 
+def find_repeats(tokens: np.ndarray, room: np.ndarray, length: int, singles: bool = False) -> Repeats:
+    """The substrings that occur twice or more in concatenated streams, or with ``singles`` all, in order.
 
-def find_repeats(tokens: np.ndarray, room: np.ndarray, length: int) -> Repeats:
-    """The repeats in concatenated streams. ``room`` counts the tokens from each to its stream's end."""
+    ``room`` counts the tokens from each to its stream's end.
+    """
     order = suffix_array(tokens)
     order = order[room[order] >= length]
     agreeing = np.arange(len(order) - 1)
@@ -63,5 +69,6 @@ def find_repeats(tokens: np.ndarray, room: np.ndarray, length: int) -> Repeats:
         agreeing = agreeing[tokens[order[agreeing] + offset] == tokens[order[agreeing + 1] + offset]]
     continues = np.zeros(len(order) + 1, bool)
     continues[agreeing + 1] = True
-    repeated = np.flatnonzero(continues[:-1] | continues[1:])
-    return Repeats(length, order[repeated], np.cumsum(~continues[repeated]) - 1)
+    listed = np.flatnonzero(continues[:-1] | continues[1:] | singles)
+    opens = ~continues[listed]
+    return Repeats(length, order[listed], np.cumsum(opens) - 1, int(opens.sum()))

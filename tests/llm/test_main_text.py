@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cinefold.llm.host_part import Thresholds
 from cinefold.llm.main_text import extract_main_text
 from cinefold.llm.suffix_array import find_repeats, suffix_array
 from cinefold.llm.tables import SCHEMAS
@@ -49,9 +50,9 @@ def test_coverage_equals_brute_force(min_streams):
     expected = {
         n + k for n, window in windows.items() if len(holders[window]) >= min_streams for k in range(4)
     }
-    assert set(
-        np.flatnonzero(find_repeats(tokens, room, 4).covered(streams, counted, min_streams))
-    ) == expected
+    repeats = find_repeats(tokens, room, 4)
+    covered = repeats.covered(repeats.support(streams, counted) >= min_streams, len(tokens))
+    assert set(np.flatnonzero(covered)) == expected
 
 
 @pytest.mark.parametrize("part_bytes", [1 << 22, 40_000])
@@ -65,6 +66,37 @@ def test_repetition_alone_removes_the_template_and_spares_copies(spark, part_byt
     assert extracted(spark, pages, part_bytes=part_bytes) == list(map(" ".join, articles))
 
 
+def borderline_site(spark):
+    """Notes on 2 to 121 of 240 pages, a crowd of copies, near copies and empty pages, on one host."""
+
+    def page(n: int) -> str:
+        notes = [paragraph(3_000 + n // size + 300 * size, 8) for size in (2, 12, 13, 14, 119, 121)]
+        boxes = "".join(f'<div class="{"n" * (k + 1)}">{note}</div>' for k, note in enumerate(notes))
+        return unmarked_page(0, n, f"<p>{paragraph(n)}</p>{boxes}<p>{paragraph(1_000 + n)}")
+
+    copies = [page(0)] * 100 + [f"{page(1)}<!-- {n} -->" for n in range(15)]
+    htmls = [*map(page, range(240)), *copies, None, ""]
+    return spark.createDataFrame([(n, "//a.example", html) for n, html in enumerate(htmls)], SCHEMAS["pages"])
+
+
+@pytest.mark.parametrize("min_share, part_pages", [(0.005, 2), (0.05, 130)])
+def test_a_host_in_parts_gives_the_same_as_the_whole_host(spark, min_share, part_pages):
+    pages, thresholds = borderline_site(spark), Thresholds(repeated=(2, min_share))
+    whole = sorted(extract_main_text(pages, thresholds).collect())
+    assert (paragraph(3_000 + 10 + 600, 8) in whole[20].text) == (min_share == 0.05)
+    assert sorted(extract_main_text(pages, thresholds, part_pages=part_pages).collect()) == whole
+
+
+def test_parts_are_parsed_once_and_need_no_broadcast(spark, as_if_large, monkeypatch):
+    pages = borderline_site(spark)
+    whole = sorted(extract_main_text(pages).collect())
+    monkeypatch.setattr("cinefold.llm.main_text.MAX_BROADCAST_ROWS", 0)
+    split = extract_main_text(pages, part_pages=100)
+    assert sorted(split.collect()) == whole
+    plan = split._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert 1 <= plan.count("ArrowEvalPython") <= 2
+
+
 def test_unmarked_teasers_and_comments_lie_outside_the_article(spark):
     def page(n: int) -> str:
         title, lead, first, second, item, teaser, comment = parts[n]
