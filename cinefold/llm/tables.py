@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import column, safe_names
-from cinefold.operators.skew import spread_few_files
+from cinefold.operators.skew import Salting, spread_few_files
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -44,7 +44,17 @@ def unused_name(df: DataFrame, stem: str) -> str:
 
 
 def attach(docs: DataFrame, key: Column, facts: DataFrame, out: str) -> DataFrame:
-    """Add or replace ``out``: the value that ``facts``, of unique keys and values, has for ``key``."""
-    key_name, value_name = unused_name(docs, "attached_key"), unused_name(docs, "attached_value")
-    joined = docs.withColumn(key_name, key).join(facts.toDF(key_name, value_name), key_name, "left")
-    return joined.withColumn(out, F.col(value_name)).drop(key_name, value_name)
+    """Add or replace ``out``: the value that ``facts``, of unique keys and values, has for ``key``.
+
+    Hot keys, such as those of copies or of null ids, are salted. Finding them reads ``docs`` once more.
+    """
+    key_name, value_name, salt = (unused_name(docs, f"attached_{what}") for what in ("key", "value", "salt"))
+    keyed, facts, on = docs.withColumn(key_name, key), facts.toDF(key_name, value_name), [key_name]
+    salting = Salting.measure(keyed.select(F.xxhash64(key_name).alias("key_hash")), "key_hash")
+    if salting.hot:
+        width = F.when(F.xxhash64(key_name).isin(salting.hot), salting.slices).otherwise(1)
+        keyed, on = keyed.withColumn(salt, F.pmod(F.spark_partition_id(), width)), [key_name, salt]
+        # Equal keys of different types would hash differently.
+        facts = facts.withColumn(key_name, F.col(key_name).cast(keyed.schema.toNullable()[key_name].dataType))
+        facts = facts.withColumn(salt, F.explode(F.sequence(F.lit(0), width - 1)))
+    return keyed.join(facts, on, "left").withColumn(out, F.col(value_name)).drop(*on, value_name)
