@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.names import column
 from cinefold.llm.spans import cut, let, running, span
 from cinefold.llm.tables import attach, row_key
-from cinefold.operators.skew import Salting
+from cinefold.operators.skew import Salting, salted_join
 from cinefold.scratch import materialize, snapshot
 
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, learned: boolean, confidence: double>>"
@@ -70,6 +70,11 @@ SEED_FORMATS = {
     "phone": Format(r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
     "key": Format(r"(?<!\w)[0-9a-f]{32,}+(?!\w)", lambda value: value.rlike("[0-9]") & value.rlike("[a-f]")),
 }
+# Neighbouring numbers read as one that is too long for its format. These find each on its own.
+FRAGMENT_FORMATS = {
+    "card": Format(r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])", _is_card),
+    "phone": Format(r"\+[0-9](?:[\x20().-]{0,2}+[0-9]){8,14}?(?=\.?\x20)"),
+}
 # Groups of digits, or one token with inner dots, slashes and hyphens that has a digit or an @.
 CANDIDATE_FORMAT = Format(
     r"(?<![\p{L}\w@])(?:\(?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![\w@]))++"
@@ -91,8 +96,9 @@ def find_personal_data(
     """Add or replace ``out``: the spans ``start, end, kind, learned, confidence``, sorted by start.
 
     Every seed match stays, with confidence 1, even if it overlaps one of another kind. Learned
-    spans never overlap a seed. ``extra_seeds`` may list more known ``value, kind`` pairs, such as
-    customer numbers. ``hops`` is how often confidence may pass from patterns to new instances.
+    spans never overlap a seed; they include well-formed numbers that run into a neighbour.
+    ``extra_seeds`` may list more known ``value, kind`` pairs, such as customer numbers. ``hops`` is
+    how often confidence may pass from patterns to new instances.
 
     A null or empty text has no spans. Evidence is counted in distinct values, so repeated rows and
     copies get the same spans and sway no pattern. Ids may be null or repeated.
@@ -103,8 +109,8 @@ def find_personal_data(
 
     seeds = mentions.where("kind IS NOT NULL").selectExpr("*", "false AS learned", "1D AS confidence")
     candidates = mentions.where("kind IS NULL").drop("kind").withColumn("learned", F.lit(True))
-    found = seeds.unionByName(candidates.join(instances, "value"))
-    listed = F.sort_array(F.collect_list(F.struct("start", "end", "kind", "learned", "confidence")))
+    found = seeds.unionByName(salted_join(candidates, instances, "value", by="key"))
+    listed = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "learned", "confidence")))
     spanned = attach(docs, key, materialize(found.groupBy("key").agg(listed.alias("spans"))), out)
     return spanned.withColumn(out, F.coalesce(column(out), F.array().cast(SPANS_TYPE)))
 
@@ -126,33 +132,41 @@ def redact(text: Column, spans: Column) -> Column:
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
-    """``key, start, end, kind, value, patterns`` of the seeds and candidates in ``key, text``.
+    """``key, start, end, kind, fragment, value, patterns`` of the seeds and candidates in ``key, text``.
 
-    Candidates have a null kind. Values and patterns are in lower case.
+    Candidates have a null kind, and ``fragment`` names that of a well-formed one. Values and patterns
+    are in lower case.
     """
-    formats = {**SEED_FORMATS, None: CANDIDATE_FORMAT}
+    formats = [
+        *((kind, None, form) for kind, form in SEED_FORMATS.items()),
+        *((None, kind, form) for kind, form in FRAGMENT_FORMATS.items()),
+        (None, None, CANDIDATE_FORMAT),
+    ]
     scans = [
         F.struct(
+            F.lit(number).alias("format"),
             F.lit(kind).cast("string").alias("kind"),
+            F.lit(fragment).cast("string").alias("fragment"),
             F.regexp_extract_all("text", F.lit(form.pattern), 0).alias("value"),
             F.split("text", form.pattern).alias("gaps"),
         )
-        for kind, form in formats.items()
+        for number, (kind, fragment, form) in enumerate(formats)
     ]
     before, after = (F.slice("gaps", first, F.size("value")) for first in (1, 2))
     steps = F.zip_with(before, "value", lambda gap, value: F.length(gap) + F.length(value))
     matches = F.arrays_zip("value", running(steps, operator.add), before, after)
-    tests = [F.when(F.col("kind").eqNullSafe(kind), formats[kind].valid(F.col("value"))) for kind in formats]
+    each_match = F.inline(matches).alias("value", "end", "before", "after")
+    tests = [F.when(F.col("format") == n, of.valid(F.col("value"))) for n, (*_, of) in enumerate(formats)]
     mentions = (
         texts.where(F.col("text").rlike("[0-9@]"))
         .select("key", F.inline(F.array(*scans)))
         .where(F.size("value") > 0)
-        .select("key", "kind", F.inline(matches).alias("value", "end", "before", "after"))
+        .select("key", "format", "kind", "fragment", each_match)
         .where(F.coalesce(*tests))
         .select(
             "key",
             (F.col("end") - F.length("value")).alias("start"),
-            *("end", "kind", F.lower("value").alias("value")),
+            *("end", "kind", "fragment", F.lower("value").alias("value")),
             _patterns(F.col("before"), F.col("after")).alias("patterns"),
         )
     )
@@ -190,7 +204,7 @@ def bootstrap(
     edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     by_value, by_pattern = Salting.measure(edges, "value"), Salting.measure(edges, "pattern")
     reach = edges.groupBy("pattern").agg(F.count("*").alias("n_instances"))
-    seeds = mentions.select("value", "kind")
+    seeds = mentions.select("value", F.coalesce("kind", "fragment").alias("kind"))
     if extra_seeds is not None:
         seeds = seeds.union(extra_seeds.select(F.lower("value"), "kind"))
     seeds = seeds.dropna().withColumn("confidence", F.lit(1.0))

@@ -64,6 +64,21 @@ def test_a_pattern_that_goes_with_anything_or_with_one_repeated_value_is_not_tru
     assert not any(learned(spark, ["one of the 123456", "call me 123457", *mixed, *PHONES[:1] * 50]))
 
 
+def test_numbers_that_run_into_each_other_are_still_found(spark):
+    first, second, phone = "4111111111111111", "5555 5555 5555 4444", "+1 (555) 010-4081"
+    texts = [f"{first} {second}", f"{phone} 203.0.113.204", f"{first} or {phone} now", "4111111111111112 1"]
+    assert learned(spark, texts) == [[("card", first), ("card", second)], [("phone", phone)], [], []]
+
+
+def test_a_hot_value_and_a_hot_repeated_row(spark, as_if_large):
+    rows = [*enumerate(PHONES + ["Or call me (555) 010-9999!"] * 30), *[(None, "At (555) 010-9999")] * 40]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
+    found = find_personal_data(docs, out="found")
+    assert found.columns == [*docs.columns, "found"]
+    expected = ["Please call me <PHONE> today."] * 40 + ["Or call me <PHONE>!"] * 30 + ["At <PHONE>"] * 40
+    assert_rows(found.select(redact(F.col("text"), F.col("found"))), [(text,) for text in expected])
+
+
 def test_extra_seeds_teach_a_new_kind(spark):
     seeds = spark.createDataFrame(
         [(f"CU-{n:05d}", "customer") for n in range(9)], "value string, kind string"
