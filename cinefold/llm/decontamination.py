@@ -3,17 +3,19 @@
 Both sides are normalised to words: runs of ASCII letters, digits and anything that is not ASCII,
 with A to Z in lower case. A window is a run of consecutive words of an item, or a whole shorter item.
 Every window holds one of the item's non-overlapping half-windows, so only those enter the automaton,
-which then has at most one state per byte of the benchmark. A text is scanned once, the windows around
+which then has at most one state per word of the benchmark. A text is scanned once, the windows around
 each match are looked up exactly, and what they cover is mapped back to the original text.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import compress, repeat
+from typing import NamedTuple
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -33,8 +35,19 @@ _FOUND = pa.struct(
     {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
 )
 
-# The automaton, and the items of each window.
-Index = tuple[ahocorasick.Automaton, dict[bytes, tuple[str, ...]]]
+# Word 0 pads the window of a short item, and word 1 is any that the benchmark lacks.
+_UNKNOWN = 1
+# The automaton tries a state's edges one by one, so its alphabet is kept small.
+_LETTERS = 126
+
+
+class Index(NamedTuple):
+    """``windows`` holds each window's word numbers, sorted, and ``owners`` the item that it came from."""
+
+    vocabulary: dict[bytes, int]
+    automaton: ahocorasick.Automaton
+    windows: np.ndarray
+    owners: np.ndarray
 
 
 def find_benchmark_overlap(
@@ -46,7 +59,7 @@ def find_benchmark_overlap(
     item_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
     out: str = "overlap",
-    max_automaton_bytes: int = 2 << 20,
+    max_automaton_bytes: int = 10 << 20,
 ) -> DataFrame:
     """Add or replace the struct ``out``, judging each whole text on its own.
 
@@ -56,7 +69,7 @@ def find_benchmark_overlap(
 
     ``item_text_cols`` may name a question and an answer; no window spans both. Null texts have no
     words, rows with one item id are one item, and a null id is the empty string. An empty benchmark
-    hits nothing. One automaton takes ``max_automaton_bytes`` of benchmark text and up to a hundred
+    hits nothing. One automaton takes ``max_automaton_bytes`` of benchmark text and, for prose, twenty
     times that in memory. A larger benchmark takes further passes, with the same result.
     """
     item = F.coalesce(column(item_col).cast("string"), F.lit(""))
@@ -67,7 +80,7 @@ def find_benchmark_overlap(
     for n, part in enumerate(_parts(items, max_automaton_bytes)):
         # Storing each pass keeps the tasks from holding several automata at once.
         docs = materialize(docs) if n else docs
-        index = context.broadcast(_build_index(part, window))
+        index = context.broadcast(tuple(_build_index(part, window)))
         docs = docs.withColumn(found, _scan_texts(index, window, column(text_col), F.col(found)))
     return docs.withColumn(out, F.col(found)).drop(found)
 
@@ -94,55 +107,61 @@ def _normal_words(text: bytes) -> list[bytes]:
     return text.translate(_NORMAL_BYTES).split()
 
 
-def _spaced(words: list[bytes]) -> str:
-    """One character per byte, and a space around each word so that only whole words match."""
-    return b" ".join([b"", *words, b""]).decode("latin-1")
+def _spell(numbers: np.ndarray) -> str:
+    """One letter per word. Known words share letters, which costs only a few needless look-ups."""
+    return np.where(numbers == _UNKNOWN, 1, 2 + numbers % _LETTERS).astype(np.uint8).tobytes().decode()
 
 
 def _build_index(items: list[tuple[str, bytes]], window: int) -> Index:
-    automaton, windows = ahocorasick.Automaton(ahocorasick.STORE_INTS), defaultdict(set)
-    for item, text in items:
-        if words := _normal_words(text):
-            for start in range(max(len(words) - window, 0) + 1):
-                windows[b" ".join(words[start : start + window])].add(item)
-            step = (window + 1) // 2 if len(words) >= window else len(words)
-            for start in range(0, len(words) - step + 1, step):
-                automaton.add_word(_spaced(words[start : start + step]), step)
+    automaton, vocabulary = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {}
+    windows, n_windows = [np.zeros(0, f"S{4 * window}")], []
+    for _, text in items:
+        words = _normal_words(text)
+        numbers = np.uint32([vocabulary.setdefault(word, _UNKNOWN + 1 + len(vocabulary)) for word in words])
+        starts = range(max(len(words) - window + 1, bool(words)))
+        windows.append(np.array([numbers[n : n + window].tobytes() for n in starts], windows[0].dtype))
+        n_windows.append(len(starts))
+        letters, step = _spell(numbers), (window + 1) // 2 if len(words) >= window else max(len(words), 1)
+        for start in range(0, len(words) - step + 1, step):
+            automaton.add_word(letters[start : start + step])
     automaton.make_automaton()
-    return automaton, {words: tuple(owners) for words, owners in windows.items()}
+    windows, owners = np.concatenate(windows), np.array([item for item, _ in items], object).repeat(n_windows)
+    order = np.argsort(windows)
+    return Index(vocabulary, automaton, windows[order], owners[order])
 
 
-def _scan_texts(index: Broadcast[Index], window: int, text: Column, earlier: Column) -> Column:
+def _scan_texts(index: Broadcast[tuple], window: int, text: Column, earlier: Column) -> Column:
     def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
         rows = zip((text for part in slices(texts) for text in part), known.to_pylist())
-        return pa.array([_scan(text, index.value, window, found) for text, found in rows], _FOUND)
+        return pa.array([_scan(text, Index(*index.value), window, found) for text, found in rows], _FOUND)
 
     return F.arrow_udf(scan, from_arrow_type(_FOUND))(text, earlier)
 
 
 def _scan(text: bytes, index: Index, window: int, earlier: dict | None) -> tuple:
     """A row of ``_FOUND``, together with what ``earlier`` passes found."""
-    (automaton, windows), words = index, _normal_words(text)
+    words = _normal_words(text)
+    numbers = np.fromiter(map(index.vocabulary.get, words, repeat(_UNKNOWN)), np.uint32, len(words))
     items = set(earlier["items"] if earlier else ())
     hits = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    for first, end in _places_to_check(words, automaton, window) if windows else ():
-        if owners := windows.get(b" ".join(words[first:end])):
-            items.update(owners)
-            hits.append((first, end))
+    candidates = [*_places_to_check(_spell(numbers), index.automaton, window)] if index.vocabulary else []
+    if candidates:
+        keys = np.array([numbers[first:end].tobytes() for first, end in candidates], index.windows.dtype)
+        lows, highs = (np.searchsorted(index.windows, keys, side) for side in ("left", "right"))
+        hits += compress(candidates, lows < highs)
+        items.update(*(index.owners[low:high] for low, high in set(zip(lows, highs))))
     covered = _merge(hits)
     places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if covered else []
     spans = [(places[first][0], places[end - 1][1], first, end) for first, end in covered]
     return len(words), sum(end - first for first, end in covered), sorted(items), spans
 
 
-def _places_to_check(
-    words: list[bytes], automaton: ahocorasick.Automaton, window: int
-) -> set[tuple[int, int]]:
+def _places_to_check(letters: str, automaton: ahocorasick.Automaton, window: int) -> set[tuple[int, int]]:
     """Each match of the automaton, and each window around one, as a range of words."""
-    normal, places, end, read = _spaced(words), set(), 0, 1
-    for last, length in automaton.iter(normal):
-        end, read = end + normal.count(" ", read, last + 1), last + 1
-        firsts = range(max(end - window, 0), min(end - length, len(words) - window) + 1)
+    places = set()
+    for last, length in automaton.iter(letters):
+        end = last + 1
+        firsts = range(max(end - window, 0), min(end - length, len(letters) - window) + 1)
         places.update([(end - length, end)], ((first, first + window) for first in firsts))
     return places
 

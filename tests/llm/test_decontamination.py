@@ -32,6 +32,15 @@ def test_hits_equal_brute_force(spark, window, max_automaton_bytes):
     assert [row[:3] for row in found] == brute_force.benchmark_overlaps(texts, items, window)
 
 
+def test_a_large_vocabulary_gives_no_false_hits(spark):
+    words = [f"w{n}" for n in range(3_000)]
+    items = [(0, " ".join(words)), (1, "w7"), (2, "w300 w9")]
+    texts = [" ".join(words[first::step]) for first in (0, 7, 2_991) for step in (1, 2, 126, 127, 253)]
+    benchmark = spark.createDataFrame(items, SCHEMAS["benchmark"])
+    found = find_benchmark_overlap(documents(spark, texts), benchmark)
+    assert [row[:3] for row in by_id(found, "overlap")] == brute_force.benchmark_overlaps(texts, items)
+
+
 def test_spans_point_into_the_original_text(spark):
     text = "\U0001f600 so: WHAT is -- Zürich's size?? Quite large, and not large enough."
     benchmark = spark.createDataFrame(
