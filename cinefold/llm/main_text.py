@@ -14,7 +14,7 @@ Omiecinski and Navathe, VLDB 1995). The result is that of one suffix array over
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -134,7 +134,7 @@ def _clean_split_hosts(pages: DataFrame, thresholds: Thresholds, schema: StructT
     """
     parts = pages.repartition("host", "part").groupBy("host", "part")
 
-    def count(work: Callable[..., Counts], names: tuple[str, ...], told: DataFrame | None = None) -> DataFrame:
+    def count(work: Callable[..., Counts], names: Sequence[str], told: DataFrame | None = None) -> DataFrame:
         fields = StructType.fromDDL(", ".join(f"{name} long" for name in (*_HOST, "part", *names)))
 
         def labelled(own: pa.Table, *facts: pa.Table) -> pa.Table:
