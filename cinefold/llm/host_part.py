@@ -14,21 +14,24 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cinefold.llm.arrays import GOLDEN, distinct, mix, owners_of, ranges, starts_of, sums_of
+from cinefold.llm.arrays import GOLDEN, distinct, mix, owners_of, ranges, runs, starts_of, sums_of
 from cinefold.llm.html_blocks import ARTICLE, FURNITURE
 from cinefold.llm.suffix_array import Repeats, find_repeats
 from cinefold.llm.words import split_words
 
-# Parallel arrays by name, sorted by their ``passage`` or ``slot``.
+# Parallel arrays by name. Those of slots are sorted by their ``slot``.
 Counts = Mapping[str, np.ndarray]
 
+# The hash of no tokens. Every page has this passage, so its count is that of the pages.
+_EMPTY_PASSAGE = 0
+
 
 @dataclass(frozen=True)
 class Thresholds:
     """When repetition makes boilerplate. Each pair is a number of pages and a share of all pages."""
 
     min_tokens: int = 6
-    repeated: tuple[int, float] = (2, 0.005)
+    repeated: tuple[int, float] = (2, 0.0)
     sitewide: tuple[int, float] = (3, 0.5)
     sitewide_in_article: tuple[int, float] = (5, 0.8)
     slot_coverage: float = 0.7
@@ -70,10 +73,19 @@ class HostPart:
         passages, order = np.unique(self._passages()[repeats.starts[one]], return_index=True)
         return {"passage": passages, "n_pages": n_pages[n_pages >= min_pages][order]}
 
-    def count_pages(self, passages: Counts) -> Counts:
-        """The number of pages with each of the given passages."""
-        n_pages = self._locate(passages).support(self.page_of, self.counted)
-        return {"passage": passages["passage"], "n_pages": n_pages}
+    def count_prefixes(self, n_bits: int) -> Counts:
+        """The pages of all passages, added up by the first ``n_bits`` of their hashes."""
+        found = self.find_passages(0)
+        prefixes = _prefixes(found["passage"], n_bits)
+        first, lengths = runs(prefixes)
+        return {"passage": prefixes[first], "n_pages": sums_of(found["n_pages"], lengths)}
+
+    def count_pages(self, prefixes: Counts, n_bits: int) -> Counts:
+        """The number of pages with each passage of this part that has one of the given prefixes."""
+        own = self._passages()[self.room >= self.thresholds.min_tokens]
+        wanted = pc.is_in(_prefixes(own, n_bits), pa.array(prefixes["passage"]))
+        passages = {"passage": distinct(own[np.asarray(wanted)])}
+        return {**passages, "n_pages": self._locate(passages).support(self.page_of, self.counted)}
 
     def count_witnesses(self, passages: Counts) -> Counts:
         """The same among originals, the pages with a block that these passages do not cover.
@@ -84,9 +96,8 @@ class HostPart:
         own = ~self._mostly_covered(repeats, np.ones(repeats.n_intervals, bool)) & ~self.furniture
         originals = self.counted & (self._words_per_page(own) > 0)
         return {
-            "passage": passages["passage"],
-            "n_witnesses": repeats.support(self.page_of, originals),
-            "n_originals": np.full(repeats.n_intervals, originals.sum()),
+            "passage": np.append(passages["passage"], _EMPTY_PASSAGE),
+            "n_pages": np.append(repeats.support(self.page_of, originals), originals.sum()),
         }
 
     def count_slots(self, witnessed: Counts) -> Counts:
@@ -140,10 +151,11 @@ class HostPart:
     def _coverage(self, witnessed: Counts) -> tuple[np.ndarray, np.ndarray]:
         """Whether each block is repeated, and whether so widely that it is boilerplate in any slot."""
         repeats = self._locate(witnessed)
+        n_originals = witnessed["n_pages"][witnessed["passage"] == _EMPTY_PASSAGE].sum()
 
         def shared_by(min_pages: int, min_share: float) -> np.ndarray:
-            needed = np.maximum(min_pages, min_share * witnessed["n_originals"])
-            return self._mostly_covered(repeats, witnessed["n_witnesses"] >= needed)
+            needed = max(min_pages, min_share * n_originals)
+            return self._mostly_covered(repeats, witnessed["n_pages"] >= needed)
 
         within = shared_by(*self.thresholds.sitewide_in_article)
         has_more = np.repeat(self._words_per_page(self.in_article & ~within) > 0, self.per_page)
@@ -167,3 +179,7 @@ class HostPart:
             first, end = breaks[breaks <= first].max(initial=start), breaks[breaks > last].min(initial=end)
             around[headlines[-1:].min(initial=first) : end] = True
         return around
+
+
+def _prefixes(passages: np.ndarray, n_bits: int) -> np.ndarray:
+    return passages & (-1 << max(64 - n_bits, 0))

@@ -6,16 +6,19 @@ covered block is boilerplate only if its slot in the template is nearly always c
 of the host's pages have it. What repetition cannot show, such as reader comments or the menu of a
 host with a single page, is left to the markup and to how the elements are nested.
 
-A large host is dealt into parts, each with a suffix array of its own. What is frequent on the host
-is frequent in some part, so the parts nominate passages and then all count them (Savasere,
-Omiecinski and Navathe, VLDB 1995). The result is that of one suffix array over the whole host.
+A large host is dealt into parts, each with a suffix array of its own. A passage may repeat on the
+host and in no single part, so all passages are added up, in shards by hash. To keep that shuffle
+small, short prefixes of the hashes go first: a passage is no more frequent than its prefix (Park,
+Chen and Yu, SIGMOD 1995). The result is that of one suffix array over the whole host.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+import zlib
+from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cinefold.functions.names import column
+from cinefold.llm.arrays import runs, scale_to
 from cinefold.llm.host_part import Counts, HostPart, Thresholds
 from cinefold.llm.html_blocks import Block, read_blocks
 from cinefold.llm.words import text_function
@@ -40,10 +44,10 @@ _BLOCKS = pa.list_(
 )
 _BLOCK_FIELDS = f"blocks: {from_arrow_type(_BLOCKS).simpleString()}"
 
-# A passage is frequent from ``min_pages`` pages on. A part nominates those on more than ``slack``.
-_HOST = ("host", "n_parts", "min_pages", "slack")
-_PAGES = ("passage", "n_pages")
-_WITNESSES = ("passage", "n_witnesses", "n_originals")
+# A passage is frequent from ``min_pages`` pages on.
+_HOST = ("host", "n_parts", "min_pages")
+# The counts of ``size`` passages, on their way from a part to a shard or back.
+_PACKED = "host long, floor long, part long, shard long, size long, counts binary"
 _SLOTS = ("slot", "n_words", "n_repeated", "n_open", "n_both")
 
 
@@ -85,7 +89,7 @@ def extract_main_text(
     )
     schema = result.schema.toNullable()
     cleaned = whole.groupBy("host").applyInArrow(lambda own: _clean_whole_host(own, thresholds), schema)
-    return cleaned.union(_clean_split_hosts(split, thresholds, schema))
+    return cleaned.union(_clean_split_hosts(split, thresholds, part_bytes, schema))
 
 
 def _parse(pages: list[bytes]) -> dict[str, pa.Array]:
@@ -105,8 +109,7 @@ def _deal(pages: DataFrame, thresholds: Thresholds, part_pages: int, part_bytes:
         F.ceil(F.sum("load")).cast("long").alias("n_parts"),
         F.greatest(F.lit(min_pages), F.ceil(F.count("*") * min_share)).alias("min_pages"),
     )
-    # Half of a frequent passage's pages may go unreported. The other half bounds the nominees.
-    large_hosts = hosts.where("n_parts > 1").withColumn("slack", F.expr("min_pages DIV (2 * n_parts)"))
+    large_hosts = hosts.where("n_parts > 1")
     crowds = contents.where(F.col("load") > CROWD_SHARE).select("content", "speaker")
     for key, facts in (("host", snapshot(large_hosts)), ("content", snapshot(crowds))):
         if facts.rows <= MAX_BROADCAST_ROWS:
@@ -127,51 +130,86 @@ def _clean_whole_host(pages: pa.Table, thresholds: Thresholds) -> pa.Table:
     return host.clean(witnessed, host.count_slots(witnessed))
 
 
-def _clean_split_hosts(pages: DataFrame, thresholds: Thresholds, schema: StructType) -> DataFrame:
+def _clean_split_hosts(
+    pages: DataFrame, thresholds: Thresholds, part_bytes: int, schema: StructType
+) -> DataFrame:
     """The steps of ``_clean_whole_host``, with the counts added up over the parts after each.
 
     All steps are one plan and read the same shuffle, so the pages are parsed and shuffled once.
     """
     parts = pages.repartition("host", "part").groupBy("host", "part")
+    packed = StructType.fromDDL(_PACKED)
 
-    def count(work: Callable[..., Counts], names: Sequence[str], told: DataFrame | None = None) -> DataFrame:
-        fields = StructType.fromDDL(", ".join(f"{name} long" for name in (*_HOST, "part", *names)))
-
-        def labelled(own: pa.Table, *facts: pa.Table) -> pa.Table:
-            counts = work(HostPart(own, thresholds), *facts)
-            labels = {name: pa.repeat(own[name][0], len(counts[names[0]])) for name in (*_HOST, "part")}
-            return pa.table({**labels, **counts})
-
+    def visit(work: Callable[..., pa.Table], fields: StructType, told: DataFrame | None) -> DataFrame:
         if told is None:
-            return parts.applyInArrow(lambda own: labelled(own), fields)
-        return visit(labelled, fields, told)
-
-    def visit(work: Callable[..., pa.Table], fields: StructType, told: DataFrame) -> DataFrame:
+            return parts.applyInArrow(lambda own: work(own), fields)
         nothing = to_arrow_schema(fields).empty_table()
         met = parts.cogroup(told.groupBy("host", "part"))
         return met.applyInArrow(lambda own, facts: work(own, facts) if len(own) else nothing, fields)
 
-    found = count(lambda part: part.find_passages(part.pages["slack"][0].as_py() + 1), _PAGES)
-    above_slack = found.withColumn("n_pages", F.expr("n_pages - slack"))
-    nominated = _tell_parts(above_slack, _PAGES, "n_pages + slack * n_parts >= min_pages")
-    counted = count(lambda part, facts: part.count_pages(_read(facts, _PAGES)), _PAGES, nominated)
-    frequent = _tell_parts(counted, _PAGES, "n_pages >= min_pages")
-    witnesses = count(lambda part, facts: part.count_witnesses(_read(facts, _PAGES)), _WITNESSES, frequent)
-    witnessed = _tell_parts(witnesses, _WITNESSES, "n_witnesses > 0")
-    slots = count(lambda part, facts: part.count_slots(_read(facts, _WITNESSES)), _SLOTS, witnessed)
-    on_host = Window.partitionBy("host", "slot")
-    slots = slots.withColumns({name: F.sum(name).over(on_host) for name in _SLOTS[1:]})
+    def count(work: Callable[..., Counts], told: DataFrame | None = None, floor: int = 0) -> DataFrame:
+        """Tell each part the host's totals for its own passages, from ``floor`` or else ``min_pages`` on."""
+
+        def send(own: pa.Table, *facts: pa.Table) -> pa.Table:
+            counts = work(HostPart(own, thresholds), *map(_unpack, facts))
+            host, n_parts, min_pages, part = (own[name][0].as_py() for name in (*_HOST, "part"))
+            shards = scale_to(counts["passage"].view(np.uint64), n_parts)
+            return _pack(counts, "shard", shards, host=host, floor=floor or min_pages, part=part)
+
+        return visit(send, packed, told).groupBy("host", "shard").applyInArrow(_add_up, packed)
+
+    def n_bits(part: HostPart) -> int:
+        # With four prefixes for each byte of the host, few passages share theirs by chance.
+        return (4 * part_bytes * part.pages["n_parts"][0].as_py()).bit_length()
+
+    def count_slots(own: pa.Table, facts: pa.Table) -> pa.Table:
+        counts = HostPart(own, thresholds).count_slots(_unpack(facts))
+        labels = {name: pa.repeat(own[name][0], len(counts["slot"])) for name in ("host", "part")}
+        return pa.table({**labels, **counts})
 
     def clean(own: pa.Table, facts: pa.Table) -> pa.Table:
-        return HostPart(own, thresholds).clean(_read(facts, _WITNESSES), _read(facts, _SLOTS))
+        return HostPart(own, thresholds).clean(_unpack(facts), _read(facts, _SLOTS))
 
+    prefixes = count(lambda part: part.count_prefixes(n_bits(part)))
+    frequent = count(lambda part, facts: part.count_pages(facts, n_bits(part)), prefixes)
+    witnessed = count(HostPart.count_witnesses, frequent, floor=1)
+    slot_fields = StructType.fromDDL(", ".join(f"{name} long" for name in ("host", "part", *_SLOTS)))
+    slots, on_host = visit(count_slots, slot_fields, witnessed), Window.partitionBy("host", "slot")
+    slots = slots.withColumns({name: F.sum(name).over(on_host) for name in _SLOTS[1:]})
     return visit(clean, schema, witnessed.unionByName(slots, allowMissingColumns=True))
 
 
-def _tell_parts(counts: DataFrame, names: tuple[str, ...], condition: str) -> DataFrame:
-    """Add up each passage's counts, and address those that meet ``condition`` to every part of the host."""
-    totals = counts.groupBy(*_HOST, names[0]).agg(*(F.sum(name).alias(name) for name in names[1:]))
-    return totals.where(condition).withColumn("part", F.expr("explode(sequence(0L, n_parts - 1))"))
+def _add_up(rows: pa.Table) -> pa.Table:
+    """A shard's totals that reach the ``floor``, each addressed to the parts that reported the passage."""
+    counts, labels = _unpack(rows), {name: rows[name][0].as_py() for name in ("host", "floor", "shard")}
+    which = np.unique(counts["passage"], return_inverse=True)[1]
+    totals = np.bincount(which, counts["n_pages"]).astype(np.int64)[which]
+    kept, senders = totals >= labels["floor"], np.repeat(rows["part"].to_numpy(), rows["size"].to_numpy())
+    answers = {"passage": counts["passage"][kept], "n_pages": totals[kept]}
+    return _pack(answers, "part", senders[kept], **labels)
+
+
+def _pack(counts: Counts, key: str, targets: np.ndarray, **labels: int) -> pa.Table:
+    """One row for each run of equal ``targets``, which become the column ``key``.
+
+    Sorted hashes lie close together, so their differences compress well when laid out byte by byte.
+    """
+    (first, sizes), packed = runs(targets), []
+    for run in map(slice, first, first + sizes):
+        entries = np.column_stack([np.diff(counts["passage"][run], prepend=0), counts["n_pages"][run]])
+        packer = zlib.compressobj(strategy=zlib.Z_RLE)
+        packed.append(packer.compress(entries.view(np.uint8).T.tobytes()) + packer.flush())
+    columns = {name: np.full(len(first), value) for name, value in labels.items()}
+    return pa.table({**columns, key: targets[first], "size": sizes, "counts": pa.array(packed, pa.binary())})
+
+
+def _unpack(rows: pa.Table) -> Counts:
+    passages, n_pages = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for packed in rows["counts"].drop_null().to_pylist():
+        entries = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(16, -1).T.copy().view(np.int64)
+        passages.append(np.cumsum(entries[:, 0]))
+        n_pages.append(entries[:, 1])
+    return {"passage": np.concatenate(passages), "n_pages": np.concatenate(n_pages)}
 
 
 def _read(facts: pa.Table, names: tuple[str, ...]) -> Counts:

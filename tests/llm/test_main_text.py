@@ -87,6 +87,21 @@ def test_a_host_in_parts_gives_the_same_as_the_whole_host(spark, min_share, part
     assert sorted(extract_main_text(pages, thresholds, part_pages=part_pages).collect()) == whole
 
 
+@pytest.mark.parametrize("part_pages", [2_000, 100])
+def test_a_notice_on_two_pages_goes_however_large_the_host(spark, part_pages):
+    articles = [(paragraph(n), paragraph(1_000 + n)) for n in range(900)]
+    notices = [f'<div class="n">{paragraph(3_000 + n // 2, 12)}</div>' for n in range(900)]
+    bodies = [f"<p>{first}</p>{notice}<p>{second}" for (first, second), notice in zip(articles, notices)]
+    pages = [("//a.example", unmarked_page(0, n, body)) for n, body in enumerate(bodies)]
+    assert extracted(spark, pages, part_pages=part_pages) == list(map(" ".join, articles))
+
+
+def test_parts_without_repeats_count_towards_the_size_of_the_host(spark):
+    articles = [[paragraph(n), *[paragraph(500, 9)] * (n < 3)] for n in range(24)]
+    pages = [("//a.example", "<p>" + "<p>".join(article)) for article in articles]
+    assert extracted(spark, pages, part_pages=1) == list(map(" ".join, articles))
+
+
 def test_parts_are_parsed_once_and_need_no_broadcast(spark, as_if_large, monkeypatch):
     pages = borderline_site(spark)
     whole = sorted(extract_main_text(pages).collect())
