@@ -101,19 +101,25 @@ class HostPart:
         }
 
     def count_slots(self, witnessed: Counts) -> Counts:
-        """The counted words in each slot: all, repeated, open to be an unmarked article, and both."""
+        """The counted words in each slot: all, repeated, open to be an unmarked article, and both.
+
+        A marked article that mostly repeats is a copy, and says nothing about the slots inside it.
+        """
         repeated, sitewide = self._coverage(witnessed)
         is_open = ~sitewide & ~self.furniture & ~self.in_article
         kinds = {"n_words": True, "n_repeated": repeated, "n_open": is_open, "n_both": is_open & repeated}
-        n_words = self.n_words * np.repeat(self.counted, self.per_page)
+        marked = self.in_article & ~sitewide
+        is_copy = self._words_per_page(marked & repeated) > self._words_per_page(marked & ~repeated)
+        in_copy = self.in_article & np.repeat(is_copy, self.per_page)
+        n_words = self.n_words * (np.repeat(self.counted, self.per_page) & ~in_copy)
         words = {name: np.bincount(self.slots, n_words * chosen) for name, chosen in kinds.items()}
         return {"slot": self.slot_names, **{name: sums.astype(np.int64) for name, sums in words.items()}}
 
     def clean(self, witnessed: Counts, slots: Counts) -> pa.Table:
         """The main text of each page, given the host's counts for its passages and this part's slots."""
         repeated, sitewide = self._coverage(witnessed)
-        in_template = slots["n_repeated"] >= self.thresholds.slot_coverage * slots["n_words"]
-        boilerplate = sitewide | repeated & in_template[self.slots] & ~self.in_article
+        in_template = slots["n_repeated"] >= self.thresholds.slot_coverage * np.maximum(slots["n_words"], 1)
+        boilerplate = sitewide | repeated & in_template[self.slots] & ~(self.in_article & self.is_headline)
         unique = ~boilerplate & ~self.furniture
         slot_weights = (slots["n_open"] - in_template * slots["n_both"])[self.slots]
         kept = unique & (self.in_article | self._around_main_slot(unique & ~self.in_article, slot_weights))

@@ -137,6 +137,20 @@ def test_a_line_in_nearly_every_article_goes_and_a_common_one_stays(spark):
     ) == articles
 
 
+@pytest.mark.parametrize("part_pages", [2_000, 5])
+def test_an_advert_in_its_own_slot_leaves_the_article_and_near_copies_stay(spark, part_pages):
+    def page(title: str, first: str, second: str, quote: str = "", advert: str = "") -> str:
+        body = f'<p>{first}</p><div class="k">{advert}</div><p>{second}</p><blockquote>{quote}</blockquote>'
+        return f"<article><h1>{title}</h1>{body}</article>"
+
+    articles = [(paragraph(100 + n // 2, 6), paragraph(n), paragraph(200 + n)) for n in range(20)]
+    copies = [(*articles[0][:2], paragraph(300 + n, 10), paragraph(400, 15)) for n in range(2)]
+    adverts = [paragraph(500 + n % 3, 12) if n % 2 else "" for n in range(22)]
+    pages = [("//a.example", page(*own, advert=advert)) for own, advert in zip(articles + copies, adverts)]
+    pages += [("//b.example", page(*own)) for own in copies]
+    assert extracted(spark, pages, part_pages=part_pages) == list(map(" ".join, articles + 2 * copies))
+
+
 def test_markup_and_references_on_hosts_with_one_page(spark):
     cases = {
         "<title>t</title><style>p{}</style><script>x='</p>'</script><!-- c --><p>a<b>b</b><br>c": "ab c",
