@@ -230,7 +230,10 @@ def _ngram_keys(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray,
     for _ in range(1, order):
         keys.append(mix(np.roll(keys[-1], 1) * GOLDEN + keys[0]) & ~_SINGLE)
     n_tokens = words.per_text + 1
-    return np.stack(keys), ranges(np.ones_like(n_tokens), n_tokens) >= np.arange(order)[:, None], n_tokens
+    keys, exists = np.stack(keys), ranges(np.ones_like(n_tokens), n_tokens) >= np.arange(order)[:, None]
+    # An n-gram that does not fit reaches into another text, and its key would depend on the batching.
+    keys[~exists] = _END
+    return keys, exists, n_tokens
 
 
 def _add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ import pytest
 from cinefold.llm import bloom
 from cinefold.llm.arrays import mix
 from cinefold.llm.language_model import Settings, fit_language_model, score_texts
+from cinefold.llm.words import SLICE_ROWS
 from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, prose, with_clashing_columns
@@ -119,6 +120,14 @@ def test_a_model_too_large_to_broadcast_scores_the_same(spark, many_shards, trai
     assert_rows(score_texts(odd, model, max_broadcast_bytes=0), score_texts(odd, model).collect())
 
 
+@pytest.mark.parametrize("order", [3, 4])
+def test_a_block_of_several_slices_scores_the_same_at_the_shards(spark, order):
+    docs = documents(spark, [f"A{n} {chained(n, 4)} Z{n}" for n in range(2 * SLICE_ROWS + 1)])
+    model = fit_language_model(docs.where("doc_id % 2 = 0"), Settings(order=order))
+    at_shards = by_id(score_texts(docs, model, max_broadcast_bytes=0), "lm")
+    assert at_shards == by_id(score_texts(docs, model), "lm")
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["a b", None])
     assert by_id(score_texts(docs, fit_language_model(docs.limit(0))), "lm") == [(3, 0, 0, 0), (1, 0, 0, 0)]
