@@ -55,6 +55,14 @@ def test_members_of_all_sets_are_signed_without_making_all_sets_candidates(spark
     assert_rows(overlap.similar_sets(rows, min_size=6, min_overlap=0.24), [(200, 201, 6, 6, 1.0)])
 
 
+def test_crowded_buckets_lose_no_similar_pair(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "CROWDED_BUCKET_ITEMS", 3)
+    sets = {item: {*range(10), *range(100 * item, 100 * item + 10)} for item in range(1, 61)}
+    expected = [(a, b, 20, 20, 10 / 30) for a, b in combinations(sets, 2)] + [(70, 71, 30, 30, 0.5)]
+    sets |= {70: set(range(9_000, 9_030)), 71: set(range(9_010, 9_040))}
+    assert_rows(overlap.similar_sets(memberships(spark, sets), min_size=20, min_overlap=0.24), expected)
+
+
 def test_sketches_find_large_and_small_similar_sets(spark):
     random = Random(0)
     sets = {item: {0, *random.sample(range(1, 5000), 30)} for item in range(60)}
