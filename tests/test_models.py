@@ -95,6 +95,15 @@ def test_recommendations_on_odd_rows(odd, as_if_large):
     checked_recommendations(odd)
 
 
+def test_films_linked_only_by_long_histories_are_recommended(spark):
+    histories = {user: [1, 2, *range(1_000 * user, 1_000 * user + 320)] for user in (1, 2, 3)}
+    histories[4] = [1, 11, 12, 13, 14]
+    rows = [(user, film, 5.0, n) for user, films in histories.items() for n, film in enumerate(films, 1)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, epoch_s long")
+    best = recommendations.recommend_films(ratings).predictions.where("user_id = 4 AND place = 1").first()
+    assert (best.movie_id, best.score) == (2, pytest.approx(3 / 4 + 3 / (len(rows) - len(histories))))
+
+
 def test_revenue(sample, odd):
     scores = revenue.impute_revenue(sample.metadata()).scores
     assert scores["model_rmse"] < 0.7 * scores["mean_rmse"]
