@@ -13,8 +13,11 @@ from cinefold.llm.language_model import fit_language_model, score_texts
 from cinefold.llm.main_text import extract_main_text
 from cinefold.llm.mixing import cyclic_weights, plan_mix
 from cinefold.llm.personal_data import SEED_FORMATS, find_personal_data
+from cinefold.llm.prefix_trie import build_prefix_trie
 from cinefold.llm.quality_classifier import fit_quality_classifier, score_quality
 from cinefold.llm.quality_rules import apply_quality_rules, fit_quality_rules
+from cinefold.llm.resampling import fit_importance, rank_documents
+from cinefold.llm.simhash import simhash_groups
 from cinefold.llm.tables import in_fold, read_table
 from cinefold.llm.text_statistics import text_statistics
 from cinefold.scratch import materialize
@@ -136,3 +139,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "overlap.n_hit > 0 AS contaminated",
         "array_join(transform(overlap.spans, hit -> concat(hit.start, ':', hit.end)), ',') AS spans",
     )
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is in the tenth that is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    ranked = rank_documents(docs, fit_importance(docs, target))
+    return ranked.selectExpr("id AS doc_id", "n_features", "weight", "score", "rank")
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' prefix trie, with a digest of the conversations that end there."""
+    trie = build_prefix_trie(turns, conversations)
+    inner = trie.nodes.where("n_ends = 0").withColumn("ends_sha256", F.sha2(F.lit(""), 256))
+    final = trie.nodes.where("n_ends > 0").join(trie.end_digests(), "node_id")
+    return inner.unionByName(final).select(
+        *("conv_id", "depth", "parent_conv_id", "n_convs"),
+        *("n_children", "n_leaves", "saved_tokens", "ends_sha256"),
+    )
+
+
+def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash, and the smallest id among those that it is linked to."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"))
+    return groups.selectExpr(
+        "id AS doc_id", "lpad(lower(hex(fingerprint)), 16, '0') AS fingerprint", "component_id"
+    )

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import string
+import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import xxhash
+
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -123,3 +127,59 @@ def benchmark_overlaps(texts: list, items: list[tuple], window: int = 10) -> lis
             (len(found), len(hit_words), sorted({i for n, k in hits for i in owners[found[n : n + k]]}))
         )
     return results
+
+
+def feature_buckets(text: str | None, max_words: int = 1, n_buckets: int = 10_000) -> list[int]:
+    found, widths = plain_words(text), range(1, max_words + 1)
+    features = (" ".join(found[n : n + k]) for k in widths for n in range(len(found) - k + 1))
+    return [zlib.crc32(feature.encode()) % n_buckets for feature in features]
+
+
+def importance_ranks(texts: dict, target, max_words: int = 1, percent: int = 10) -> dict[int, tuple]:
+    buckets = {name: feature_buckets(text, max_words) for name, text in texts.items()}
+    s = Counter(bucket for own in buckets.values() for bucket in own)
+    t = Counter(bucket for text in target for bucket in feature_buckets(text, max_words))
+    all_s, all_t = s.total() + 10_000, t.total() + 10_000
+    gains = {b: math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t))) for b in s}
+    weights = {name: sum(map(gains.get, own)) for name, own in buckets.items()}
+
+    def score(name: int) -> int:
+        h = int(hashlib.sha256(f"2024:{name}".encode()).hexdigest()[:8], 16)
+        return weights[name] + math.floor(-1000 * math.log(-math.log((h + 0.5) / 2**32)))
+
+    eligible = sorted((n for n in texts if len(plain_words(texts[n])) >= 20), key=lambda n: (-score(n), n))
+    ranks = {name: place for place, name in enumerate(eligible[: percent * len(eligible) // 100], 1)}
+    return {name: (len(buckets[name]), weights[name], score(name), ranks.get(name)) for name in texts}
+
+
+def prefix_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    members = defaultdict(list)
+    for name in sorted(conversations):
+        turns = tuple((role or "", text or "") for role, text in conversations[name])
+        for depth in range(len(turns) + 1):
+            members[turns[:depth]].append(name)
+    children, nodes = Counter(prefix[:-1] for prefix in members if prefix), []
+    for prefix, names in members.items():
+        subtree = [other for other in members if other[: len(prefix)] == prefix]
+        ends = ",".join(str(name) for name in names if len(conversations[name]) == len(prefix))
+        nodes.append(
+            (
+                *(names[0], len(prefix), members[prefix[:-1]][0] if prefix else None, len(names)),
+                *(children[prefix], sum(not children[other] for other in subtree)),
+                sum((len(members[other]) - 1) * len(words(other[-1][1])) for other in subtree if other),
+                hashlib.sha256(ends.encode()).hexdigest(),
+            )
+        )
+    return nodes
+
+
+def simhash(text: str | None, width: int = 3) -> int:
+    found = words(lower(text))
+    runs = (" ".join(found[n : n + width]) for n in range(max(len(found) - width + 1, bool(found))))
+    hashes = [f"{xxhash.xxh64_intdigest(run.encode(), 42):064b}" for run in runs]
+    return sum(1 << 63 - n for n, bits in enumerate(zip(*hashes)) if 2 * bits.count("1") > len(hashes))
+
+
+def hamming_links(values: dict, radius: int = 2) -> dict[tuple, int]:
+    distances = {(a, b): ((values[a] ^ values[b]) % 2**64).bit_count() for a, b in combinations(sorted(values), 2)}
+    return {pair: distance for pair, distance in distances.items() if distance <= radius}
