@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -19,6 +22,7 @@ from cinefold.sources.filesystem import Location
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[tuple[str, str], str] = {}
+_to_release: ContextVar[list[Location] | None] = ContextVar("to_release", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,6 +65,8 @@ def snapshot(df: DataFrame, **figures: Column) -> Snapshot:
     """Write ``df`` to scratch storage, computing the aggregates ``figures`` in the same pass."""
     spark = df.sparkSession
     location = scratch_location(spark, "snapshot")
+    if (written := _to_release.get()) is not None:
+        written.append(location)
     seen = Observation()
     measures = [figure.alias(name) for name, figure in figures.items()]
     df.observe(seen, F.expr("count(1) AS _rows"), *measures).write.parquet(location.path)
@@ -72,3 +78,16 @@ def snapshot(df: DataFrame, **figures: Column) -> Snapshot:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and return it read back from scratch storage."""
     return snapshot(df).data
+
+
+@contextmanager
+def intermediate_tables() -> Iterator[list[Snapshot]]:
+    """Release all snapshots that this thread takes in the block, except those added to the list."""
+    written, kept = [], []
+    token = _to_release.set(written)
+    try:
+        yield kept
+    finally:
+        _to_release.reset(token)
+        for location in set(written) - {table._location for table in kept}:
+            location.remove()

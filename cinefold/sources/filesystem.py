@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cached_property
 from urllib.parse import unquote
 
@@ -76,10 +77,14 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        self.write([text.encode()])
+
+    def write(self, pieces: Iterable[bytes]) -> None:
         """Create the file. An existing file is an error."""
         stream = self._files.create(self._path, False)
         try:
-            stream.write(text.encode())
+            for piece in pieces:
+                stream.write(piece)
         finally:
             stream.close()
 
