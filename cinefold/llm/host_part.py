@@ -7,6 +7,7 @@ the parts of a host, and all decisions are made from those sums.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -15,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from cinefold.llm.arrays import GOLDEN, distinct, mix, owners_of, ranges, runs, starts_of, sums_of
-from cinefold.llm.html_blocks import ARTICLE, FURNITURE
+from cinefold.llm.html_blocks import ARTICLE, FURNITURE, UNMARKED, Block, claim
 from cinefold.llm.suffix_array import Repeats, find_repeats
 from cinefold.llm.words import split_words
 
@@ -25,6 +26,8 @@ Counts = Mapping[str, np.ndarray]
 # The hash of no tokens. Every page has this passage, so its count is that of the pages.
 _EMPTY_PASSAGE = 0
 
+_FACTS = np.dtype(list(zip(Block._fields[1:], "<u4 ? ? ? <i4 <i4 <i4 i1 i1".split(), strict=True)))
+
 
 @dataclass(frozen=True)
 class Thresholds:
@@ -37,22 +40,28 @@ class Thresholds:
     slot_coverage: float = 0.7
 
 
+def pack_blocks(blocks: list[Block]) -> bytes:
+    """A page as it is shuffled: a line per block, an empty line and the other fields, all compressed."""
+    lines = "\n".join(block.text for block in blocks).encode(errors="replace")
+    return zlib.compress(lines + b"\n\n" + np.array([block[1:] for block in blocks], _FACTS).tobytes())
+
+
 class HostPart:
     """Pages with ``id, url, blocks, content, speaks``. Of equal ones that speak, one is counted."""
 
     def __init__(self, pages: pa.Table, thresholds: Thresholds) -> None:
         self.pages, self.thresholds = pages, thresholds
-        blocks = pages["blocks"].combine_chunks()
-        self.per_page = blocks.value_lengths().to_numpy().astype(np.int64)
-        self.texts, *facts = blocks.flatten().flatten()
-        slots, zones, self.is_headline, self.depths, self.shared_depths = map(np.asarray, facts)
+        lines, fields = zip(*(zlib.decompress(page).split(b"\n\n", 1) for page in pages["blocks"].to_pylist()))
+        self.texts = [text for page in lines if page for text in page.split(b"\n")]
+        self.per_page = np.fromiter(map(len, fields), np.int64) // _FACTS.itemsize
+        self.blocks = np.frombuffer(b"".join(fields), _FACTS)
+        slots, zones = self.blocks["slot"].astype(np.int64), self.blocks["zone"]
         self.slot_names, self.slots = np.unique(slots, return_inverse=True)
         self.in_article = zones == ARTICLE
-        has_article = np.repeat(sums_of(self.in_article, self.per_page) > 0, self.per_page)
-        self.furniture = (zones == FURNITURE) | has_article & ~self.in_article
+        self.furniture = (zones == FURNITURE) | (zones == UNMARKED) & self.blocks["is_link"]
 
         # A block opens with its slot, repeated until even a block of one word can be a long repeat.
-        words = split_words(self.texts.cast(pa.large_binary()).to_pylist())
+        words = split_words(self.texts)
         self.n_words = words.per_text
         n_tokens = np.maximum(self.n_words + 1, thresholds.min_tokens)
         self.tokens = np.repeat(mix(slots, 1), n_tokens)
@@ -119,17 +128,21 @@ class HostPart:
         """The main text of each page, given the host's counts for its passages and this part's slots."""
         repeated, sitewide = self._coverage(witnessed)
         in_template = slots["n_repeated"] >= self.thresholds.slot_coverage * np.maximum(slots["n_words"], 1)
-        boilerplate = sitewide | repeated & in_template[self.slots] & ~(self.in_article & self.is_headline)
-        unique = ~boilerplate & ~self.furniture
-        slot_weights = (slots["n_open"] - in_template * slots["n_both"])[self.slots]
-        kept = unique & (self.in_article | self._around_main_slot(unique & ~self.in_article, slot_weights))
+        boilerplate = sitewide | repeated & in_template[self.slots]
+        main = self._main_region(~boilerplate)
+        unique, slot_weights = main & ~boilerplate, (slots["n_open"] - in_template * slots["n_both"])[self.slots]
+        article = main & (self.in_article | self._around_main_slot(unique & ~self.in_article, slot_weights))
+        # Articles share headings, cells and quotations. Only a long one on most pages is the template's.
+        is_structure = self.blocks["is_structure"] & ~(sitewide & self._is_long())
+        kept = article & (unique | is_structure)
         bounds = np.append(0, np.cumsum(sums_of(kept, self.per_page)))
+        texts = pa.array(self.texts, pa.string()).filter(kept)
         return pa.table(
             {
                 "id": self.pages["id"],
                 "url": self.pages["url"],
-                "text": pc.binary_join(pa.ListArray.from_arrays(bounds, self.texts.filter(kept)), " "),
-                "n_repeated_words": self._words_per_page(boilerplate),
+                "text": pc.binary_join(pa.ListArray.from_arrays(bounds, texts), " "),
+                "n_repeated_words": self._words_per_page(~kept & boilerplate),
                 "n_furniture_words": self._words_per_page(~kept & ~boilerplate),
             }
         )
@@ -150,6 +163,10 @@ class HostPart:
     def _words_per_page(self, chosen: np.ndarray) -> np.ndarray:
         return sums_of(self.n_words * chosen, self.per_page)
 
+    def _is_long(self) -> np.ndarray:
+        """Whether each block fills a passage without padding."""
+        return self.n_words + 1 >= self.thresholds.min_tokens
+
     def _mostly_covered(self, repeats: Repeats, chosen: np.ndarray) -> np.ndarray:
         covered = repeats.covered(chosen, len(self.tokens))
         return 2 * sums_of(covered[self.word_places], self.n_words) > self.n_words
@@ -163,27 +180,46 @@ class HostPart:
             needed = max(min_pages, min_share * n_originals)
             return self._mostly_covered(repeats, witnessed["n_pages"] >= needed)
 
-        within = shared_by(*self.thresholds.sitewide_in_article)
+        within = shared_by(*self.thresholds.sitewide_in_article) & self._is_long()
         has_more = np.repeat(self._words_per_page(self.in_article & ~within) > 0, self.per_page)
         sitewide = np.where(self.in_article, within & has_more, shared_by(*self.thresholds.sitewide))
         return shared_by(*self.thresholds.repeated), sitewide
 
+    def _main_region(self, unique: np.ndarray) -> np.ndarray:
+        """The blocks of the region whose ``unique`` words give it the best claim on each page.
+
+        The earliest wins a tie. Without any claim, the best marked region that is no furniture wins.
+        """
+        blocks, pages = self.blocks, owners_of(self.per_page)
+        _, first, regions = np.unique(pages << 32 | blocks["region"], return_index=True, return_inverse=True)
+        body_words = self.n_words * (unique & ~blocks["is_headline"] & ~blocks["is_link"])
+        credits, is_furniture = blocks["credit"][first], blocks["zone"][first] == FURNITURE
+        claims = claim(np.bincount(regions, body_words), credits)
+        order = np.lexsort((-credits, is_furniture, -claims, pages[first]))
+        wins = np.zeros(len(first), bool)
+        wins[order[runs(pages[first][order])[0]]] = True
+        return (wins & ((claims > 0) | ~is_furniture))[regions] & (self.in_article | ~blocks["is_link"])
+
     def _around_main_slot(self, unique: np.ndarray, slot_weights: np.ndarray) -> np.ndarray:
         """Where the article lies on pages whose markup does not say.
 
         Its body fills the slot with the most ``unique`` words on the host. It takes up the smallest
         element around that body, and reaches back to a headline. Teasers and comments lie in others.
+        If that element is the whole page, the article runs from its first unique block to its last.
         """
-        around, weights = np.zeros_like(unique), slot_weights * unique
+        around, weights = np.zeros_like(unique), (slot_weights + 1) * unique
+        depths, shared_depths, is_headline = (self.blocks[n] for n in ("depth", "shared_depth", "is_headline"))
         for start, end in zip(starts_of(self.per_page), np.cumsum(self.per_page)):
             if not unique[start:end].any():
                 continue
             first, last = start + np.flatnonzero(weights[start:end] == weights[start:end].max())[[0, -1]]
-            depth = self.shared_depths[first + 1 : last + 1].min(initial=self.depths[first] - 1)
-            breaks = start + np.flatnonzero(self.shared_depths[start:end] < depth)
-            headlines = start + np.flatnonzero(self.is_headline[start:last] & unique[start:last])
-            first, end = breaks[breaks <= first].max(initial=start), breaks[breaks > last].min(initial=end)
-            around[headlines[-1:].min(initial=first) : end] = True
+            depth = shared_depths[first + 1 : last + 1].min(initial=depths[first] - 1)
+            breaks = start + np.flatnonzero(shared_depths[start:end] < depth)
+            headlines = start + np.flatnonzero(is_headline[start:last] & unique[start:last])
+            first, stop = breaks[breaks <= first].max(initial=start), breaks[breaks > last].min(initial=end)
+            if (first, stop) == (start, end):
+                first, stop = start + np.flatnonzero(unique[start:end])[[0, -1]] + [0, 1]
+            around[headlines[-1:].min(initial=first) : stop] = True
         return around
 
 

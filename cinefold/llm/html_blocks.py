@@ -5,14 +5,24 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
 # What the markup says about a block. Furniture is all that surrounds the article.
-UNMARKED, ARTICLE, FURNITURE, HIDDEN = range(4)
+UNMARKED, ARTICLE, FURNITURE = range(3)
 
 MAX_LINK_SHARE = 0.7
 
+# Markup is only evidence. Each point of credit doubles what a region's words weigh when the regions of
+# a page compete to be its article.
+MAIN_CREDIT = ARTICLE_CREDIT = 1
+HEADLINE_CREDIT = 2
+FURNITURE_CREDIT = -2
+COMMENT_CREDIT = -6
+# Without a headline, furniture needs this many words to be taken for an article after all.
+MIN_OVERRULING_WORDS = 20
+
 # HTML elements by how they are treated. Any other one begins a block.
 INLINE_TAGS = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q ruby s samp small span "
@@ -22,14 +32,23 @@ VOID_TAGS = set("area base br col embed hr img input link meta param source trac
 HIDDEN_TAGS = set("audio canvas iframe noscript object script style svg template title video".split())
 FURNITURE_TAGS = set("aside button dialog footer form label menu nav select textarea".split())
 SELF_ENDING_TAGS = set("dd dt li option td th tr".split())
-
-# Words in a class, id or ARIA role that mark furniture, and class names that only mention it.
-FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer masthead menu nav navbar navigation newsletter notice "
-    "pagination popup promo related replies reply share sidebar social sponsored subscribe".split()
+STRUCTURE_TAGS = set("caption dd dt figcaption h1 h2 h3 h4 h5 h6 li pre summary td th".split())
+
+# A class, id or ARIA role marks furniture if it ends in one of these words, packaging aside. So
+# ``related-posts`` does, and ``related-work`` or ``comments-open`` do not.
+COMMENT_WORDS = set("comment commentlist comments replies reply".split())
+FURNITURE_WORDS = COMMENT_WORDS | set(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs complementary consent contentinfo "
+    "cookie cookies footer masthead menu nav navbar navigation newsletter notice pagination popup promo "
+    "related share sidebar social sponsored subscribe".split()
+)
+PACKAGING_WORDS = set(
+    "area articles author bar block body bottom box button buttons container content form icons inner item "
+    "items left link links list main meta outer panel post posts primary right secondary section signup "
+    "slot stories text thread top unit widget widgets wrap wrapper".split()
 )
-_MENTION = re.compile(r"\S*\b(?:has|no|with|category|tag)[-_]\S*")
+_MENTION = re.compile(r"\b(?:has|no|with|category|tag)[-_]")
+_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
 
@@ -37,14 +56,37 @@ class Block(NamedTuple):
     """``slot`` is a hash of the block's place in the page's template.
 
     ``depth`` counts the elements around the block, ``shared_depth`` those also around the one before.
+    ``region`` numbers the innermost marked element around it, which has that ``zone`` and ``credit``.
+    Headings, quotations, list items and table cells are an article's structure, unless they are links.
     """
 
     text: str
     slot: int
-    zone: int
     is_headline: bool
+    is_structure: bool
+    is_link: bool
     depth: int
     shared_depth: int
+    region: int
+    zone: int = UNMARKED
+    credit: int = 0
+
+
+@dataclass
+class _Region:
+    """The page, or an element that is marked as its main part, as an article or as furniture."""
+
+    number: int
+    outer: _Region | None
+    mark: int
+    credit: int
+    in_article: bool = False
+    has_headline: bool = False
+    n_words: int = 0
+
+    @property
+    def full_credit(self) -> int:
+        return self.credit + HEADLINE_CREDIT * self.has_headline
 
 
 class _Element(NamedTuple):
@@ -52,31 +94,55 @@ class _Element(NamedTuple):
     block_tag: str
     path: int
     slot: int
-    zone: int
+    region: _Region
+    is_hidden: bool
     depth: int
     ends_block: bool
 
 
-def _zone(tag: str, attributes: dict[str, str | None], outer: int) -> int:
+def claim(n_words, credit):
+    """The weight of a region's claim to be the article. It works on numbers and on arrays of them."""
+    overrules = (n_words >= MIN_OVERRULING_WORDS) & (credit > COMMENT_CREDIT + ARTICLE_CREDIT)
+    return n_words * 2.0**credit * ((credit > FURNITURE_CREDIT) | overrules)
+
+
+def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
     style = (attributes.get("style") or "").replace(" ", "")
-    if outer == HIDDEN or tag in HIDDEN_TAGS or "hidden" in attributes or "display:none" in style:
-        return HIDDEN
-    if tag in ("html", "body", "main") or attributes.get("role") == "main":
-        return outer if outer == ARTICLE else UNMARKED
-    if tag in FURNITURE_TAGS or tag == "header" and outer != ARTICLE:
-        return FURNITURE
-    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).lower()
-    if names and not FURNITURE_WORDS.isdisjoint(re.findall("[a-z]+", _MENTION.sub("", names))):
-        return FURNITURE
-    is_article = tag == "article" or attributes.get("itemprop") == "articleBody"
-    return ARTICLE if is_article and outer == UNMARKED else outer
+    return tag in HIDDEN_TAGS or "hidden" in attributes or "display:none" in style
+
+
+def _last_words(attributes: dict[str, str | None]) -> set[str]:
+    found = set()
+    for name in " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split():
+        words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in PACKAGING_WORDS]
+        found.update(() if _MENTION.search(name.lower()) else words[-1:])
+    return found
+
+
+def _mark(tag: str, attributes: dict[str, str | None], outer: _Region) -> tuple[int, int] | None:
+    """The mark and the credit of the region that an element opens, if it opens one."""
+    if tag in ("html", "body"):
+        return None
+    if tag == "main" or attributes.get("role") == "main":
+        return None if outer.mark == ARTICLE else (UNMARKED, MAIN_CREDIT)
+    named = _last_words(attributes) if attributes else set()
+    if named & COMMENT_WORDS:
+        return FURNITURE, COMMENT_CREDIT
+    if tag == "article" and outer.in_article:
+        return FURNITURE, min(outer.credit, 2 * FURNITURE_CREDIT)
+    if tag in FURNITURE_TAGS or named & FURNITURE_WORDS or tag == "header" and outer.mark != ARTICLE:
+        return FURNITURE, min(outer.credit, FURNITURE_CREDIT)
+    if tag == "article" or attributes.get("itemprop") == "articleBody" and outer.mark != ARTICLE:
+        return ARTICLE, outer.credit + ARTICLE_CREDIT
+    return None
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self._open = [_Element("", "", 0, 0, UNMARKED, 1, True)]
+        self.regions = [_Region(0, None, UNMARKED, 0)]
+        self._open = [_Element("", "", 0, 0, self.regions[0], False, 1, True)]
         self._n_open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked_chars = self._shared_depth = 0
@@ -89,18 +155,21 @@ class _BlockReader(HTMLParser):
         if is_block and (inside == "p" and tag not in HIDDEN_TAGS or inside == tag in SELF_ENDING_TAGS):
             self.handle_endtag(inside)
         outer, attributes = self._open[-1], dict(attrs)
-        zone = _zone(tag, attributes, outer.zone)
-        if zone != HIDDEN and (is_block or zone != outer.zone):
+        is_hidden, region = outer.is_hidden or _is_hidden(tag, attributes), outer.region
+        if not is_hidden and (marked := _mark(tag, attributes, region)):
+            region = _Region(len(self.regions), region, *marked, region.in_article or tag == "article")
+            self.regions.append(region)
+        if not is_hidden and (is_block or region is not outer.region):
             self.end_block()
             # A slot is the path of tags and the nearest class name, without any numbers in it.
             path, name = zlib.crc32(tag.encode(), outer.path), attributes.get("class")
             named = name and tag not in ("html", "body")
             label = re.sub("[0-9]+", "", name) if named else tag
             slot = zlib.crc32(label.encode(), path if named else outer.slot)
-            self._open.append(_Element(tag, tag, path, slot, zone, outer.depth + 1, True))
+            self._open.append(_Element(tag, tag, path, slot, region, False, outer.depth + 1, True))
         else:
-            block_tag = tag if is_block else inside
-            self._open.append(outer._replace(tag=tag, block_tag=block_tag, zone=zone, ends_block=False))
+            inner = outer._replace(tag=tag, is_hidden=is_hidden, ends_block=False)
+            self._open.append(inner._replace(block_tag=tag) if is_block else inner)
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -112,7 +181,7 @@ class _BlockReader(HTMLParser):
             self._shared_depth = min(self._shared_depth, self._open[-1].depth)
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].zone != HIDDEN:
+        if not self._open[-1].is_hidden:
             self._pieces.append(data)
             self._linked_chars += len(data.strip()) if self._n_open["a"] else 0
 
@@ -121,19 +190,39 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._pieces).split()):
-            inner = self._open[-1]
-            is_menu = inner.zone == UNMARKED and self._linked_chars > MAX_LINK_SHARE * len(text)
-            zone, is_headline = FURNITURE if is_menu else inner.zone, inner.block_tag == "h1"
-            self.blocks.append(Block(text, inner.slot, zone, is_headline, inner.depth, self._shared_depth))
+        if words := "".join(self._pieces).split():
+            text, inner = " ".join(words), self._open[-1]
+            is_headline, is_link = inner.block_tag == "h1", self._linked_chars > MAX_LINK_SHARE * len(text)
+            is_structure = inner.block_tag in STRUCTURE_TAGS or self._n_open["blockquote"] > 0
+            kinds = is_headline, is_headline or is_structure and not is_link, is_link
+            self.blocks.append(Block(text, inner.slot, *kinds, inner.depth, self._shared_depth, inner.region.number))
+            inner.region.has_headline |= is_headline
+            inner.region.n_words += 0 if is_headline or is_link else len(words)
             self._shared_depth = inner.depth
         self._pieces, self._linked_chars = [], 0
 
 
 def read_blocks(html: str) -> list[Block]:
-    """The non-empty blocks in page order, with references decoded and white space collapsed."""
+    """The non-empty blocks in page order, with references decoded and white space collapsed.
+
+    Furniture is what lies in an element so marked, unless that element holds the page's likeliest
+    article. So no wrapper's tag or name can take the article away.
+    """
     reader = _BlockReader()
     reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    regions, wrappers, zones = reader.regions, set(), [UNMARKED]
+    likeliest = max(regions, key=lambda region: claim(region.n_words, region.full_credit))
+    while likeliest:
+        wrappers.add(likeliest.number)
+        likeliest = likeliest.outer
+    for region in regions[1:]:
+        if region.number in wrappers or region.mark == UNMARKED:
+            zones.append(ARTICLE if region.mark == ARTICLE or region.in_article else UNMARKED)
+        else:
+            zones.append(max(region.mark, zones[region.outer.number]))
+    return [
+        block._replace(zone=zones[block.region], credit=regions[block.region].full_credit)
+        for block in reader.blocks
+    ]

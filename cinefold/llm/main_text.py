@@ -3,8 +3,9 @@
 The visible text of a host's pages is concatenated into one stream of words and markup tokens, and a
 suffix array finds the long substrings that distinct pages share. Articles get copied too, so a
 covered block is boilerplate only if its slot in the template is nearly always covered, or if most
-of the host's pages have it. What repetition cannot show, such as reader comments or the menu of a
-host with a single page, is left to the markup and to how the elements are nested.
+of the host's pages have it. The article is then the region of the page with the most words left.
+Markup weighs in on that choice and removes what never repeats, such as reader comments or the menu of
+a host with a single page, but no element around the article can remove it.
 
 A large host is dealt into parts, each with a suffix array of its own. A passage may repeat on the
 host and in no single part, so all passages are added up, in shards by hash. To keep that shuffle
@@ -22,27 +23,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cinefold.functions.names import column
 from cinefold.llm.arrays import runs, scale_to
-from cinefold.llm.host_part import Counts, HostPart, Thresholds
-from cinefold.llm.html_blocks import Block, read_blocks
+from cinefold.llm.host_part import Counts, HostPart, Thresholds, pack_blocks
+from cinefold.llm.html_blocks import read_blocks
 from cinefold.llm.words import text_function
-from cinefold.operators.skew import salted_join
-from cinefold.scratch import materialize, snapshot
+from cinefold.operators.skew import salted_join, shuffle_partitions
+from cinefold.scratch import snapshot
 
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 MAX_BROADCAST_ROWS = 1_000_000
 # Copies of a page meet in one part, unless they would fill more than this share of it.
 CROWD_SHARE = 0.25
-
-_BLOCKS = pa.list_(
-    pa.struct(zip(Block._fields, (pa.string(), pa.int64(), pa.int8(), pa.bool_(), pa.int32(), pa.int32())))
-)
-_BLOCK_FIELDS = f"blocks: {from_arrow_type(_BLOCKS).simpleString()}"
+PARTS_PER_TASK = 8
 
 # A passage is frequent from ``min_pages`` pages on.
 _HOST = ("host", "n_parts", "min_pages")
@@ -69,9 +66,11 @@ def extract_main_text(
     A task holds about ``part_pages`` pages or ``part_bytes`` of HTML at a time. Neither changes the
     result, because all counts are taken over the whole host.
 
-    Null, empty and wordless pages give an empty text. Pages without a host form one host. Pages
-    with the same HTML count once, so copies and repeated rows keep their text. Other columns of
-    ``pages`` are ignored.
+    Null, empty and wordless pages give an empty text, and an empty table gives no rows. Pages
+    without a host form one host. Pages with the same HTML count once, so copies and repeated rows
+    keep their text. Of two regions with an equal claim the earlier is the article; slots that tie
+    both belong to it. A very long page is kept whole, and takes about twenty times its size in a
+    task's memory. Other columns of ``pages`` are ignored.
     """
     identity, url, html = column(id_col), column(url_col), column(html_col)
     host = F.xxhash64(F.coalesce(F.lower(F.regexp_extract(url, HOST_PATTERN, 1)), F.lit("")))
@@ -80,30 +79,34 @@ def extract_main_text(
         F.xxhash64(host, html).alias("content"),
         F.xxhash64(identity, url, html).alias("ticket"),
     )
-    dealt = _deal(placed, thresholds, part_pages, part_bytes)
+    dealt, n_tasks = _deal(placed, thresholds, part_pages, part_bytes)
     result = dealt.selectExpr("id", "url", "'' AS text", "0L AS n_repeated_words", "0L AS n_furniture_words")
-    blocks = text_function(_parse, _BLOCK_FIELDS)(F.col("html"))["blocks"]
+    blocks = text_function(_parse, "blocks: binary")(F.col("html"))["blocks"]
     whole, split = (
         dealt.where(size).withColumn("blocks", blocks).drop("html")
         for size in ("n_parts IS NULL", "n_parts IS NOT NULL")
     )
     schema = result.schema.toNullable()
-    cleaned = whole.groupBy("host").applyInArrow(lambda own: _clean_whole_host(own, thresholds), schema)
-    return cleaned.union(_clean_split_hosts(split, thresholds, part_bytes, schema))
+    hosts = whole.repartition(n_tasks, "host").groupBy("host")
+    cleaned = hosts.applyInArrow(lambda own: _clean_whole_host(own, thresholds), schema)
+    return cleaned.union(_clean_split_hosts(split, thresholds, part_bytes, n_tasks, schema))
 
 
 def _parse(pages: list[bytes]) -> dict[str, pa.Array]:
-    return {"blocks": pa.array([read_blocks(page.decode(errors="replace")) for page in pages], _BLOCKS)}
+    return {"blocks": pa.array([pack_blocks(read_blocks(page.decode(errors="replace"))) for page in pages])}
+
 
+def _deal(
+    pages: DataFrame, thresholds: Thresholds, part_pages: int, part_bytes: int
+) -> tuple[DataFrame, int]:
+    """Give each page of a large host its ``part``, and say how many tasks all parts and hosts need.
 
-def _deal(pages: DataFrame, thresholds: Thresholds, part_pages: int, part_bytes: int) -> DataFrame:
-    """Give each page of a large host its ``part``. A crowd of copies is spread, and one ``speaks`` for it."""
+    A crowd of copies is spread, and one ``speaks`` for it.
+    """
     load = F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes)
-    contents = materialize(
-        pages.groupBy("host", "content").agg(
-            load.cast("decimal(28, 12)").alias("load"), F.min("ticket").alias("speaker")
-        )
-    )
+    facts = load.cast("decimal(28, 12)").alias("load"), F.min("ticket").alias("speaker")
+    measured = snapshot(pages.groupBy("host", "content").agg(*facts), load=F.sum("load"))
+    contents, n_tasks = measured.data, math.ceil((measured.figures["load"] or 0) / PARTS_PER_TASK)
     min_pages, min_share = thresholds.repeated
     hosts = contents.groupBy("host").agg(
         F.ceil(F.sum("load")).cast("long").alias("n_parts"),
@@ -116,11 +119,12 @@ def _deal(pages: DataFrame, thresholds: Thresholds, part_pages: int, part_bytes:
             pages = pages.join(F.broadcast(facts.data), key, "left")
         else:
             pages = salted_join(pages, facts.data, key, by="ticket", how="left")
-    return pages.selectExpr(
+    dealt = pages.selectExpr(
         *(*_HOST, "id", "url", "html", "content"),
         "pmod(if(speaker IS NULL, content, ticket), n_parts) AS part",
         "coalesce(speaker = ticket, true) AS speaks",
     )
+    return dealt, max(n_tasks, shuffle_partitions(pages))
 
 
 def _clean_whole_host(pages: pa.Table, thresholds: Thresholds) -> pa.Table:
@@ -131,20 +135,20 @@ def _clean_whole_host(pages: pa.Table, thresholds: Thresholds) -> pa.Table:
 
 
 def _clean_split_hosts(
-    pages: DataFrame, thresholds: Thresholds, part_bytes: int, schema: StructType
+    pages: DataFrame, thresholds: Thresholds, part_bytes: int, n_tasks: int, schema: StructType
 ) -> DataFrame:
     """The steps of ``_clean_whole_host``, with the counts added up over the parts after each.
 
     All steps are one plan and read the same shuffle, so the pages are parsed and shuffled once.
     """
-    parts = pages.repartition("host", "part").groupBy("host", "part")
+    parts = pages.repartition(n_tasks, "host", "part").groupBy("host", "part")
     packed = StructType.fromDDL(_PACKED)
 
     def visit(work: Callable[..., pa.Table], fields: StructType, told: DataFrame | None) -> DataFrame:
         if told is None:
             return parts.applyInArrow(lambda own: work(own), fields)
         nothing = to_arrow_schema(fields).empty_table()
-        met = parts.cogroup(told.groupBy("host", "part"))
+        met = parts.cogroup(told.repartition(n_tasks, "host", "part").groupBy("host", "part"))
         return met.applyInArrow(lambda own, facts: work(own, facts) if len(own) else nothing, fields)
 
     def count(work: Callable[..., Counts], told: DataFrame | None = None, floor: int = 0) -> DataFrame:
@@ -156,7 +160,8 @@ def _clean_split_hosts(
             shards = scale_to(counts["passage"].view(np.uint64), n_parts)
             return _pack(counts, "shard", shards, host=host, floor=floor or min_pages, part=part)
 
-        return visit(send, packed, told).groupBy("host", "shard").applyInArrow(_add_up, packed)
+        sent = visit(send, packed, told).repartition(n_tasks, "host", "shard")
+        return sent.groupBy("host", "shard").applyInArrow(_add_up, packed)
 
     def n_bits(part: HostPart) -> int:
         # With four prefixes for each byte of the host, few passages share theirs by chance.

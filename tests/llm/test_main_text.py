@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -175,3 +176,93 @@ def test_odd_rows(spark):
     expected = [(page_id, url, text if page_id == 1 else "", 0, 0) for page_id, url, _ in rows]
     assert_rows(extract_main_text(pages), expected)
     assert extract_main_text(pages.limit(0)).count() == 0
+
+
+# Each layout puts a title, two paragraphs and something that is not the article on a page.
+LAYOUTS = (
+    '<div class="content-sidebar-wrap"><article><h1>{}</h1><p>{}<p>{}</article><div class=sidebar>{}</div></div>',
+    '<div class="content-sidebar-wrap"><div><h2>{}</h2><p>{}<p>{}</div><div class="sidebar">{}</div></div>',
+    '<article class="post comments-open"><h1>{}</h1><p>{}<p>{}</p><div id="comments"><p>{}</div></article>',
+    "<form><div><h1>{}</h1><p>{}<p>{}</div><aside>{}</aside></form>",
+    "<nav><a>Home</a><article><h1>{}</h1><p>{}<p>{}</article><footer>{}</footer>",
+    "<main><h1>{}</h1><p>{}<p>{}</main><article><p>{}</article>",
+    "<main><h2>{}</h2><p>{}<p>{}</p><article><p>{}</article></main>",
+    '<article><h1>{}</h1><p>{}<section id="related-work"><p>{}</section><div class="related-posts">{}</article>',
+    "<article><header><h1>{}</h1></header><p>{}<p>{}</p><section><article><p>{}</article></section></article>",
+)
+
+
+@pytest.mark.parametrize("n_pages", [1, 12])
+def test_no_wrapper_removes_the_article_and_no_teaser_replaces_it(spark, n_pages):
+    articles = [(paragraph(n, 6), paragraph(100 + n), paragraph(200 + n)) for n in range(n_pages)]
+    pages = [
+        (f"//{host}.example", layout.format(*article, paragraph(300 + n, 25)))
+        for host, layout in enumerate(LAYOUTS)
+        for n, article in enumerate(articles)
+    ]
+    assert extracted(spark, pages) == list(map(" ".join, articles)) * len(LAYOUTS)
+
+
+def test_long_comments_do_not_replace_a_short_article_and_furniture_alone_is_none(spark):
+    comments = f'<ol class="comment-list"><li><p>{paragraph(1, 400)}</ol>'
+    pages = [f"<div><p>{paragraph(0, 12)}</div>{comments}", f"<nav>Home</nav>{comments}<footer>Imprint</footer>"]
+    assert extracted(spark, [(f"//{n}.example", page) for n, page in enumerate(pages)]) == [paragraph(0, 12), ""]
+
+
+@pytest.mark.parametrize("part_pages", [2_000, 40])
+def test_shared_headings_cells_and_quotations_belong_to_their_articles(spark, part_pages):
+    def parts(n: int) -> list[str]:
+        return [paragraph(n), "Ingredients", *[paragraph(999, 20)] * (n < 2), paragraph(500 + n), "Vegan", "Yes"]
+
+    def body(n: int) -> str:
+        quote = "<blockquote><p>{}</blockquote>" * (n < 2)
+        return f"<p>{{}}<h2>{{}}</h2>{quote}<p>{{}}<table><tr><th>{{}}<td>{{}}</table>".format(*parts(n))
+
+    pages = [("//a.example", f"<article>{body(n)}</article>") for n in range(100)]
+    pages += [("//b.example", unmarked_page(0, n, body(n))) for n in range(100)]
+    assert extracted(spark, pages, part_pages=part_pages) == [" ".join(parts(n)) for n in range(100)] * 2
+
+
+def plain_extraction(pages: list[list[tuple[str, str]]]) -> list[str]:
+    """The rules, block by block, for one host's distinct pages of ``(slot, text)`` in an ``<article>``."""
+    streams = [
+        [(n, token) for n, (slot, text) in enumerate(page) for token in ((slot,), *text.split())] for page in pages
+    ]
+    passages = [[tuple(t for _, t in own[at : at + 6]) for at in range(len(own) - 5)] for own in streams]
+
+    def covered(witnesses: list[int], min_pages: float) -> set[tuple[int, int]]:
+        support, words = Counter(passage for n in witnesses for passage in set(passages[n])), Counter()
+        for n, stream in enumerate(streams):
+            places = {at + k for at, one in enumerate(passages[n]) if support[one] >= min_pages for k in range(6)}
+            words.update((n, stream[at][0]) for at in places if isinstance(stream[at][1], str))
+        return {block for block, n_words in words.items() if 2 * n_words > sizes[block]}
+
+    sizes = {(n, k): len(text.split()) for n, page in enumerate(pages) for k, (_, text) in enumerate(page)}
+    originals = sorted({n for n, _ in sizes.keys() - covered(range(len(pages)), 2)})
+    repeated, sitewide = covered(originals, 2), covered(originals, max(5, 0.8 * len(originals)))
+    balance, in_slot, repeated_in_slot = Counter(), Counter(), Counter()
+    for n, k in sizes.keys() - sitewide:
+        balance[n] += sizes[n, k] * (1 if (n, k) in repeated else -1)
+    for n, k in (block for block in sizes if balance[block[0]] <= 0):
+        in_slot[pages[n][k][0]] += sizes[n, k]
+        repeated_in_slot[pages[n][k][0]] += sizes[n, k] * ((n, k) in repeated)
+    template = {slot for slot, n_words in in_slot.items() if repeated_in_slot[slot] >= 0.7 * n_words}
+    gone = sitewide | {(n, k) for n, k in repeated if pages[n][k][0] in template}
+    return [" ".join(text for k, (_, text) in enumerate(page) if (n, k) not in gone) for n, page in enumerate(pages)]
+
+
+@pytest.mark.parametrize("part_pages", [2_000, 9])
+def test_the_whole_extraction_equals_brute_force_where_repetition_decides(spark, part_pages):
+    rng, pages, expected = random.Random(4), [], []
+    for host in range(8):
+        varieties = {slot: rng.choice([1, 3, 15, 40, 10_000]) for slot in "abcde"}
+        site = [
+            [("own", paragraph(n, rng.choice([8, 60])))]
+            + [(slot, paragraph(ord(slot) * 10_000 + rng.randrange(k), 9)) for slot, k in varieties.items()]
+            for n in range(rng.randrange(3, 40))
+        ]
+        expected += plain_extraction(site)
+        for page in site:
+            pages.append((f"//{host}.example", "<article>" + "".join(f"<p class={s}>{t}" for s, t in page)))
+    assert len({len(text.split()) for text in expected}) > 6
+    assert extracted(spark, pages, part_pages=part_pages) == expected
