@@ -1,7 +1,7 @@
 """Operators that prepare text corpora for training language models.
 
 Nothing else in the library imports this package. Its task code travels with each job, so
-executors need NumPy, PyArrow, pyahocorasick and xxhash but no copy of the library.
+executors need NumPy, PyArrow and xxhash but no copy of the library.
 """
 
 import sys

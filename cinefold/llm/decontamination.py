@@ -1,53 +1,45 @@
-"""Find benchmark passages in documents with an Aho-Corasick automaton.
+"""Find benchmark passages in documents with one Aho-Corasick automaton.
 
 Both sides are normalised to words: runs of ASCII letters, digits and anything that is not ASCII,
 with A to Z in lower case. A window is a run of consecutive words of an item, or a whole shorter item.
 Every window holds one of the item's non-overlapping half-windows, so only those enter the automaton,
 which then has at most one state per word of the benchmark. A text is scanned once, the windows around
-each match are looked up exactly, and what they cover is mapped back to the original text.
+each match are looked up by their 64-bit hashes, and what they cover is mapped back to the original text.
 """
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import compress, repeat
+from collections.abc import Sequence
 from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from cinefold.functions.names import column
+from cinefold.llm.arrays import GOLDEN, distinct, owners_of, ranges, starts_of, sums_of
+from cinefold.llm.automaton import MAX_PATTERN_WORDS, Automaton
+from cinefold.llm.ngrams import NOT_ALPHANUMERIC
+from cinefold.llm.shared_arrays import SharedArrays
 from cinefold.llm.tables import unused_name
-from cinefold.llm.words import slices
-from cinefold.scratch import materialize
+from cinefold.llm.words import Words, slices, split_words, text_function
 
-_WORD = re.compile(r"[0-9A-Za-z\x80-\U0010FFFF]+")
-_NORMAL_BYTES = bytes(byte if _WORD.match(chr(byte)) else ord(" ") for byte in range(256)).lower()
-
-_SPAN = pa.struct(dict.fromkeys(("start", "end", "first_word", "end_word"), pa.int32()))
-_FOUND = pa.struct(
-    {"n_words": pa.int64(), "n_hit": pa.int64(), "items": pa.list_(pa.string()), "spans": pa.list_(_SPAN)}
+_TO_SPACES = bytes.maketrans(NOT_ALPHANUMERIC, b" " * len(NOT_ALPHANUMERIC))
+_FOUND = (
+    "n_words: long, n_hit: long, items: array<string>, "
+    "spans: array<struct<start: int, end: int, first_word: int, end_word: int>>"
 )
 
-# Word 0 pads the window of a short item, and word 1 is any that the benchmark lacks.
-_UNKNOWN = 1
-# The automaton tries a state's edges one by one, so its alphabet is kept small.
-_LETTERS = 126
-
 
-class Index(NamedTuple):
-    """``windows`` holds each window's word numbers, sorted, and ``owners`` the item that it came from."""
+class Windows(NamedTuple):
+    """The sorted ``hashes`` of all windows, and their ``owners``: places in the sorted item ids."""
 
-    vocabulary: dict[bytes, int]
-    automaton: ahocorasick.Automaton
-    windows: np.ndarray
+    hashes: np.ndarray
     owners: np.ndarray
+    id_bounds: np.ndarray
+    id_bytes: np.ndarray
 
 
 def find_benchmark_overlap(
@@ -59,7 +51,7 @@ def find_benchmark_overlap(
     item_col: str = "item_id",
     item_text_cols: Sequence[str] = ("text",),
     out: str = "overlap",
-    max_automaton_bytes: int = 10 << 20,
+    max_benchmark_bytes: int = 1 << 30,
 ) -> DataFrame:
     """Add or replace the struct ``out``, judging each whole text on its own.
 
@@ -69,20 +61,29 @@ def find_benchmark_overlap(
 
     ``item_text_cols`` may name a question and an answer; no window spans both. Null texts have no
     words, rows with one item id are one item, and a null id is the empty string. An empty benchmark
-    hits nothing. One automaton takes ``max_automaton_bytes`` of benchmark text and, for prose, twenty
-    times that in memory. A larger benchmark takes further passes, with the same result.
+    hits nothing, and an empty table stays empty. A very long text takes about twenty times its size
+    in a task's memory.
+
+    The corpus is read once and neither shuffled nor stored. The automaton and the windows take thirty
+    bytes per word of the benchmark, once per executor, and about thrice that while they are built. A
+    benchmark of over ``max_benchmark_bytes`` is an error, raised before any of it is fetched.
     """
+    if not 1 <= window <= MAX_PATTERN_WORDS:
+        raise ValueError(f"A window must have from 1 to {MAX_PATTERN_WORDS} words.")
     item = F.coalesce(column(item_col).cast("string"), F.lit(""))
     texts = F.explode(F.array_compact(F.array(*(column(name).cast("binary") for name in item_text_cols))))
-    items = benchmark.select(item, texts).toLocalIterator()
-    found, context = unused_name(docs, "found_so_far"), docs.sparkSession.sparkContext
-    docs = docs.withColumn(found, F.lit(None).cast(from_arrow_type(_FOUND)))
-    for n, part in enumerate(_parts(items, max_automaton_bytes)):
-        # Storing each pass keeps the tasks from holding several automata at once.
-        docs = materialize(docs) if n else docs
-        index = context.broadcast(tuple(_build_index(part, window)))
-        docs = docs.withColumn(found, _scan_texts(index, window, column(text_col), F.col(found)))
-    return docs.withColumn(out, F.col(found)).drop(found)
+    items = benchmark.select(item.alias("item"), texts.alias("text"))
+    (size,) = items.agg(F.expr("zeroifnull(sum(octet_length(item) + length(text) + 1))")).first()
+    if size > max_benchmark_bytes:
+        raise ValueError(f"The benchmark has {size} bytes, more than max_benchmark_bytes allows.")
+    automaton, windows = _index(items.toArrow(), window)
+    shared = SharedArrays.publish(docs.sparkSession, [*automaton, *windows])
+
+    def scan(texts: list[bytes]) -> dict[str, np.ndarray | pa.Array]:
+        arrays, split = shared.open(), len(Automaton._fields)
+        return _scan(_normal_words(texts), Automaton(*arrays[:split]), Windows(*arrays[split:]), window)
+
+    return docs.withColumn(out, text_function(scan, _FOUND)(column(text_col)))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
@@ -92,85 +93,90 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options) -> DataF
     return scanned.where(F.col(found)["n_hit"] == 0).drop(found)
 
 
-def _parts(items: Iterable[tuple[str, bytes]], max_bytes: int) -> Iterator[list[tuple[str, bytes]]]:
-    part, size = [], 0
-    for item, text in items:
-        if part and size + len(text) >= max_bytes:
-            yield part
-            part, size = [], 0
-        part.append((item, bytes(text)))
-        size += len(text) + 1
-    yield part
-
-
-def _normal_words(text: bytes) -> list[bytes]:
-    return text.translate(_NORMAL_BYTES).split()
-
-
-def _spell(numbers: np.ndarray) -> str:
-    """One letter per word. Known words share letters, which costs only a few needless look-ups."""
-    return np.where(numbers == _UNKNOWN, 1, 2 + numbers % _LETTERS).astype(np.uint8).tobytes().decode()
-
-
-def _build_index(items: list[tuple[str, bytes]], window: int) -> Index:
-    automaton, vocabulary = ahocorasick.Automaton(ahocorasick.STORE_LENGTH), {}
-    windows, n_windows = [np.zeros(0, f"S{4 * window}")], []
-    for _, text in items:
-        words = _normal_words(text)
-        numbers = np.uint32([vocabulary.setdefault(word, _UNKNOWN + 1 + len(vocabulary)) for word in words])
-        starts = range(max(len(words) - window + 1, bool(words)))
-        windows.append(np.array([numbers[n : n + window].tobytes() for n in starts], windows[0].dtype))
-        n_windows.append(len(starts))
-        letters, step = _spell(numbers), (window + 1) // 2 if len(words) >= window else max(len(words), 1)
-        for start in range(0, len(words) - step + 1, step):
-            automaton.add_word(letters[start : start + step])
-    automaton.make_automaton()
-    windows, owners = np.concatenate(windows), np.array([item for item, _ in items], object).repeat(n_windows)
-    order = np.argsort(windows)
-    return Index(vocabulary, automaton, windows[order], owners[order])
-
-
-def _scan_texts(index: Broadcast[tuple], window: int, text: Column, earlier: Column) -> Column:
-    def scan(texts: pa.Array, known: pa.Array) -> pa.Array:
-        rows = zip((text for part in slices(texts) for text in part), known.to_pylist())
-        return pa.array([_scan(text, Index(*index.value), window, found) for text, found in rows], _FOUND)
-
-    return F.arrow_udf(scan, from_arrow_type(_FOUND))(text, earlier)
-
-
-def _scan(text: bytes, index: Index, window: int, earlier: dict | None) -> tuple:
-    """A row of ``_FOUND``, together with what ``earlier`` passes found."""
-    words = _normal_words(text)
-    numbers = np.fromiter(map(index.vocabulary.get, words, repeat(_UNKNOWN)), np.uint32, len(words))
-    items = set(earlier["items"] if earlier else ())
-    hits = [(span["first_word"], span["end_word"]) for span in earlier["spans"]] if earlier else []
-    candidates = [*_places_to_check(_spell(numbers), index.automaton, window)] if index.vocabulary else []
-    if candidates:
-        keys = np.array([numbers[first:end].tobytes() for first, end in candidates], index.windows.dtype)
-        lows, highs = (np.searchsorted(index.windows, keys, side) for side in ("left", "right"))
-        hits += compress(candidates, lows < highs)
-        items.update(*(index.owners[low:high] for low, high in set(zip(lows, highs))))
-    covered = _merge(hits)
-    places = [word.span() for word in _WORD.finditer(text.decode(errors="replace"))] if covered else []
-    spans = [(places[first][0], places[end - 1][1], first, end) for first, end in covered]
-    return len(words), sum(end - first for first, end in covered), sorted(items), spans
-
-
-def _places_to_check(letters: str, automaton: ahocorasick.Automaton, window: int) -> set[tuple[int, int]]:
-    """Each match of the automaton, and each window around one, as a range of words."""
-    places = set()
-    for last, length in automaton.iter(letters):
-        end = last + 1
-        firsts = range(max(end - window, 0), min(end - length, len(letters) - window) + 1)
-        places.update([(end - length, end)], ((first, first + window) for first in firsts))
-    return places
-
-
-def _merge(hits: list[tuple[int, int]]) -> list[list[int]]:
-    merged = []
-    for first, end in sorted(hits):
-        if merged and first <= merged[-1][1]:
-            merged[-1][1] = max(merged[-1][1], end)
-        else:
-            merged.append([first, end])
-    return merged
+def _normal_words(texts: list[bytes]) -> Words:
+    return split_words([text.translate(_TO_SPACES) for text in texts], lower=True)
+
+
+def _hash_windows(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(lengths.max(initial=0)):
+        np.copyto(hashes, hashes * GOLDEN + words.take(starts + offset, mode="clip"), where=lengths > offset)
+    return hashes
+
+
+def _index(items: pa.Table, window: int) -> tuple[Automaton, Windows]:
+    parts = [(part.hashes, part.per_text) for part in map(_normal_words, [[], *slices(items["text"])])]
+    words, n_words = map(np.concatenate, zip(*parts))
+    first = starts_of(n_words)
+
+    steps = np.where(n_words >= window, (window + 1) // 2, np.maximum(n_words, 1))
+    n_patterns = n_words // steps
+    lengths, numbers = steps.repeat(n_patterns), ranges(np.zeros_like(first), n_patterns)
+    automaton = Automaton.build(words, first.repeat(n_patterns) + numbers * lengths, lengths)
+
+    n_windows = np.maximum(n_words - window + 1, n_words > 0)
+    lengths = np.minimum(n_words, window).astype(np.int8).repeat(n_windows)
+    hashes = _hash_windows(words, ranges(first, n_windows), lengths)
+    ids, order = pc.unique(items["item"]).sort(), np.argsort(hashes)
+    owners = pc.index_in(items["item"], ids).to_numpy().repeat(n_windows)
+    names = ids.cast(pa.binary()).to_pylist()
+    spelled = np.cumsum([0, *map(len, names)]), np.frombuffer(b"".join(names), np.uint8)
+    return automaton, Windows(hashes[order], owners[order], *spelled)
+
+
+def _places_to_check(matches: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and length of each match of the automaton, and of each window around a half-window."""
+    lasts, half = np.flatnonzero(matches), (window + 1) // 2
+    starts = [lasts[matches[lasts] >> length & 1 > 0] - length + 1 for length in range(1, window + 1)]
+    starts[-1] = distinct((starts[half - 1][:, None] - np.arange(window - half + 1)).ravel())
+    return np.concatenate(starts), owners_of(np.fromiter(map(len, starts), np.int64)) + 1
+
+
+def _scan(words: Words, automaton: Automaton, windows: Windows, window: int) -> dict:
+    """The fields of ``_FOUND`` for some texts."""
+    text_of, n_words = owners_of(words.per_text), len(words.hashes)
+    starts, lengths = _places_to_check(automaton.scan(words.hashes, window), window)
+    exists = (starts >= 0) & (starts + lengths <= n_words)
+    starts, lengths = starts[exists], lengths[exists]
+    keys = _hash_windows(words.hashes, starts, lengths)
+    lows, highs = (np.searchsorted(windows.hashes, keys, side) for side in ("left", "right"))
+    hits = np.flatnonzero((lows < highs) & (text_of[starts] == text_of[starts + lengths - 1]))
+
+    reach = np.zeros(n_words, np.int64)
+    np.maximum.at(reach, starts[hits], starts[hits] + lengths[hits])
+    covered = np.maximum.accumulate(reach) > np.arange(n_words)
+
+    def per_text(values: pa.Array, texts: np.ndarray) -> pa.Array:
+        return pa.ListArray.from_arrays(np.searchsorted(texts, np.arange(len(words.per_text) + 1)), values)
+
+    once = hits[np.unique(text_of[starts[hits]] << 32 | lows[hits], return_index=True)[1]]
+    n_owners = (highs - lows)[once]
+    pairs = distinct(text_of[starts[once]].repeat(n_owners) << 32 | windows.owners[ranges(lows[once], n_owners)])
+    ids = [bytes(windows.id_bytes[slice(*windows.id_bounds[n : n + 2])]) for n in pairs & 0xFFFFFFFF]
+    return {
+        "n_words": words.per_text,
+        "n_hit": sums_of(covered, words.per_text),
+        "items": per_text(pa.array(ids, pa.string()), pairs >> 32),
+        "spans": per_text(*_spans(words, np.where(covered, text_of, -1))),
+    }
+
+
+def _spans(words: Words, hit_texts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The runs of hit words, and their texts. ``hit_texts`` has each word's text, or -1 if it is not hit."""
+    is_hit = hit_texts >= 0
+    firsts = np.flatnonzero(is_hit & (np.diff(hit_texts, prepend=-1) != 0))
+    lasts = np.flatnonzero(is_hit & (np.diff(hit_texts, append=-1) != 0))
+    texts, data = hit_texts[firsts], np.frombuffer(words.data, np.uint8)
+    gaps, continuations = np.flatnonzero(data <= ord(" ")), np.flatnonzero(data >> 6 == 0b10)
+
+    def code_points(places: np.ndarray) -> np.ndarray:
+        return places - np.searchsorted(continuations, places)
+
+    origins, first_words = code_points(starts_of(words.text_bytes)[texts]), starts_of(words.per_text)[texts]
+    fields = {
+        "start": code_points(words.starts[firsts]) - origins,
+        "end": code_points(gaps[np.searchsorted(gaps, words.starts[lasts])]) - origins,
+        "first_word": firsts - first_words,
+        "end_word": lasts + 1 - first_words,
+    }
+    return pa.record_batch({name: at.astype(np.int32) for name, at in fields.items()}).to_struct_array(), texts

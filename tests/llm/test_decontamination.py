@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
+from cinefold.llm.arrays import mix
+from cinefold.llm.automaton import Automaton
 from cinefold.llm.decontamination import drop_contaminated, find_benchmark_overlap
 from cinefold.llm.tables import SCHEMAS
 from tests.comparison import assert_rows
@@ -13,8 +16,20 @@ from tests.llm import brute_force
 from tests.llm.corpus import AWKWARD_TEXTS, by_id, documents, with_clashing_columns
 
 
-@pytest.mark.parametrize("window, max_automaton_bytes", [(10, 1 << 20), (7, 1 << 20), (10, 400)])
-def test_hits_equal_brute_force(spark, window, max_automaton_bytes):
+def test_the_automaton_reports_every_pattern_that_ends_at_a_word():
+    rng = np.random.default_rng(0)
+    source, text = (mix(rng.integers(1, 4, size)) for size in (400, 1_000))
+    starts, lengths = rng.integers(0, 390, 60), rng.integers(2, 10, 60)
+    patterns = {tuple(source[start : start + length]) for start, length in zip(starts, lengths)}
+    expected = [
+        sum(1 << n for n in range(1, min(end, 9) + 1) if tuple(text[end - n : end]) in patterns)
+        for end in range(1, len(text) + 1)
+    ]
+    assert list(Automaton.build(source, starts, lengths).scan(text, 9)) == expected
+
+
+@pytest.mark.parametrize("window", [10, 7, 2, 1])
+def test_hits_equal_brute_force(spark, window):
     rng = random.Random(0)
 
     def babble(n_words: int) -> str:
@@ -27,8 +42,7 @@ def test_hits_equal_brute_force(spark, window, max_automaton_bytes):
     ] + [(40, None), (41, "?!"), (42, "One")]
     texts = AWKWARD_TEXTS + [babble(rng.randrange(40)) for _ in range(400)]
     benchmark = spark.createDataFrame(items, SCHEMAS["benchmark"])
-    options = {"window": window, "max_automaton_bytes": max_automaton_bytes}
-    found = by_id(find_benchmark_overlap(documents(spark, texts), benchmark, **options), "overlap")
+    found = by_id(find_benchmark_overlap(documents(spark, texts), benchmark, window=window), "overlap")
     assert [row[:3] for row in found] == brute_force.benchmark_overlaps(texts, items, window)
 
 
@@ -63,3 +77,15 @@ def test_odd_rows_and_empty_tables(spark):
     assert_rows(drop_contaminated(docs, benchmark), docs.collect()[:3])
     assert_rows(drop_contaminated(docs, benchmark.limit(0)), docs.collect())
     assert drop_contaminated(docs.limit(0), benchmark).count() == 0
+
+
+def test_a_large_benchmark_takes_one_scan_and_no_copy_of_the_corpus(spark):
+    words = "transform(sequence(1, 50), n -> hex(pmod(xxhash64(id, n), 1000000)))"
+    benchmark = spark.range(50_000).selectExpr("id AS item_id", f"array_join({words}, ' ') AS text")
+    leak = " ".join(benchmark.where("item_id = 49999").first().text.split()[7:19])
+    found = find_benchmark_overlap(documents(spark, [f"so {leak} then", "clean"]), benchmark)
+    assert [row[:3] for row in by_id(found, "overlap")] == [(14, 12, ["49999"]), (1, 0, [])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan and "parquet" not in plan
+    with pytest.raises(ValueError, match="max_benchmark_bytes"):
+        find_benchmark_overlap(found, benchmark, max_benchmark_bytes=10 << 20)
