@@ -1,11 +1,14 @@
 """Find and redact personal data by bootstrapping from well-formed seeds. Native Spark only.
 
-Validated e-mail addresses, IP addresses, card and phone numbers and hexadecimal keys are the seeds.
-Any other token that could be an identifier is a candidate. The words around seeds and candidates
+Validated e-mail addresses, IP addresses, card and phone numbers and announced keys are the seeds.
+Any other token that looks like an identifier is a candidate. The words around seeds and candidates
 are lexical patterns, such as ``call me _`` or ``at _ today``, and patterns and instances form a
 graph. A pattern earns confidence from the instances it occurs with and passes it on to the others,
 which may vouch for further patterns in turn (Agichtein and Gravano, "Snowball", DL 2000). So numbers
 and keys in formats that no rule foresaw are found by the company they keep.
+
+Last, each trusted pattern proposes whatever word fills its slot, of any length and with or without
+digits. That finds a PIN or a user name, which look like nothing by themselves.
 """
 
 from __future__ import annotations
@@ -26,13 +29,18 @@ from cinefold.scratch import materialize, snapshot
 SPANS_TYPE = "array<struct<start: int, end: int, kind: string, learned: boolean, confidence: double>>"
 
 CONTEXT_CHARS = 64
+# A shorter value recurs by chance. It is found only in a trusted slot, and vouches for no pattern.
 MIN_CANDIDATE_CHARS = 6
+MAX_BROADCAST_BYTES = 32 << 20
 # Unseen instances assumed to speak against each pattern, so that a few lucky ones prove nothing.
 DOUBT = 2
 # The share of a pattern's confidence that an instance inherits, which ends long chains of hearsay.
 DAMPING = 0.95
 
 _CONTEXT_TOKEN = r"""[\p{L}\p{N}]+|[^\s\p{L}\p{N}"']"""
+# A context token, with what is skipped before it and with the whole word that starts there, if any.
+_WORD = r"(?<![\p{L}\p{N}][_.@/-])[\p{L}\p{N}]++(?:[_.@/-][\p{L}\p{N}]++)*+"
+_PIECE = rf"""\G[\s"']*+(?=({_WORD})?)({_CONTEXT_TOKEN})"""
 
 
 def _digits(value: Column) -> Column:
@@ -55,10 +63,18 @@ def _is_card(value: Column) -> Column:
 
 @dataclass(frozen=True)
 class Format:
-    """Leftmost, non-overlapping matches of ``pattern`` that are ``valid``. Each has a digit or an @."""
+    """Leftmost, non-overlapping matches of ``pattern`` that are ``valid`` and follow the ``cue``, if any.
+
+    Each has a digit or an @.
+    """
 
     pattern: str
     valid: Callable[[Column], Column] = F.isnotnull
+    cue: str | None = None
+
+    def accepts(self, value: Column, before: Column) -> Column:
+        announced = F.right(before, F.lit(CONTEXT_CHARS)).rlike(self.cue) if self.cue else F.lit(True)
+        return self.valid(value) & announced
 
 
 # The look-behinds and possessive quantifiers change no match. They keep a long run of letters or
@@ -68,13 +84,22 @@ SEED_FORMATS = {
     "ip": Format(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _is_address),
     "card": Format(r"[0-9](?:[\x20-]?[0-9])++", _is_card),
     "phone": Format(r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(_digits(value)).between(9, 15)),
-    "key": Format(r"(?<!\w)[0-9a-f]{32,}+(?!\w)", lambda value: value.rlike("[0-9]") & value.rlike("[a-f]")),
-}
-# Neighbouring numbers read as one that is too long for its format. These find each on its own.
-FRAGMENT_FORMATS = {
-    "card": Format(r"(?<![0-9])(?:[0-9]{13,19}+|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])", _is_card),
-    "phone": Format(r"\+[0-9](?:[\x20().-]{0,2}+[0-9]){8,14}?(?=\.?\x20)"),
+    # Commit hashes and checksums look the same, so a key must be called one.
+    "key": Format(
+        r"(?<!\w)[0-9a-f]{32,}+(?!\w)",
+        lambda value: value.rlike("[0-9]") & value.rlike("[a-f]"),
+        cue=r"(?i)(?:key|token|secret|passw(?:or)?d|bearer|credential|auth)s?(?:\W+\w+)?\W*\z",
+    ),
 }
+# Neighbouring numbers read as one that is too long for its format. These find each on its own: cards
+# from either end of the run, and a phone number up to the next card or address.
+_CARD = r"(?:[0-9]{13,19}+|[0-9]{4}(?:[\x20-][0-9]{4}){3})(?![0-9])"
+_PHONE_GROUP = rf"[\x20().-]{{1,2}}+(?!{_CARD}|(?:[0-9]{{1,3}}\.){{3}}[0-9])[0-9]{{1,6}}+(?![\w@])"
+FRAGMENT_FORMATS = (
+    ("card", Format(rf"(?<![0-9]){_CARD}", _is_card)),
+    ("card", Format(rf"(?<![0-9]){_CARD}(?![\x20-][0-9])", _is_card)),
+    ("phone", Format(rf"\+[0-9](?:[\x20().-]{{0,2}}+[0-9]){{8}}[0-9]{{0,6}}+(?![0-9])(?:{_PHONE_GROUP}){{0,3}}")),
+)
 # Groups of digits, or one token with inner dots, slashes and hyphens that has a digit or an @.
 CANDIDATE_FORMAT = Format(
     r"(?<![\p{L}\w@])(?:\(?[0-9]++(?:[ ()./-]{1,2}[0-9]++(?![\w@]))++"
@@ -89,6 +114,7 @@ def find_personal_data(
     extra_seeds: DataFrame | None = None,
     min_confidence: float = 0.7,
     hops: int = 3,
+    min_slot_share: float = 0.1,
     id_col: str = "doc_id",
     text_col: str = "text",
     out: str = "spans",
@@ -98,18 +124,36 @@ def find_personal_data(
     Every seed match stays, with confidence 1, even if it overlaps one of another kind. Learned
     spans never overlap a seed; they include well-formed numbers that run into a neighbour.
     ``extra_seeds`` may list more known ``value, kind`` pairs, such as customer numbers. ``hops`` is
-    how often confidence may pass from patterns to new instances.
+    how often confidence may pass from patterns to new instances. A word that a pattern proposes
+    counts if at least ``min_slot_share`` of its occurrences are in trusted slots, so ordinary words stay.
 
-    A null or empty text has no spans. Evidence is counted in distinct values, so repeated rows and
-    copies get the same spans and sway no pattern. Ids may be null or repeated.
+    A null or empty text has no spans, and an empty table stays empty. The graph counts distinct
+    values, so repeated rows and copies get the same spans and sway no pattern. Ids may be null or
+    repeated. A very long text is scanned whole, and takes about thirty times its size in memory.
     """
     key = row_key(id_col, text_col)
-    mentions = materialize(find_mentions(docs.select(key.alias("key"), column(text_col).alias("text"))))
-    _, instances = bootstrap(mentions, extra_seeds, min_confidence, hops)
+    texts = docs.select(key.alias("key"), column(text_col).alias("text"))
+    mentions = materialize(find_mentions(texts))
+    known = mentions.select("value", F.coalesce("kind", "fragment").alias("kind"))
+    edges = mentions.select("value", F.explode("patterns").alias("pattern"))
+    if extra_seeds is not None:
+        given = extra_seeds.dropna().groupBy(F.lower("value").alias("value")).agg(F.max("kind").alias("kind"))
+        named = materialize(_look_up(_words(texts), given, "value"))
+        known = known.union(given)
+        edges = edges.union(named.select("value", F.explode("patterns")))
+    # A pattern must have a letter.
+    edges = materialize(edges.where(F.col("pattern").rlike(r"\p{L}")).distinct())
+    patterns, instances = bootstrap(edges, known, min_confidence, hops)
 
     seeds = mentions.where("kind IS NOT NULL").selectExpr("*", "false AS learned", "1D AS confidence")
     candidates = mentions.where("kind IS NULL").drop("kind").withColumn("learned", F.lit(True))
-    found = seeds.unionByName(salted_join(candidates, instances, "value", by="key"))
+    firm = seeds.unionByName(salted_join(candidates, instances, "value", by="key"))
+    words = _proposed_words(texts, patterns, edges, min_confidence, min_slot_share)
+    if extra_seeds is not None:
+        words = words.join(given, "value", "left_anti")
+        words = words.unionByName(named.withColumn("confidence", F.lit(1.0)), allowMissingColumns=True)
+    words = words.withColumns({"learned": F.lit(True), "yields": F.lit(True)})
+    found = _without_overlaps(firm.unionByName(words, allowMissingColumns=True), F.isnull("yields"))
     listed = F.sort_array(F.collect_set(F.struct("start", "end", "kind", "learned", "confidence")))
     spanned = attach(docs, key, materialize(found.groupBy("key").agg(listed.alias("spans"))), out)
     return spanned.withColumn(out, F.coalesce(column(out), F.array().cast(SPANS_TYPE)))
@@ -139,7 +183,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     """
     formats = [
         *((kind, None, form) for kind, form in SEED_FORMATS.items()),
-        *((None, kind, form) for kind, form in FRAGMENT_FORMATS.items()),
+        *((None, kind, form) for kind, form in FRAGMENT_FORMATS),
         (None, None, CANDIDATE_FORMAT),
     ]
     scans = [
@@ -156,7 +200,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     steps = F.zip_with(before, "value", lambda gap, value: F.length(gap) + F.length(value))
     matches = F.arrays_zip("value", running(steps, operator.add), before, after)
     each_match = F.inline(matches).alias("value", "end", "before", "after")
-    tests = [F.when(F.col("format") == n, of.valid(F.col("value"))) for n, (*_, of) in enumerate(formats)]
+    accepted = (form.accepts(F.col("value"), F.col("before")) for *_, form in formats)
+    tests = [F.when(F.col("format") == number, test) for number, test in enumerate(accepted)]
     mentions = (
         texts.where(F.col("text").rlike("[0-9@]"))
         .select("key", F.inline(F.array(*scans)))
@@ -170,43 +215,97 @@ def find_mentions(texts: DataFrame) -> DataFrame:
             _patterns(F.col("before"), F.col("after")).alias("patterns"),
         )
     )
-    # With seeds placed at their starts and candidates at their ends, the seeds that come before a
-    # candidate are those that begin before it ends. It overlaps one that reaches past its start.
-    is_seed = F.col("kind").isNotNull()
-    in_text = Window.partitionBy("key").orderBy(F.expr("if(kind IS NULL, end, start)"), is_seed)
-    reached = F.zeroifnull(F.max(F.when(is_seed, F.col("end"))).over(in_text))
-    placed = mentions.distinct().withColumn("reached", reached)
-    return placed.where(is_seed | (F.col("reached") <= F.col("start"))).drop("reached")
+    return _without_overlaps(mentions.distinct(), F.isnotnull("kind"))
+
+
+def _without_overlaps(spans: DataFrame, is_firm: Column) -> DataFrame:
+    """All firm spans, and those of the others that overlap none of them."""
+    # With firm spans placed at their starts and the others at their ends, the firm ones that come before
+    # another are those that begin before it ends. It overlaps one that reaches past its start.
+    place = F.when(is_firm, F.col("start")).otherwise(F.col("end"))
+    reached = F.max(F.when(is_firm, F.col("end"))).over(Window.partitionBy("key").orderBy(place, is_firm))
+    placed = spans.withColumn("reached", F.zeroifnull(reached))
+    return placed.where(is_firm | (F.col("reached") <= F.col("start"))).drop("reached")
 
 
 def _patterns(before: Column, after: Column) -> Column:
-    """The two tokens before a mention, and the one on each side. A pattern must have a letter."""
+    """The two tokens before a mention, and the one on each side; null where the text ends."""
     left, right = (
         F.regexp_extract_all(F.lower(side), F.lit(_CONTEXT_TOKEN), 0)
         for side in (F.right(before, F.lit(CONTEXT_CHARS)), F.left(after, F.lit(CONTEXT_CHARS)))
     )
     second_last, last = (F.try_element_at(left, F.lit(place)) for place in (-2, -1))
-    lead = F.concat(second_last, F.lit(" "), last, F.lit(" _"))
-    frame = F.concat(last, F.lit(" _ "), F.get(right, 0))
-    return F.filter(F.array(lead, frame), lambda pattern: pattern.rlike(r"\p{L}"))
+    return _slots(second_last, last, F.get(right, 0))
+
+
+def _slots(second_last: Column, last: Column, following: Column) -> Column:
+    return F.array(F.concat(second_last, F.lit(" "), last, F.lit(" _")), F.concat(last, F.lit(" _ "), following))
+
+
+def _words(texts: DataFrame) -> DataFrame:
+    """``key, start, end, value, patterns`` of every word. Spark computes only the columns that are used."""
+    # Of all letters, only the dotted capital I would become two in lower case and shift the offsets.
+    lowered = F.lower(F.replace("text", F.lit("\u0130"), F.lit("I")))
+    pieces, values, tokens = (F.regexp_extract_all(lowered, F.lit(_PIECE), group) for group in range(3))
+    ends = running(F.transform(pieces, lambda piece: F.length(piece)), operator.add)
+    each = texts.select("key", tokens.alias("tokens"), ends.alias("ends"), values.alias("values")).select(
+        "key", "tokens", "ends", F.posexplode_outer("values").alias("place", "value")
+    )
+    second_last, last, own, following = (F.get("tokens", F.col("place") + shift) for shift in range(-2, 2))
+    start = F.get("ends", "place") - F.length(own)
+    return each.where("value != ''").select(
+        *("key", start.alias("start"), (start + F.length("value")).alias("end")),
+        *("value", _slots(second_last, last, following).alias("patterns")),
+    )
+
+
+def _look_up(words: DataFrame, facts: DataFrame, on: str) -> DataFrame:
+    """An inner join that leaves the words where they are, unless ``facts`` is too large for that."""
+    stored = snapshot(facts, size=F.zeroifnull(F.sum(F.octet_length(on) + 32)))
+    if stored.figures["size"] > MAX_BROADCAST_BYTES:
+        return salted_join(words, stored.data, on, by="key")
+    return words.where(F.lit(stored.rows > 0)).join(F.broadcast(stored.data), on)
+
+
+def _proposed_words(
+    texts: DataFrame, patterns: DataFrame, edges: DataFrame, min_confidence: float, min_slot_share: float
+) -> DataFrame:
+    """``key, start, end, value, kind, confidence`` of the new words in trusted slots.
+
+    A pattern must stay trusted when all those words count against it. Where it has only ever held
+    numbers, a word needs a digit.
+    """
+    words = _words(texts)
+    slotted = words.withColumn("pattern", F.explode("patterns")).drop("patterns")
+    filling = _look_up(slotted.select("key", "value", "pattern"), patterns.select("pattern"), "pattern")
+    counted = filling.groupBy("pattern", "value").agg(F.count("*").alias("n_slotted"))
+    new = materialize(counted.join(edges, ["pattern", "value"], "left_anti"))
+    diluted = F.col("votes") / (F.col("n_instances") + F.col("count") + DOUBT)
+    proven = new.groupBy("pattern").count().join(patterns, "pattern").where(diluted >= min_confidence)
+    proposed = new.join(proven, "pattern").where(F.col("holds_letters") | F.col("value").rlike("[0-9]"))
+    anywhere = _look_up(words.select("key", "value"), proposed.select("value").distinct(), "value")
+    occurrences = anywhere.groupBy("value").agg(F.count("*").alias("n_anywhere"))
+    specific = proposed.join(occurrences, "value").where(f"n_slotted >= n_anywhere * {float(min_slot_share)}")
+    filler = F.concat_ws("\n", "pattern", "value").alias("filler")
+    accepted = specific.select(filler, "kind", (F.col("confidence") * DAMPING).alias("confidence"))
+    found = _look_up(slotted.select("key", "start", "end", "value", filler), accepted, "filler")
+    best = found.groupBy("key", "start", "end", "value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    return best.select("key", "start", "end", "value", "best.*")
 
 
 def bootstrap(
-    mentions: DataFrame, extra_seeds: DataFrame | None, min_confidence: float, hops: int
+    edges: DataFrame, seeds: DataFrame, min_confidence: float, hops: int
 ) -> tuple[DataFrame, DataFrame]:
     """The trusted ``pattern, kind, confidence`` and all known ``value, kind, confidence``.
 
+    ``edges`` has the distinct ``value, pattern`` pairs of the corpus, and ``seeds`` has ``value, kind``.
     A pattern's confidence in a kind is that of its instances in it, averaged over all of them. So
     kinds compete, and a pattern that goes with anything is trusted for nothing.
     """
     if hops < 1:
         raise ValueError("Bootstrapping takes at least one hop.")
-    edges = materialize(mentions.select("value", F.explode("patterns").alias("pattern")).distinct())
     by_value, by_pattern = Salting.measure(edges, "value"), Salting.measure(edges, "pattern")
     reach = edges.groupBy("pattern").agg(F.count("*").alias("n_instances"))
-    seeds = mentions.select("value", F.coalesce("kind", "fragment").alias("kind"))
-    if extra_seeds is not None:
-        seeds = seeds.union(extra_seeds.select(F.lower("value"), "kind"))
     seeds = seeds.dropna().withColumn("confidence", F.lit(1.0))
 
     def strongest(claims: DataFrame) -> DataFrame:
@@ -215,12 +314,13 @@ def bootstrap(
 
     # Decimal sums do not depend on the order of their terms, so reruns agree at the threshold.
     votes = F.sum(F.col("confidence").cast("decimal(7, 6)"))
+    holds_letters = F.bool_or(F.col("value").rlike(r"\p{L}")).alias("holds_letters")
     instances, total = strongest(seeds), None
     for _ in range(hops):
         known = by_value.join(edges, instances, "pattern")
-        voted = known.groupBy("pattern", "kind").agg(votes.alias("votes"))
+        voted = known.groupBy("pattern", "kind").agg(votes.alias("votes"), holds_letters)
         confidence = F.col("votes").cast("double") / (F.col("n_instances") + DOUBT)
-        scored = voted.join(reach, "pattern").select("pattern", "kind", confidence.alias("confidence"))
+        scored = voted.join(reach, "pattern").withColumn("confidence", confidence)
         patterns = snapshot(scored.where(F.col("confidence") >= min_confidence), total=votes)
         if patterns.figures["total"] == total:
             break

@@ -102,3 +102,34 @@ def test_redaction_of_odd_rows(spark):
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
     assert_rows(found.select("doc_id", "text", redact(F.col("text"), F.col("found"))), cases)
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_trusted_patterns_propose_short_very_long_and_letters_only_identifiers(spark):
+    long = "x" * 300 + "7"
+    logins = [f"Log in as user{n}@example.com, from home." for n in range(40)]
+    news = ["Do call me 48213!", f"\u0130 \"Log in as\" {long}", "log in as Jane_Doe.", "Log in as home", "Jane_Doe 48213"]
+    found = learned(spark, news + logins + PHONES)
+    assert found[:3] == [[("phone", "48213")], [("email", long)], [("email", "Jane_Doe")]]
+    assert not any(found[3:])
+
+
+def test_a_slot_that_takes_any_word_proposes_none(spark):
+    addresses = [f"one of the u{n}@example.com" for n in range(20)]
+    assert not any(learned(spark, addresses + [f"one of the {'ab'[n % 2] * n}" for n in range(1, 30)]))
+
+
+def test_extra_seeds_need_no_digit(spark):
+    names = ["annlee", "bobray", "cyfox", "deemay", "edkim", "fayorr", "gusbell", "halcho", "ivyng"]
+    seeds = spark.createDataFrame([(name.title(), "user") for name in names], "value string, kind string")
+    found = learned(spark, [f"Posted by user {name}" for name in (*names, "janedoe")], extra_seeds=seeds)
+    assert found == [[("user", name)] for name in (*names, "janedoe")]
+
+
+def test_no_digit_survives_between_neighbours_and_checksums_stay(spark):
+    cases = {
+        "call +1 415 555 01 23 4111 1111 1111 1111 ok": "call <PHONE> <CARD> ok",
+        "call +1 415 555 0123 4111 1111 1111 1111 ok": "call <PHONE> <CARD> ok",
+        f"commit {'9f3a' * 10}, api key: {'7b' * 16}": f"commit {'9f3a' * 10}, api key: <KEY>",
+    }
+    found = find_personal_data(documents(spark, list(cases)))
+    assert by_id(found.withColumn("text", redact(F.col("text"), F.col("spans"))), "text") == [*cases.values()]
