@@ -26,7 +26,7 @@ from cinefold.functions.names import column
 from cinefold.llm.arrays import ranges, starts_of
 from cinefold.llm.shingles import describe_set, shared_passages
 from cinefold.llm.signature_tree import lowest_reachable, similar_leaves
-from cinefold.llm.tables import row_key, unused_name
+from cinefold.llm.tables import attach, row_key, unused_name
 from cinefold.operators.graph import connected_components
 from cinefold.operators.skew import Salting, salted_join
 from cinefold.scratch import materialize, snapshot
@@ -60,7 +60,10 @@ class JaccardJoin:
         id_col: str = "doc_id",
         text_col: str = "text",
     ) -> JaccardJoin:
-        """Two sets link if ``100 * intersection >= min_percent * union``. Other columns are ignored."""
+        """Two sets link if ``100 * intersection >= min_percent * union``. Other columns are ignored.
+
+        An empty table has no sets. A very long text takes about twenty times its size in a task's memory.
+        """
         if not 0 < min_percent <= 100 or width < 1:
             raise ValueError("The similarity must be from 1 to 100 percent and the width at least 1.")
         key, text = row_key(id_col, text_col), column(text_col)
@@ -184,18 +187,16 @@ def drop_near_duplicates(
     join = JaccardJoin.prepare(docs, width=width, min_percent=min_percent, id_col=id_col, text_col=text_col)
     counted = join.groups().groupBy("key", "is_first").count()
     affected = snapshot(counted.where("NOT is_first OR count > 1"), repeated=F.count_if("is_first"))
-    name = unused_name(docs, "key")
-
-    def keys(rows: DataFrame) -> DataFrame:
-        listed = rows.select(F.col("key").alias(name))
-        return F.broadcast(listed) if affected.rows <= MAX_BROADCAST_KEYS else listed
-
-    keyed = docs.withColumn(name, row_key(id_col, text_col))
-    kept = keyed.join(keys(affected.data), name, "left_anti")
+    key, name, is_first = row_key(id_col, text_col), unused_name(docs, "key"), unused_name(docs, "is_first")
+    verdicts = affected.data.select("key", "is_first").toDF(name, is_first)
+    if affected.rows <= MAX_BROADCAST_KEYS:
+        judged = docs.withColumn(name, key).join(F.broadcast(verdicts), name, "left")
+    else:
+        judged = attach(docs, key, verdicts, is_first).withColumn(name, key)
+    kept = judged.where(F.isnull(is_first))
     if affected.figures["repeated"]:
-        repeated = keyed.join(keys(affected.data.where("is_first")), name, "left_semi")
-        kept = kept.unionByName(repeated.dropDuplicates([name]))
-    return kept.drop(name)
+        kept = kept.union(judged.where(F.col(is_first)).dropDuplicates([name]))
+    return kept.drop(name, is_first)
 
 
 def _neighbourhoods(passages: DataFrame, sizes: DataFrame, min_percent: int) -> DataFrame:

@@ -20,6 +20,7 @@ from cinefold.llm.arrays import GOLDEN, distinct, mix, ranges, runs, starts_of,
 from cinefold.llm.exchange import Exchange
 from cinefold.llm.tables import draw
 from cinefold.llm.words import slices, split_words, text_function
+from cinefold.scratch import materialize
 
 SHARD_POSTINGS = 2_000_000
 
@@ -28,7 +29,7 @@ HOT_SETS = 500_000
 HOT_SIGHTINGS = 32
 MAX_HOT_SHINGLES = 4_000_000
 
-_PASSAGE_SCHEMA = "set_id long, passage long, n_sets long, anchor long, weight long"
+_PASSAGE_SCHEMA = "set_id long, passage long, n_sets long, anchor long, weight long, shingle long"
 
 
 def shingle_sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def shared_passages(texts: DataFrame, width: int, n_texts: int, n_postings: int)
 
     ``n_sets`` is the number of sets with the passage and ``anchor`` the lowest of them. Each shingle
     goes to one shard, which sees all its sets. A hot one would flood that shard, so it is spread by
-    set and stays a passage of its own, ranked as most frequent. That changes no overlap.
+    set, and what the shards saw of it is combined afterwards. Either way gives the same overlaps.
     """
     n_shards = max(1, math.ceil(n_postings / SHARD_POSTINGS))
     hot = texts.sparkSession.sparkContext.broadcast(_hot_shingles(texts, width, n_texts))
@@ -75,10 +76,14 @@ def shared_passages(texts: DataFrame, width: int, n_texts: int, n_postings: int)
         return np.where(_among(shingles, hot.value), sets, shingles)
 
     def merge(shard: int, shingles: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
-        return _passages(shingles, sets, hot.value)
+        is_hot = _among(shingles, hot.value)
+        found = [_passages(shingles[~is_hot], sets[~is_hot]), *_hot_pieces(shingles[is_hot], sets[is_hot])]
+        return pa.concat_batches(found)
 
     exchange = Exchange({"shingles": np.uint64, "sets": np.uint64}, n_shards, route, _sort_postings)
     pieces = exchange.reduce(texts, post, merge, _PASSAGE_SCHEMA)
+    if len(hot.value):
+        pieces = _combine_hot_pieces(materialize(pieces))
     return pieces.groupBy("set_id", "passage", "n_sets", "anchor").agg(F.sum("weight").alias("weight"))
 
 
@@ -115,19 +120,41 @@ def _sort_postings(shingles: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray,
     return shingles[kept], sets[kept]
 
 
-def _passages(shingles: np.ndarray, sets: np.ndarray, hot: np.ndarray) -> pa.RecordBatch:
+def _rows(**columns: np.ndarray) -> pa.RecordBatch:
+    """Rows of ``_PASSAGE_SCHEMA``, null in the columns that are not given."""
+    given = {name: values.view(np.int64) for name, values in columns.items()}
+    nulls = pa.nulls(len(given["passage"]), pa.int64())
+    return pa.record_batch({name: given.get(name, nulls) for name in _PASSAGE_SCHEMA.split()[::2]})
+
+
+def _passages(shingles: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
     first, n_sets = runs(shingles)
-    is_hot = _among(shingles[first], hot)
-    first, n_sets, is_hot = (values[is_hot | (n_sets > 1)] for values in (first, n_sets, is_hot))
+    first, n_sets = first[n_sets > 1], n_sets[n_sets > 1]
     holders = sets[ranges(first, n_sets)]
-    passages = np.where(is_hot, shingles[first], sums_of(mix(holders), n_sets))
-    anchors = np.where(is_hot, shingles[first], np.minimum.reduceat(holders, starts_of(n_sets)))
-    _, one, weights = np.unique(passages, return_index=True, return_counts=True)
-    facts = {
-        "passage": passages[one],
-        "n_sets": np.where(is_hot, np.iinfo(np.int64).max, n_sets)[one],
-        "anchor": anchors[one],
-        "weight": weights,
-    }
-    repeated = {name: np.repeat(values, n_sets[one]).view(np.int64) for name, values in facts.items()}
-    return pa.record_batch({"set_id": sets[ranges(first[one], n_sets[one])].view(np.int64), **repeated})
+    passages, one, weights = np.unique(sums_of(mix(holders), n_sets), return_index=True, return_counts=True)
+    anchors = np.minimum.reduceat(holders.view(np.int64), starts_of(n_sets))
+    facts = {"passage": passages, "n_sets": n_sets[one], "anchor": anchors[one], "weight": weights}
+    repeated = {name: np.repeat(values, n_sets[one]) for name, values in facts.items()}
+    return _rows(set_id=sets[ranges(first[one], n_sets[one])], **repeated)
+
+
+def _hot_pieces(shingles: np.ndarray, sets: np.ndarray) -> tuple[pa.RecordBatch, pa.RecordBatch]:
+    """A shard's own passages of hot shingles: the sets of each, and the one that each shingle is in."""
+    first, n_sets = runs(shingles)
+    passages, anchors = sums_of(mix(sets), n_sets), np.minimum.reduceat(sets.view(np.int64), first)
+    one = np.unique(passages, return_index=True)[1]
+    holders = _rows(set_id=sets[ranges(first[one], n_sets[one])], passage=passages[one].repeat(n_sets[one]))
+    return holders, _rows(shingle=shingles[first], passage=passages, n_sets=n_sets, anchor=anchors)
+
+
+def _combine_hot_pieces(pieces: DataFrame) -> DataFrame:
+    """Hot shingles are one passage of the corpus if they are one passage in every shard."""
+    sightings = pieces.where("shingle IS NOT NULL").withColumnRenamed("passage", "local")
+    totals = sightings.groupBy("shingle").agg(
+        F.bit_xor("local").alias("passage"), F.sum("n_sets").alias("n_sets"), F.min("anchor").alias("anchor")
+    )
+    placed = sightings.select("shingle", "local").join(totals, "shingle")
+    weights = placed.groupBy("local", "passage", "n_sets", "anchor").agg(F.count("*").alias("weight"))
+    holders = pieces.where("n_sets IS NULL").selectExpr("set_id", "passage AS local")
+    hot = holders.join(weights, "local").drop("local")
+    return pieces.where("weight IS NOT NULL").drop("shingle").unionByName(hot)

@@ -97,3 +97,11 @@ def test_one_row_of_each_group_stays(spark, monkeypatch, max_broadcast_keys):
     docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id long, text string"))
     assert drop_near_duplicates(docs.limit(0)).count() == 0
     assert_rows(drop_near_duplicates(docs), docs.collect()[: len(kept)])
+
+
+def test_hot_shingles_merge_into_a_few_passages_per_set(spark, monkeypatch):
+    monkeypatch.setattr("cinefold.llm.shingles.HOT_SETS", 100)
+    monkeypatch.setattr("cinefold.llm.shingles.SHARD_POSTINGS", 10_000)
+    join = JaccardJoin.prepare(documents(spark, [f"{prose(7, 300)} copy{n}" for n in range(400)]))
+    assert join._neighbours.selectExpr("count(1)", "sum(size(passages))").first() == (400, 400)
+    assert_rows(join.groups().groupBy("component_id").count(), [(0, 400)])
