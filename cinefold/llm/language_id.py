@@ -55,25 +55,31 @@ def fit_language_identifier(
     n_landmarks: int = 384,
     max_examples: int = 12_000,
     ridge: float = 0.01,
+    max_model_bytes: int = 512 << 20,
 ) -> LanguageIdentifier:
     """Learn from at most ``max_examples`` whole texts, chosen by hash in equal shares per language.
 
-    Rows with a null label or without a letter are ignored, and a repeated example counts once.
-    Without examples the model knows no language. More languages than landmarks are an error.
+    Rows with a null label or without a letter are ignored, and a repeated example counts once,
+    however often it comes. Every language gets a landmark, even beyond ``n_landmarks``. Without
+    examples the model knows no language. It is an error if there are more languages than
+    ``max_examples``, or if a matrix that must be broadcast would exceed ``max_model_bytes``.
     """
     rows = labelled.select(column(label_col).cast("string").alias("lang"), column(text_col).alias("text"))
-    sample = _balanced_sample(rows.where("lang IS NOT NULL"), max_examples, n_landmarks)
+    usable = rows.where(F.isnotnull("lang") & _has_letter(F.col("text")))
+    sample, n_languages = _balanced_sample(usable, max_examples)
 
     def list_grams(texts: list[bytes]) -> dict[str, pa.Array]:
         return {"grams": pa.array([_presence([text], longest)[0].tobytes() for text in texts])}
 
-    chosen = sample.orderBy("place", "lang").limit(n_landmarks)
+    chosen = sample.orderBy("place", "lang").limit(max(n_landmarks, n_languages))
     listed = chosen.select(text_function(list_grams, "grams: binary")(F.col("text"))["grams"]).collect()
     if not listed:
         return LanguageIdentifier((), longest, np.zeros(0, np.uint32), np.zeros((0, 0), np.float32))
     spectra = [np.frombuffer(row[0], np.uint32) for row in listed]
     sizes = np.array([len(spectrum) for spectrum in spectra])
     grams, which = np.unique(np.concatenate(spectra), return_inverse=True)
+    if (needed := len(grams) * max(len(spectra), 4 * n_languages)) > max_model_bytes:
+        raise ValueError(f"{len(spectra)} landmarks of {n_languages} languages need {needed} bytes.")
     landmarks = np.zeros((len(grams), len(spectra)), bool)
     landmarks[which, owners_of(sizes)] = True
 
@@ -94,7 +100,7 @@ def identify_language(
 
     The score, from 0 to 1, is the winner's share of the positive outputs; a tie goes to the first
     language by name. A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if the model knows no language.
+    text if the model knows no language. A very long text takes some sixty times its size in memory.
     """
     undetermined = F.struct(F.lit(UNDETERMINED).alias("lang"), F.lit(0.0).alias("score"))
     if not model.languages:
@@ -130,16 +136,17 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _balanced_sample(rows: DataFrame, max_examples: int, max_languages: int) -> DataFrame:
-    """``lang, text, place``, with ``place`` counting each language's examples from 1."""
-    counts = dict(rows.groupBy("lang").count().take(max_languages + 1))
-    if len(counts) > min(max_languages, max_examples):
-        raise ValueError("There must be at least one landmark and one example per language.")
+def _balanced_sample(rows: DataFrame, max_examples: int) -> tuple[DataFrame, int]:
+    """Each language's texts of lowest hash, as ``lang, text, place`` from 1, and the number of languages."""
+    n_texts = F.approx_count_distinct("text", 0.03)
+    counts = dict(rows.groupBy("lang").agg(n_texts).take(max_examples + 1))
+    if len(counts) > max_examples:
+        raise ValueError("There must be at least one example per language.")
     quota = max_examples // max(len(counts), 1)
     expected_place = draw("text") * constant(counts, "map<string, long>")[F.col("lang")]
-    thinned = rows.where((expected_place < 1.25 * quota + 10) & _has_letter(F.col("text"))).distinct()
+    thinned = rows.where(expected_place < 1.25 * quota + 20).distinct()
     place = F.row_number().over(Window.partitionBy("lang").orderBy(draw("text")))
-    return materialize(thinned.withColumn("place", place).where(F.col("place") <= quota))
+    return materialize(thinned.withColumn("place", place).where(F.col("place") <= quota)), len(counts)
 
 
 def _overlaps_with(

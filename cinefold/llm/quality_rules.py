@@ -103,7 +103,8 @@ def fit_quality_rules(
         (label == 1).alias("good"),
         draw(stats, label).alias("draw"),
     )
-    thinned = examples.where(F.col("draw") * examples.count() < 2 * max_examples).distinct()
+    (n_distinct,) = examples.agg(F.approx_count_distinct("draw")).first()
+    thinned = examples.where(F.col("draw") * n_distinct < 2 * max_examples).distinct()
     sample = thinned.orderBy("draw").limit(max_examples).toArrow()
     values = np.column_stack([sample[name].to_numpy() for name in FEATURES])
     good = sample["good"].to_numpy().astype(bool)

@@ -80,3 +80,18 @@ def test_without_examples_nothing_is_known_and_no_words_are_rejected(spark):
     blank, docs = fit_language_identifier(full_documents(spark, [])), documents(spark, ["word", None])
     assert by_id(identify_language(docs, blank), "language") == [("und", 0.0)] * 2
     assert by_id(keep_identified(docs, blank), "text") == ["word"]
+
+
+def test_a_language_survives_two_million_copies_of_one_line(spark):
+    copies = spark.range(2_000_000).selectExpr("'ka lo' AS text", "'aa' AS lang")
+    model = fit_language_identifier(full_documents(spark, examples(range(60))).select("text", "lang").union(copies))
+    assert model.languages == tuple(LANGUAGES)
+    assert by_id(identify_language(documents(spark, [prose(99, 30)]), model), "language.lang") == ["aa"]
+
+
+def test_every_language_gets_a_landmark_within_the_size_of_the_model(spark):
+    rows = full_documents(spark, [(n, chr(0x4E00 + n) * 3, f"l{n}", None) for n in range(500)])
+    identified = identify_language(rows, fit_language_identifier(rows))
+    assert identified.where("language.lang = lang").count() == 500
+    with pytest.raises(ValueError, match="bytes"):
+        fit_language_identifier(rows, max_model_bytes=1_000)
