@@ -18,13 +18,14 @@ from cinefold.llm.personal_data import find_personal_data, redact
 from cinefold.llm.queries import SOURCE_WEIGHTS
 from cinefold.llm.tables import read_table, unused_name
 from cinefold.operators.skew import spread_few_files
-from cinefold.scratch import snapshot
+from cinefold.scratch import intermediate_tables, snapshot
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or resemble none of the languages in ``lang``.
 
-    A row with a null ``lang`` is judged like any other, and so is each repeat of a row.
+    A row with a null ``lang`` is judged like any other, and so is each repeat of a row. Every value
+    of ``lang`` is learned; so many that the model would not fit an executor are an error.
     """
     return keep_identified(docs, fit_language_identifier(docs))
 
@@ -71,7 +72,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``, writing each result as Parquet for the next to read."""
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
-        written = snapshot(stage(spark, docs, sf_dir))
+        with intermediate_tables() as kept:
+            written = snapshot(stage(spark, docs, sf_dir))
+            kept.append(written)
         if previous:
             previous.release()
         docs, previous = spread_few_files(written.data, "doc_id"), written
