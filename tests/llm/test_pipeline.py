@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 import corpus_pipeline
@@ -42,10 +44,17 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, corpus_di
     rows = {row.doc_id: row for row in docs.collect()}
     assert rows[105].text == f"{prose(105, 50)} <EMAIL>" and rows[105].n_chars == len(rows[105].text)
     assert all(rows[row[0]][:4] == row and set(rows[row[0]][5:]) == {"mine"} for row in CLEAN)
+    mixed = corpus_pipeline.STAGES[-1][1](spark, docs, corpus_dir)
+    assert mixed.columns == [*columns, "copy_no"] and {row[:-1] for row in mixed.collect()} <= set(rows.values())
+
 
+def test_the_run_ends_in_a_mix_and_keeps_no_other_table(spark, corpus_dir):
+    def n_tables() -> int:
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/snapshot-*")))
 
-def test_the_run_ends_in_a_mix(spark, corpus_dir):
+    before = n_tables()
     mixed = corpus_pipeline.run(spark, corpus_dir).select("doc_id", "copy_no").collect()
+    assert n_tables() == before + 1
     assert len(set(mixed)) == len(mixed) and {row.copy_no for row in mixed} == {1, 2, 3}
     assert {row.doc_id for row in mixed}.isdisjoint(range(100, 105))
 
