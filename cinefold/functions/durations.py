@@ -11,6 +11,8 @@ from cinefold.functions.patterns import first_match
 
 # Hours with optional trailing minutes, or plain minutes.
 DURATION = r"(\d+)\s*ho?u?r?s?\s*(\d*)|(\d+)\s*m"
+# The leftmost match starts where its digits do. Trying only there keeps a long run of them linear.
+_FIRST_DURATION = rf"(?<!\d)(?:{DURATION})"
 
 # The usual ways to write a running time, for profiling.
 DURATION_FORMATS = {
@@ -33,4 +35,4 @@ class DurationParts(NamedTuple):
 
 def duration_parts(text: Column) -> DurationParts:
     """The numbers of the leftmost duration in ``text``."""
-    return DurationParts(*(first_match(text, DURATION, n).cast("double") for n in (1, 2, 3)))
+    return DurationParts(*(first_match(text, _FIRST_DURATION, n).cast("double") for n in (1, 2, 3)))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cinefold.functions.patterns import any_of, first_match, matches, replace_all
+from cinefold.functions.patterns import any_of, first_match, jvm_pattern, matches, replace_all
 
-# The two accepted ways to write an amount, the lower end of a range, and a footnote mark.
-MONEY_WORD = r"(?i)\$\s*\d+\.?\d*\s*[mb]illi?on"
+# The two accepted ways to write an amount, the lower end of a range, and a footnote mark. The
+# possessive ``++`` changes no match; it keeps a long run of digits from being split in every way.
+MONEY_WORD = r"(?i)\$\s*\d++\.?\d*\s*[mb]illi?on"
 MONEY_GROUPED = r"(?i)\$\s*\d{1,3}(?:[,.]\d{3})+(?!\s[mb]illion)"
 MONEY_RANGE = r"\$.*[-—–](?![a-z])"
 CITATION = r"\[\d+\]\s*"
@@ -17,8 +18,11 @@ MONEY_FORMATS = {"money_word": MONEY_WORD, "money_grouped": MONEY_GROUPED}
 
 
 def upper_bound(text: Column) -> Column:
-    """Reduce ``$10–12 million`` to ``$12 million``. The last dash of a line ends the range."""
-    return replace_all(text, MONEY_RANGE, "$")
+    """Reduce ``$10–12 million`` to ``$12 million``. The last dash of a line ends the range.
+
+    If a line's first dollar sign starts no range, no later one does. So each line is tried once.
+    """
+    return F.regexp_replace(text, jvm_pattern(rf"(?m)^([^$\n]*+){MONEY_RANGE}"), r"$1\$")
 
 
 def without_citations(text: Column) -> Column:
