@@ -8,9 +8,10 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from cinefold.jobs import etl, quality, upserts
-from cinefold.jobs.cleaning import BadMetadataError
-from cinefold.jobs.ingest import ExportLayoutError
+from cinefold.jobs import etl, ingest, quality, upserts
+from cinefold.jobs.cleaning import BadMetadataError, append_scrape
+from cinefold.jobs.film_store import FilmStore
+from cinefold.jobs.ingest import RATINGS, ExportLayoutError
 from cinefold.queries.catalog import Catalog
 from cinefold.queries.registry import all_queries
 from cinefold.session import build_session
@@ -37,6 +38,7 @@ def _etl(args: argparse.Namespace) -> None:
         corrected=args.corrected,
         table_suffix=args.table_suffix,
         files_per_batch=args.files_per_batch,
+        batch_bytes=args.batch_bytes,
         max_batches=args.max_batches,
     )
 
@@ -53,6 +55,23 @@ def _refresh(args: argparse.Namespace) -> None:
     upserts.refresh_movies(*updates, Warehouse(catalog.spark, args.warehouse), args.corrected)
 
 
+def _add_scrape(args: argparse.Namespace) -> None:
+    """Clean a scrape and add it to a warehouse's pages, which gain a column for each new key."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    with warehouse.draft() as draft:
+        ingest.load_pages(args.wiki, draft, args.json_lines)
+        append_scrape(draft.read(ingest.RAW_PAGES), warehouse, int(args.delivery), args.corrected)
+        warehouse.append(
+            ingest.REJECTED_PAGES, draft.read(ingest.REJECTED_PAGES), f"delivery-{args.delivery}"
+        )
+
+
+def _bucket(args: argparse.Namespace) -> None:
+    """Copy a warehouse's films and ratings into buckets by film id, so that joins need no shuffle."""
+    warehouse = Warehouse(build_session(), args.warehouse)
+    FilmStore(warehouse).rebuild(*warehouse.read_together(etl.MOVIES, RATINGS), args.buckets)
+
+
 def _watch(args: argparse.Namespace) -> None:
     """Append the rating files that arrive in a folder to a warehouse, each exactly once."""
     warehouse = Warehouse(build_session(), args.warehouse)
@@ -113,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--metadata-fields", nargs="+", default=METADATA_FIELDS, help="the export's columns")
     add("--corrected", action="store_true", help="also read days 1 to 9, and hours")
     add("--files-per-batch", type=int, default=etl.FILES_PER_BATCH, help="rating files per load")
+    add("--batch-bytes", type=int, help="bytes of rating files per load")
     add("--max-batches", type=int, help="stop after this many loads of ratings")
 
     for options in (load, command("publish", _publish, warehouse=warehouse, url="JDBC URL")):
@@ -124,6 +144,14 @@ def _parser() -> argparse.ArgumentParser:
     add = command("refresh", _refresh, data=data, warehouse=warehouse).add_argument
     add("--corrected", action="store_true", help="give this if the first load had it")
 
+    scrape = {"wiki": sources["wiki"], "delivery": "the scrape's number", "warehouse": warehouse}
+    add = command("add-scrape", _add_scrape, **scrape).add_argument
+    add("--json-lines", action="store_true", help="pages are one object per line, not arrays")
+    add("--corrected", action="store_true", help="also read days 1 to 9, and hours")
+
+    add = command("bucket", _bucket, warehouse=warehouse).add_argument
+    add("--buckets", type=int, help="by default as many as a shuffle has partitions")
+
     add = command("watch", _watch, folder="where files arrive", warehouse=warehouse).add_argument
     add("--every", help='keep running at this interval, such as "1 minute"')
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinefold.functions.names import constant
+from cinefold.functions.names import constant, safe_names
 from cinefold.operators import records as ragged
 from cinefold.plans import metadata, rules, wiki
 from cinefold.plans.ratings import rating_problem
@@ -15,6 +15,7 @@ from cinefold.sources.targets import Load
 from cinefold.sources.warehouse import Route, Warehouse
 
 CLEAN_PAGES = "clean_pages"
+SCRAPED_PAGES = "scraped_pages"
 PRUNED_PAGES = "pruned_pages"
 WIDE_RECORDS = "wide_records"
 WIDE_RECORD_KEYS = "wide_record_keys"
@@ -66,6 +67,31 @@ def store_clean_pages(records: DataFrame, warehouse: Warehouse, corrected: bool
     return load
 
 
+def append_scrape(records: DataFrame, warehouse: Warehouse, delivery: int, corrected: bool = False) -> Load:
+    """Clean one scrape as ``store_clean_pages`` does and add it to ``scraped_pages``, unless it is there.
+
+    Each scrape has its own well-filled keys. One that the table knows goes into its column, and any
+    other adds a column, whose notes hold the exact ``key`` and the delivery ``since`` which it exists.
+    Rows are null in the columns that their scrape did not keep. Earlier rows are not rewritten.
+    """
+    label = f"delivery-{delivery:d}"
+    if done := warehouse.find(SCRAPED_PAGES, label):
+        return done.audit
+    films = snapshot(ragged.drop_json_nulls(wiki.harmonised_films(records)))
+    keys = [key for key in _dense_keys(films.data) if key not in wiki.TYPED_KEYS]
+    typed = ["delivery", "pos", *rules.PAGE_COLUMNS]
+    stored = ragged.column_keys(warehouse.read(SCRAPED_PAGES)) if warehouse.exists(SCRAPED_PAGES) else {}
+    names = {key: name for name, key in stored.items()}
+    names |= safe_names((key for key in keys if key not in names), [*typed, *stored])
+    extra = (ragged.value_at(key).alias(names[key], metadata={"key": key, "since": delivery}) for key in keys)
+    pages = wiki.with_page_columns(films.data, corrected).withColumn("delivery", F.lit(delivery))
+    load = warehouse.append(
+        SCRAPED_PAGES, wiki.first_per_film(pages.select(*typed, *extra)), label, evolve=True
+    )
+    films.release()
+    return load
+
+
 def store_pruned_pages(records: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store ``pruned_pages``, the unparsed films without their sparse columns.
 

@@ -74,32 +74,31 @@ def load_metadata(
     return warehouse.write(scanned, routes, "replace", verify=verify)[RAW_METADATA]
 
 
-def append_rating_lines(
-    scanned: DataFrame, warehouse: Warehouse, label: str | None = None, files: DataFrame | None = None
-) -> Load:
-    """Append scanned rating lines to ``ratings``, and keep the rejected ones with their file.
+def with_file_id(df: DataFrame) -> DataFrame:
+    """Add ``file_id``, a hash of ``file_path``, by which the stored rows of a file can be found again."""
+    return df.withColumn("file_id", F.xxhash64("file_path"))
 
-    ``files`` lists the ``file_path`` of each scanned file. Both tables then record those files, and
-    neither takes the lines of one that it has recorded before, whichever job brought it.
-    """
-    if files is not None:
-        loaded, checked = (warehouse.source_files(table) for table in (RATINGS, REJECTED_RATINGS))
-        finished = loaded.selectExpr("*", "true AS accepted").union(checked.selectExpr("*", "false"))
-        repeated = finished.join(files, "file_path", "left_semi")
-        if not repeated.isEmpty():
-            scanned = scanned.join(repeated, repeated.columns, "left_anti")
-    routes = _routes(RATINGS, list(RATING_FIELDS), REJECTED_RATINGS, ["bad_line"])
-    return warehouse.write(scanned.drop("file_path"), routes, "append", label, source_files=files)[RATINGS]
+
+def rating_routes() -> list[Route]:
+    """Accepted lines go to ``ratings``. Others are kept with their file and a byte that they follow."""
+    evidence = ["file_id", "block_start", "bad_line"]
+    return _routes(RATINGS, ["file_id", *RATING_FIELDS], REJECTED_RATINGS, evidence)
+
+
+def append_rating_lines(scanned: DataFrame, warehouse: Warehouse) -> Load:
+    """Append scanned rating lines to ``ratings``, and keep the rejected ones with their file."""
+    return warehouse.write(with_file_id(scanned).drop("file_path"), rating_routes(), "append")[RATINGS]
 
 
 def ensure_rating_tables(warehouse: Warehouse) -> None:
     """Create the two rating tables empty if they are absent, so that readers always find them."""
     if not warehouse.exists(RATINGS):
-        schema = f"file_name string, accepted boolean, {SCHEMAS['ratings']}, bad_line string"
+        place = "file_name string, file_path string, block_start long"
+        schema = f"{place}, accepted boolean, {SCHEMAS['ratings']}, bad_line string"
         append_rating_lines(warehouse.spark.createDataFrame([], schema).limit(0), warehouse)
 
 
 def load_ratings(path: str, warehouse: Warehouse, own_export: bool = False) -> Load:
-    """Append rating files to ``ratings`` without cleaning them. Returns the load's audit row."""
+    """Append rating files to ``ratings`` in one load, keeping no ledger. Returns its audit row."""
     scanned = scan_fact_csv(warehouse.spark, path, RATING_FIELDS, RATING_HEADER, own_export)
     return append_rating_lines(scanned, warehouse)

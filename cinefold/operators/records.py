@@ -206,10 +206,11 @@ def column_keys(table: DataFrame) -> dict[str, str]:
     return {item.name: item.metadata["key"] for item in table.schema if "key" in item.metadata}
 
 
-def table_cells(table: DataFrame) -> DataFrame:
-    """The non-null cells of a ``records_to_table`` table, in the form of ``record_cells``."""
+def table_cells(table: DataFrame, keep_nulls: bool = False) -> DataFrame:
+    """The cells of a ``records_to_table`` table, in the form of ``record_cells``."""
     keys = column_keys(table)
     values = F.expr(f"CAST(array({', '.join(map(quoted, keys))}) AS array<variant>)")
     record = F.map_from_arrays(constant(list(keys.values()), "array<string>"), values)
     ids = [quoted(name) for name in table.columns if name not in keys]
-    return table.select(*ids, F.explode(record).alias("field", "value")).where("value IS NOT NULL")
+    cells = table.select(*ids, F.explode(record).alias("field", "value"))
+    return cells if keep_nulls else cells.where("value IS NOT NULL")

@@ -28,7 +28,8 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _input_bytes(df: DataFrame) -> int:
+def input_bytes(df: DataFrame) -> int:
+    """The size of all that ``df`` reads, as the planner knows it."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(inputs.apply(n).stats().sizeInBytes()) for n in range(inputs.size()))
 
@@ -36,7 +37,7 @@ def _input_bytes(df: DataFrame) -> int:
 def is_small(df: DataFrame) -> bool:
     """Whether all that ``df`` reads is below the session's own limit for a broadcast."""
     settings = df.sparkSession._jsparkSession.sessionState().conf()
-    return _input_bytes(df) <= settings.autoBroadcastJoinThreshold()
+    return input_bytes(df) <= settings.autoBroadcastJoinThreshold()
 
 
 def spread_few_files(table: DataFrame, key: str) -> DataFrame:
@@ -45,7 +46,7 @@ def spread_few_files(table: DataFrame, key: str) -> DataFrame:
     One task reads a whole Parquet row group. A large table has enough of them and is left alone.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    if _input_bytes(table) in _SPREAD_BYTES and 2 * len(table.inputFiles()) <= cores:
+    if input_bytes(table) in _SPREAD_BYTES and 2 * len(table.inputFiles()) <= cores:
         return table.repartition(cores, key)
     return table
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +12,15 @@ from pyspark.sql import functions as F
 from cinefold.functions.variants import kind_of
 from cinefold.jobs import etl, ingest
 from cinefold.jobs.cleaning import BadMetadataError
+from cinefold.jobs.rating_files import Batching, Chunk, sync_ratings
 from cinefold.operators.joins import left_enrich
 from cinefold.parallel import run_together
 from cinefold.plans.movies import build_movies_with_ratings
 from cinefold.plans.wiki import string_at
 from cinefold.queries.catalog import Catalog
-from cinefold.scratch import scratch_location
-from cinefold.sources import targets
+from cinefold.scratch import materialize, scratch_location
+from cinefold.sources import csv_files, json_files, targets
+from cinefold.sources.blocks import list_files
 from cinefold.sources.csv_files import header_differences, write_fact_csv, write_text_csv
 from cinefold.sources.database import Database
 from cinefold.sources.deliveries import by_file_number, unpack_files
@@ -27,6 +30,9 @@ from cinefold.sources.warehouse import Warehouse
 
 JDBC_SETTINGS = "spark.cinefold.jdbc."
 
+# Small enough that even a modest file is shared between tasks.
+SMALL_BLOCK_BYTES = 16 << 10
+
 _EXTENSIONS = {"wiki_files": "json", "metadata_files": "csv", "rating_files": "csv"}
 
 
@@ -40,21 +46,39 @@ def _delivery(spark: SparkSession, data_dir: str) -> etl.Delivery:
     return etl.Delivery(*run_together(spark, *steps))
 
 
-def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects in the delivered JSON files, with their exact keys and which hold lists or null."""
-    warehouse = Warehouse.temporary(spark)
-    ingest.load_pages(_unpacked(spark, data_dir, "wiki_files"), warehouse)
+def _described_pages(pages: DataFrame) -> DataFrame:
     lists = F.map_filter("rec", lambda _, value: kind_of(value) == "list")
     nulls = F.map_filter("rec", lambda _, value: F.is_variant_null(value))
     parts = {"fields": F.col("rec"), "list_fields": lists, "null_fields": nulls}
-    return by_file_number(warehouse.read(ingest.RAW_PAGES)).select(
-        "file_no",
-        F.col("pos.place").cast("bigint").alias("place"),
+    return by_file_number(pages).select(
+        *("file_no", "pos.place"),
         *(F.sort_array(F.map_keys(part)).alias(name) for name, part in parts.items()),
         *(string_at(key).alias(key) for key in ("title", "imdb_link")),
     )
 
 
+def scan_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The objects in the delivered JSON files, with their exact keys and which hold lists or null."""
+    warehouse = Warehouse.temporary(spark)
+    ingest.load_pages(_unpacked(spark, data_dir, "wiki_files"), warehouse)
+    return _described_pages(warehouse.read(ingest.RAW_PAGES))
+
+
+def scan_arrays_in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same objects, with each JSON array shared between several tasks."""
+    path = _unpacked(spark, data_dir, "wiki_files")
+    scanned = json_files.scan_json_records(spark, path, block_bytes=SMALL_BLOCK_BYTES)
+    return _described_pages(scanned.where("accepted"))
+
+
+def scan_export_in_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export after a round trip through CSV files that are each shared between many tasks."""
+    export = read_input(spark, data_dir, "film_metadata").drop("row_no")
+    path = write_text_csv(export, scratch_location(spark, "export").path)
+    scanned = csv_files.scan_text_csv(spark, path, METADATA_FIELDS, block_bytes=SMALL_BLOCK_BYTES)
+    return scanned.where("accepted").select(*METADATA_FIELDS)
+
+
 def scan_text_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted records of the delivered metadata files, as text."""
     warehouse = Warehouse.temporary(spark)
@@ -87,22 +111,32 @@ def resume_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     etl.run_etl(delivery, warehouse, mode="resume")
     # Resuming a finished job finds nothing to do.
     etl.run_etl(delivery, warehouse, mode="resume")
+    return _contributions(warehouse.read(etl.MOVIES), warehouse.read(ingest.RATINGS), files)
 
-    movies = warehouse.read(etl.MOVIES).selectExpr(
-        "'movies' AS table_name",
+
+def _contributions(movies: DataFrame, ratings: DataFrame, files: DataFrame, suffix: str = "") -> DataFrame:
+    """The stored rows and distinct films of the film table, and of each rating file."""
+    films = movies.selectExpr(
+        f"'movies{suffix}' AS table_name",
         "bigint(NULL) AS file_no",
         "count(1) AS stored_rows",
         "count(DISTINCT kaggle_id) AS films",
     )
-    per_file = (
-        warehouse.read(ingest.RATINGS)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("stored_rows"), F.count_distinct("movie_id").alias("films"))
+    counts = F.count("*").alias("stored_rows"), F.count_distinct("movie_id").alias("films")
+    per_file = files.join(by_file_number(ratings.groupBy("file_name").agg(*counts)), "file_no", "left")
+    return films.union(
+        per_file.selectExpr(f"'ratings{suffix}'", "file_no", "zeroifnull(stored_rows)", "zeroifnull(films)")
     )
-    return movies.union(
-        files.join(by_file_number(per_file), "file_no", "left").selectExpr(
-            "'ratings'", "file_no", "zeroifnull(stored_rows)", "zeroifnull(films)"
-        )
+
+
+def ratings_load_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the rating files in reported chunks; each file's lines, and the rows loaded when it ended."""
+    files = list_files(spark, _unpacked(spark, data_dir, "rating_files"))
+    thirds = Batching(
+        files=min(read_input(spark, data_dir, "rating_files").count() // 3 + 1, etl.FILES_PER_BATCH)
+    )
+    return by_file_number(sync_ratings(files, Warehouse.temporary(spark), thirds).files()).selectExpr(
+        "file_no", "rows_added AS stored_rows", "rejected_lines", "chunk_no", "rows_from", "rows_to"
     )
 
 
@@ -164,7 +198,7 @@ def load_export_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
         write_text_csv(export.where(F.pmod("row_no", len(layouts)) == number).selectExpr(*layout), folder)
     ingest.load_metadata(folder, warehouse, by_header=True)
     loaded, rejected = map(warehouse.read, (ingest.RAW_METADATA, ingest.REJECTED_METADATA))
-    records = loaded.unionByName(rejected, allowMissingColumns=True)
+    records = loaded.unionByName(rejected.where("bad_text IS NOT NULL"), allowMissingColumns=True)
     return records.select(*header_differences(METADATA_FIELDS), *METADATA_FIELDS)
 
 
@@ -221,6 +255,29 @@ def etl_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def resume_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a database load fail after its first ratings and resume it; what was stored then and at last."""
+    database, delivery = _new_database(spark), _delivery(spark, data_dir)
+    files = read_input(spark, data_dir, "rating_files").select("file_no")
+    run = partial(etl.run_etl, delivery, database, table_suffix="_auto")
+
+    def fail(chunk: Chunk) -> None:
+        raise InterruptedError(f"The load was stopped after {chunk.rows_to} ratings.")
+
+    def stored() -> DataFrame:
+        movies = database.read("movies_auto", split_on="kaggle_id")
+        counts = _contributions(movies, database.read("ratings_auto", split_on="epoch_s"), files, "_auto")
+        return counts.withColumn("key", F.struct("table_name", "file_no"))
+
+    with suppress(InterruptedError):
+        run(files_per_batch=1, on_chunk=fail)
+    at_stop = materialize(stored().selectExpr("key", "stored_rows AS rows_at_stop"))
+    run(mode="resume")
+    # Resuming a finished job finds nothing to do.
+    run(mode="resume")
+    return stored().join(at_stop, "key").drop("key")
+
+
 def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the table of cleaned metadata, as it is read back."""
     warehouse = Warehouse.temporary(spark)

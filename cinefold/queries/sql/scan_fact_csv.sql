@@ -1,6 +1,9 @@
 WITH lines AS (
     SELECT file_no, line, line.split(',') AS texts
-    FROM (SELECT file_no, unnest(regexp_split_to_array(content, '\r?\n')) AS line FROM rating_files)
+    FROM (
+        SELECT file_no, unnest(content.regexp_replace('^\x{FEFF}', '').regexp_split_to_array('\r?\n')) AS line
+        FROM rating_files
+    )
     WHERE line NOT IN ('', 'userId,movieId,rating,timestamp')
 ),
 judged AS (

@@ -38,7 +38,7 @@ def stream_ratings_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inbox = Warehouse.temporary(spark), scratch_location(spark, "inbox")
     for files in split_by_range(read_input(spark, data_dir, "rating_files"), "file_no", 2):
         rating_jobs.load_rating_files(unpack_files(files, inbox, "csv"), warehouse).awaitTermination()
-    return by_file_number(warehouse.read(RATINGS))
+    return by_file_number(warehouse.read(RATINGS)).drop("file_id")
 
 
 def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinefold.functions.variants import strings_of, text_kind_of
 from cinefold.jobs import upserts
+from cinefold.jobs.cleaning import SCRAPED_PAGES, append_scrape
 from cinefold.jobs.etl import MOVIES
+from cinefold.jobs.film_store import FilmStore
+from cinefold.operators.records import table_cells
 from cinefold.plans import versions
 from cinefold.plans.movies import build_movies
 from cinefold.queries.catalog import Catalog, stored
 from cinefold.sources.deliveries import split_by_range
+from cinefold.sources.inputs import RATING_FIELDS
 from cinefold.sources.targets import create_table
 from cinefold.sources.warehouse import Warehouse
 
@@ -74,3 +80,38 @@ def ratings_as_of_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the catalog said about each delivered rating's film when the rating arrived."""
     feed = Catalog(spark, data_dir).table("rating_feed")
     return versions.ratings_as_of(feed, metadata_history(spark, data_dir))
+
+
+def evolve_wiki_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the later scrape, with its own well-filled keys, to the stored pages; all their extra cells."""
+    catalog, warehouse = Catalog(spark, data_dir), Warehouse.temporary(spark)
+    append_scrape(catalog.records(), warehouse, 1)
+    append_scrape(catalog.records("wiki_updates").selectExpr("scrape_no AS pos", "rec"), warehouse, 2)
+    pages = warehouse.read(SCRAPED_PAGES)
+    added = [item.metadata["key"] for item in pages.schema if item.metadata.get("since") == 2]
+    value = F.col("value")
+    return table_cells(pages, keep_nulls=True).select(
+        *("delivery", "pos", "imdb_id", "title", "field"),
+        F.col("field").isin(added).alias("added"),
+        F.when(F.isnotnull(value), text_kind_of(value)).alias("kind"),
+        strings_of(value).alias("entries"),
+    )
+
+
+def _film_store(catalog: Catalog) -> FilmStore:
+    store = FilmStore(Warehouse.temporary(catalog.spark))
+    store.rebuild(catalog.movies(), catalog.ratings())
+    return store
+
+
+def bucketed_movies_with_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store films and ratings in the same buckets; each film's rating counts, without a shuffle."""
+    return _film_store(Catalog(spark, data_dir)).movies_with_ratings()
+
+
+def bucketed_ratings_with_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the feed to the bucketed ratings; each rating with its film's title and release date."""
+    catalog = Catalog(spark, data_dir)
+    store = _film_store(catalog)
+    store.append_ratings(catalog.table("rating_feed").select(*RATING_FIELDS))
+    return store.ratings_with("title", "release_date")

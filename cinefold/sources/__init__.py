@@ -1 +1,10 @@
-"""Readers for raw files and input tables, and the Parquet and JDBC targets that jobs load."""
+"""Readers of raw files, and the targets that tables are loaded into.
+
+The code that runs in tasks travels with each job, so executors need no copy of the library.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

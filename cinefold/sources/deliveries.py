@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinefold.functions.patterns import first_match
+from cinefold.sources.blocks import open_folder
 from cinefold.sources.filesystem import Location
 
 
@@ -23,10 +23,10 @@ def unpack_files(archive: DataFrame, folder: Location, extension: str) -> str:
     that does not see the folder fails the job. Returns the folder's path.
     """
     folder.make_folder()
-    uri = re.sub(r"\As3[an]:", "s3:", folder.uri())
+    uri = folder.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = FileSystem.from_uri(uri)
+        files, root = open_folder(uri)
         if files.get_file_info(root).type != FileType.Directory:
             raise FileNotFoundError(f"This executor does not share the folder {uri}.")
         for batch in batches:
@@ -48,11 +48,13 @@ def file_number(file_name: Column) -> Column:
     return first_match(file_name, r"(?:\A-)?\d+").try_cast("bigint")
 
 
-def with_file_columns(text: DataFrame) -> DataFrame:
-    """Add to a text scan the name, number and path of each row's file, and where its split starts."""
-    number = file_number(F.col("_metadata.file_name")).alias("file_no")
-    described = (f"_metadata.{name}" for name in ("file_name", "file_path", "file_block_start"))
-    return text.select("value", number, *described)
+def with_file_columns(text: DataFrame, *kept: str) -> DataFrame:
+    """The ``value`` of a text scan or of blocks, with its file's number, name and path and its start."""
+    if "block_start" not in text.columns:
+        found = "_metadata.file_name", "_metadata.file_path", "_metadata.file_block_start AS block_start"
+        text = text.selectExpr("*", *found)
+    number = file_number(F.col("file_name")).alias("file_no")
+    return text.select("value", number, "file_name", "file_path", "block_start", *kept)
 
 
 def by_file_number(rows: DataFrame) -> DataFrame:

@@ -2,21 +2,14 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import cached_property
-from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def exact_path(uri: str) -> str:
-    """An entry of ``DataFrame.inputFiles`` as a path that a reader will not take for a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
-
-
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``file_path`` of every file that ``scan`` covers, even an empty one, from Spark's own listing."""
     spark = scan.sparkSession
@@ -52,6 +45,10 @@ class Location:
         """The absolute, percent-encoded address of this existing place, behind any mount table."""
         return self._files.resolvePath(self._path).toUri().toASCIIString()
 
+    def is_mounted(self) -> bool:
+        """Whether the path goes through a mount table, which only Hadoop can follow."""
+        return self._files.getUri().getScheme() == "viewfs"
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 

@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
-from typing import Protocol
+from typing import TYPE_CHECKING, NamedTuple, Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+if TYPE_CHECKING:
+    from cinefold.sources.warehouse import Warehouse
 
 AUDIT_SCHEMA = "target string, label string, rows_loaded bigint, elapsed_s double"
 
@@ -32,15 +37,48 @@ class Load:
         return self
 
 
+class Removal(NamedTuple):
+    """The stored rows whose integer column ``key`` has one of these ``values``."""
+
+    key: str
+    values: Sequence[int]
+
+
 class Target(Protocol):
-    """A set of named tables. Every write is all or nothing and leaves one audit row."""
+    """A set of named tables. Every write is all or nothing and leaves one audit row per table.
+
+    Several tables change at once by way of a draft::
+
+        with target.draft() as draft:
+            draft.replace("movies", movies)
+            draft.append("ratings", ratings)
+            target.commit(draft, replace=["movies"], append=["ratings"])
+
+    Wherever that dies, all of them are as they were or all are new.
+    """
+
+    spark: SparkSession
+
+    @property
+    def batch_bytes(self) -> int: ...
 
     def exists(self, name: str) -> bool: ...
 
-    def append(self, name: str, df: DataFrame) -> Load: ...
+    def append(self, name: str, df: DataFrame, *, evolve: bool = False) -> Load: ...
 
     def replace(self, name: str, df: DataFrame) -> Load: ...
 
+    def draft(self) -> AbstractContextManager[Warehouse]: ...
+
+    def commit(
+        self,
+        draft: Warehouse,
+        *,
+        append: Sequence[str] = (),
+        replace: Sequence[str] = (),
+        remove: Removal | None = None,
+    ) -> None: ...
+
     def read(self, name: str) -> DataFrame: ...
 
     def audit(self) -> DataFrame: ...
@@ -61,9 +99,13 @@ def create_table(df: DataFrame, target: Target, name: str, mode: str = "errorife
     return target.replace(name, df)
 
 
-def append_table(df: DataFrame, target: Target, name: str) -> Load:
-    """Add rows to a table, creating it if it is absent."""
-    return target.append(name, df)
+def append_table(df: DataFrame, target: Target, name: str, evolve: bool = False) -> Load:
+    """Add rows to a table, creating it if it is absent.
+
+    With ``evolve`` the table gains the columns that it lacks, and every row is null in those that it
+    did not bring. No stored row is rewritten, and a column never changes its type.
+    """
+    return target.append(name, df, evolve=evolve)
 
 
 def load_audit(target: Target) -> DataFrame:

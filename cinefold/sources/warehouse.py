@@ -3,13 +3,15 @@
 Each load is written to a staging folder and then renamed into its table::
 
     <root>/ratings/000000.append.<label>/rows/*.parquet
-    <root>/ratings/000000.append.<label>/sources/*.parquet
     <root>/ratings/000000.append.<label>/audit.json
-
-A table consists of its latest ``replace`` load and all later loads. A load that fails is
-never seen, and one whose label the table already has is skipped. Published files are never
-changed or deleted. The file system must rename folders atomically, and a table must have one
-writer at a time.
+    <root>/ratings/000001.append.<label>.<commit>/...
+    <root>/_commits/<commit>
+
+A table consists of its latest ``replace`` load and all later loads, less those that a ``rewrite`` has
+retired. Loads that belong together carry the name of a commit, and count only once its folder exists.
+So a load that fails is never seen, and one whose label the table already has is skipped. Published
+files are never changed or deleted. The file system must rename folders atomically, and a table must
+have one writer at a time.
 """
 
 from __future__ import annotations
@@ -23,16 +25,24 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, fields
 from functools import cached_property
 from typing import Any, NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinefold.functions.names import column
 from cinefold.scratch import scratch_location
+from cinefold.sources.buckets import Buckets
 from cinefold.sources.filesystem import Location
-from cinefold.sources.targets import AUDIT_SCHEMA, Load
+from cinefold.sources.targets import AUDIT_SCHEMA, Load, Removal
+
+BATCH_BYTES_PER_CORE = 32 << 20
 
-_LOAD_FOLDER = re.compile(r"(?P<number>\d+)\.(?P<mode>append|merge|replace)\.(?P<label>[\w-]+)")
+_LOAD_FOLDER = re.compile(
+    r"(?P<number>\d+)\.(?P<mode>append|merge|replace|rewrite)\.(?P<label>[\w-]+)"
+    r"(?:\.(?P<commit>[0-9a-f]{32}))?"
+)
 
 
 class Route(NamedTuple):
@@ -78,6 +88,15 @@ class StoredLoad:
     def split(self) -> Split | None:
         return Split(*self._record["split"]) if self._record.get("split") else None
 
+    @property
+    def buckets(self) -> Buckets | None:
+        return Buckets(*self._record["buckets"]) if self._record.get("buckets") else None
+
+    @property
+    def retires(self) -> list[int]:
+        """The numbers of the earlier loads whose remaining rows this one holds."""
+        return self._record["retires"] if self.mode == "rewrite" else []
+
     @property
     def path(self) -> str:
         """The plain Parquet folder that holds the rows."""
@@ -90,31 +109,42 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = Location(spark, root)
+        self._pinned_commits: set[str] | None = None
+        self._is_draft = False
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse on shared scratch storage that lasts as long as the application."""
         return cls(spark, scratch_location(spark, "warehouse").path)
 
+    @property
+    def batch_bytes(self) -> int:
+        """How much raw input one commit should take in: enough to keep all cores busy for a while."""
+        return BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
+    def tables(self) -> list[str]:
+        return [name for name in self.root.names() if not name.startswith("_") and self.exists(name)]
+
     def history(self, name: str) -> list[StoredLoad]:
-        """All loads of a table, oldest first."""
-        table = self.root / name
-        found = filter(None, map(_LOAD_FOLDER.fullmatch, table.names()))
+        """All committed loads of a table, oldest first."""
+        table, commits = self.root / name, {None, *self._commits()}
+        found = [at for at in map(_LOAD_FOLDER.fullmatch, table.names()) if at and at["commit"] in commits]
         loads = [StoredLoad(table / at[0], int(at["number"]), at["mode"], at["label"]) for at in found]
         return sorted(loads, key=lambda load: load.number)
 
     def current(self, name: str) -> list[StoredLoad]:
-        """The loads that make up the table now. The rows of earlier ones are no longer read."""
+        """The loads that make up the table now. The rows of the others are no longer read."""
         loads = self.history(name)
         if not loads:
             raise FileNotFoundError(f"There is no table {name} in {self.root.path}.")
-        replaced = [place for place, load in enumerate(loads) if load.mode == "replace"]
-        return loads[max(replaced, default=0) :]
+        loads = loads[max((place for place, load in enumerate(loads) if load.mode == "replace"), default=0) :]
+        retired = {number for load in loads for number in load.retires}
+        return [load for load in loads if load.number not in retired]
 
     def superseded(self, name: str) -> list[str]:
         """The Parquet folders that a later load has replaced, for a retention job to remove."""
-        first = self.current(name)[0]
-        return [load.path for load in self.history(name) if load.number < first.number]
+        in_use = {load.number for load in self.current(name)}
+        return [load.path for load in self.history(name) if load.number not in in_use]
 
     def find(self, name: str, label: str) -> StoredLoad | None:
         """The table's load with this label, if it has been published."""
@@ -130,53 +160,86 @@ class Warehouse:
             raise ValueError(f"Table {name} holds merges that only its MergedTable can settle.")
         return self.read_loads(loads)
 
+    def read_together(self, *names: str) -> list[DataFrame]:
+        """Several tables as of one moment: a commit that happens meanwhile shows in all or in none."""
+        view = Warehouse(self.spark, self.root.path)
+        view._pinned_commits = self._commits()
+        return list(map(view.read, names))
+
     def read_loads(self, loads: Sequence[StoredLoad], parts: Sequence[int] | None = None) -> DataFrame:
-        """The rows of some loads of one table; with ``parts``, only those folders of its split."""
-        reader = self.spark.read.schema(loads[0].schema).options(recursiveFileLookup=True)
+        """The rows of some loads of one table; with ``parts``, only those folders of its split.
+
+        They get the columns of the last load, which has all that the table has gained so far.
+        """
+        if buckets := loads[-1].buckets:
+            table, _, _ = unquote(loads[-1].folder.uri()).rpartition("/")
+            folders = ",".join(load.folder.path.rpartition("/")[2] for load in loads)
+            return buckets.read(self.spark, f"{table}/{{{folders}}}/rows", loads[-1].schema)
+        reader = self.spark.read.schema(loads[-1].schema).options(recursiveFileLookup=True)
         rows = reader.parquet(*(load.path for load in loads))
         if parts is None:
             return rows
         return rows.where(F.col("_metadata.file_path").rlike(f"/_part=({'|'.join(map(str, parts))})/"))
 
-    def source_files(self, name: str) -> DataFrame:
-        """The ``file_path`` of each input file that the table's present loads have finished."""
-        loads = self.current(name) if self.exists(name) else []
-        if not loads:
-            return self.spark.range(0).selectExpr("string(id) AS file_path")
-        # The pattern always matches the audit file, which the filter then leaves out.
-        reader = self.spark.read.schema("file_path string")
-        reader = reader.options(pathGlobFilter="*.parquet", recursiveFileLookup=True)
-        files = reader.parquet(f"{self.root.path}/{name}/*/{{sources,audit.json}}")
-        number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]*/sources/[^/]*\z", 1)
-        return files.where(number.cast("long") >= loads[0].number)
-
     def audit(self) -> DataFrame:
         """The audit rows of all tables."""
-        return self.spark.read.schema(AUDIT_SCHEMA).json(f"{self.root.path}/[^_]*/*/audit.json")
+        files = [(load.folder / "audit.json").path for name in self.tables() for load in self.history(name)]
+        return self.spark.read.schema(AUDIT_SCHEMA).json(files)
 
-    def append(self, name: str, df: DataFrame, label: str | None = None) -> Load:
-        """Add rows, creating the table if it is absent."""
-        return self.write(df, [Route(name, F.lit(True), df.columns)], "append", label)[name]
+    def append(self, name: str, df: DataFrame, label: str | None = None, *, evolve: bool = False) -> Load:
+        """Add rows, creating the table if it is absent. With ``evolve`` their columns may differ from its."""
+        if evolve and self.exists(name):
+            df = _widened(df, self.history(name)[-1].schema)
+        return self.write(df, [Route(name, F.lit(True), df.columns)], "append", label, evolve=evolve)[name]
 
-    def replace(self, name: str, df: DataFrame, label: str | None = None) -> Load:
-        """Make ``df`` the whole table. Until that has succeeded, readers see the old rows."""
-        return self.write(df, [Route(name, F.lit(True), df.columns)], "replace", label)[name]
-
-    @contextmanager
-    def replacing(self) -> Iterator[Warehouse]:
-        """A draft warehouse whose tables, once all are written, replace those of their names here.
+    def replace(
+        self, name: str, df: DataFrame, label: str | None = None, *, buckets: Buckets | None = None
+    ) -> Load:
+        """Make ``df`` the whole table. Until that has succeeded, readers see the old rows.
 
-        Only renames are left to do by then. If the block fails, nothing here has changed.
+        With ``buckets``, these rows and all that are appended later are stored in them.
         """
+        return self.write(df, [Route(name, F.lit(True), df.columns)], "replace", label, buckets=buckets)[name]
+
+    @contextmanager
+    def draft(self) -> Iterator[Warehouse]:
+        """An empty warehouse in which to prepare tables for ``commit``. It goes when the block ends."""
         draft = Warehouse(self.spark, (self.root / "_staging" / uuid.uuid4().hex).path)
+        draft._is_draft = True
         try:
             yield draft
-            for name in draft.root.names():
-                for place, load in enumerate(draft.current(name) if draft.exists(name) else []):
-                    self._move_in(load.folder, name, load.mode if place else "replace", load.label)
         finally:
             draft.root.remove()
 
+    def commit(
+        self,
+        draft: Warehouse,
+        *,
+        append: Sequence[str] = (),
+        replace: Sequence[str] = (),
+        remove: Removal | None = None,
+    ) -> None:
+        """Move tables in from one of this warehouse's drafts, all at one moment.
+
+        The tables in ``append`` lose the rows that ``remove`` names at that same moment. Only the loads
+        that hold such rows are rewritten.
+        """
+        drafted = {name: draft.current(name) for name in (*replace, *append)}
+        for name in filter(self.exists, append):
+            stored, new = self.history(name)[-1], draft.history(name)[-1]
+            _require_fit(name, stored.schema, new.schema)
+            if stored.buckets != new.buckets:
+                raise ValueError(f"Table {name} is stored in {stored.buckets}, not in {new.buckets}.")
+            drafted[name] += self._rewrite_without(name, remove, draft) if remove else []
+        audits = [load.audit for loads in drafted.values() for load in loads]
+        with self._committing(audits) as commit:
+            for name, loads in drafted.items():
+                for place, load in enumerate(loads):
+                    mode = "replace" if name in replace and not place else load.mode.replace(
+                        "replace", "append"
+                    )
+                    self._move_in(load.folder, name, f"{mode}.{load.label}{commit}")
+
     def write(
         self,
         df: DataFrame,
@@ -184,70 +247,110 @@ class Warehouse:
         mode: str,
         label: str | None = None,
         *,
-        source_files: DataFrame | None = None,
         split: Split | None = None,
+        buckets: Buckets | None = None,
+        evolve: bool = False,
+        retires: Sequence[int] = (),
         verify: Callable[..., None] | None = None,
     ) -> dict[str, Load]:
-        """Fill several tables in one pass over ``df``; each row takes the first route it meets.
+        """Fill several tables in one pass over ``df`` and commit them together.
 
-        Tables are published in the order of ``routes``, so list the one that marks the work as
-        done last. ``source_files`` is kept with each load, as a record of finished input.
-        ``verify`` gets the written rows of each route, and may raise to keep all unpublished.
+        Each row takes the first route it meets. ``verify`` gets the written rows of each route, and may
+        raise to keep all unpublished. With ``evolve``, a route may have more columns than its table.
         """
         label = label or uuid.uuid4().hex
-        if not _LOAD_FOLDER.fullmatch(f"0.{mode}.{label}"):
+        if "." in label or not _LOAD_FOLDER.fullmatch(f"0.{mode}.{label}"):
             raise ValueError(f"Bad mode {mode!r} or label {label!r}.")
         histories = {route.table: self.history(route.table) for route in routes}
-        loads = {name: load.audit for name, past in histories.items() for load in past if load.label == label}
-        if len(loads) == len(routes):
-            return loads
+        done = {name: load.audit for name, past in histories.items() for load in past if load.label == label}
+        if len(done) == len(routes):
+            return done
         schemas = [StructType([df.schema[name] for name in route.columns]) for route in routes]
         for (name, past), schema in zip(histories.items(), schemas):
             if past and mode != "replace":
-                _require_same_columns(name, past[-1].schema, schema)
+                _require_fit(name, past[-1].schema, schema, evolve)
+                buckets = buckets or past[-1].buckets
+        if buckets and (split or len(routes) > 1):
+            raise ValueError("A bucketed table must be written on its own, and cannot be split as well.")
 
+        notes = {"split": split, "buckets": buckets, "retires": retires}
         staging = self.root / "_staging" / uuid.uuid4().hex
         try:
             started = time.monotonic()
-            parts = _write_routes(df, routes, split, staging / "written")
+            parts = _write_routes(df, routes, split, buckets, staging / "written")
             elapsed = time.monotonic() - started
             if verify:
                 readers = (self.spark.read.schema(schema) for schema in schemas)
                 verify(*(reader.parquet(rows.path) for reader, (rows, _) in zip(readers, parts)))
-            for route, schema, (rows, count) in zip(routes, schemas, parts):
-                if route.table not in loads:
-                    load, folder = Load(route.table, label, count, elapsed), staging / f"load-{route.table}"
-                    if source_files is not None:
-                        source_files.write.parquet((folder / "sources").path)
-                    self._publish(load, mode, rows, {"schema": schema.jsonValue(), "split": split}, folder)
-                    loads[route.table] = load.report()
+            loads = [Load(route.table, label, count, elapsed) for route, (_, count) in zip(routes, parts)]
+            with self._committing(loads) as commit:
+                for load, schema, (rows, _) in zip(loads, schemas, parts):
+                    record, folder = {**notes, "schema": schema.jsonValue()}, staging / f"load-{load.target}"
+                    self._publish(load, f"{mode}.{label}{commit}", rows, record, folder)
         finally:
             staging.remove()
-        return loads
+        return {load.target: load for load in loads}
+
+    def _commits(self) -> set[str]:
+        return set((self.root / "_commits").names()) if self._pinned_commits is None else self._pinned_commits
+
+    @contextmanager
+    def _committing(self, loads: Sequence[Load]) -> Iterator[str]:
+        """The ending for the folders of ``loads``, which all count from the end of the block on.
+
+        A single load needs none, since its rename is atomic.
+        """
+        commit = uuid.uuid4().hex if len(loads) > 1 else ""
+        yield commit and f".{commit}"
+        if commit:
+            (self.root / "_commits" / commit).make_folder()
+        for load in () if self._is_draft else loads:
+            load.report()
 
     def _publish(
-        self, load: Load, mode: str, rows: Location, notes: dict[str, Any], folder: Location
+        self, load: Load, title: str, rows: Location, notes: dict[str, Any], folder: Location
     ) -> None:
         (folder / "audit.json").write_text(json.dumps({**asdict(load), **notes}))
         rows.move_to(folder / "rows")
-        self._move_in(folder, load.target, mode, load.label)
-
-    def _move_in(self, folder: Location, name: str, mode: str, label: str) -> None:
-        number = max((stored.number + 1 for stored in self.history(name)), default=0)
-        (self.root / name).make_folder()
-        folder.move_to(self.root / name / f"{number:06d}.{mode}.{label}")
+        self._move_in(folder, load.target, title)
 
+    def _move_in(self, folder: Location, name: str, title: str) -> None:
+        table = self.root / name
+        taken = (int(at["number"]) for at in map(_LOAD_FOLDER.fullmatch, table.names()) if at)
+        table.make_folder()
+        folder.move_to(table / f"{max(taken, default=-1) + 1:06d}.{title}")
+
+    def _rewrite_without(self, name: str, remove: Removal, draft: Warehouse) -> list[StoredLoad]:
+        """One load, written in the draft, of what is left of those that hold rows to remove, if any do."""
+        loads, goes = self.current(name), column(remove.key).isin(*remove.values)
+        number = F.regexp_extract("_metadata.file_path", r".*/(\d+)\.[^/]*/rows/", 1).cast("long")
+        numbers = sorted(row[0] for row in self.read(name).where(goes).select(number).distinct().collect())
+        if not numbers:
+            return []
+        touched = self.read_loads([load for load in loads if load.number in numbers])
+        left = _widened(touched.where(~goes.eqNullSafe(True)), loads[-1].schema)
+        draft.write(left, [Route(name, F.lit(True), left.columns)], "rewrite", retires=numbers)
+        return draft.history(name)[-1:]
+
+
+def _require_fit(name: str, stored: StructType, schema: StructType, may_grow: bool = False) -> None:
+    old, new = ({(item.name, item.dataType.simpleString()) for item in of} for of in (stored, schema))
+    if not (old <= new if may_grow else old == new) or len({name.lower() for name, _ in new}) < len(new):
+        raise ValueError(f"Table {name} holds {stored.simpleString()}, not {schema.simpleString()}.")
 
-def _require_same_columns(name: str, stored: StructType, schema: StructType) -> None:
-    def columns(of: StructType) -> dict[str, str]:
-        return {field.name: field.dataType.simpleString() for field in of}
 
-    if columns(stored) != columns(schema):
-        raise ValueError(f"Table {name} holds {stored.simpleString()}, not {schema.simpleString()}.")
+def _widened(df: DataFrame, stored: StructType) -> DataFrame:
+    """``df`` with the ``stored`` columns and their notes first, null where it lacks one, and then its own."""
+    own = {name.lower(): column(name) for name in df.columns}
+    known = [
+        own.pop(item.name.lower(), F.lit(None).cast(item.dataType)).alias(item.name, metadata=item.metadata)
+        for item in stored
+    ]
+    return df.select(*known, *own.values())
 
 
 def _write_routes(
-    df: DataFrame, routes: Sequence[Route], split: Split | None, folder: Location
+    df: DataFrame, routes: Sequence[Route], split: Split | None, buckets: Buckets | None, folder: Location
 ) -> list[tuple[Location, int]]:
     """Write ``df`` once and return each route's folder and row count."""
     numbers = range(len(routes))
@@ -261,7 +364,12 @@ def _write_routes(
     if split:
         routed = routed.withColumn("_part", split.part()).hint("rebalance", "_part")
     used = [name for name, wanted in levels.items() if wanted]
-    routed.drop(*levels.keys() - used).write.parquet(folder.path, partitionBy=used or None)
+    routed = routed.drop(*levels.keys() - used)
+    if buckets:
+        folder.make_folder()
+        buckets.write(routed, unquote(folder.uri()))
+    else:
+        routed.write.parquet(folder.path, partitionBy=used or None)
     folders = [folder / f"_route={n}" for n in numbers] if levels["_route"] else [folder]
     for rows in folders:
         rows.make_folder()

@@ -9,15 +9,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinefold.jobs.ingest import append_rating_lines, ensure_rating_tables
+from cinefold.jobs.ingest import ensure_rating_tables
+from cinefold.jobs.rating_files import sync_ratings
 from cinefold.operators.ordering import merge_sessions
 from cinefold.operators.rows import dedup_keep_first, top_per_group
 from cinefold.operators.skew import salted_join
 from cinefold.plans.metadata import first_per_id
 from cinefold.plans.ratings import rated_on, rating_counts, rating_totals, valid_ratings
-from cinefold.scratch import materialize, snapshot
-from cinefold.sources.csv_files import file_ends, parse_fact_lines, watch_lines
-from cinefold.sources.inputs import RATING_FIELDS, RATING_HEADER
+from cinefold.scratch import intermediate_tables, materialize, snapshot
+from cinefold.sources.blocks import describe_files, watch_files
+from cinefold.sources.inputs import RATING_FIELDS
 from cinefold.sources.merged_table import MergedTable
 from cinefold.sources.warehouse import Warehouse
 from cinefold.streaming.runner import start_job, state_settings
@@ -50,18 +51,17 @@ def _is_late() -> Column:
 def load_rating_files(folder: str, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each file that arrives in ``folder`` to ``ratings`` once, with an audit row per batch.
 
-    Files that ``run_etl`` has loaded are skipped, and it skips those loaded here.
+    This shares its ledger with ``run_etl``, so each skips what the other has loaded, and a replayed
+    batch finds nothing to do. A stream sees each path once; ``run_etl`` notices if a file changes later.
     """
-    lines = watch_lines(warehouse.spark, folder)
+    files = watch_files(warehouse.spark, folder)
     ensure_rating_tables(warehouse)
 
-    def store(batch: DataFrame, label: str) -> None:
-        ends = file_ends(batch)
-        scanned = parse_fact_lines(batch, ends, RATING_FIELDS, RATING_HEADER)
-        append_rating_lines(scanned, warehouse, label, ends.data.select("file_path"))
-        ends.release()
+    def store(batch: DataFrame, _: str) -> None:
+        with intermediate_tables():
+            sync_ratings(describe_files(batch, folder), warehouse)
 
-    return start_job("rating-files", lines, store, warehouse, every)
+    return start_job("rating-files", files, store, warehouse, every)
 
 
 def count_table(warehouse: Warehouse) -> MergedTable:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from cinefold.session import build_session
+from cinefold.sources.database import Database
+from cinefold.sources.targets import Target
 from cinefold.sources.warehouse import Warehouse
 from tests.odd_catalog import odd_tables, write_tables
 
@@ -53,6 +56,16 @@ def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def embedded(spark) -> Database:
+    return Database.embedded(spark, f"test_{uuid.uuid4().hex}")
+
+
+@pytest.fixture(params=["warehouse", "embedded"])
+def target(request) -> Target:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for one test."""
@@ -84,17 +97,17 @@ def as_if_large(configure, monkeypatch) -> None:
 
 @pytest.fixture
 def crash():
-    """A context in which the job dies when it has written a load but not yet published it."""
-    publish = Warehouse._publish
+    """A context in which the job dies just as a load is to enter its table, after those before it have."""
+    move_in = Warehouse._move_in
 
     @contextmanager
     def before_publishing(table: str, after_loads: int = 0) -> Iterator[None]:
-        def dying(warehouse, load, *args) -> None:
-            if load.target == table and len(warehouse.history(table)) >= after_loads:
+        def dying(warehouse, folder, name, title) -> None:
+            if name == table and not warehouse._is_draft and len(warehouse.history(table)) >= after_loads:
                 raise RuntimeError("simulated crash")
-            publish(warehouse, load, *args)
+            move_in(warehouse, folder, name, title)
 
-        with patch.object(Warehouse, "_publish", dying), pytest.raises(Exception, match="simulated"):
+        with patch.object(Warehouse, "_move_in", dying), pytest.raises(Exception, match="simulated"):
             yield
 
     return before_publishing

@@ -6,12 +6,15 @@ import json
 from dataclasses import replace
 from operator import itemgetter
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
 from cinefold.cli import main
 from cinefold.jobs import etl, ingest, upserts
-from cinefold.jobs.cleaning import BadMetadataError
+from cinefold.jobs.cleaning import SCRAPED_PAGES, BadMetadataError
+from cinefold.jobs.film_store import FilmStore
+from cinefold.jobs.rating_files import LEDGER
 from cinefold.queries import loads
 from cinefold.queries.statements import statement
 from cinefold.sources.csv_files import MISSING_WORDS
@@ -83,11 +86,16 @@ def test_a_stopped_job_ends_with_each_file_loaded_once(spark, odd_dir, parsed_di
     expected = connect(parsed_dir).sql(films).fetchall() + connect(odd_dir).sql(files).fetchall()
     assert_rows(loads.resume_etl(spark, odd_dir), expected)
 
+    movies, *files = sorted(loads.resume_database_load(spark, odd_dir).collect())
+    assert [row[:4] for row in (movies, *files)] == [(f"{row[0]}_auto", *row[1:]) for row in sorted(expected)]
+    assert movies.rows_at_stop == movies.stored_rows
+    assert 0 < sum(file.rows_at_stop for file in files) < sum(file.stored_rows for file in files)
+
 
 def test_resuming_after_a_crash(delivery, warehouse, odd_dir, parsed_dir, crash):
     with crash(ingest.RATINGS, after_loads=1):
         etl.run_etl(delivery, warehouse, files_per_batch=3)
-    assert warehouse.source_files(ingest.RATINGS).count() == 3
+    assert warehouse.read(LEDGER).count() == 3
 
     with pytest.raises(TableExistsError):
         etl.run_etl(delivery, warehouse)
@@ -120,6 +128,14 @@ def test_load_publish_and_refresh_from_the_command_line(spark, delivery, warehou
     for name in (etl.MOVIES, ingest.RATINGS):
         assert database.read(name).count() == warehouse.read(name).count()
 
+    main(["bucket", target, "--buckets=3"])
+    counted = FilmStore(warehouse).movies_with_ratings()
+    assert_matches_sql(counted, parsed_dir, statement("build_movies_with_ratings"))
+
+    main(["add-scrape", target, sources[0], "--delivery=1"])
+    pages = warehouse.read(SCRAPED_PAGES).select("imdb_id", "title")
+    assert_matches_sql(pages, parsed_dir, f"SELECT imdb_id, title FROM ({statement('clean_wiki')})")
+
     main(["refresh", target, f"--data={parsed_dir}"])
     assert_matches_sql(warehouse.read(etl.MOVIES), parsed_dir, statement("refresh_movies"))
 
@@ -165,6 +181,15 @@ def test_other_headers_stop_the_job_unless_it_reads_by_them(tmp_path, warehouse)
     )
 
 
+@pytest.mark.parametrize("content", ["foo,bar", "foo,bar\r\n\r\n", ""])
+def test_an_export_of_nothing_but_a_wrong_header_is_reported(tmp_path, warehouse, content):
+    delivery = replace(small_delivery(tmp_path, export_row()), by_header=True)
+    Path(delivery.metadata, "0").write_text(content)
+    with pytest.raises(ingest.ExportLayoutError, match=r"lacks \['adult', "):
+        etl.run_etl(delivery, warehouse)
+    assert warehouse.tables() == []
+
+
 def test_a_strict_run_reports_every_bad_value_and_stores_nothing(tmp_path, warehouse):
     delivery = small_delivery(
         tmp_path, export_row(title="Fine"), export_row(budget="much"), export_row(id="x")
@@ -203,8 +228,29 @@ def test_one_call_loads_a_database(spark, tmp_path):
         etl.run_etl(delivery, database)
     etl.run_etl(delivery, database, mode="overwrite")
     assert titles(database) == ["Film"] and len(database.read(etl.MOVIES).columns) == 31
-    assert_rows(database.read(ingest.RATINGS), [(1, 7, 3.0, 4)])
-    assert_rows(database.read(ingest.REJECTED_RATINGS), [("1", "bad")])
+    assert_rows(database.read(ingest.RATINGS).select(*RATING_FIELDS), [(1, 7, 3.0, 4)])
+    assert_rows(database.read(ingest.REJECTED_RATINGS).select("file_name", "bad_line"), [("1", "bad")])
+
+
+def test_a_database_keeps_both_old_tables_if_the_upload_of_new_ratings_fails(tmp_path, embedded):
+    etl.run_etl(small_delivery(tmp_path, export_row(title="Old")), embedded)
+    second, stage = small_delivery(tmp_path, export_row(title="New"), ratings="2,7,3,4\n"), Database._stage
+
+    def dying(database, rows, staging):
+        if "user_id" in rows.columns:
+            raise InterruptedError
+        return stage(database, rows, staging)
+
+    with patch.object(Database, "_stage", dying), pytest.raises(InterruptedError):
+        etl.run_etl(second, embedded, mode="overwrite")
+    assert (titles(embedded), embedded.read(ingest.RATINGS).first().user_id) == (["Old"], 1)
+
+    chunks = []
+    report = etl.run_etl(second, embedded, mode="resume", on_chunk=chunks.append)
+    assert (
+        report.movies_loaded, report.files_changed, [chunk[:3] for chunk in chunks]
+    ) == (0, 1, [(1, 0, 1)])
+    assert_rows(embedded.read(ingest.RATINGS).select("user_id"), [(2,)])
 
 
 def test_loading_and_watching_one_folder_takes_each_line_once(tmp_path, warehouse):

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
-import uuid
+from contextlib import contextmanager, suppress
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,21 +18,12 @@ from cinefold import scratch
 from cinefold.jobs.etl import load_catalog
 from cinefold.sources import database, targets
 from cinefold.sources.database import Database
+from cinefold.sources.filesystem import Location
 from cinefold.sources.merged_table import MergedTable
-from cinefold.sources.warehouse import Route
+from cinefold.sources.warehouse import Route, Warehouse
 from tests.comparison import assert_rows
 
 
-@pytest.fixture
-def embedded(spark) -> Database:
-    return Database.embedded(spark, f"test_{uuid.uuid4().hex}")
-
-
-@pytest.fixture(params=["warehouse", "embedded"])
-def target(request) -> targets.Target:
-    return request.getfixturevalue(request.param)
-
-
 def test_appends_keep_earlier_rows_and_are_audited(spark, target):
     targets.append_table(spark.range(2), target, "numbers")
     load = targets.append_table(spark.range(1), target, "numbers")
@@ -57,6 +50,94 @@ def test_a_failed_overwrite_leaves_the_old_rows(spark, target):
     assert_rows(target.read("numbers"), [(7,)])
 
 
+@contextmanager
+def dying_at_step(step: int):
+    """Lets that many renames, new folders or statements of a commit succeed, and fails the next."""
+    steps, run = count(), Database._run
+
+    def counted(act):
+        def acting(place, *args):
+            if next(steps) == step:
+                raise InterruptedError
+            return act(place, *args)
+
+        return acting
+
+    def run_in_part(database, script):
+        if len(script) == 1 or step >= len(script):
+            return run(database, script)
+        with database._transaction() as statement:
+            for sql in script[: step + 1]:
+                statement.execute(sql)
+            raise InterruptedError
+
+    dying = {name: counted(getattr(Location, name)) for name in ("move_to", "make_folder")}
+    with patch.multiple(Location, **dying), patch.object(Database, "_run", run_in_part):
+        yield
+
+
+def test_a_crash_at_any_step_of_a_commit_leaves_all_tables_old(spark, target):
+    def numbers(*values: int):
+        return spark.range(*values, numPartitions=1)
+
+    def tables() -> list:
+        return [
+            target.exists(name) and sorted(row.id for row in target.read(name).collect()) for name in "abc"
+        ]
+
+    target.replace("a", numbers(0, 2))
+    target.replace("b", numbers(0, 3))
+    for step in count():
+        assert tables() == [[0, 1], [0, 1, 2], False] and target.audit().count() == 2
+        with target.draft() as draft, suppress(InterruptedError):
+            draft.write(
+                numbers(7, 10),
+                [Route(name, F.col("id") == 7 + n, ["id"]) for n, name in enumerate("abc")],
+                "append",
+            )
+            with dying_at_step(step):
+                target.commit(draft, replace=["a", "c"], append=["b"], remove=targets.Removal("id", [1, 8]))
+            break
+    assert step > 6 and tables() == [[7], [0, 2, 8], [9]]
+
+
+def test_tables_that_are_read_together_never_straddle_a_commit(spark, warehouse):
+    load_catalog(spark.range(1), spark.range(1), warehouse)
+    read = Warehouse.read
+
+    def overtaken(view, name):
+        if name == "ratings":
+            load_catalog(spark.range(2), spark.range(2), warehouse, overwrite=True)
+        return read(view, name)
+
+    with patch.object(Warehouse, "read", overtaken):
+        assert [table.count() for table in warehouse.read_together("movies", "ratings")] == [1, 1]
+    assert [table.count() for table in warehouse.read_together("movies", "ratings")] == [2, 2]
+
+
+def test_a_table_gains_columns_only_on_request_and_only_with_its_rows(spark, target):
+    target.append("films", spark.sql("SELECT 1L AS id, 'old' AS title"))
+    wider = spark.sql("SELECT 1999 AS year, 2L AS id")
+    with pytest.raises(ValueError, match="holds"):
+        targets.append_table(wider, target, "films")
+    with pytest.raises(Exception, match="broken row"):
+        targets.append_table(
+            wider.withColumn("lost", F.raise_error("broken row").cast("int")), target, "films", True
+        )
+    assert_rows(target.read("films"), [(1, "old")])
+
+    targets.append_table(wider, target, "films", evolve=True)
+    targets.append_table(spark.sql("SELECT 3L AS id"), target, "films", evolve=True)
+    assert target.read("films").columns == ["id", "title", "year"]
+    assert_rows(target.read("films"), [(1, "old", None), (2, None, 1999), (3, None, None)])
+
+
+def test_a_growing_table_keeps_its_types(spark, warehouse):
+    warehouse.append("numbers", spark.range(1))
+    with pytest.raises(ValueError, match="holds struct<id:bigint>"):
+        warehouse.append("numbers", spark.sql("SELECT 'one' AS id, 1 AS more"), evolve=True)
+
+
 def test_values_survive_the_database(spark, embedded):
     rows = [
         (2**62, "", "日本 'é' " * 9000, date(1925, 1, 1), 0.1, ["a\n", ""]),
@@ -126,8 +207,8 @@ def test_routing_loses_no_row(spark, warehouse):
 
 
 def test_merges_add_up_before_and_after_compaction(spark, warehouse):
-    def ones(count: int):
-        return spark.range(count).selectExpr("nullif(id, 0) AS key", "1L AS n")
+    def ones(n_rows: int):
+        return spark.range(n_rows).selectExpr("nullif(id, 0) AS key", "1L AS n")
 
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
