@@ -1,26 +1,27 @@
 """Propose which scraped keys mean the same thing.
 
 Synonyms tend to have similar names, values of the same shape and often the very same values, and
-above all they seldom appear on the same page.
+above all they seldom appear on the same page. In a name, a letter triple counts for more the fewer keys
+have it, so a family such as ``Award 1``, ``Award 2``, ... is not one large group of look-alikes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinefold.functions.names import constant
 from cinefold.functions.text import text_shape, title_name
 from cinefold.functions.variants import strings_of
-from cinefold.operators.graph import both_directions
-from cinefold.operators.overlap import shared_members
 from cinefold.operators.records import Synonyms, record_cells
 from cinefold.operators.rows import dedup_keep_first
-from cinefold.operators.skew import salted_join
+from cinefold.operators.skew import Salting, salted_join
 from cinefold.plans.rules import KEY_SYNONYMS
 from cinefold.scratch import materialize, snapshot
 
 MIN_SHARED_TRAITS = 2
+# Two rare keys would hardly meet anyway. These assumed meetings keep that from counting.
+_CHANCE_MEETINGS = 20
 _SHAPE_BITS = 10
 _FILLER_WORDS = r" (by|of|on)\b"
 _SCORE = (
@@ -37,29 +38,30 @@ def suggest_key_synonyms(
     """For each key of the records ``page, rec``, the more common key that it most likely repeats.
 
     Any two keys, however rare, are compared if they share two traits: the name, a letter triple of
-    it, a value, or the usual shape of their values. Returns ``field, same_as, n_pages, score``, the
-    four measures behind the score, each from 0 to 1, and ``already_listed``, whether ``known``
-    merges the two. Rows where that is false are the news.
+    it, a value, or the usual shape of their values. Pairs that could not reach ``min_score`` are never
+    formed. Returns ``field, same_as, n_pages, score``, the four measures behind the score, each from
+    0 to 1, and ``already_listed``, whether ``known`` merges the two. Rows where that is false are the news.
     """
     texts = F.transform_values("rec", lambda _, value: strings_of(value))
     pages = snapshot(objects.select("page", texts.alias("rec")))
     cells = record_cells(pages.data, ["page"])
-    profiles = materialize(_key_profiles(cells))
-    pairs = materialize(_candidate_pairs(cells, profiles))
-    expected = F.expr("n_pages_a * double(n_pages_b)") / max(pages.rows, 1)
+    profiles = materialize(_with_name_weights(_key_profiles(cells)))
+    pairs = materialize(_candidate_pairs(cells, profiles, pages.rows, min_score))
     common_values = F.theta_sketch_estimate(F.theta_intersection("values_a", "values_b"))
     measures = {
         "name_similarity": _name_similarity(),
         "shape_similarity": _shape_similarity(),
         "shared_values": F.try_divide(common_values, F.theta_sketch_estimate("values_a")),
-        # Two rare keys would hardly meet anyway; the constant keeps that from counting.
-        "exclusiveness": 1 - (F.zeroifnull("shared") + 20) / (expected + 20),
+        "exclusiveness": _exclusiveness(F.zeroifnull("shared"), pages.rows),
     }
+    common_triples = F.size(F.array_intersect(F.map_keys("triples_a"), F.map_keys("triples_b")))
+    n_traits = common_values + common_triples + F.expr("int(name_a = name_b) + int(shape_a = shape_b)")
     bounded = {
         name: F.least(F.greatest(value, F.lit(0.0)), F.lit(1.0)) for name, value in measures.items()
     }
     scored = (
         _with_profiles(pairs, profiles)
+        .where(n_traits >= MIN_SHARED_TRAITS)
         .join(_pages_together(pages.data, pairs), ["a", "b"], "left")
         .withColumns(bounded)
         .withColumn("score", F.expr(_SCORE))
@@ -96,25 +98,88 @@ def _key_profiles(cells: DataFrame) -> DataFrame:
             F.map_from_entries(F.sort_array(F.collect_list(F.struct("shape", "n_entries")))).alias("shapes"),
         )
         .withColumn("name", title_name(F.regexp_replace("field", _FILLER_WORDS, "")))
+        .withColumn("shape", F.array_max(F.arrays_zip(F.map_values("shapes"), F.map_keys("shapes")))["1"])
     )
 
 
-def _candidate_pairs(cells: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The pairs of a key ``a`` and a more common key ``b`` that share enough traits."""
-    usual_shape = F.array_max(F.arrays_zip(F.map_values("shapes"), F.map_keys("shapes")))["1"]
-    described = F.array(F.concat(F.lit("name "), "name"), F.concat(F.lit("shape "), usual_shape))
-    own_traits = profiles.select("field", F.explode(F.concat(described, _letter_triples("name"))))
-    values = cells.select("field", F.explode("value")).selectExpr("field", "concat('value ', col)")
-    traits = own_traits.union(values).selectExpr("field AS item", "xxhash64(col) AS member").distinct()
-    pairs = both_directions(shared_members(materialize(traits), MIN_SHARED_TRAITS))
-    sized = _with_profiles(pairs, profiles.select("field", "n_pages"))
-    return sized.where("n_pages_a < n_pages_b OR (n_pages_a = n_pages_b AND a > b)").select("a", "b")
+def _with_name_weights(profiles: DataFrame) -> DataFrame:
+    """Add ``triples``, the weight of each letter triple of the name, and their sum ``name_weight``."""
+    keys = snapshot(profiles)
+    found = F.array_distinct(F.regexp_extract_all("name", F.lit("(?=(...))"), 1))
+    triples = keys.data.select("field", F.explode(found).alias("triple"))
+    rarity = triples.groupBy("triple").agg(F.ln((keys.rows + 1) / F.count("*")).alias("weight"))
+    listed = F.sort_array(F.collect_list(F.struct("triple", "weight"))).alias("triples")
+    weighted = salted_join(triples, rarity, "triple", by="field").groupBy("field").agg(listed)
+    return (
+        keys.data.join(weighted, "field", "left")
+        .withColumn("triples", F.coalesce(F.map_from_entries("triples"), constant({}, "map<string,double>")))
+        .withColumn("name_weight", _total(F.col("triples")))
+    )
+
+
+def _shared_traits(cells: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``field, trait, n_keys`` of the traits of several keys, each with its ``weight`` or ``n_values``."""
+    described = F.array(F.xxhash64(F.lit("name"), "name"), F.xxhash64(F.lit("shape"), "shape"))
+    triples = profiles.select("field", F.explode("triples")).selectExpr(
+        "field", "xxhash64('triple', key) AS trait", "value AS weight", "0 AS n_values"
+    )
+    values = cells.select("field", F.explode("value")).selectExpr("field", "xxhash64('value', col)", "0", "1")
+    others = profiles.select("field", F.explode(described), F.lit(0), F.lit(0))
+    traits = materialize(triples.union(values.distinct()).union(others))
+    spread = traits.groupBy("trait").agg(F.count("*").alias("n_keys")).where("n_keys > 1")
+    return materialize(salted_join(traits, spread, "trait", by="field"))
+
+
+def _candidate_pairs(cells: DataFrame, profiles: DataFrame, n_pages: int, min_score: float) -> DataFrame:
+    """The pairs of a key ``a`` and a more common key ``b`` that share a trait and may reach ``min_score``.
+
+    Two keys share nothing that is rarer than their rarest common trait, which bounds their score. The
+    keys with a trait are put on shelves of like frequency and name weight, and a key meets only the
+    shelves for which that bound is high enough.
+    """
+    shared = _shared_traits(cells, profiles).withColumn("level", F.xxhash64("field", "n_keys"))
+    no_rarer = Window.partitionBy("field").orderBy(F.desc("n_keys"))
+    levels = shared.groupBy("level", "field", "n_keys").agg(
+        *(F.sum(F.sum(name)).over(no_rarer).alias(f"{name}_left") for name in ("weight", "n_values"))
+    )
+    sizes = profiles.select(
+        "field", "n_pages", "name_weight", F.theta_sketch_estimate("values").alias("n_values")
+    )
+    holders = salted_join(shared.select("level", "trait"), levels.join(sizes, "field"), "level", by="trait")
+    shelf = F.xxhash64("trait", F.floor(F.log2("n_pages")), F.floor(4 * F.log2("name_weight")))
+    holders = materialize(holders.withColumn("shelf", shelf))
+
+    shelves = holders.groupBy("trait", "shelf").agg(
+        F.max("n_pages").alias("n_pages_b"), F.min("name_weight").alias("lightest")
+    )
+    at_best = {
+        "name_similarity": F.expr(
+            "least(1, zeroifnull(try_divide(weight_left, least(name_weight, lightest))))"
+        ),
+        "shape_similarity": F.lit(1.0),
+        "shared_values": F.expr("least(1, zeroifnull(try_divide(n_values_left, n_values)))"),
+        "exclusiveness": _exclusiveness(F.lit(0), n_pages),
+    }
+    visits = salted_join(
+        holders.withColumnRenamed("n_pages", "n_pages_a"),
+        shelves.withColumnRenamed("shelf", "visited"),
+        "trait",
+        by="field",
+    )
+    hopeful = visits.withColumns(at_best).where(
+        f"n_pages_a <= n_pages_b AND {_SCORE} >= {min_score!r} - 1e-9"
+    )
+    seekers = materialize(hopeful.selectExpr("visited AS shelf", "field AS a", "n_pages_a"))
+    met = salted_join(
+        seekers, holders.selectExpr("shelf", "field AS b", "n_pages AS n_pages_b"), "shelf", by="a"
+    )
+    return met.where("n_pages_a < n_pages_b OR (n_pages_a = n_pages_b AND a > b)").select("a", "b").distinct()
 
 
 def _with_profiles(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
-    for end in "ab":
+    for end, other, salting in zip("ab", "ba", Salting.measure_each(pairs, "a", "b")):
         names = [end if name == "field" else f"{name}_{end}" for name in profiles.columns]
-        pairs = pairs.join(profiles.toDF(*names), end)
+        pairs = salting.join(pairs, profiles.toDF(*names), by=other)
     return pairs
 
 
@@ -130,18 +195,24 @@ def _pages_together(pages: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
-def _letter_triples(name: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(name, F.lit("(?=(...))"), 1))
+def _total(numbers: Column) -> Column:
+    """The sum of a map's values that are not null."""
+    return F.aggregate(F.map_values(numbers), F.lit(0.0), lambda so_far, term: so_far + F.zeroifnull(term))
+
+
+def _exclusiveness(n_together: Column, n_pages: int) -> Column:
+    """How much more seldom two keys meet than chance would have them."""
+    expected = F.expr("n_pages_a * double(n_pages_b)") / max(n_pages, 1)
+    return 1 - (n_together + _CHANCE_MEETINGS) / (expected + _CHANCE_MEETINGS)
 
 
 def _name_similarity() -> Column:
-    """The share of the shorter name's letter triples that the other name has too."""
-    a, b = _letter_triples("name_a"), _letter_triples("name_b")
-    return F.try_divide(F.size(F.array_intersect(a, b)), F.least(F.size(a), F.size(b)))
+    """The share of the lighter name's weight that lies in triples of the other name too."""
+    common = F.map_filter("triples_a", lambda triple, _: F.map_contains_key("triples_b", triple))
+    return F.try_divide(_total(common), F.least("name_weight_a", "name_weight_b"))
 
 
 def _shape_similarity() -> Column:
     """The Bhattacharyya coefficient of the two shape histograms."""
-    terms = F.map_zip_with("shapes_a", "shapes_b", lambda _, a, b: F.zeroifnull(F.sqrt(a) * F.sqrt(b)))
-    total = F.aggregate(F.map_values(terms), F.lit(0.0), lambda so_far, term: so_far + term)
-    return F.try_divide(total, F.sqrt("n_entries_a") * F.sqrt("n_entries_b"))
+    terms = F.map_zip_with("shapes_a", "shapes_b", lambda _, a, b: F.sqrt(a) * F.sqrt(b))
+    return F.try_divide(_total(terms), F.sqrt("n_entries_a") * F.sqrt("n_entries_b"))

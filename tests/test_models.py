@@ -190,3 +190,21 @@ def test_two_rare_keys_are_proposed_as_synonyms(spark, as_if_large):
         parse_records(spark.createDataFrame(pages, "page long, rec string"))
     )
     assert_rows(proposed.select("field", "same_as", "n_pages"), [("Narrator name", "Narrated by", 6)])
+
+
+def test_a_family_of_numbered_keys_is_not_compared_pair_by_pair(spark, monkeypatch):
+    pages = [(n, json.dumps({f"Award {n % 500}": f"Prize {n}", "title": f"T{n}"})) for n in range(1_500)]
+    objects = parse_records(spark.createDataFrame(pages, "page long, rec string"))
+    find, n_pairs = key_synonyms._candidate_pairs, {}
+
+    def proposals(bound: float) -> list:
+        def counted(cells, profiles, n_pages, _):
+            pairs = find(cells, profiles, n_pages, bound)
+            n_pairs[bound] = pairs.count()
+            return pairs
+
+        monkeypatch.setattr(key_synonyms, "_candidate_pairs", counted)
+        return sorted(key_synonyms.suggest_key_synonyms(objects).collect())
+
+    assert proposals(0.33) == proposals(0.0)
+    assert n_pairs[0.0] == 500 * 499 // 2 and n_pairs[0.33] < 5 * 500
