@@ -37,12 +37,13 @@ from cinefold.scratch import snapshot
 HOST_PATTERN = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 
 MAX_BROADCAST_ROWS = 1_000_000
-# Copies of a page meet in one part, unless they would fill more than this share of it.
-CROWD_SHARE = 0.25
-PARTS_PER_TASK = 8
+# A load is the most of one host that a task holds at a time. A larger host gets a shard for each load,
+# and parts that are small enough for several of them to land in one task without harm.
+PARTS_PER_LOAD = 8
+LOADS_PER_TASK = 8
 
 # A passage is frequent from ``min_pages`` pages on.
-_HOST = ("host", "n_parts", "min_pages")
+_HOST = ("host", "n_shards", "min_pages")
 # The counts of ``size`` passages, on their way from a part to a shard or back.
 _PACKED = "host long, floor long, part long, shard long, size long, counts binary"
 _SLOTS = ("slot", "n_words", "n_repeated", "n_open", "n_both")
@@ -63,7 +64,7 @@ def extract_main_text(
     ``text`` is the kept blocks in page order, joined by a space. The counts are the words that
     repetition removed, and those that only the markup or the nesting removed.
 
-    A task holds about ``part_pages`` pages or ``part_bytes`` of HTML at a time. Neither changes the
+    A task holds at most ``part_pages`` pages or ``part_bytes`` of HTML at a time. Neither changes the
     result, because all counts are taken over the whole host.
 
     Null, empty and wordless pages give an empty text, and an empty table gives no rows. Pages
@@ -84,7 +85,7 @@ def extract_main_text(
     blocks = text_function(_parse, "blocks: binary")(F.col("html"))["blocks"]
     whole, split = (
         dealt.where(size).withColumn("blocks", blocks).drop("html")
-        for size in ("n_parts IS NULL", "n_parts IS NOT NULL")
+        for size in ("n_shards IS NULL", "n_shards IS NOT NULL")
     )
     schema = result.schema.toNullable()
     hosts = whole.repartition(n_tasks, "host").groupBy("host")
@@ -101,19 +102,19 @@ def _deal(
 ) -> tuple[DataFrame, int]:
     """Give each page of a large host its ``part``, and say how many tasks all parts and hosts need.
 
-    A crowd of copies is spread, and one ``speaks`` for it.
+    Copies of a page meet in one part. A crowd that would overfill it is spread, and one ``speaks`` for it.
     """
     load = F.greatest(F.count("*") / part_pages, F.sum(F.octet_length("html")) / part_bytes)
     facts = load.cast("decimal(28, 12)").alias("load"), F.min("ticket").alias("speaker")
     measured = snapshot(pages.groupBy("host", "content").agg(*facts), load=F.sum("load"))
-    contents, n_tasks = measured.data, math.ceil((measured.figures["load"] or 0) / PARTS_PER_TASK)
+    contents, n_tasks = measured.data, math.ceil((measured.figures["load"] or 0) / LOADS_PER_TASK)
     min_pages, min_share = thresholds.repeated
     hosts = contents.groupBy("host").agg(
-        F.ceil(F.sum("load")).cast("long").alias("n_parts"),
+        F.ceil(F.sum("load")).cast("long").alias("n_shards"),
         F.greatest(F.lit(min_pages), F.ceil(F.count("*") * min_share)).alias("min_pages"),
     )
-    large_hosts = hosts.where("n_parts > 1")
-    crowds = contents.where(F.col("load") > CROWD_SHARE).select("content", "speaker")
+    large_hosts = hosts.where("n_shards > 1")
+    crowds = contents.where(F.col("load") * PARTS_PER_LOAD > 1).select("content", "speaker")
     for key, facts in (("host", snapshot(large_hosts)), ("content", snapshot(crowds))):
         if facts.rows <= MAX_BROADCAST_ROWS:
             pages = pages.join(F.broadcast(facts.data), key, "left")
@@ -121,7 +122,7 @@ def _deal(
             pages = salted_join(pages, facts.data, key, by="ticket", how="left")
     dealt = pages.selectExpr(
         *(*_HOST, "id", "url", "html", "content"),
-        "pmod(if(speaker IS NULL, content, ticket), n_parts) AS part",
+        f"pmod(if(speaker IS NULL, content, ticket), n_shards * {PARTS_PER_LOAD}) AS part",
         "coalesce(speaker = ticket, true) AS speaks",
     )
     return dealt, max(n_tasks, shuffle_partitions(pages))
@@ -156,8 +157,8 @@ def _clean_split_hosts(
 
         def send(own: pa.Table, *facts: pa.Table) -> pa.Table:
             counts = work(HostPart(own, thresholds), *map(_unpack, facts))
-            host, n_parts, min_pages, part = (own[name][0].as_py() for name in (*_HOST, "part"))
-            shards = scale_to(counts["passage"].view(np.uint64), n_parts)
+            host, n_shards, min_pages, part = (own[name][0].as_py() for name in (*_HOST, "part"))
+            shards = scale_to(counts["passage"].view(np.uint64), n_shards)
             return _pack(counts, "shard", shards, host=host, floor=floor or min_pages, part=part)
 
         sent = visit(send, packed, told).repartition(n_tasks, "host", "shard")
@@ -165,7 +166,7 @@ def _clean_split_hosts(
 
     def n_bits(part: HostPart) -> int:
         # With four prefixes for each byte of the host, few passages share theirs by chance.
-        return (4 * part_bytes * part.pages["n_parts"][0].as_py()).bit_length()
+        return (4 * part_bytes * part.pages["n_shards"][0].as_py()).bit_length()
 
     def count_slots(own: pa.Table, facts: pa.Table) -> pa.Table:
         counts = HostPart(own, thresholds).count_slots(_unpack(facts))
