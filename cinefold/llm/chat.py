@@ -44,7 +44,8 @@ def format_chats(
     A conversation with a message is one row, or with ``max_turns`` as many consecutive parts, from 0,
     as it takes. Turns follow ``seq``, then role and text. Null is a conversation id like any other.
     The loss spans cover the escaped texts of ``trained_roles``, without the markers. Roles are
-    percent-encoded, so they too can hold anything.
+    percent-encoded, so they too can hold anything. An empty log gives no rows. A very long text stays
+    whole, so a task must hold a few copies of its message.
 
     The log is shuffled once, by conversation. That of a hot conversation is instead spread by message
     and numbered in sorted blocks, so that no task holds more of it than one row of the result.

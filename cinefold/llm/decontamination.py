@@ -151,7 +151,8 @@ def _scan(words: Words, automaton: Automaton, windows: Windows, window: int) ->
 
     once = hits[np.unique(text_of[starts[hits]] << 32 | lows[hits], return_index=True)[1]]
     n_owners = (highs - lows)[once]
-    pairs = distinct(text_of[starts[once]].repeat(n_owners) << 32 | windows.owners[ranges(lows[once], n_owners)])
+    owners = windows.owners[ranges(lows[once], n_owners)]
+    pairs = distinct(text_of[starts[once]].repeat(n_owners) << 32 | owners)
     ids = [bytes(windows.id_bytes[slice(*windows.id_bounds[n : n + 2])]) for n in pairs & 0xFFFFFFFF]
     return {
         "n_words": words.per_text,
@@ -179,4 +180,4 @@ def _spans(words: Words, hit_texts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
         "first_word": firsts - first_words,
         "end_word": lasts + 1 - first_words,
     }
-    return pa.record_batch({name: at.astype(np.int32) for name, at in fields.items()}).to_struct_array(), texts
+    return pa.StructArray.from_arrays([at.astype(np.int32) for at in fields.values()], list(fields)), texts

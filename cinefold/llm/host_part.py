@@ -51,7 +51,9 @@ class HostPart:
 
     def __init__(self, pages: pa.Table, thresholds: Thresholds) -> None:
         self.pages, self.thresholds = pages, thresholds
-        lines, fields = zip(*(zlib.decompress(page).split(b"\n\n", 1) for page in pages["blocks"].to_pylist()))
+        lines, fields = zip(
+            *(zlib.decompress(page).split(b"\n\n", 1) for page in pages["blocks"].to_pylist())
+        )
         self.texts = [text for page in lines if page for text in page.split(b"\n")]
         self.per_page = np.fromiter(map(len, fields), np.int64) // _FACTS.itemsize
         self.blocks = np.frombuffer(b"".join(fields), _FACTS)
@@ -130,7 +132,8 @@ class HostPart:
         in_template = slots["n_repeated"] >= self.thresholds.slot_coverage * np.maximum(slots["n_words"], 1)
         boilerplate = sitewide | repeated & in_template[self.slots]
         main = self._main_region(~boilerplate)
-        unique, slot_weights = main & ~boilerplate, (slots["n_open"] - in_template * slots["n_both"])[self.slots]
+        unique = main & ~boilerplate
+        slot_weights = (slots["n_open"] - in_template * slots["n_both"])[self.slots]
         article = main & (self.in_article | self._around_main_slot(unique & ~self.in_article, slot_weights))
         # Articles share headings, cells and quotations. Only a long one on most pages is the template's.
         is_structure = self.blocks["is_structure"] & ~(sitewide & self._is_long())
@@ -208,7 +211,9 @@ class HostPart:
         If that element is the whole page, the article runs from its first unique block to its last.
         """
         around, weights = np.zeros_like(unique), (slot_weights + 1) * unique
-        depths, shared_depths, is_headline = (self.blocks[n] for n in ("depth", "shared_depth", "is_headline"))
+        depths, shared_depths, is_headline = (
+            self.blocks[n] for n in ("depth", "shared_depth", "is_headline")
+        )
         for start, end in zip(starts_of(self.per_page), np.cumsum(self.per_page)):
             if not unique[start:end].any():
                 continue

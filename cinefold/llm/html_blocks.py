@@ -195,7 +195,9 @@ class _BlockReader(HTMLParser):
             is_headline, is_link = inner.block_tag == "h1", self._linked_chars > MAX_LINK_SHARE * len(text)
             is_structure = inner.block_tag in STRUCTURE_TAGS or self._n_open["blockquote"] > 0
             kinds = is_headline, is_headline or is_structure and not is_link, is_link
-            self.blocks.append(Block(text, inner.slot, *kinds, inner.depth, self._shared_depth, inner.region.number))
+            self.blocks.append(
+                Block(text, inner.slot, *kinds, inner.depth, self._shared_depth, inner.region.number)
+            )
             inner.region.has_headline |= is_headline
             inner.region.n_words += 0 if is_headline or is_link else len(words)
             self._shared_depth = inner.depth

@@ -163,6 +163,7 @@ def score_texts(
     It holds ``n_tokens``; ``n_known``, the tokens seen in training; ``score``, the model's log10
     probability; and as a yardstick ``unigram_score``, that of add-half smoothed exact token counts.
     A null or empty text is one end token. A model of no rows knows nothing and scores all texts 0.
+    A very long text is held by one task, in memory that grows in proportion to it.
     """
     if model.n_bytes > max_broadcast_bytes:
         return _score_at_shards(docs, model, text_col, out)

@@ -61,7 +61,8 @@ def plan_mix(
 
     Null is a source like any other, and a source without a positive weight gives nothing. A null
     or empty text has size 0 and gets only the whole copies of its source. Rows that share id and
-    source, null included, are one document with their sizes added. No rows give no rows.
+    source, null included, are one document with their sizes added. No rows give no rows. A very
+    long text is only counted, and then weighs one narrow row like any other.
     """
     if fan_in < 2:
         raise ValueError("A reduction tree needs a fan-in of at least 2.")

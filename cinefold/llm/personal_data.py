@@ -98,7 +98,10 @@ _PHONE_GROUP = rf"[\x20().-]{{1,2}}+(?!{_CARD}|(?:[0-9]{{1,3}}\.){{3}}[0-9])[0-9
 FRAGMENT_FORMATS = (
     ("card", Format(rf"(?<![0-9]){_CARD}", _is_card)),
     ("card", Format(rf"(?<![0-9]){_CARD}(?![\x20-][0-9])", _is_card)),
-    ("phone", Format(rf"\+[0-9](?:[\x20().-]{{0,2}}+[0-9]){{8}}[0-9]{{0,6}}+(?![0-9])(?:{_PHONE_GROUP}){{0,3}}")),
+    (
+        "phone",
+        Format(rf"\+[0-9](?:[\x20().-]{{0,2}}+[0-9]){{8}}[0-9]{{0,6}}+(?![0-9])(?:{_PHONE_GROUP}){{0,3}}"),
+    ),
 )
 # Groups of digits, or one token with inner dots, slashes and hyphens that has a digit or an @.
 CANDIDATE_FORMAT = Format(
@@ -239,7 +242,9 @@ def _patterns(before: Column, after: Column) -> Column:
 
 
 def _slots(second_last: Column, last: Column, following: Column) -> Column:
-    return F.array(F.concat(second_last, F.lit(" "), last, F.lit(" _")), F.concat(last, F.lit(" _ "), following))
+    return F.array(
+        F.concat(second_last, F.lit(" "), last, F.lit(" _")), F.concat(last, F.lit(" _ "), following)
+    )
 
 
 def _words(texts: DataFrame) -> DataFrame:
@@ -289,7 +294,9 @@ def _proposed_words(
     filler = F.concat_ws("\n", "pattern", "value").alias("filler")
     accepted = specific.select(filler, "kind", (F.col("confidence") * DAMPING).alias("confidence"))
     found = _look_up(slotted.select("key", "start", "end", "value", filler), accepted, "filler")
-    best = found.groupBy("key", "start", "end", "value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
+    best = found.groupBy("key", "start", "end", "value").agg(
+        F.max(F.struct("confidence", "kind")).alias("best")
+    )
     return best.select("key", "start", "end", "value", "best.*")
 
 

@@ -73,8 +73,9 @@ class PrefixTrie:
 
         spelled = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",")
         id_runs = self.ends.groupBy("node_id", F.shiftright("conv_id", _ID_RUN_BITS).alias("run"))
-        ordered = id_runs.agg(spelled.alias("ids")).repartition("node_id").sortWithinPartitions("node_id", "run")
-        return ordered.drop("run").mapInArrow(hash_runs, "node_id binary, ends_sha256 string")
+        gathered = id_runs.agg(spelled.alias("ids")).repartition("node_id")
+        ordered = gathered.sortWithinPartitions("node_id", "run").drop("run")
+        return ordered.mapInArrow(hash_runs, "node_id binary, ends_sha256 string")
 
 
 def build_prefix_trie(
@@ -193,7 +194,9 @@ def _grow(paths: DataFrame, fan_in: int) -> DataFrame:
         neighbours = level.data.where("block IS NOT NULL").withColumns(
             {"block": F.expr(f"block DIV {fan_in:d}"), "is_whole": F.lit(level.figures["last"] < fan_in)}
         )
-        level = snapshot(neighbours.groupBy("block").applyInArrow(merge_neighbours, schema), last=F.max("block"))
+        level = snapshot(
+            neighbours.groupBy("block").applyInArrow(merge_neighbours, schema), last=F.max("block")
+        )
         grown = grown.union(level.data)
     return grown.where("block IS NULL").select(*NODE_FIELDS)
 

@@ -30,7 +30,9 @@ class SharedArrays:
     def publish(cls, spark: SparkSession, arrays: Sequence[np.ndarray]) -> SharedArrays:
         place = scratch_location(spark, "arrays")
         padded = (values.tobytes() + bytes(_ALIGNMENT - values.nbytes % _ALIGNMENT) for values in arrays)
-        place.write(data[at : at + _WRITE_BYTES] for data in padded for at in range(0, len(data), _WRITE_BYTES))
+        place.write(
+            data[at : at + _WRITE_BYTES] for data in padded for at in range(0, len(data), _WRITE_BYTES)
+        )
         spark.sparkContext.addFile(place.uri())
         return cls(place.path.rpartition("/")[2], [(values.dtype.str, len(values)) for values in arrays])
 

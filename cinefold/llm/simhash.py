@@ -134,7 +134,9 @@ def _enumerate_balls(probes: DataFrame, half: int, radius: int) -> DataFrame:
         # Of two fingerprints, only one needs to find the other.
         .where("probe != fingerprint OR moved <= probe")
         .selectExpr("fingerprint", "moved AS probe", f"free_from + {half} - at AS free_from")
-        .withColumn("bucket", F.expr(f"xxhash64(probe | shiftleft({(1 << half) - 1}L, free_from), free_from)"))
+        .withColumn(
+            "bucket", F.expr(f"xxhash64(probe | shiftleft({(1 << half) - 1}L, free_from), free_from)")
+        )
     )
 
 

@@ -33,6 +33,8 @@ def text_statistics(text: Column) -> Column:
       ``n_upper``, ``n_digits``, ``n_symbols`` (``#*$%&|<>``) and ``n_punctuation`` (``.,;:!?``).
     - ``n_lines``: lines with a word. ``n_dup_lines``: those that equal an earlier line.
     - ``n_repeat_words``: words in any three-word window that occurs twice or more.
+
+    A very long text is held by one task, in memory that grows in proportion to it.
     """
     return text_function(_count, ", ".join(f"{name}: long" for name in STATISTICS))(text)
 

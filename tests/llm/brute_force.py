@@ -8,7 +8,7 @@ import re
 import string
 import zlib
 from collections import Counter, defaultdict
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import xxhash
 
@@ -181,5 +181,50 @@ def simhash(text: str | None, width: int = 3) -> int:
 
 
 def hamming_links(values: dict, radius: int = 2) -> dict[tuple, int]:
-    distances = {(a, b): ((values[a] ^ values[b]) % 2**64).bit_count() for a, b in combinations(sorted(values), 2)}
+    distances = {
+        (a, b): ((values[a] ^ values[b]) % 2**64).bit_count() for a, b in combinations(sorted(values), 2)
+    }
     return {pair: distance for pair, distance in distances.items() if distance <= radius}
+
+
+def decision_list(examples: list[tuple[dict, bool]], min_coverage: int = 4) -> list[list[tuple]]:
+    """Rules of ``(feature, above, threshold)`` for the true examples, found by trying every threshold."""
+
+    def grow(rows: list) -> list[tuple]:
+        n_true = sum(label for _, label in rows)
+        if n_true in (0, len(rows)):
+            return []
+
+        def gain(condition: tuple) -> float:
+            labels = [label for values, label in rows if rule_holds([condition], values)]
+            return sum(labels) * math.log2(max(sum(labels), 1) / len(labels) / (n_true / len(rows)))
+
+        conditions = [
+            (name, above, (low + high) / 2)
+            for name in rows[0][0]
+            for above in (False, True)
+            for low, high in pairwise(sorted({values[name] for values, _ in rows}))
+        ]
+        best = max(conditions, key=gain, default=None)
+        return [
+            best, *grow([row for row in rows if rule_holds([best], row[0])])
+        ] if best and gain(best) > 0 else []
+
+    def balance(rule: list[tuple], rows: list) -> int:
+        return sum(1 if label else -1 for values, label in rows if rule_holds(rule, values))
+
+    for third in range(3):
+        held_out, grown = examples[third::3], grow([row for n, row in enumerate(examples) if n % 3 != third])
+        rule = max(
+            (grown[: n + 1] for n in range(len(grown))), key=lambda part: balance(part, held_out), default=[]
+        )
+        labels = [label for values, label in examples if rule_holds(rule, values)]
+        if rule and balance(rule, held_out) > 0 and sum(labels) >= max(min_coverage, 2 * len(labels) / 3):
+            return [
+                rule, *decision_list([row for row in examples if not rule_holds(rule, row[0])], min_coverage)
+            ]
+    return []
+
+
+def rule_holds(rule: list[tuple], values: dict) -> bool:
+    return all((values[name] > threshold) == above for name, above, threshold in rule)

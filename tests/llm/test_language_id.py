@@ -84,7 +84,9 @@ def test_without_examples_nothing_is_known_and_no_words_are_rejected(spark):
 
 def test_a_language_survives_two_million_copies_of_one_line(spark):
     copies = spark.range(2_000_000).selectExpr("'ka lo' AS text", "'aa' AS lang")
-    model = fit_language_identifier(full_documents(spark, examples(range(60))).select("text", "lang").union(copies))
+    model = fit_language_identifier(
+        full_documents(spark, examples(range(60))).select("text", "lang").union(copies)
+    )
     assert model.languages == tuple(LANGUAGES)
     assert by_id(identify_language(documents(spark, [prose(99, 30)]), model), "language.lang") == ["aa"]
 

@@ -180,15 +180,15 @@ def test_odd_rows(spark):
 
 # Each layout puts a title, two paragraphs and something that is not the article on a page.
 LAYOUTS = (
-    '<div class="content-sidebar-wrap"><article><h1>{}</h1><p>{}<p>{}</article><div class=sidebar>{}</div></div>',
+    '<div class="content-sidebar-wrap"><article><h1>{}</h1><p>{}<p>{}</article><div class=sidebar>{}</div>',
     '<div class="content-sidebar-wrap"><div><h2>{}</h2><p>{}<p>{}</div><div class="sidebar">{}</div></div>',
     '<article class="post comments-open"><h1>{}</h1><p>{}<p>{}</p><div id="comments"><p>{}</div></article>',
     "<form><div><h1>{}</h1><p>{}<p>{}</div><aside>{}</aside></form>",
     "<nav><a>Home</a><article><h1>{}</h1><p>{}<p>{}</article><footer>{}</footer>",
     "<main><h1>{}</h1><p>{}<p>{}</main><article><p>{}</article>",
     "<main><h2>{}</h2><p>{}<p>{}</p><article><p>{}</article></main>",
-    '<article><h1>{}</h1><p>{}<section id="related-work"><p>{}</section><div class="related-posts">{}</article>',
-    "<article><header><h1>{}</h1></header><p>{}<p>{}</p><section><article><p>{}</article></section></article>",
+    '<article><h1>{}</h1><p>{}<section id=related-work><p>{}</section><div class=related-posts>{}</article>',
+    "<article><header><h1>{}</h1></header><p>{}<p>{}</p><section><article><p>{}</article></section>",
 )
 
 
@@ -205,14 +205,20 @@ def test_no_wrapper_removes_the_article_and_no_teaser_replaces_it(spark, n_pages
 
 def test_long_comments_do_not_replace_a_short_article_and_furniture_alone_is_none(spark):
     comments = f'<ol class="comment-list"><li><p>{paragraph(1, 400)}</ol>'
-    pages = [f"<div><p>{paragraph(0, 12)}</div>{comments}", f"<nav>Home</nav>{comments}<footer>Imprint</footer>"]
-    assert extracted(spark, [(f"//{n}.example", page) for n, page in enumerate(pages)]) == [paragraph(0, 12), ""]
+    pages = [
+        f"<div><p>{paragraph(0, 12)}</div>{comments}", f"<nav>Home</nav>{comments}<footer>Imprint</footer>"
+    ]
+    assert extracted(
+        spark, [(f"//{n}.example", page) for n, page in enumerate(pages)]
+    ) == [paragraph(0, 12), ""]
 
 
 @pytest.mark.parametrize("part_pages", [2_000, 40])
 def test_shared_headings_cells_and_quotations_belong_to_their_articles(spark, part_pages):
     def parts(n: int) -> list[str]:
-        return [paragraph(n), "Ingredients", *[paragraph(999, 20)] * (n < 2), paragraph(500 + n), "Vegan", "Yes"]
+        return [
+            paragraph(n), "Ingredients", *[paragraph(999, 20)] * (n < 2), paragraph(500 + n), "Vegan", "Yes"
+        ]
 
     def body(n: int) -> str:
         quote = "<blockquote><p>{}</blockquote>" * (n < 2)
@@ -226,14 +232,17 @@ def test_shared_headings_cells_and_quotations_belong_to_their_articles(spark, pa
 def plain_extraction(pages: list[list[tuple[str, str]]]) -> list[str]:
     """The rules, block by block, for one host's distinct pages of ``(slot, text)`` in an ``<article>``."""
     streams = [
-        [(n, token) for n, (slot, text) in enumerate(page) for token in ((slot,), *text.split())] for page in pages
+        [(n, token) for n, (slot, text) in enumerate(page) for token in ((slot,), *text.split())]
+        for page in pages
     ]
     passages = [[tuple(t for _, t in own[at : at + 6]) for at in range(len(own) - 5)] for own in streams]
 
     def covered(witnesses: list[int], min_pages: float) -> set[tuple[int, int]]:
         support, words = Counter(passage for n in witnesses for passage in set(passages[n])), Counter()
         for n, stream in enumerate(streams):
-            places = {at + k for at, one in enumerate(passages[n]) if support[one] >= min_pages for k in range(6)}
+            places = {
+                at + k for at, one in enumerate(passages[n]) if support[one] >= min_pages for k in range(6)
+            }
             words.update((n, stream[at][0]) for at in places if isinstance(stream[at][1], str))
         return {block for block, n_words in words.items() if 2 * n_words > sizes[block]}
 
@@ -248,7 +257,10 @@ def plain_extraction(pages: list[list[tuple[str, str]]]) -> list[str]:
         repeated_in_slot[pages[n][k][0]] += sizes[n, k] * ((n, k) in repeated)
     template = {slot for slot, n_words in in_slot.items() if repeated_in_slot[slot] >= 0.7 * n_words}
     gone = sitewide | {(n, k) for n, k in repeated if pages[n][k][0] in template}
-    return [" ".join(text for k, (_, text) in enumerate(page) if (n, k) not in gone) for n, page in enumerate(pages)]
+    return [
+        " ".join(text for k, (_, text) in enumerate(page) if (n, k) not in gone)
+        for n, page in enumerate(pages)
+    ]
 
 
 @pytest.mark.parametrize("part_pages", [2_000, 9])

@@ -107,7 +107,13 @@ def test_redaction_of_odd_rows(spark):
 def test_trusted_patterns_propose_short_very_long_and_letters_only_identifiers(spark):
     long = "x" * 300 + "7"
     logins = [f"Log in as user{n}@example.com, from home." for n in range(40)]
-    news = ["Do call me 48213!", f"\u0130 \"Log in as\" {long}", "log in as Jane_Doe.", "Log in as home", "Jane_Doe 48213"]
+    news = [
+        "Do call me 48213!",
+        f"\u0130 \"Log in as\" {long}",
+        "log in as Jane_Doe.",
+        "Log in as home",
+        "Jane_Doe 48213",
+    ]
     found = learned(spark, news + logins + PHONES)
     assert found[:3] == [[("phone", "48213")], [("email", long)], [("email", "Jane_Doe")]]
     assert not any(found[3:])

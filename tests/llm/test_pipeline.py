@@ -45,7 +45,9 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, corpus_di
     assert rows[105].text == f"{prose(105, 50)} <EMAIL>" and rows[105].n_chars == len(rows[105].text)
     assert all(rows[row[0]][:4] == row and set(rows[row[0]][5:]) == {"mine"} for row in CLEAN)
     mixed = corpus_pipeline.STAGES[-1][1](spark, docs, corpus_dir)
-    assert mixed.columns == [*columns, "copy_no"] and {row[:-1] for row in mixed.collect()} <= set(rows.values())
+    assert mixed.columns == [*columns, "copy_no"] and {
+        row[:-1] for row in mixed.collect()
+    } <= set(rows.values())
 
 
 def test_the_run_ends_in_a_mix_and_keeps_no_other_table(spark, corpus_dir):

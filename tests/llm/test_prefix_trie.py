@@ -15,7 +15,9 @@ from tests.comparison import assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashing_columns
 
-TURNS = [("user", "hi"), ("user", "hi there\tyou"), ("use", "rhi"), (None, None), ("", ""), ("bot", "é \U0001f600")]
+TURNS = [
+    ("user", "hi"), ("user", "hi there\tyou"), ("use", "rhi"), (None, None), ("", ""), ("bot", "é \U0001f600")
+]
 
 
 def as_table(spark, conversations: dict[int, list[tuple]]):
@@ -36,7 +38,9 @@ def branching_conversations() -> dict[int, list[tuple]]:
 def test_a_trie_worked_out_by_hand(spark):
     ask, yes, no = ("user", "is it so"), ("bot", "it is"), ("bot", "no")
     trie = build_prefix_trie(as_table(spark, {4: [ask, yes], 2: [ask, yes], 3: [ask, no], 7: [ask], 1: [no]}))
-    shown = ("depth", "conv_id", "parent_conv_id", "n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens")
+    shown = (
+        "depth", "conv_id", "parent_conv_id", "n_convs", "n_ends", "n_children", "n_leaves", "saved_tokens"
+    )
     expected = [
         (0, 1, None, 5, 0, 2, 3, 11),
         (1, 1, 1, 1, 1, 0, 1, 0),
@@ -49,7 +53,9 @@ def test_a_trie_worked_out_by_hand(spark):
     assert_rows(ends.select("conv_id", "depth"), [(1, 1), (2, 2), (3, 2), (4, 2), (7, 1)])
 
 
-@pytest.mark.parametrize(("path_turns", "fan_in", "batch_rows"), [(256, 256, 10_000), (256, 2, 7), (2, 4, 50)])
+@pytest.mark.parametrize(
+    ("path_turns", "fan_in", "batch_rows"), [(256, 256, 10_000), (256, 2, 7), (2, 4, 50)]
+)
 def test_nodes_equal_brute_force(spark, as_if_large, configure, monkeypatch, path_turns, fan_in, batch_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)})
     for name, value in {"path_turns": path_turns, "fan_in": fan_in}.items():
@@ -62,7 +68,9 @@ def test_nodes_equal_brute_force(spark, as_if_large, configure, monkeypatch, pat
 
 def test_null_turns_come_first_and_ties_and_repeats_are_turns(spark):
     turns = [(1, "a", "x"), (1, "b", "y"), (1, "b", "y"), (None, "c", "one two three")]
-    rows = [(1, *turn) for turn in turns] + [(2, *turn) for turn in turns[::-1]] + [(None, 0, "d", "nobody's")]
+    rows = [(1, *turn) for turn in turns] + [
+        (2, *turn) for turn in turns[::-1]
+    ] + [(None, 0, "d", "nobody's")]
     table = with_clashing_columns(spark.createDataFrame(rows, SCHEMAS["conversations"]))
     nodes = build_prefix_trie(table.withColumns({"depth": F.lit("mine"), "content": F.lit("mine")})).nodes
     assert_rows(nodes.select("depth", "n_words", "n_convs"), zip(range(5), [0, 3, 1, 1, 1], [2] * 5))

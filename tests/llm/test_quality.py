@@ -8,8 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinefold.llm import quality_rules
 from cinefold.llm.quality_classifier import fit_quality_classifier, score_quality, transformed
 from cinefold.llm.quality_rules import Condition, DecisionList, apply_quality_rules, fit_quality_rules
+from cinefold.llm.tables import draw
 from cinefold.llm.text_statistics import STATISTICS, text_statistics
 from cinefold.scratch import materialize
 from tests.llm import brute_force
@@ -123,5 +125,28 @@ def test_copies_do_not_crowd_out_the_examples_of_the_rules(spark):
     texts = [(spoiled(prose(n, 80), 1) if n % 3 == 0 else prose(n, 80), int(n % 3 > 0)) for n in range(90)]
     rows = spark.createDataFrame(texts, "text string, quality int")
     measured = materialize(rows.select("quality", text_statistics(F.col("text")).alias("stats")))
-    copies = measured.where("quality = 1").limit(1).selectExpr("*", "explode(sequence(1, 100000)) AS n").drop("n")
+    copies = measured.where("quality = 1").limit(1).selectExpr(
+        "*", "explode(sequence(1, 100000)) AS n"
+    ).drop("n")
     assert fit_quality_rules(measured.union(copies), max_examples=100) == fit_quality_rules(measured)
+
+
+def test_verdicts_equal_a_list_that_is_grown_and_pruned_by_brute_force(spark):
+    texts = [
+        spoiled(prose(n, n), n) + " " + prose(n, 60) if n % 3 == 0 else prose(n, 40 + n) for n in range(120)
+    ]
+    # Every eleventh label is wrong on purpose, which gives pruning something to do.
+    quality = F.expr("int((doc_id % 3 > 0) != (doc_id % 11 = 0))").alias("quality")
+    measured = materialize(
+        documents(spark, texts).select(quality, text_statistics(F.col("text")).alias("stats"))
+    )
+    judged = apply_quality_rules(measured, fit_quality_rules(measured)).orderBy(draw("stats", "quality"))
+    values = F.struct(
+        *(quality_rules.feature(F.col("stats"), name).alias(name) for name in quality_rules.FEATURES)
+    )
+    rows = judged.withColumn("features", values).collect()
+    rules = brute_force.decision_list([(row.features.asDict(), not row.quality) for row in rows])
+    fired = [any(brute_force.rule_holds(rule, row.features) for rule in rules) for row in rows]
+    assert len(rules) > 1 and [row.kept for row in rows] == [
+        not (row.base_failed or hit) for row, hit in zip(rows, fired)
+    ]

@@ -38,20 +38,28 @@ def test_ngrams_do_not_depend_on_their_batches(monkeypatch):
 def test_ranks_equal_brute_force(spark, as_if_large, max_words):
     texts = [*AWKWARD_TEXTS, *(prose(n % 70, 15 + n % 70, ["aa", "bb"][n % 2]) for n in range(90))]
     docs = documents(spark, texts)
-    ranked = rank_documents(docs, fit_importance(docs, documents(spark, TARGET), Features(max_words)), percent=30)
-    found = {row[0]: row[1:] for row in ranked.select("id", "n_features", "weight", "score", "rank").collect()}
+    ranked = rank_documents(
+        docs, fit_importance(docs, documents(spark, TARGET), Features(max_words)), percent=30
+    )
+    found = {
+        row[0]: row[1:] for row in ranked.select("id", "n_features", "weight", "score", "rank").collect()
+    }
     assert found == brute_force.importance_ranks(dict(enumerate(texts)), TARGET, max_words, 30)
 
 
 def test_the_drawn_rows_resemble_the_target_and_are_unchanged(spark):
-    docs = with_clashing_columns(documents(spark, [prose(n, 40, "aa" if n % 5 else "bb") for n in range(100)]))
+    docs = with_clashing_columns(
+        documents(spark, [prose(n, 40, "aa" if n % 5 else "bb") for n in range(100)])
+    )
     drawn = keep_drawn(docs, rank_documents(docs, fit_importance(docs, documents(spark, TARGET)))).collect()
     assert len(drawn) == 10 and all(row.doc_id % 5 == 0 for row in drawn)
     assert set(drawn) <= set(docs.collect())
 
 
 def test_repeated_rows_and_null_ids_take_consecutive_ranks(spark):
-    docs = spark.createDataFrame([(7, prose(1, 30))] * 3 + [(None, prose(1, 30))] * 2, "doc_id long, text string")
+    docs = spark.createDataFrame(
+        [(7, prose(1, 30))] * 3 + [(None, prose(1, 30))] * 2, "doc_id long, text string"
+    )
     ranked = rank_documents(docs, fit_importance(docs, docs.limit(0)), percent=100).orderBy("rank").collect()
     assert [row.rank for row in ranked] == [1, 2, 3, 4, 5]
     assert [row.id for row in ranked] in ([7, 7, 7, None, None], [None, None, 7, 7, 7])

@@ -47,13 +47,17 @@ def test_no_lookup_fetches_a_crowd_even_without_a_broadcast(spark, as_if_large,
     values, fetch, largest = clouds(), simhash._fetch, []
 
     def watched(probes, radius):
-        largest.extend(probes.where("probe = fingerprint").groupBy("bucket").count().agg(F.max("count")).first())
+        largest.extend(
+            probes.where("probe = fingerprint").groupBy("bucket").count().agg(F.max("count")).first()
+        )
         return fetch(probes, radius)
 
     monkeypatch.setattr(simhash, "MAX_BROADCAST_BUCKETS", 0)
     monkeypatch.setattr(simhash, "_fetch", watched)
     table = materialize(spark.createDataFrame([(value,) for value in values], "fingerprint long"))
-    assert hamming_links(table, max_bucket=16).count() == len(brute_force.hamming_links(dict(enumerate(values))))
+    assert hamming_links(table, max_bucket=16).count() == len(
+        brute_force.hamming_links(dict(enumerate(values)))
+    )
     assert len(largest) > 1 and max(filter(None, largest)) <= 16
 
 
