@@ -10,6 +10,8 @@ from __future__ import annotations
 import math
 import re
 import string
+from codecs import BOM_UTF8
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 from urllib.parse import quote, unquote
@@ -71,6 +73,17 @@ class OpenFile:
             yield whole + line_feed
         yield rest
 
+    def tail(self) -> bytes:
+        """What follows the last line feed, or else all of the file but a byte-order mark."""
+        if self._codec:
+            texts = deque(filter(None, self.texts(0, self.size, _READ_AHEAD)), maxlen=2)
+        else:
+            texts, ends = deque(), iter(range(self.size, 0, -_READ_AHEAD))
+            while not (texts and b"\n" in texts[0]) and (end := next(ends, 0)):
+                texts.appendleft(self.read(max(end - _READ_AHEAD, 0), end))
+        _, line_feed, tail = b"".join(texts).rpartition(b"\n")
+        return tail if line_feed else tail.removeprefix(BOM_UTF8)
+
 
 def is_compressed(file_name: Column | str) -> Column:
     return F.substring_index(file_name, ".", -1).isin(*CODECS)
