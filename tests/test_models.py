@@ -100,10 +100,21 @@ def test_films_linked_only_by_long_histories_are_recommended(spark):
     histories[4] = [1, 11, 12, 13, 14]
     rows = [(user, film, 5.0, n) for user, films in histories.items() for n, film in enumerate(films, 1)]
     ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, epoch_s long")
-    best = recommendations.recommend_films(ratings).predictions.where("user_id = 4 AND place = 1").first()
+    best = recommendations.recommend_films(ratings, by="audience").predictions
+    best = best.where("user_id = 4 AND place = 1").first()
     assert (best.movie_id, best.score) == (2, pytest.approx(3 / 4 + 3 / (len(rows) - len(histories))))
 
 
+def test_a_taste_is_learned_beside_very_long_histories(spark):
+    # Two camps each rate seven of their own eight films. Three users have rated 30,000 others.
+    camps = spark.range(600 * 8).selectExpr("id DIV 8 AS user_id", "id % 8 + if(id < 1600, 0, 8) AS movie_id")
+    hoarders = spark.range(90_000).selectExpr("1000 + id % 3 AS user_id", "100 + id DIV 3 AS movie_id")
+    rated = camps.where("movie_id % 8 != user_id % 8").union(hoarders)
+    ratings = rated.selectExpr("*", "4D AS rating", "1 + pmod(xxhash64(user_id, movie_id), 1000) AS epoch_s")
+    best = recommendations.recommend_films(ratings, k=2, neighbours=7).predictions.where("user_id < 200")
+    assert_rows(best.selectExpr("count(1)", "count_if(movie_id < 8) > 360"), [(400, True)])
+
+
 def test_revenue(sample, odd):
     scores = revenue.impute_revenue(sample.metadata()).scores
     assert scores["model_rmse"] < 0.7 * scores["mean_rmse"]

@@ -6,9 +6,15 @@ from itertools import combinations
 from random import Random
 from unittest.mock import patch
 
+import numpy as np
 import pytest
 
+from cinefold.models.recommendations import film_factors
+from cinefold.models.tastes import hold_out_latest
 from cinefold.operators import fuzzy, overlap
+from cinefold.operators.neighbours import nearest_vectors
+from cinefold.queries.catalog import Catalog
+from cinefold.scratch import materialize
 from tests.comparison import assert_rows
 
 
@@ -113,3 +119,28 @@ def test_a_long_series_of_titles_is_still_matched_exactly(spark, as_if_large, mo
     with patch.object(fuzzy, "_deletions", wraps=fuzzy._deletions) as deletions:
         assert_near_names(spark, probes | {"loner", "sgaabcd"}, index | {"lonely", "lone"}, most)
     assert deletions.called
+
+
+def exact_neighbours(points: np.ndarray, k: int) -> set[tuple[int, int]]:
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    cosines = units @ units.T - 3 * np.eye(len(units))
+    return {(a, b) for a, nearest in enumerate(np.argsort(-cosines)[:, :k]) for b in nearest}
+
+
+def test_probing_every_cell_finds_the_exact_neighbours(spark, monkeypatch):
+    monkeypatch.setattr("cinefold.operators.neighbours.TILE_SIDE", 16)
+    points = np.random.default_rng(0).standard_normal((120, 3))
+    rows = [*enumerate(points.tolist()), (-1, None), (-2, [0.0] * 3)]
+    vectors = spark.createDataFrame(rows, "item long, vector array<double>")
+    assert set(nearest_vectors(vectors, 4).select("a", "b").collect()) == exact_neighbours(points, 4)
+    assert nearest_vectors(vectors.where("item < 0"), 4).isEmpty()
+
+
+def test_the_index_recalls_the_nearest_film_factors(spark, sample_dir):
+    history = hold_out_latest(Catalog(spark, sample_dir).ratings())[0].where("active")
+    films = film_factors(materialize(history)).where("n_users >= 3").collect()
+    vectors = spark.createDataFrame(
+        enumerate(film.vector for film in films), "item long, vector array<double>"
+    )
+    exact = exact_neighbours(np.array([film.vector for film in films]), 10)
+    assert len(exact & set(nearest_vectors(vectors, 10).select("a", "b").collect())) >= 0.9 * len(exact)
