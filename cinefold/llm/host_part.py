@@ -138,6 +138,7 @@ class HostPart:
         # Articles share headings, cells and quotations. Only a long one on most pages is the template's.
         is_structure = self.blocks["is_structure"] & ~(sitewide & self._is_long())
         kept = article & (unique | is_structure)
+        kept |= self._titles(kept) & ~boilerplate
         bounds = np.append(0, np.cumsum(sums_of(kept, self.per_page)))
         texts = pa.array(self.texts, pa.string()).filter(kept)
         return pa.table(
@@ -203,6 +204,13 @@ class HostPart:
         wins[order[runs(pages[first][order])[0]]] = True
         return (wins & ((claims > 0) | ~is_furniture))[regions] & (self.in_article | ~blocks["is_link"])
 
+    def _titles(self, body: np.ndarray) -> np.ndarray:
+        """The headlines that stand right before a block of ``body``, even outside its region."""
+        pages, is_headline = owners_of(self.per_page), self.blocks["is_headline"]
+        leads_in = np.zeros_like(body)
+        leads_in[:-1] = (body & ~is_headline)[1:] & (pages[1:] == pages[:-1])
+        return leads_in & is_headline & ~self.furniture
+
     def _around_main_slot(self, unique: np.ndarray, slot_weights: np.ndarray) -> np.ndarray:
         """Where the article lies on pages whose markup does not say.
 

@@ -9,6 +9,8 @@ from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+from numpy.typing import ArrayLike
+
 # What the markup says about a block. Furniture is all that surrounds the article.
 UNMARKED, ARTICLE, FURNITURE = range(3)
 
@@ -18,6 +20,7 @@ MAX_LINK_SHARE = 0.7
 # a page compete to be its article.
 MAIN_CREDIT = ARTICLE_CREDIT = 1
 HEADLINE_CREDIT = 2
+WRAPPER_CREDIT = -1
 FURNITURE_CREDIT = -2
 COMMENT_CREDIT = -6
 # Without a headline, furniture needs this many words to be taken for an article after all.
@@ -48,6 +51,8 @@ PACKAGING_WORDS = set(
     "slot stories text thread top unit widget widgets wrap wrapper".split()
 )
 _MENTION = re.compile(r"\b(?:has|no|with|category|tag)[-_]")
+# Forms, and furniture with such a name, are often wrapped around a whole page.
+_LAYOUT = re.compile(r"(?:content|layout|main|page)[-_]sidebar|sidebar[-_]content[-_]wrap")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _OVERLONG_REFERENCE = re.compile("&#[0-9]{100,};?")
 
@@ -84,6 +89,11 @@ class _Region:
     has_headline: bool = False
     n_words: int = 0
 
+    @property
+    def is_content(self) -> bool:
+        """Whether it is marked as an article or as the main part, so that a header in it is its own."""
+        return self.mark != FURNITURE and self.outer is not None
+
     @property
     def full_credit(self) -> int:
         return self.credit + HEADLINE_CREDIT * self.has_headline
@@ -100,7 +110,7 @@ class _Element(NamedTuple):
     ends_block: bool
 
 
-def claim(n_words, credit):
+def claim(n_words: ArrayLike, credit: ArrayLike) -> ArrayLike:
     """The weight of a region's claim to be the article. It works on numbers and on arrays of them."""
     overrules = (n_words >= MIN_OVERRULING_WORDS) & (credit > COMMENT_CREDIT + ARTICLE_CREDIT)
     return n_words * 2.0**credit * ((credit > FURNITURE_CREDIT) | overrules)
@@ -111,9 +121,9 @@ def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
     return tag in HIDDEN_TAGS or "hidden" in attributes or "display:none" in style
 
 
-def _last_words(attributes: dict[str, str | None]) -> set[str]:
+def _last_words(names: str) -> set[str]:
     found = set()
-    for name in " ".join(filter(None, map(attributes.get, ("class", "id", "role")))).split():
+    for name in names.split():
         words = [word for word in map(str.lower, _NAME_WORD.findall(name)) if word not in PACKAGING_WORDS]
         found.update(() if _MENTION.search(name.lower()) else words[-1:])
     return found
@@ -125,13 +135,15 @@ def _mark(tag: str, attributes: dict[str, str | None], outer: _Region) -> tuple[
         return None
     if tag == "main" or attributes.get("role") == "main":
         return None if outer.mark == ARTICLE else (UNMARKED, MAIN_CREDIT)
-    named = _last_words(attributes) if attributes else set()
+    names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    named = _last_words(names)
     if named & COMMENT_WORDS:
         return FURNITURE, COMMENT_CREDIT
     if tag == "article" and outer.in_article:
         return FURNITURE, min(outer.credit, 2 * FURNITURE_CREDIT)
-    if tag in FURNITURE_TAGS or named & FURNITURE_WORDS or tag == "header" and outer.mark != ARTICLE:
-        return FURNITURE, min(outer.credit, FURNITURE_CREDIT)
+    if tag in FURNITURE_TAGS or named & FURNITURE_WORDS or tag == "header" and not outer.is_content:
+        may_wrap = tag == "form" or _LAYOUT.search(names)
+        return FURNITURE, min(outer.credit, WRAPPER_CREDIT if may_wrap else FURNITURE_CREDIT)
     if tag == "article" or attributes.get("itemprop") == "articleBody" and outer.mark != ARTICLE:
         return ARTICLE, outer.credit + ARTICLE_CREDIT
     return None
@@ -215,6 +227,9 @@ def read_blocks(html: str) -> list[Block]:
     reader.close()
     reader.end_block()
     regions, wrappers, zones = reader.regions, set(), [UNMARKED]
+    # Comments follow an article. So the first text with a headline is none, whatever it is called.
+    for region in [one for one in regions if one.has_headline and one.n_words][:1]:
+        region.credit = max(region.credit, FURNITURE_CREDIT)
     likeliest = max(regions, key=lambda region: claim(region.n_words, region.full_credit))
     while likeliest:
         wrappers.add(likeliest.number)

@@ -185,6 +185,8 @@ LAYOUTS = (
     '<article class="post comments-open"><h1>{}</h1><p>{}<p>{}</p><div id="comments"><p>{}</div></article>',
     "<form><div><h1>{}</h1><p>{}<p>{}</div><aside>{}</aside></form>",
     "<nav><a>Home</a><article><h1>{}</h1><p>{}<p>{}</article><footer>{}</footer>",
+    '<div class="post allow-comments"><h1>{}</h1><p>{}<p>{}</div><aside>{}</aside>',
+    "<main><header><h1>{}</h1></header><article><p>{}<p>{}</article></main><aside>{}</aside>",
     "<main><h1>{}</h1><p>{}<p>{}</main><article><p>{}</article>",
     "<main><h2>{}</h2><p>{}<p>{}</p><article><p>{}</article></main>",
     '<article><h1>{}</h1><p>{}<section id=related-work><p>{}</section><div class=related-posts>{}</article>',
@@ -203,6 +205,16 @@ def test_no_wrapper_removes_the_article_and_no_teaser_replaces_it(spark, n_pages
     assert extracted(spark, pages) == list(map(" ".join, articles)) * len(LAYOUTS)
 
 
+def test_even_a_few_words_survive_inside_a_usual_wrapper(spark):
+    pages = [
+        "<form><nav>Home</nav><div><p>Back in May.</div><button>Send</button></form>",
+        '<div class="content-sidebar-wrap"><div><p>Back in May.</div><div class="sidebar">About me</div>',
+    ]
+    assert extracted(
+        spark, [(f"//{n}.example", page) for n, page in enumerate(pages)]
+    ) == ["Back in May."] * 2
+
+
 def test_long_comments_do_not_replace_a_short_article_and_furniture_alone_is_none(spark):
     comments = f'<ol class="comment-list"><li><p>{paragraph(1, 400)}</ol>'
     pages = [
