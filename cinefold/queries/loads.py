@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cinefold.functions.variants import kind_of
 from cinefold.jobs import etl, ingest
 from cinefold.jobs.cleaning import BadMetadataError
-from cinefold.jobs.rating_files import Batching, Chunk, sync_ratings
+from cinefold.jobs.rating_files import Batching, Chunk, log_chunk, sync_ratings
 from cinefold.operators.joins import left_enrich
 from cinefold.parallel import run_together
 from cinefold.plans.movies import build_movies_with_ratings
@@ -262,6 +262,7 @@ def resume_database_load(spark: SparkSession, data_dir: str) -> DataFrame:
     run = partial(etl.run_etl, delivery, database, table_suffix="_auto")
 
     def fail(chunk: Chunk) -> None:
+        log_chunk(chunk)
         raise InterruptedError(f"The load was stopped after {chunk.rows_to} ratings.")
 
     def stored() -> DataFrame:

@@ -31,7 +31,8 @@ from cinefold.sources.filesystem import Location, listed_files
 TASK_BYTES = 128 << 20
 
 # Endings of compressed files, and Arrow's names for their codecs. Such a file cannot be entered midway.
-CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd"}
+# Arrow raises an error on Hadoop's own framing of the last two, which beats reading them as text.
+CODECS = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4", "snappy": "snappy"}
 
 _READ_AHEAD = 1 << 16
 _FILE_COLUMNS = [f"_metadata.file_{name}" for name in ("path", "size")]

@@ -235,9 +235,8 @@ class Warehouse:
         with self._committing(audits) as commit:
             for name, loads in drafted.items():
                 for place, load in enumerate(loads):
-                    mode = "replace" if name in replace and not place else load.mode.replace(
-                        "replace", "append"
-                    )
+                    adding = "append" if load.mode == "replace" else load.mode
+                    mode = "replace" if name in replace and place == 0 else adding
                     self._move_in(load.folder, name, f"{mode}.{load.label}{commit}")
 
     def write(
