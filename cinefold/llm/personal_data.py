@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinefold.functions.names import column, constant
+from cinefold.functions.names import column
 from cinefold.llm.spans import cut, let, running, span
 from cinefold.llm.tables import attach, row_key
 from cinefold.operators.skew import Salting, salted_join
@@ -32,17 +32,14 @@ CONTEXT_CHARS = 64
 # A shorter value recurs by chance. It is found only in a trusted slot, and vouches for no pattern.
 MIN_CANDIDATE_CHARS = 6
 MAX_BROADCAST_BYTES = 32 << 20
-# Searching a text for more leads than this costs as much as looking up all its words.
-MAX_SEARCHED_LEADS = 200
 # Unseen instances assumed to speak against each pattern, so that a few lucky ones prove nothing.
 DOUBT = 2
 # The share of a pattern's confidence that an instance inherits, which ends long chains of hearsay.
 DAMPING = 0.95
 
-_CONTEXT_TOKEN = r"""[\p{L}\p{N}]+|[^\s\p{L}\p{N}"']"""
-# A context token, with what is skipped before it and with the whole word that starts there, if any.
-_WORD = r"(?<![\p{L}\p{N}][_.@/-])[\p{L}\p{N}]++(?:[_.@/-][\p{L}\p{N}]++)*+"
-_PIECE = rf"""\G[\s"']*+(?=({_WORD})?)({_CONTEXT_TOKEN})"""
+# A token is a word, which may have inner signs, or any other sign but white space and quotes.
+_CONTEXT_TOKEN = r"""[\p{L}\p{N}]++(?:[_.@/-][\p{L}\p{N}]++)*+|[^\s"']"""
+_SPACED_TOKEN = rf"""\G[\s"']*+(?:{_CONTEXT_TOKEN})"""
 
 
 def _digits(value: Column) -> Column:
@@ -249,37 +246,19 @@ def _slots(second_last: Column, last: Column, following: Column) -> Column:
     )
 
 
-def _lowered_text() -> Column:
-    # Of all letters, only the dotted capital I would become two in lower case and shift the offsets.
-    return F.lower(F.replace("text", F.lit("\u0130"), F.lit("I")))
-
-
-def _texts_with_a_lead(texts: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Skip the texts in which no pattern can match, because they lack a token that precedes its slot."""
-    leads = patterns.select(F.substring_index("pattern", " _", 1)).distinct().take(MAX_SEARCHED_LEADS + 1)
-    if len(leads) > MAX_SEARCHED_LEADS:
-        return texts
-    listed = constant([lead.split(" ") for (lead,) in leads], "array<array<string>>")
-
-    def has_a_lead(text: Column) -> Column:
-        return F.exists(listed, lambda lead: F.forall(lead, lambda token: text.contains(token)))
-
-    return texts.where(let(_lowered_text(), has_a_lead))
-
-
 def _words(texts: DataFrame) -> DataFrame:
-    """``key, start, end, value, patterns`` of every word. Spark computes only the columns that are used."""
-    lowered = _lowered_text()
-    pieces, values, tokens = (F.regexp_extract_all(lowered, F.lit(_PIECE), group) for group in range(3))
-    ends = running(F.transform(pieces, lambda piece: F.length(piece)), operator.add)
-    each = texts.select("key", tokens.alias("tokens"), ends.alias("ends"), values.alias("values")).select(
-        "key", "tokens", "ends", F.posexplode_outer("values").alias("place", "value")
+    """``key, start, end, value, patterns`` of every token. Spark computes only the columns that are used."""
+    # Of all letters, only the dotted capital I would become two in lower case and shift the offsets.
+    lowered = F.lower(F.replace("text", F.lit("\u0130"), F.lit("I")))
+    tokens, spaced = (F.regexp_extract_all(lowered, F.lit(one), 0) for one in (_CONTEXT_TOKEN, _SPACED_TOKEN))
+    ends = running(F.transform(spaced, lambda token: F.length(token)), operator.add)
+    each = texts.select("key", tokens.alias("tokens"), ends.alias("ends")).select(
+        "*", F.posexplode_outer("tokens").alias("place", "value")
     )
-    second_last, last, own, following = (F.get("tokens", F.col("place") + shift) for shift in range(-2, 2))
-    start = F.get("ends", "place") - F.length(own)
-    return each.where("value != ''").select(
-        *("key", start.alias("start"), (start + F.length("value")).alias("end")),
-        *("value", _slots(second_last, last, following).alias("patterns")),
+    around, end = (F.get("tokens", F.col("place") + shift) for shift in (-2, -1, 1)), F.get("ends", "place")
+    start = end - F.length("value")
+    return each.select(
+        "key", start.alias("start"), end.alias("end"), "value", _slots(*around).alias("patterns")
     )
 
 
@@ -299,15 +278,16 @@ def _proposed_words(
     A pattern must stay trusted when all those words count against it. Where it has only ever held
     numbers, a word needs a digit.
     """
-    words = _words(_texts_with_a_lead(texts, patterns))
+    words = _words(texts)
     slotted = words.withColumn("pattern", F.explode("patterns")).drop("patterns")
     filling = _look_up(slotted.select("key", "value", "pattern"), patterns.select("pattern"), "pattern")
     counted = filling.groupBy("pattern", "value").agg(F.count("*").alias("n_slotted"))
-    new = materialize(counted.join(edges, ["pattern", "value"], "left_anti"))
+    unseen = materialize(counted.join(edges, ["pattern", "value"], "left_anti"))
+    new = unseen.where(F.col("value").rlike(r"[\p{L}\p{N}]"))
     diluted = F.col("votes") / (F.col("n_instances") + F.col("count") + DOUBT)
     proven = new.groupBy("pattern").count().join(patterns, "pattern").where(diluted >= min_confidence)
     proposed = new.join(proven, "pattern").where(F.col("holds_letters") | F.col("value").rlike("[0-9]"))
-    anywhere = _look_up(_words(texts).select("key", "value"), proposed.select("value").distinct(), "value")
+    anywhere = _look_up(words.select("key", "value"), proposed.select("value").distinct(), "value")
     occurrences = anywhere.groupBy("value").agg(F.count("*").alias("n_anywhere"))
     specific = proposed.join(occurrences, "value").where(f"n_slotted >= n_anywhere * {float(min_slot_share)}")
     filler = F.concat_ws("\n", "pattern", "value").alias("filler")
