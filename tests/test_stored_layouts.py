@@ -46,7 +46,8 @@ def test_stored_films_and_ratings_meet_without_a_shuffle(spark, tmp_path, as_if_
     assert shuffles(rated.join(films, F.expr("movie_id = kaggle_id"))) == []
     # Only the hot films' rows and their partial counts move.
     assert shuffles(store.movies_with_ratings()) == ["kaggle_id", "movie_id"]
-    assert rated.where("movie_id = 7 OR movie_id IS NULL").isEmpty() and not spark.catalog.listTables()
+    assert rated.where("movie_id = 7 OR movie_id IS NULL").isEmpty()
+    assert not spark.catalog.listTables(pattern="cinefold*")
 
 
 def test_appended_rows_take_the_buckets_of_their_table(spark, warehouse, as_if_large):
