@@ -77,7 +77,7 @@ def shared_passages(texts: DataFrame, width: int, n_texts: int, n_postings: int)
 
     def merge(shard: int, shingles: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
         is_hot = _among(shingles, hot.value)
-        found = [_passages(shingles[~is_hot], sets[~is_hot]), *_hot_pieces(shingles[is_hot], sets[is_hot])]
+        found = [_passages(shingles, sets, is_hot), *_hot_pieces(shingles[is_hot], sets[is_hot])]
         return pa.concat_batches(found)
 
     exchange = Exchange({"shingles": np.uint64, "sets": np.uint64}, n_shards, route, _sort_postings)
@@ -127,9 +127,10 @@ def _rows(**columns: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({name: given.get(name, nulls) for name in _PASSAGE_SCHEMA.split()[::2]})
 
 
-def _passages(shingles: np.ndarray, sets: np.ndarray) -> pa.RecordBatch:
+def _passages(shingles: np.ndarray, sets: np.ndarray, is_hot: np.ndarray) -> pa.RecordBatch:
     first, n_sets = runs(shingles)
-    first, n_sets = first[n_sets > 1], n_sets[n_sets > 1]
+    is_shared_here = (n_sets > 1) & ~is_hot[first]
+    first, n_sets = first[is_shared_here], n_sets[is_shared_here]
     holders = sets[ranges(first, n_sets)]
     passages, one, weights = np.unique(sums_of(mix(holders), n_sets), return_index=True, return_counts=True)
     anchors = np.minimum.reduceat(holders.view(np.int64), starts_of(n_sets))
