@@ -125,9 +125,8 @@ def test_copies_do_not_crowd_out_the_examples_of_the_rules(spark):
     texts = [(spoiled(prose(n, 80), 1) if n % 3 == 0 else prose(n, 80), int(n % 3 > 0)) for n in range(90)]
     rows = spark.createDataFrame(texts, "text string, quality int")
     measured = materialize(rows.select("quality", text_statistics(F.col("text")).alias("stats")))
-    copies = measured.where("quality = 1").limit(1).selectExpr(
-        "*", "explode(sequence(1, 100000)) AS n"
-    ).drop("n")
+    one = measured.where("quality = 1").limit(1)
+    copies = one.selectExpr("*", "explode(sequence(1, 100000)) AS n").drop("n")
     assert fit_quality_rules(measured.union(copies), max_examples=100) == fit_quality_rules(measured)
 
 
