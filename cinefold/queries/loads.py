@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Mapping
 from contextlib import suppress
 from functools import partial
 
@@ -34,15 +35,16 @@ JDBC_SETTINGS = "spark.cinefold.jdbc."
 SMALL_BLOCK_BYTES = 16 << 10
 
 _EXTENSIONS = {"wiki_files": "json", "metadata_files": "csv", "rating_files": "csv"}
+_COMPRESSED_EXTENSIONS = {"wiki_files": "json.zst", "metadata_files": "csv.bz2", "rating_files": "csv.gz"}
 
 
-def _unpacked(spark: SparkSession, data_dir: str, name: str) -> str:
+def _unpacked(spark: SparkSession, data_dir: str, name: str, extension: str | None = None) -> str:
     archive = read_input(spark, data_dir, name)
-    return unpack_files(archive, scratch_location(spark, name), _EXTENSIONS[name])
+    return unpack_files(archive, scratch_location(spark, name), extension or _EXTENSIONS[name])
 
 
-def _delivery(spark: SparkSession, data_dir: str) -> etl.Delivery:
-    steps = (partial(_unpacked, spark, data_dir, name) for name in _EXTENSIONS)
+def _delivery(spark: SparkSession, data_dir: str, kinds: Mapping[str, str] = _EXTENSIONS) -> etl.Delivery:
+    steps = (partial(_unpacked, spark, data_dir, name, extension) for name, extension in kinds.items())
     return etl.Delivery(*run_together(spark, *steps))
 
 
@@ -97,8 +99,17 @@ def scan_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the delivered files; the stored films with their rating counts."""
+    return _loaded_films(spark, _delivery(spark, data_dir))
+
+
+def compressed_etl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same films and counts, from files that arrive compressed with Zstandard, bzip2 and gzip."""
+    return _loaded_films(spark, _delivery(spark, data_dir, _COMPRESSED_EXTENSIONS))
+
+
+def _loaded_films(spark: SparkSession, delivery: etl.Delivery) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
-    etl.run_etl(_delivery(spark, data_dir), warehouse)
+    etl.run_etl(delivery, warehouse)
     return build_movies_with_ratings(warehouse.read(etl.MOVIES), warehouse.read(ingest.RATINGS))
 
 

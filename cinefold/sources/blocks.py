@@ -3,13 +3,18 @@
 Spark's own splits know nothing of quotes or nesting, and they move with the size of the cluster. A
 *block* is a fixed range of a file instead: it can be read in one pass, reasoned about in a table and
 read again, or be recorded as loaded. Tasks open files through Arrow's file systems.
+
+A compressed file cannot be entered midway. One task streams it into a plain copy on shared scratch
+storage, which costs little beside parsing, and the blocks are then ranges of that copy.
 """
 
 from __future__ import annotations
 
+import hashlib
 import math
 import re
 import string
+import uuid
 from codecs import BOM_UTF8
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
@@ -25,15 +30,12 @@ from pyspark.sql.types import StructType
 
 from cinefold.functions.names import constant
 from cinefold.operators.skew import input_bytes
-from cinefold.scratch import snapshot
+from cinefold.scratch import materialize, scratch_location, snapshot
+from cinefold.sources.compression import UNPACKERS, unpack
 from cinefold.sources.filesystem import Location, listed_files
 
 TASK_BYTES = 128 << 20
 
-# Endings of compressed files, and Arrow's names for their codecs. Such a file cannot be entered midway.
-# Arrow raises an error on Hadoop's own framing of the last two, which beats reading them as text.
-CODECS = {"gz": "gzip", "deflate": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4", "snappy": "snappy"}
-
 _READ_AHEAD = 1 << 16
 _FILE_COLUMNS = [f"_metadata.file_{name}" for name in ("path", "size")]
 
@@ -41,14 +43,13 @@ _FILE_COLUMNS = [f"_metadata.file_{name}" for name in ("path", "size")]
 class OpenFile:
     """A file as a task sees it."""
 
-    def __init__(self, stream: pa.NativeFile, codec: str | None = None) -> None:
-        self._stream, self._codec, self.size = stream, codec, stream.size()
+    def __init__(self, stream: pa.NativeFile, name: str) -> None:
+        self._stream, self._name, self.size = stream, name, stream.size()
 
     def read(self, start: int, end: int) -> bytes:
         """The bytes from ``start`` up to ``end``, as far as the file has them."""
-        return self._stream.read_at(
-            min(end, self.size) - start, start
-        ) if start < min(end, self.size) else b""
+        n_bytes = min(end, self.size) - start
+        return self._stream.read_at(n_bytes, start) if n_bytes > 0 else b""
 
     def line_start(self, at: int, limit: int | None = None) -> int:
         """The first place from ``at`` on where a line starts, else ``limit`` or the end of the file."""
@@ -63,31 +64,31 @@ class OpenFile:
         first = self.line_start(start, end)
         return first, self.read(first, self.line_start(end)) if first < end else b""
 
-    def texts(self, start: int, end: int, piece_bytes: int) -> Iterator[bytes]:
-        """The same lines, or all those of a compressed file in pieces. There is always at least one."""
-        if not self._codec:
-            yield self.lines(start, end)[1]
-            return
-        unpacked, rest = pa.CompressedInputStream(self._stream, self._codec), b""
-        while data := unpacked.read(piece_bytes):
-            whole, line_feed, rest = (rest + data).rpartition(b"\n")
-            yield whole + line_feed
-        yield rest
+    def unpacked(self) -> Iterator[bytes]:
+        """The plain bytes of a compressed file, in pieces."""
+        return unpack(self._stream, self._name)
+
+    def measure(self, copy: pa.NativeFile | None = None) -> tuple[int, str]:
+        """The size and SHA-256 of what a compressed file holds, which is also written to ``copy``."""
+        size, digest = 0, hashlib.sha256()
+        for piece in self.unpacked():
+            size += len(piece)
+            digest.update(piece)
+            if copy is not None:
+                copy.write(piece)
+        return size, digest.hexdigest()
 
     def tail(self) -> bytes:
         """What follows the last line feed, or else all of the file but a byte-order mark."""
-        if self._codec:
-            texts = deque(filter(None, self.texts(0, self.size, _READ_AHEAD)), maxlen=2)
-        else:
-            texts, ends = deque(), iter(range(self.size, 0, -_READ_AHEAD))
-            while not (texts and b"\n" in texts[0]) and (end := next(ends, 0)):
-                texts.appendleft(self.read(max(end - _READ_AHEAD, 0), end))
+        texts, ends = deque(), iter(range(self.size, 0, -_READ_AHEAD))
+        while not (texts and b"\n" in texts[0]) and (end := next(ends, 0)):
+            texts.appendleft(self.read(max(end - _READ_AHEAD, 0), end))
         _, line_feed, tail = b"".join(texts).rpartition(b"\n")
         return tail if line_feed else tail.removeprefix(BOM_UTF8)
 
 
 def is_compressed(file_name: Column | str) -> Column:
-    return F.substring_index(file_name, ".", -1).isin(*CODECS)
+    return F.regexp_like(file_name, F.lit(rf"\.({'|'.join(UNPACKERS)})\z"))
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -120,19 +121,81 @@ def describe_files(files: DataFrame, path: str) -> DataFrame:
     return files.withColumns({"file_name": name, "address": address})
 
 
+def compressed_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """Those of ``list_files`` that are compressed and not empty, or None. Finding that out starts no job."""
+    scan = spark.read.load(path, "binaryFile", pathGlobFilter=f"*.{{{','.join(UNPACKERS)}}}")
+    return describe_files(scan.select(*_FILE_COLUMNS), path) if input_bytes(scan) else None
+
+
+def plain_copies(files: DataFrame, folder: Location) -> DataFrame:
+    """Unpack compressed ``files`` into a new shared folder, each in one task.
+
+    Their ``address`` and ``file_size`` become those of the copy, and ``fingerprint`` is its SHA-256.
+    Every attempt at a task writes under a name of its own, so none that died halfway is ever read.
+    """
+    folder.make_folder()
+    uri = folder.uri()
+
+    def write_copy(file: OpenFile, _: Row) -> Iterator[tuple[str, int, str]]:
+        (shared, root), name = open_folder(uri), uuid.uuid4().hex
+        with shared.open_output_stream(f"{root}/{name}") as copy:
+            size, fingerprint = file.measure(copy)
+        yield f"{uri}/{name}", size, fingerprint
+
+    copies = map_blocks(_spread_whole(files), write_copy, "copy string, size long, fingerprint string")
+    moved = copies.withColumns({"address": F.col("copy"), "file_size": F.col("size")})
+    return materialize(moved.select(*files.columns, "fingerprint"))
+
+
+def unpacked_lines(files: DataFrame, line_end: str) -> DataFrame:
+    """Stream compressed ``files``, without a copy, as ``file_name, file_path, block_start, value``.
+
+    ``line_end`` is the pattern between two values, and ``block_start`` counts plain bytes.
+    """
+    texts = map_blocks(_spread_whole(files), _whole_lines, "start long, text binary")
+    lines = F.explode(F.split(F.col("text").cast("string"), line_end))
+    return texts.select("file_name", "file_path", F.col("start").alias("block_start"), lines.alias("value"))
+
+
+def _spread_whole(files: DataFrame) -> DataFrame:
+    return spread_blocks(files.selectExpr("*", "0L AS block_start", "file_size AS block_end"))
+
+
+def _whole_lines(file: OpenFile, _: Row) -> Iterator[tuple[int, bytes]]:
+    """Stretches of a compressed file that end with a line, and their starts. A byte-order mark goes."""
+
+    def stretches() -> Iterator[bytes]:
+        begun = []
+        for piece in file.unpacked():
+            whole, line_feed, rest = piece.rpartition(b"\n")
+            if line_feed:
+                yield b"".join([*begun, whole, line_feed])
+                begun = []
+            begun.append(rest)
+        yield b"".join(begun)
+
+    start = 0
+    for text in stretches():
+        yield start, text if start else text.removeprefix(BOM_UTF8)
+        start += len(text)
+
+
 def small_and_large(spark: SparkSession, path: str, block_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """A whole-text scan of the files that are compressed or fit one block, and the others' blocks.
+    """A whole-text scan of the plain files that fit one block, and the blocks of all others.
 
-    A block has the columns of ``list_files``, ``block_start`` and ``block_end``.
+    A block has the columns of ``list_files``, ``block_start`` and ``block_end``. A compressed file counts
+    as large, since its size says little about what it holds.
     """
-    whole = spark.read.text(path, wholetext=True)
-    if input_bytes(whole) <= block_bytes:
+    whole, packed = spark.read.text(path, wholetext=True), compressed_files(spark, path)
+    if packed is None and input_bytes(whole) <= block_bytes:
         return whole, None
     files = list_files(spark, path).where((F.col("file_size") > block_bytes) & ~is_compressed("file_name"))
-    starts = files.withColumn("block_start", F.expr(f"explode(sequence(0L, file_size - 1, {block_bytes:d}))"))
-    blocks = starts.withColumn("block_end", F.least(F.col("block_start") + block_bytes, "file_size"))
-    stays_whole = (F.col("_metadata.file_size") <= block_bytes) | is_compressed("_metadata.file_name")
-    return whole.where(stays_whole), blocks
+    if packed is not None:
+        files = files.unionByName(plain_copies(packed, scratch_location(spark, "plain")).drop("fingerprint"))
+    starts = F.expr(f"explode(sequence(0L, greatest(file_size - 1, 0), {block_bytes:d}))")
+    ends = F.least(F.col("block_start") + block_bytes, "file_size")
+    stays_whole = (F.col("_metadata.file_size") <= block_bytes) & ~is_compressed("_metadata.file_name")
+    return whole.where(stays_whole), files.withColumn("block_start", starts).withColumn("block_end", ends)
 
 
 def spread_blocks(blocks: DataFrame) -> DataFrame:
@@ -156,7 +219,7 @@ def map_blocks(
             folder, _, name = block.address.rpartition("/")
             files, root = folders.get(folder) or folders.setdefault(folder, open_folder(folder))
             with files.open_input_file(f"{root}/{unquote(name)}") as stream:
-                for result in work(OpenFile(stream, CODECS.get(name.rpartition(".")[2])), block):
+                for result in work(OpenFile(stream, unquote(name)), block):
                     yield pa.record_batch([[value] for value in (*block, *result)], schema=layout)
 
     return blocks.mapInArrow(visit, schema)

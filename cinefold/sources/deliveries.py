@@ -20,7 +20,8 @@ def unpack_files(archive: DataFrame, folder: Location, extension: str) -> str:
 
     Tasks do all the writing, through Arrow's file systems. A file appears under its name only when
     it is whole and is never replaced, so retried tasks and watching streams are safe. An executor
-    that does not see the folder fails the job. Returns the folder's path.
+    that does not see the folder fails the job. An extension that ends in ``gz``, ``bz2`` or ``zst``
+    compresses the files. Returns the folder's path.
     """
     folder.make_folder()
     uri = folder.uri()
@@ -31,7 +32,7 @@ def unpack_files(archive: DataFrame, folder: Location, extension: str) -> str:
             raise FileNotFoundError(f"This executor does not share the folder {uri}.")
         for batch in batches:
             for number, content in zip(batch["file_no"].to_pylist(), batch["content"]):
-                final, partial = f"{root}/{number}.{extension}", f"{root}/.{uuid.uuid4().hex}"
+                final, partial = f"{root}/{number}.{extension}", f"{root}/.{uuid.uuid4().hex}.{extension}"
                 if not files.get_file_info(final).is_file:
                     with files.open_output_stream(partial) as stream:
                         stream.write(content.as_buffer())

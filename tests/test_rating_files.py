@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import os
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -13,6 +14,7 @@ from cinefold.jobs.ingest import RATINGS, REJECTED_RATINGS
 from cinefold.jobs.rating_files import LEDGER, MAX_CHUNK_ROWS, Batching, sync_ratings
 from cinefold.queries import loads
 from cinefold.queries.statements import statement
+from cinefold.scratch import shared_folder
 from cinefold.sources.blocks import list_files
 from cinefold.sources.deliveries import by_file_number
 from cinefold.sources.inputs import RATING_FIELDS, RATING_HEADER, SCHEMAS
@@ -117,12 +119,51 @@ def test_a_changed_file_is_all_old_or_all_new_and_other_loads_are_not_rewritten(
 
 def test_new_files_are_read_once_in_chunks_of_at_most_a_million_rows(sync, inbox, warehouse):
     (inbox / "densest.csv").write_text(",,,\n" * MAX_CHUNK_ROWS + ",,,")
-    (inbox / "packed.csv.gz").write_bytes(gzip.compress(lines(1).encode() * 500_000))
     chunks = []
     with patch.object(rating_files, "map_blocks", wraps=rating_files.map_blocks) as passes:
         sync(warehouse, on_chunk=chunks.append)
-    assert [chunk.rows_to - chunk.rows_from for chunk in chunks] == [MAX_CHUNK_ROWS, 1, 500_000]
+    assert [chunk.rows_to - chunk.rows_from for chunk in chunks] == [MAX_CHUNK_ROWS, 1]
+    assert passes.call_count == 1 and warehouse.read(RATINGS).count() == chunks[-1].rows_to
+
+
+def test_a_compressed_file_gives_the_same_chunks(sync, inbox, warehouse):
+    (inbox / "densest.csv.gz").write_bytes(gzip.compress(b",,,\n" * MAX_CHUNK_ROWS + b",,,"))
+    (inbox / "nothing.csv.gz").write_bytes(gzip.compress(b""))
+    (inbox / "packed.csv.gz").write_bytes(gzip.compress(lines(1).encode() * 500_000))
+    (inbox / "void.csv.gz").touch()
+    chunks = []
+    with patch.object(rating_files, "map_blocks", wraps=rating_files.map_blocks) as passes:
+        assert sync(warehouse, on_chunk=chunks.append).files_left == 0
+    assert [chunk.rows_to - chunk.rows_from for chunk in chunks] == [MAX_CHUNK_ROWS, 1, 400_000, 100_000]
     assert passes.call_count == 1 and warehouse.read(RATINGS).count() == chunks[-1].rows_to
+    assert_rows(sync(warehouse).files().select("status"), [("unchanged",)] * 4)
+
+
+def test_a_compressed_file_resumes_midway_and_changes_only_with_its_text(sync, inbox, target):
+    def deliver(text: str, level: int, batching: Batching = Batching()) -> tuple:
+        (inbox / "ratings.csv.gz").write_bytes(gzip.compress(text.encode(), level))
+        return tuple(sync(target, batching).files().select("status", "rows_removed", "rows_added").first())
+
+    text = lines(*range(10, 40))
+    assert deliver(text, 9, Batching(n_bytes=220, limit=1, block_bytes=110)) == ("new", 0, 20)
+    assert deliver(text, 9) == ("unfinished", 0, 10)
+    assert deliver(text, 0) == ("unchanged", 0, 0) and users(target) == list(range(10, 40))
+    assert deliver(text.replace("39", "40"), 9) == ("changed", 30, 30)
+    assert users(target) == [*range(10, 39), 40]
+
+
+def test_only_a_few_plain_copies_exist_at_a_time(spark, sync, inbox, warehouse):
+    n_cores, shared = spark.sparkContext.defaultParallelism, Path(shared_folder(spark))
+    for user in range(n_cores + 2):
+        (inbox / f"{user}.csv.gz").write_bytes(gzip.compress(lines(user).encode()))
+    earlier, held = set(shared.glob("*/plain-*/*")), []
+
+    def count_copies(_=None) -> None:
+        held.append(len(set(shared.glob("*/plain-*/*")) - earlier))
+
+    sync(warehouse, Batching(n_bytes=15 * n_cores), count_copies)
+    count_copies()
+    assert held == [n_cores] * n_cores + [2, 2, 0] and users(warehouse) == list(range(n_cores + 2))
 
 
 def test_a_database_table_that_was_made_or_dropped_by_hand(spark, sync, inbox, embedded):
