@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
 from cinefold import scratch
-from cinefold.jobs.etl import load_catalog
+from cinefold.jobs.etl import load_catalog, publish
 from cinefold.sources import database, targets
 from cinefold.sources.database import Database
 from cinefold.sources.filesystem import Location
@@ -163,6 +163,27 @@ def test_arrays_stay_arrays_where_the_database_has_them(spark, embedded):
     assert not Database(spark, "jdbc:postgresql:films").stores_as_json(names)
 
 
+def test_an_overwrite_during_publishing_does_not_mix_two_deliveries(spark, warehouse, embedded):
+    def deliver(number: int) -> None:
+        rows = spark.range(number, number + 1)
+        load_catalog(rows, rows, warehouse, overwrite=True)
+
+    read, pending = Warehouse.read, [2]
+
+    def overwritten_after_one_read(tables: Warehouse, name: str):
+        rows = read(tables, name)
+        if pending:
+            deliver(pending.pop())
+        return rows
+
+    deliver(1)
+    with patch.object(Warehouse, "read", overwritten_after_one_read):
+        publish(warehouse, embedded)
+    for name in ("movies", "ratings"):
+        assert_rows(embedded.read(name), [(1,)])
+        assert_rows(warehouse.read(name), [(2,)])
+
+
 def test_rows_that_a_repeated_task_doubled_are_never_published(spark, embedded, monkeypatch):
     writer = type(spark.range(1).write)
     save, doubled = writer.save, []
