@@ -35,6 +35,17 @@ def test_shared_members_are_exact(spark, as_if_large, monkeypatch, min_shared, t
     assert_rows(found, [pair for pair in counts if pair[2] >= min_shared])
 
 
+def test_the_overlap_of_chosen_pairs_is_exact(spark, as_if_large):
+    random = Random(4)
+    # Member 0 has all items, and item 0 has all members and is paired with every other.
+    sets = {item: {0, *random.choices(range(30), k=8)} for item in range(1, 40)} | {0: set(range(30))}
+    chosen = {(a, b) for a in sets for b in (0, 99, *random.sample(range(40), 3)) if a != b}
+    counts = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in chosen if b in sets]
+    pairs = spark.createDataFrame(sorted(chosen), "a long, b long")
+    found = overlap.overlap_of_pairs(memberships(spark, sets), pairs, 3)
+    assert_rows(found, [(a, b, shared, shared / union) for a, b, shared, union in counts if shared >= 3])
+
+
 @pytest.mark.parametrize("lists_per_task", [2, 1_000])
 def test_tiles_return_only_qualifying_pairs_despite_six_heavy_members(
     spark, as_if_large, monkeypatch, lists_per_task
