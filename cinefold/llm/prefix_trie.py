@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from cinefold.functions.names import column
 from cinefold.llm.prefix_forest import BRANCH_FIELDS, NODE_FIELDS, Branch, Forest, Node
+from cinefold.llm.tables import attach
 from cinefold.llm.words import count_words
 from cinefold.operators.ordering import running_total
 from cinefold.operators.skew import salted_join
@@ -51,6 +52,20 @@ class PrefixTrie:
 
     nodes: DataFrame
     ends: DataFrame
+    _steps: DataFrame
+    _turns: DataFrame
+
+    def with_turns(self) -> DataFrame:
+        """``nodes`` with the ``role`` and ``text`` of their last turn, which are null only at the root.
+
+        With ``ends`` this holds every conversation, and each shared opening once. A node takes its turn
+        from its smallest member, so the texts are read again and shuffled once, but never by content
+        alone: a greeting that most conversations share does not gather in one task.
+        """
+        spoken = F.struct("conv_id", "content")
+        placed = materialize(self.nodes.join(self._steps, ["conv_id", "depth"], "left"))
+        said = self._turns.distinct().select(spoken, F.struct("role", "text"))
+        return attach(placed, spoken, said, "said").select(*self.nodes.columns, "said.*")
 
     def end_digests(self) -> DataFrame:
         """``node_id, ends_sha256``: a hash of the ids that end at a node, rising and joined by commas.
@@ -107,10 +122,17 @@ def build_prefix_trie(
     )
     if conversations is not None:
         hashed = hashed.unionByName(conversations.select(conv_id).distinct(), allowMissingColumns=True)
-    paths = snapshot(_paths(hashed.where("conv_id IS NOT NULL"), path_turns), cut=F.count_if("is_sought"))
+    numbered = _with_depth(hashed.where("conv_id IS NOT NULL"))
+    paths = snapshot(_paths(numbered, path_turns), cut=F.count_if("is_sought"))
     tips = materialize(_carry_up(paths.data, fan_in)) if paths.figures["cut"] else paths.data
     nodes = _grow(tips, fan_in).where("parent_id IS NOT NULL OR depth = 0")
-    return PrefixTrie(_name_parents(nodes), paths.data.where("n_ends = 1").select("conv_id", "node_id"))
+    spelled = turns.select(conv_id, content.alias("content"), role.alias("role"), text.alias("text"))
+    return PrefixTrie(
+        _name_parents(nodes),
+        paths.data.where("n_ends = 1").select("conv_id", "node_id"),
+        numbered.where("content IS NOT NULL").select("conv_id", "depth", "content"),
+        spelled.where("conv_id IS NOT NULL"),
+    )
 
 
 def _cell(high: Column, low: Column) -> Column:
@@ -118,12 +140,17 @@ def _cell(high: Column, low: Column) -> Column:
     return F.concat(*(F.lpad(F.hex(half), 16, "0") for half in (high, low)))
 
 
-def _paths(hashed: DataFrame, path_turns: int) -> DataFrame:
-    """A branch, and the ``top`` depth that it starts from, for each stretch of each conversation."""
-    is_turn = F.isnotnull("content")
+def _with_depth(hashed: DataFrame) -> DataFrame:
+    """Number each conversation's turns from 1. The row that only names a conversation gets 0."""
     # Stored first, because cutting ranges samples its input. ``origin`` lets repeated rows be split.
     stored = materialize(hashed.withColumn("origin", F.spark_partition_id()))
-    numbered = running_total(stored, ["conv_id"], ["turn", "content", "origin"], is_turn.cast("int"), "depth")
+    is_turn = F.isnotnull("content").cast("int")
+    return running_total(stored, ["conv_id"], ["turn", "content", "origin"], is_turn, "depth")
+
+
+def _paths(numbered: DataFrame, path_turns: int) -> DataFrame:
+    """A branch, and the ``top`` depth that it starts from, for each stretch of each conversation."""
+    is_turn = F.isnotnull("content")
     halves = {half: F.when(is_turn, F.xxhash64(F.lit(half), "depth", "content")) for half in ("high", "low")}
     top = F.expr(f"greatest(depth - 1, 0) DIV {path_turns:d} * {path_turns:d}").alias("top")
     stretches = numbered.withColumns(halves).groupBy("conv_id", top).agg(

@@ -66,6 +66,24 @@ def test_nodes_equal_brute_force(spark, as_if_large, configure, monkeypatch, pat
     assert Counter(map(tuple, found)) == Counter(brute_force.prefix_nodes(conversations))
 
 
+def test_every_conversation_can_be_read_back_from_the_nodes(spark, as_if_large):
+    conversations = branching_conversations()
+    ids = spark.createDataFrame([(name,) for name in conversations], "conv_id long")
+    trie = build_prefix_trie(with_clashing_columns(as_table(spark, conversations)), ids)
+    rows = trie.with_turns().collect()
+    nodes = {row.node_id: row for row in rows}
+
+    def read_back(node) -> tuple:
+        return (*read_back(nodes[node.parent_id]), (node.role, node.text)) if node.depth else ()
+
+    found = {end.conv_id: read_back(nodes[end.node_id]) for end in trie.ends.collect()}
+    assert found == {
+        name: tuple((role or "", text or "") for role, text in turns) for name, turns in conversations.items()
+    }
+    assert len(rows) == len({turns[:n] for turns in found.values() for n in range(len(turns) + 1)})
+    assert [row.depth for row in rows if row.text is None] == [0]
+
+
 def test_null_turns_come_first_and_ties_and_repeats_are_turns(spark):
     turns = [(1, "a", "x"), (1, "b", "y"), (1, "b", "y"), (None, "c", "one two three")]
     rows = [(1, *turn) for turn in turns] + [
