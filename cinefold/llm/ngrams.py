@@ -9,12 +9,11 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import repeat
 
 import numpy as np
-import xxhash
 
 from cinefold.llm.arrays import starts_of
+from cinefold.llm.xxh64 import xxh64_ranges
 
 BATCH_NGRAMS = 1 << 18
 
@@ -40,8 +39,7 @@ class NGrams:
         return map(self.data.__getitem__, bounds)
 
     def xxh64(self, seed: int) -> np.ndarray:
-        hashes = map(xxhash.xxh64_intdigest, self.spelled(), repeat(seed))
-        return np.fromiter(hashes, np.uint64, len(self.starts))
+        return xxh64_ranges(self.data, self.starts, self.ends, seed)
 
 
 class JoinedWords:
