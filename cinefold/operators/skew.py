@@ -19,7 +19,9 @@ from cinefold.functions.names import column
 MAX_HOT_KEYS = 1_000
 MIN_HOT_ROWS = 1_000
 MAX_SLICES = 2_048
+ROWS_PER_TASK = 500_000
 
+_ROWS_WORTH_A_TASK = 10_000
 _SPREAD_BYTES = range(1 << 20, 1 << 30)
 
 
@@ -28,6 +30,16 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(df: DataFrame, n_rows: int) -> int:
+    """How many partitions keep the cores busy with ``n_rows`` rows, at no more than ``ROWS_PER_TASK`` each.
+
+    Spark sizes partitions by their compressed bytes, which say little about the memory that narrow rows
+    take in a sort or an aggregate, and it never makes more of them than the session's setting.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return max(min(cores, n_rows // _ROWS_WORTH_A_TASK), n_rows // ROWS_PER_TASK + 1)
+
+
 def input_bytes(df: DataFrame) -> int:
     """The size of all that ``df`` reads, as the planner knows it."""
     inputs = df._jdf.queryExecution().analyzed().collectLeaves()

@@ -13,7 +13,7 @@ from cinefold.jobs.ingest import ensure_rating_tables
 from cinefold.jobs.rating_files import sync_ratings
 from cinefold.operators.ordering import merge_sessions
 from cinefold.operators.rows import dedup_keep_first, top_per_group
-from cinefold.operators.skew import salted_join
+from cinefold.operators.skew import salted_join, tasks_for
 from cinefold.plans.metadata import first_per_id
 from cinefold.plans.ratings import rated_on, rating_counts, rating_totals, valid_ratings
 from cinefold.scratch import intermediate_tables, materialize, snapshot
@@ -150,6 +150,9 @@ def chart_trending(feed: DataFrame, warehouse: Warehouse, every: str | None = No
 
     A film can only climb in a window where it has new ratings, so each batch sums just those
     windows of those films, from stored daily totals, and offers them to the chart.
+
+    The batch's days go into the same aggregate as marks. In a join, Spark would judge them by their
+    stored size, and broadcast seven windows for each of them from the driver.
     """
     days = _summed_table(warehouse, "trending_days", ["movie_id", "rated_on"])
     starts = F.explode(F.sequence(F.date_sub("rated_on", CHART_DAYS - 1), F.col("rated_on")))
@@ -157,15 +160,17 @@ def chart_trending(feed: DataFrame, warehouse: Warehouse, every: str | None = No
     def store(batch: DataFrame, label: str) -> None:
         days.merge(rating_totals(batch, "movie_id", rated_on()), label)
         added = days.batch(label)
-        touched = added.select("movie_id", starts.alias("window_start"))
+        marks = added.selectExpr("movie_id", "rated_on", "true AS touched")
         nearby = F.col("rated_on") > added.select(F.date_sub(F.min("rated_on"), CHART_DAYS)).scalar()
+        totals = days.versions().where(nearby).unionByName(marks, allowMissingColumns=True)
+        sums = (F.sum(name).alias(name) for name in ("n_ratings", "rating_sum"))
         entries = (
-            days.versions()
-            .where(nearby)
+            totals.repartition(tasks_for(totals, CHART_DAYS * totals.count()), "movie_id")
             .withColumn("window_start", starts)
-            .join(touched, ["movie_id", "window_start"], "left_semi")
             .groupBy("movie_id", "window_start")
-            .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("rating_sum").alias("rating_sum"))
+            .agg(*sums, F.bool_or("touched").alias("touched"))
+            .where("touched")
+            .drop("touched")
         )
         _chart_table(warehouse).merge(_chart(entries), label)
 
