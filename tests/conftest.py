@@ -93,6 +93,8 @@ def as_if_large(configure, monkeypatch) -> None:
     monkeypatch.setattr("cinefold.operators.skew.MIN_HOT_ROWS", 3)
     monkeypatch.setattr("cinefold.operators.skew.MAX_HOT_KEYS", 5)
     monkeypatch.setattr("cinefold.operators.overlap.HEAVY_MEMBER_ITEMS", 5)
+    monkeypatch.setattr("cinefold.operators.member_blocks.MIN_BLOCK_SIZE", 5)
+    monkeypatch.setattr("cinefold.operators.member_blocks.SLAB_SIZE", 20)
 
 
 @pytest.fixture

@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
+from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -105,6 +107,29 @@ def test_films_linked_only_by_long_histories_are_recommended(spark):
     assert (best.movie_id, best.score) == (2, pytest.approx(3 / 4 + 3 / (len(rows) - len(histories))))
 
 
+def test_only_the_best_candidates_leave_their_block(spark, as_if_large):
+    random = Random(0)
+    histories = {user: random.sample(range(60), 3 if user < 5 else 13) for user in range(40)}
+    marks = {(user, film): random.randint(1, 10) / 2 for user in histories for film in histories[user]}
+    rows = [(user, film, mark, 1 + histories[user].index(film)) for (user, film), mark in marks.items()]
+    fans = {film: {user for user in histories if film in histories[user][:12]} for film in range(60)}
+    expected = []
+    for user in range(5, 40):
+        scores = {film: len(fans[film]) / (len(rows) - 35) for film in fans if fans[film]}
+        for a in histories[user][:12]:
+            shared = {b: len(fans[a] & fans[b]) for b in fans if b != a}
+            nearest = sorted((-n / len(fans[a] | fans[b]), b) for b, n in shared.items() if n >= 3)
+            for overlap, b in nearest[:10]:
+                scores[b] -= overlap * marks[user, a] / 5
+        best = sorted(scores.keys() - histories[user][:12], key=lambda film: (-scores[film], film))[:3]
+        expected += [(user, place, film, scores[film]) for place, film in enumerate(best, 1)]
+
+    ratings = spark.createDataFrame(rows, SCHEMAS["ratings"])
+    with patch.object(recommendations, "top_per_group", wraps=recommendations.top_per_group) as rank:
+        assert_rows(recommendations.recommend_films(ratings, k=3, by="audience").predictions, expected)
+    assert rank.call_args.args[0].count() < 1.1 * len(expected)
+
+
 def test_a_taste_is_learned_beside_very_long_histories(spark):
     # Two camps each rate seven of their own eight films. Three users have rated 30,000 others.
     camps = spark.range(600 * 8).selectExpr("id DIV 8 AS user_id", "id % 8 + if(id < 1600, 0, 8) AS movie_id")

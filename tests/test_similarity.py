@@ -11,7 +11,7 @@ import pytest
 
 from cinefold.models.recommendations import film_factors
 from cinefold.models.tastes import hold_out_latest
-from cinefold.operators import fuzzy, overlap
+from cinefold.operators import fuzzy, neighbours, overlap
 from cinefold.operators.neighbours import nearest_vectors
 from cinefold.queries.catalog import Catalog
 from cinefold.scratch import materialize
@@ -147,6 +147,14 @@ def test_probing_every_cell_finds_the_exact_neighbours(spark, monkeypatch):
     assert nearest_vectors(vectors.where("item < 0"), 4).isEmpty()
 
 
+def test_cells_return_only_the_pairs_that_can_still_matter(spark):
+    points = np.random.default_rng(1).standard_normal((256, 3))
+    vectors = spark.createDataFrame(enumerate(points.tolist()), "item long, vector array<double>")
+    with patch.object(neighbours, "top_per_group", wraps=neighbours.top_per_group) as rank:
+        assert set(nearest_vectors(vectors, 4).select("a", "b").collect()) == exact_neighbours(points, 4)
+    assert rank.call_args.args[0].count() < 3 * 4 * len(points)
+
+
 def test_the_index_recalls_the_nearest_film_factors(spark, sample_dir):
     history = hold_out_latest(Catalog(spark, sample_dir).ratings())[0].where("active")
     films = film_factors(materialize(history)).where("n_users >= 3").collect()
