@@ -20,6 +20,7 @@ from cinefold.queries.catalog import Catalog
 from cinefold.queries.statements import statement
 from cinefold.sources.inputs import SCHEMAS
 from tests.comparison import assert_matches_sql, assert_rows, connect
+from tests.traffic import rows_shuffled_per_step
 
 SPLIT_RATINGS = f"""
     SELECT
@@ -62,6 +63,31 @@ def test_a_held_out_rating_does_not_shape_its_prediction(spark, as_if_large):
     assert [row.predicted for row in predictions] == pytest.approx([2.5] * 4, abs=1e-6)
 
 
+@pytest.fixture
+def many_raters(spark):
+    """1,000 users who each rate the same six films."""
+    return spark.range(6_000).selectExpr(
+        "id DIV 6 AS user_id", "id % 6 AS movie_id", "(1 + pmod(hash(id), 10)) / 2 AS rating", "1L AS epoch_s"
+    )
+
+
+def test_tastes_are_fitted_without_shuffling_the_users(many_raters, as_if_large):
+    def fit(marks: np.ndarray, others: np.ndarray) -> np.ndarray:
+        inputs = np.c_[np.ones(len(others)), others[:, 1]]
+        return np.linalg.solve(inputs.T @ inputs + 3 * np.eye(2), inputs.T @ (marks - others[:, 0]).T).T
+
+    training = many_raters.where("movie_id < 5").orderBy("user_id", "movie_id")
+    marks, seeds = np.array(training.selectExpr("rating", "hash(user_id, 0) / pow(2, 32)").collect()).T
+    centred, users = marks.reshape(-1, 5) - marks.mean(), np.c_[np.zeros(1_000), seeds[::5]]
+    for _ in range(2):
+        users = fit(centred, fit(centred.T, users))
+
+    with rows_shuffled_per_step() as shuffled:
+        found = tastes.predict_ratings(many_raters, rank=1, iterations=2).predictions
+    assert_rows(found.select("user_id", "predicted"), enumerate(marks.mean() + users[:, 0]))
+    assert 0 < max(shuffled) < 1_000
+
+
 def checked_recommendations(catalog: Catalog) -> tuple[float, float]:
     """Check the lists' form. Returns their hit rate and that of random eligible films."""
     seen, latest, lists = defaultdict(set), {}, defaultdict(list)
