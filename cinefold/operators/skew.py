@@ -126,17 +126,21 @@ class Salting:
             return lookup
         return lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), self._width - 1)))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, by: str | None, how: str = "inner") -> DataFrame:
-        """``rows.join(lookup, key, how)``, for an inner or any left join."""
-        joined = self.scatter(rows, by).join(self.replicate(lookup), self.join_keys, how)
-        return joined.drop("_salt")
+    def join(
+        self, rows: DataFrame, lookup: DataFrame, by: str | None, how: str = "inner", tasks: int | None = None
+    ) -> DataFrame:
+        """``rows.join(lookup, key, how)``, for an inner or any left join; in that many ``tasks`` if given."""
+        rows, lookup = self.scatter(rows, by), self.replicate(lookup)
+        if tasks:
+            rows, lookup = (side.repartition(tasks, *self.join_keys).hint("merge") for side in (rows, lookup))
+        return rows.join(lookup, self.join_keys, how).drop("_salt")
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: str, by: str, how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, key: str, by: str, how: str = "inner", tasks: int | None = None
 ) -> DataFrame:
     """Join many ``rows`` per key to few ``lookup`` rows per key, spreading hot keys by ``by``.
 
     ``rows`` is read twice, so it should be a stored table or cheap to compute.
     """
-    return Salting.measure(rows, key).join(rows, lookup, by, how)
+    return Salting.measure(rows, key).join(rows, lookup, by, how, tasks)

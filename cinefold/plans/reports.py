@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from cinefold.operators.ordering import number_rows
 from cinefold.operators.rows import dedup_keep_first, top_per_group
-from cinefold.operators.skew import salted_join
+from cinefold.operators.skew import salted_join, tasks_for
 from cinefold.operators.statistics import quantile, rank_frequencies
 from cinefold.plans.metadata import film_genres, first_per_id
-from cinefold.plans.ratings import current_ratings, rated_on, rating_totals, valid_ratings
+from cinefold.plans.ratings import current_by_user, current_ratings, rated_on, rating_totals, valid_ratings
 from cinefold.scratch import materialize, snapshot
 
 
@@ -120,18 +120,24 @@ def sequel_performance(films: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def rater_profiles(metadata: DataFrame, ratings: DataFrame) -> DataFrame:
-    """Per user: how much and how kindly they rate, the crowd's view of their films, and top genre."""
-    current = materialize(current_ratings(ratings))
+    """Per user: how much and how kindly they rate, the crowd's view of their films, and top genre.
+
+    Every sort and aggregate of ratings runs in partitions whose number grows with the ratings.
+    """
+    stored = snapshot(current_by_user(ratings).sortWithinPartitions("user_id"))
+    current, tasks = stored.data, tasks_for(ratings, stored.rows)
     genres = film_genres(metadata).selectExpr("kaggle_id AS movie_id", "genres")
     films = current.groupBy("movie_id").agg(F.avg("rating").alias("film_mean"))
-    rated = salted_join(current, films.join(genres, "movie_id", "left"), "movie_id", by="user_id")
-    habits = current.groupBy("user_id").agg(
+    films = films.join(genres, "movie_id", "left")
+    rated = salted_join(current, films, "movie_id", by="user_id", tasks=tasks)
+    habits = current.repartition(tasks, "user_id").groupBy("user_id").agg(
         F.count("*").alias("n_films"),
         F.avg("rating").alias("mean_rating"),
         F.count_distinct(rated_on()).alias("active_days"),
     )
     tastes = (
-        rated.select("user_id", "film_mean", F.posexplode_outer("genres").alias("index", "genre"))
+        rated.repartition(tasks, "user_id")
+        .select("user_id", "film_mean", F.posexplode_outer("genres").alias("index", "genre"))
         .groupBy("user_id", "genre")
         .agg(F.count("genre").alias("n"), F.expr("sum(if(index > 0, 0, film_mean)) AS crowd_sum"))
         .groupBy("user_id")

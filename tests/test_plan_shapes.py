@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from unittest.mock import patch
 
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cinefold.operators import joins, skew
+from cinefold.plans.reports import rater_profiles
 from cinefold.queries.registry import all_queries
 
 QUERIES = all_queries()
@@ -83,3 +85,17 @@ def test_a_key_with_a_third_of_the_rows_is_spread_over_all_tasks(spark, as_if_la
         per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
         assert sum(per_task) == 30_000
         assert max(per_task) < 0.2 * 30_000
+
+
+def test_more_ratings_give_more_tasks_of_profiles_and_no_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 500)
+    metadata = spark.range(5).selectExpr(
+        "id AS kaggle_id", "id AS row_no", "'Title' AS title", """ "[{'name': 'War'}]" AS genres"""
+    )
+    for n_users in (400, 2_000):
+        ratings = spark.range(5 * n_users).selectExpr(
+            "id DIV 5 AS user_id", "id % 5 AS movie_id", "4D AS rating", "1L AS epoch_s"
+        )
+        rows = rater_profiles(metadata, ratings).withColumn("task", F.spark_partition_id()).collect()
+        assert [row[1:-1] for row in rows] == [(5, 4.0, 1, 4.0, "War")] * n_users
+        assert max(Counter(row.task for row in rows).values()) < 150
