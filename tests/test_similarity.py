@@ -16,6 +16,7 @@ from cinefold.operators.neighbours import nearest_vectors
 from cinefold.queries.catalog import Catalog
 from cinefold.scratch import materialize
 from tests.comparison import assert_rows
+from tests.traffic import rows_shuffled
 
 
 def memberships(spark, sets):
@@ -35,6 +36,13 @@ def test_shared_members_are_exact(spark, as_if_large, monkeypatch, min_shared, t
     assert_rows(found, [pair for pair in counts if pair[2] >= min_shared])
 
 
+def test_members_do_not_travel_to_each_tile_in_a_row_of_their_own(spark):
+    rows = materialize(spark.range(6_000).selectExpr("id % 30 AS item", "id DIV 30 AS member"))
+    found = overlap.shared_members(rows, 5, tile_work=1_000)
+    assert_rows(found, [(a, b, 200) for a, b in combinations(range(30), 2)])
+    assert rows_shuffled(found) < 1.1 * 6_000
+
+
 def test_the_overlap_of_chosen_pairs_is_exact(spark, as_if_large):
     random = Random(4)
     # Member 0 has all items, and item 0 has all members and is paired with every other.
