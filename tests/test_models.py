@@ -88,6 +88,20 @@ def test_tastes_are_fitted_without_shuffling_the_users(many_raters, as_if_large)
     assert 0 < max(shuffled) < 1_000
 
 
+def test_offsets_are_fitted_without_shuffling_the_users(many_raters, as_if_large):
+    marks = np.array(many_raters.orderBy("user_id", "movie_id").select("rating").collect()).reshape(-1, 6)
+    centred, users = marks - marks.mean(), np.zeros(1_000)
+    for _ in range(3):
+        films = (centred - users[:, None]).sum(axis=0) / (1_000 + 25)
+        users = (centred - films).sum(axis=1) / (6 + 10)
+
+    with rows_shuffled_per_step() as shuffled:
+        found = tastes.bias_scores(many_raters, iterations=3)
+    means, adjusted = marks.mean(axis=0).tolist(), (marks.mean() + films).tolist()
+    assert_rows(found, zip(range(6), [1_000] * 6, means, adjusted))
+    assert 0 < max(shuffled) < 1_000
+
+
 def checked_recommendations(catalog: Catalog) -> tuple[float, float]:
     """Check the lists' form. Returns their hit rate and that of random eligible films."""
     seen, latest, lists = defaultdict(set), {}, defaultdict(list)
