@@ -137,6 +137,14 @@ def test_recommendations_on_odd_rows(odd, as_if_large):
     checked_recommendations(odd)
 
 
+@pytest.mark.parametrize("rows", [[], [(1, 1, 4.0, 1), (2, 1, 4.0, 1)]])
+def test_rating_models_without_an_active_user(spark, rows):
+    ratings = spark.createDataFrame(rows, SCHEMAS["ratings"])
+    assert tastes.predict_ratings(ratings, iterations=2).predictions.isEmpty()
+    assert recommendations.recommend_films(ratings).predictions.isEmpty()
+    assert_rows(tastes.bias_scores(ratings, iterations=2), [(1, 2, 4.0, 4.0)] if rows else [])
+
+
 def test_films_linked_only_by_long_histories_are_recommended(spark):
     histories = {user: [1, 2, *range(1_000 * user, 1_000 * user + 320)] for user in (1, 2, 3)}
     histories[4] = [1, 11, 12, 13, 14]
