html_main_text: do less work for each element of a page

Symptom: Extracting the main text of pages took 731 CPU seconds a GB, 652 of them in Python.
Evidence: The two parsing stages took 50 task seconds, about half of the run. In a profile, two thirds of reading a page went to the handlers, which judged class names anew, copied tuples and split text for every element.
Fix: Judge each distinct tag once per batch of pages, remembering at most 1,024. Build elements and blocks once, and split a text only if its white space needs collapsing.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 533 -> 430 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2747 -> 2126 s, shuffle 3.14 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.26 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 332 -> 349 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 from cinefold.functions.names import column
 from cinefold.llm.arrays import runs, scale_to
 from cinefold.llm.host_part import Counts, HostPart, Thresholds, pack_blocks
-from cinefold.llm.html_blocks import read_blocks
+from cinefold.llm.html_blocks import read_pages
 from cinefold.llm.words import text_function
 from cinefold.operators.skew import salted_join, shuffle_partitions
 from cinefold.scratch import snapshot
@@ -93,7 +93,8 @@ def extract_main_text(
 
 
 def _parse(pages: list[bytes]) -> dict[str, pa.Array]:
-    return {"blocks": pa.array([pack_blocks(read_blocks(page.decode(errors="replace"))) for page in pages])}
+    htmls = (page.decode(errors="replace") for page in pages)
+    return {"blocks": pa.array([pack_blocks(blocks) for blocks in read_pages(htmls)])}
 
 
 def _deal(
