html_main_text: read well-formed tags with one match each

Symptom: Parsing pages was still the largest cost of extracting their main text, at 43 task seconds on 0.14 GB.
Evidence: Python's HTML parser with no handlers took over half of the time left for reading a page. It runs several patterns and calls for each tag, and counts lines that nobody reads.
Fix: Read a well-formed tag and the text before it with one match. Comments, scripts and broken markup still go to the standard parser, and the handlers get the same events.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 533 -> 430 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2747 -> 2126 s, shuffle 3.14 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.26 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 332 -> 349 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -8,11 +8,12 @@ from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 from numpy.typing import ArrayLike
 
+from cinefold.llm.html_tags import TagParser
+
 # What the markup says about a block. Furniture is all that surrounds the article.
 UNMARKED, ARTICLE, FURNITURE = range(3)
 
@@ -171,9 +172,9 @@ def _mark(tag: str, markup: _Markup, outer: _Region) -> tuple[int, int] | None:
     return None
 
 
-class _BlockReader(HTMLParser):
+class _BlockReader(TagParser):
     def __init__(self, describe: Callable[..., _Markup]) -> None:
-        super().__init__(convert_charrefs=True)
+        super().__init__()
         # The fields of each block up to its region. The others are known once the page has ended.
         self.blocks: list[tuple] = []
         self.regions = [_Region(0, None, UNMARKED, 0)]
