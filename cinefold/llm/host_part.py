html_main_text: sort suffixes only as far as a passage reaches

Symptom: Finding the passages of large hosts took 19 task seconds on 0.14 GB, and pages that are near copies cost about three times as much per token.
Evidence: The suffix array kept doubling until copies were told apart to their ends, though only the first min_tokens tokens are ever compared. The passages then went through a slow stable sort.
Fix: Stop doubling at the length of a passage, compare neighbours from their last token, and order the passages with a plain sort. The number of sorts no longer grows with the length of a copy.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 533 -> 430 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2747 -> 2126 s, shuffle 3.14 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.26 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 332 -> 349 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -80,9 +80,10 @@ class HostPart:
         """The passages on at least ``min_pages`` pages of this part, from its suffix array."""
         repeats = find_repeats(self.tokens, self.room, self.thresholds.min_tokens, singles=min_pages < 2)
         n_pages = repeats.support(self.page_of, self.counted)
-        one = np.searchsorted(repeats.intervals, np.flatnonzero(n_pages >= min_pages))
-        passages, order = np.unique(self._passages()[repeats.starts[one]], return_index=True)
-        return {"passage": passages, "n_pages": n_pages[n_pages >= min_pages][order]}
+        frequent = n_pages >= min_pages
+        passages = self._passages()[repeats.starts[runs(repeats.intervals)[0][frequent]]]
+        order = _first_of_each(passages)
+        return {"passage": passages[order], "n_pages": n_pages[frequent][order]}
 
     def count_prefixes(self, n_bits: int) -> Counts:
         """The pages of all passages, added up by the first ``n_bits`` of their hashes."""
@@ -236,5 +237,11 @@ class HostPart:
         return around
 
 
+def _first_of_each(hashes: np.ndarray) -> np.ndarray:
+    """Where each distinct hash first stands, in order of hash. ``np.unique`` needs a slower, stable sort."""
+    order = np.argsort(hashes)
+    return np.minimum.reduceat(order, runs(hashes[order])[0])
+
+
 def _prefixes(passages: np.ndarray, n_bits: int) -> np.ndarray:
     return passages & (-1 << max(64 - n_bits, 0))

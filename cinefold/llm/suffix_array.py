@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,22 +10,26 @@ import numpy as np
 from cinefold.llm.arrays import distinct, runs
 
 
-def suffix_array(tokens: np.ndarray) -> np.ndarray:
+def suffix_array(tokens: np.ndarray, length: float = math.inf) -> np.ndarray:
     """The starts of all suffixes in sorted order, by prefix doubling.
 
     As in Larsson and Sadakane's method, each step sorts only the suffixes that are still tied.
+    Suffixes with the same first ``length`` tokens lie together, in any order.
     """
     n = len(tokens)
-    order, rank = np.arange(n), np.zeros(n + 1, np.int64)
-    tied, keys, depth = np.arange(n), tokens, 1
-    while len(tied):
+    order, rank = np.argsort(tokens), np.zeros(n + 1, np.int64)
+    tied, keys, depth = np.arange(n), tokens[order], 1
+    while len(tied) and depth < length:
+        first, lengths = runs(keys)
+        ranks, is_shared = tied[first] + 1, lengths > 1
+        del keys, first
+        rank[order[tied]] = np.repeat(ranks, lengths)
+        tied = tied[np.repeat(is_shared, lengths)]
+        keys = rank.take(order[tied] + depth, mode="clip")
+        keys += np.repeat(ranks[is_shared] * (n + 1), lengths[is_shared])
         by_key = np.argsort(keys)
         order[tied] = order[tied[by_key]]
-        first, lengths = runs(keys[by_key])
-        rank[order[tied]] = np.repeat(tied[first] + 1, lengths)
-        tied = tied[np.repeat(lengths > 1, lengths)]
-        keys = rank[order[tied]] * (n + 1) + rank[np.minimum(order[tied] + depth, n)]
-        depth *= 2
+        keys, depth = keys[by_key], 2 * depth
     return order
 
 
@@ -62,10 +67,11 @@ def find_repeats(tokens: np.ndarray, room: np.ndarray, length: int, singles: boo
 
     ``room`` counts the tokens from each to its stream's end.
     """
-    order = suffix_array(tokens)
+    order = suffix_array(tokens, length)
     order = order[room[order] >= length]
     agreeing = np.arange(len(order) - 1)
-    for offset in range(length):
+    # Sorted neighbours tend to begin alike, so their last tokens tell most of them apart.
+    for offset in reversed(range(length)):
         agreeing = agreeing[tokens[order[agreeing] + offset] == tokens[order[agreeing + 1] + offset]]
     continues = np.zeros(len(order) + 1, bool)
     continues[agreeing + 1] = True

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -40,6 +41,24 @@ def test_the_suffix_array_is_sorted(n_tokens, alphabet):
     assert suffix_array(tokens).tolist() == sorted(range(n_tokens), key=lambda n: tokens[n:].tolist())
 
 
+@pytest.mark.parametrize("length", [1, 6, 40])
+@pytest.mark.parametrize("n_tokens, alphabet", [(0, 1), (1, 1), (300, 2), (3_000, 1 << 64)])
+def test_suffixes_are_sorted_as_far_as_asked(n_tokens, alphabet, length):
+    tokens = np.random.default_rng(0).integers(alphabet, size=n_tokens, dtype=np.uint64)
+    tokens = np.concatenate([tokens, *(tokens[:n] for n in range(50))])
+    openings = [tokens[n : n + length].tolist() for n in range(len(tokens))]
+    assert [openings[n] for n in suffix_array(tokens, length)] == sorted(openings)
+
+
+@pytest.mark.parametrize("n_tokens", [20, 5_000])
+def test_long_copies_need_no_more_sorts_than_short_ones(n_tokens):
+    tokens, room = np.tile(np.arange(n_tokens), 3), np.tile(np.arange(n_tokens, 0, -1), 3)
+    with patch.object(np, "argsort", wraps=np.argsort) as sort:
+        repeats = find_repeats(tokens, room, 6)
+    assert np.bincount(repeats.intervals).tolist() == [3] * (n_tokens - 5)
+    assert sort.call_count == 4
+
+
 @pytest.mark.parametrize("min_streams", [2, 3])
 def test_coverage_equals_brute_force(min_streams):
     tokens = np.random.default_rng(1).integers(4, size=400)
