html_main_text: compress shuffled pages with Zstandard

Symptom: The parsing stages still took 38 task seconds on 0.14 GB, and packing pages for the shuffle was about a third of their Python work.
Evidence: On 2,000 pages, zlib took 0.36 s to compress and 0.05 s for each later read. Zstandard took 0.08 and 0.03 s, for 4% more bytes.
Fix: Compress each page with Arrow's Zstandard codec, and keep its plain size beside it.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 533 -> 430 s, shuffle 0.64 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 2747 -> 2126 s, shuffle 3.14 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 5.26 GB, longest task 58 -> 32 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 332 -> 349 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -7,7 +7,6 @@ the parts of a host, and all decisions are made from those sums.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -26,6 +25,9 @@ Counts = Mapping[str, np.ndarray]
 # The hash of no tokens. Every page has this passage, so its count is that of the pages.
 _EMPTY_PASSAGE = 0
 
+# The name and level of the codec for shuffled pages.
+_CODEC = ("zstd", 3)
+
 _FACTS = np.dtype(list(zip(Block._fields[1:], "<u4 ? ? ? <i4 <i4 <i4 i1 i1".split(), strict=True)))
 
 
@@ -40,10 +42,15 @@ class Thresholds:
     slot_coverage: float = 0.7
 
 
-def pack_blocks(blocks: list[Block]) -> bytes:
+def pack_blocks(blocks: list[Block]) -> dict[str, bytes | int]:
     """A page as it is shuffled: a line per block, an empty line and the other fields, all compressed."""
     lines = "\n".join(block.text for block in blocks).encode(errors="replace")
-    return zlib.compress(lines + b"\n\n" + np.array([block[1:] for block in blocks], _FACTS).tobytes())
+    page = lines + b"\n\n" + np.array([block[1:] for block in blocks], _FACTS).tobytes()
+    return {"data": pa.Codec(*_CODEC).compress(page, asbytes=True), "size": len(page)}
+
+
+def _decompress(data: bytes, size: int) -> bytes:
+    return pa.Codec(*_CODEC).decompress(data, size, asbytes=True)
 
 
 class HostPart:
@@ -51,9 +58,7 @@ class HostPart:
 
     def __init__(self, pages: pa.Table, thresholds: Thresholds) -> None:
         self.pages, self.thresholds = pages, thresholds
-        lines, fields = zip(
-            *(zlib.decompress(page).split(b"\n\n", 1) for page in pages["blocks"].to_pylist())
-        )
+        lines, fields = zip(*(_decompress(**page).split(b"\n\n", 1) for page in pages["blocks"].to_pylist()))
         self.texts = [text for page in lines if page for text in page.split(b"\n")]
         self.per_page = np.fromiter(map(len, fields), np.int64) // _FACTS.itemsize
         self.blocks = np.frombuffer(b"".join(fields), _FACTS)

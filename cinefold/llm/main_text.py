@@ -81,7 +81,7 @@ def extract_main_text(
     )
     dealt, n_tasks = _deal(placed, thresholds, part_pages, part_bytes)
     result = dealt.selectExpr("id", "url", "'' AS text", "0L AS n_repeated_words", "0L AS n_furniture_words")
-    blocks = text_function(_parse, "blocks: binary")(F.col("html"))["blocks"]
+    blocks = text_function(_parse, "blocks: struct<data: binary, size: bigint>")(F.col("html"))["blocks"]
     whole, split = (
         dealt.where(size).withColumn("blocks", blocks).drop("html")
         for size in ("n_parts IS NULL", "n_parts IS NOT NULL")
